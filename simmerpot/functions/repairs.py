@@ -1,0 +1,35 @@
+"""Durations that people write by hand, such as "1 hr 10 mins" and "1:10"."""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from simmerpot.functions.columns import ColumnOrName, as_column
+from simmerpot.functions.text import WHITE_SPACE
+
+# In both patterns, group 1 holds the hours and group 2 the minutes.
+_WORDS = r"^(?=\d)(?:(\d{1,4}) *+(?:H|HRS?|HOURS?))? *+(?:(\d{1,4}) *+(?:M|MINS?|MINUTES?))?\z"
+_CLOCK = r"^(\d{1,4}):([0-5]\d)\z"
+
+
+def tidied(text: ColumnOrName) -> Column:
+    """The text without surrounding white space and with ASCII letters in upper case."""
+    return F.translate(F.btrim(text, F.lit(WHITE_SPACE)), ascii_lowercase, ascii_uppercase)
+
+
+def minutes_in_words(text: ColumnOrName) -> Column:
+    """The minutes of tidied text such as "1 HR 10 MINS" or "45M"; otherwise null."""
+    return _minutes(as_column(text), _WORDS)
+
+
+def minutes_on_clock(text: ColumnOrName) -> Column:
+    """The minutes of tidied text such as "1:10"; otherwise null."""
+    return _minutes(as_column(text), _CLOCK)
+
+
+def _minutes(text: Column, pattern: str) -> Column:
+    hours, minutes = (
+        F.concat(F.lit("0"), F.regexp_extract(text, pattern, group)).cast("int") for group in (1, 2)
+    )
+    return F.when(text.rlike(pattern), hours * 60 + minutes)

@@ -1,0 +1,35 @@
+"""Recipes as sparse vectors of ones and zeros, with one entry per term that any of them uses."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A model holds a few numbers per term and is sent to every task.
+MAX_MODEL_TERMS = 250_000
+
+
+@dataclass(frozen=True)
+class TermSpace:
+    """The term behind each entry of the vectors, and the number of recipes that use it."""
+
+    term_ids: list[int]
+    recipe_counts: list[int]
+
+    @classmethod
+    def of(cls, tagged: DataFrame) -> "TermSpace":
+        """The space spanned by the column `term_ids`."""
+        counts = tagged.select(F.explode("term_ids").alias("term_id")).groupBy("term_id").count()
+        rows = sorted(counts.take(MAX_MODEL_TERMS + 1))
+        if len(rows) > MAX_MODEL_TERMS:
+            raise ValueError(f"a model cannot have more than {MAX_MODEL_TERMS} terms")
+        return cls([term_id for term_id, _ in rows], [count for _, count in rows])
+
+    def with_features(self, tagged: DataFrame) -> DataFrame:
+        """Append the vector of `term_ids` as `features`."""
+        vectorizer = CountVectorizerModel.from_vocabulary(
+            [str(term_id) for term_id in self.term_ids], inputCol="_names", outputCol="features"
+        )
+        named = tagged.withColumn("_names", F.col("term_ids").cast("array<string>"))
+        return vectorizer.transform(named).drop("_names")
