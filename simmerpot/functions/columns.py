@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import cache, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 type ColumnOrName = Column | str
@@ -28,13 +28,13 @@ def reused_by_name(build: Callable[[Column], Column]) -> Callable[[ColumnOrName]
     return expression
 
 
-def evaluated_once(column: Column) -> Column:
-    """Select `column` so that a later filter on it reads its value instead of recomputing it.
+def with_costly_column(frame: DataFrame, name: str, column: Column) -> DataFrame:
+    """Like `withColumn`, but a later filter on the column reads it instead of computing it again.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, but it
-    cannot do so through a generator. Use it once per `select`, for costly expressions.
+    Spark pushes a filter below a projection by copying the projected expression into it. It cannot
+    do so through a generator, here one that yields exactly one row.
     """
-    return F.explode(F.array(column))
+    return frame.withColumn(name, column).withColumn(name, F.explode(F.array(name)))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -18,7 +18,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _TEXT_BY_NAME = MapType(StringType(), StringType())
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+_STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+")'
 
 
 def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:

@@ -5,12 +5,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.learning.term_vectors import TermSpace
+from simmerpot.learning.vocabulary import Vocabulary
 from simmerpot.operators.terms import with_term_ids
 from simmerpot.sources.scratch import materialize
 
 _CLUSTERS_PER_KIND = 4
-_PASSES = 5
+_PASSES = 3
 
 
 def cluster_by_terms(
@@ -26,15 +26,18 @@ def cluster_by_terms(
         "recipe_id", "term_ids", F.size("term_ids").alias("term_count")
     )
     tagged = materialize(tagged.where(F.col("term_count") > 0), "baskets")
-    space = TermSpace.of(tagged)
-    if not space.term_ids:
+    used = Vocabulary.complete(tagged, "term_ids")
+    if not used.entries:
         return tagged.select("recipe_id", "term_count", F.lit(0).alias("cluster_id"))
 
-    vectors = space.with_features(tagged)
-    model = KMeans(k=kinds * _CLUSTERS_PER_KIND, maxIter=_PASSES, initSteps=1, seed=seed).fit(vectors)
+    vectors = used.with_features(tagged)
+    k_means = KMeans(k=kinds * _CLUSTERS_PER_KIND, maxIter=_PASSES, initMode="random", seed=seed)
+    model = k_means.fit(vectors)
+    assigned = materialize(model.transform(vectors).drop("term_ids", "features"), "clusters")
+    sizes = dict(assigned.groupBy("prediction").count().collect())
     centres = np.array(model.clusterCenters())
-    kind_of = merge_centres(centres, model.summary.clusterSizes[: len(centres)], kinds)
-    return model.transform(vectors).select(
+    kind_of = merge_centres(centres, [sizes.get(i, 0) for i in range(len(centres))], kinds)
+    return assigned.select(
         "recipe_id", "term_count", F.lit(kind_of)[F.col("prediction")].alias("cluster_id")
     )
 

@@ -8,7 +8,7 @@ one word after another to its left until it meets
 - a measure: a word that stands before many different listed terms ("pack", "tsp", "small"), or
 - a brand: a word that stands before this ending in only a small share of the ending's lines.
 
-No list of units or brands is needed, so this works in any language that puts the food last.
+So no list of units or brands has to be kept.
 """
 
 from dataclasses import dataclass
@@ -16,14 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.functions.columns import evaluated_once
+from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.text import clean_lines
 from simmerpot.operators.skew import spread_join
 from simmerpot.sources.scratch import materialize
 
 _BRACKETED = r"\([^()]*+\)|\[[^\[\]]*+\]"
-# A remark starts at a comma that is not inside a number, or at other punctuation.
-_REMARK = r"(?s)(?:(?<!\d),|,(?!\d)|[()\[\];:&*\\]| - ).*"
+# A remark starts at a comma that is not inside a number, at other punctuation, or at a connective.
+_CONNECTIVES = "as|at|for|from|if|in|or|plus|to|with"
+_REMARK = rf"(?s)(?:(?<!\d),|,(?!\d)|[()\[\];:&*\\]|(?<=[\p{{L}}\p{{M}}]) (?:-|{_CONNECTIVES}) ).*"
 _WORD = r"\p{L}[\p{L}\p{M}'-]*+"
 _NUMBER = r"\p{N}"
 
@@ -97,7 +98,7 @@ def _distinct_lines(recipes: DataFrame) -> DataFrame:
         .groupBy("ingredient_line")
         .agg(F.count("*").alias("line_count"))
     )
-    worded = counted.withColumn("words", evaluated_once(F.when(~is_heading, _words(without_remarks))))
+    worded = with_costly_column(counted, "words", F.when(~is_heading, _words(without_remarks)))
     return worded.where(F.size("words") > 0)
 
 

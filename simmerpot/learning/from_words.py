@@ -1,27 +1,27 @@
 """Predict difficulty and cook time from the words of a recipe's title and ingredients.
 
-Both models learn from older recipes only. The newest ones are held out as "test", so that the
-accuracy can be read from the result, and those whose durations failed are "unlabelled".
+Both models learn from the "train" recipes only. The newest recipes are held out as "test", so that
+the accuracy can be read from the result, and those whose durations failed are "unlabelled".
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.difficulty import DIFFICULTIES, MEDIUM
-from simmerpot.functions.durations import MINUTES_PER_DAY, is_duration
+from simmerpot.functions.durations import MINUTES_PER_DAY
+from simmerpot.learning.vocabulary import Vocabulary
 from simmerpot.operators.enrich import with_times
-from simmerpot.sources.scratch import cached
+from simmerpot.sources.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_YEARS = ("2023", "2024")
 
-# The regression adds up a matrix of this many words squared in each task.
+# In the regression, each task adds up a matrix of the vocabulary's size squared.
 _VOCABULARY_SIZE = 2_000
 _MAX_TRAINING_TASKS = 4_000
 _MIN_WORD_SHARE = 0.001
@@ -31,74 +31,80 @@ _ANY_RECIPE = "*"
 _OFFSET_MINUTES = 10
 
 
-def with_predicted_difficulty(
+def predict_difficulties(
     recipes: DataFrame, test_years: Sequence[str] = TEST_YEARS, classifier: Estimator | None = None
 ) -> DataFrame:
-    """Append `data_split`, `predicted_difficulty`, and `difficulty`, null if a duration failed.
+    """Each recipe's `data_split`, its `difficulty` if that is known, and `predicted_difficulty`.
 
     The default classifier is naive Bayes, which learns in one pass. `LogisticRegression` is some
     points more accurate for a dozen passes. With nothing to learn from, the answer is "medium".
     """
-    is_labelled = is_duration("cookTime") & is_duration("prepTime")
-    rows = _with_split_and_words(recipes, is_labelled, test_years).withColumn(
-        "difficulty", F.when(F.col("data_split") != UNLABELLED, F.col("difficulty"))
+    is_known = F.isnotnull("cook_minutes") & F.isnotnull("prep_minutes")
+    timed = with_times(recipes).withColumn("difficulty", F.when(is_known, F.col("difficulty")))
+    rows = _examples(timed, "difficulty", test_years)
+    band_sizes = dict(rows.where(_is_train()).groupBy("difficulty").count().collect())
+
+    predicted = F.lit(MEDIUM)
+    if band_sizes:
+        bands = F.lit([band for band in DIFFICULTIES if band in band_sizes])
+        label = F.array_position(bands, F.col("difficulty")) - 1
+        learner = classifier or NaiveBayes(rawPredictionCol="", probabilityCol="")
+        rows = _fit_and_predict(learner, rows, label, sum(band_sizes.values()))
+        predicted = bands[F.col("prediction").cast("int")]
+    return rows.select(
+        "recipe_id", "data_split", "difficulty", predicted.alias("predicted_difficulty")
     )
-    with cached(_training_rows(rows, "difficulty")) as train:
-        seen = {row.difficulty for row in train.select("difficulty").distinct().collect()}
-        if not seen:
-            return rows.drop("words").withColumn("predicted_difficulty", F.lit(MEDIUM))
-        labels = F.lit([band for band in DIFFICULTIES if band in seen])
-        label = F.array_position(labels, F.col("difficulty")) - 1
-        model = _fit(classifier or NaiveBayes(), train.withColumn("label", label))
-    predicted = labels[F.col("prediction").cast("int")].alias("predicted_difficulty")
-    return model.transform(rows).select(*rows.columns, predicted).drop("words")
-
-
-def with_imputed_cook_time(recipes: DataFrame, test_years: Sequence[str] = TEST_YEARS) -> DataFrame:
-    """Append `data_split`, `predicted_minutes`, and `filled_minutes`, the known or predicted time.
-
-    The model is a ridge regression of the logarithm of the time. It aims at the typical time for a
-    dish, where a fit to the minutes themselves would be pulled up by a few very long recipes. With
-    nothing to learn from, the answer is zero.
+
+
+def impute_cook_times(recipes: DataFrame, test_years: Sequence[str] = TEST_YEARS) -> DataFrame:
+    """Each recipe's `data_split`, `cook_minutes`, `predicted_minutes` and `filled_minutes`.
+
+    The last is the known time, or else the predicted one. The model is a ridge regression of the
+    logarithm of the time. It aims at the typical time for a dish, where a fit to plain minutes
+    would be pulled up by a few very long recipes. With nothing to learn from, the answer is zero.
     """
-    rows = _with_split_and_words(recipes, is_duration("cookTime"), test_years)
-    with cached(_training_rows(rows, "cook_minutes")) as train:
-        if train.count() == 0:
-            scored, minutes = rows, F.lit(0.0)
-        else:
-            label = F.log(F.col("cook_minutes") + _OFFSET_MINUTES)
-            model = _fit(LinearRegression(regParam=0.02), train.withColumn("label", label))
-            scored, minutes = model.transform(rows), F.exp("prediction") - _OFFSET_MINUTES
-    within_day = F.least(F.greatest(F.round(minutes, 2), F.lit(0)), F.lit(MINUTES_PER_DAY - 1))
-    return (
-        scored.select(*rows.columns, within_day.alias("predicted_minutes"))
-        .withColumn("filled_minutes", F.coalesce("cook_minutes", "predicted_minutes"))
-        .drop("words")
-    )
+    rows = _examples(with_times(recipes), "cook_minutes", test_years)
 
+    predicted = F.lit(0.0)
+    if train_count := rows.where(_is_train()).count():
+        label = F.log(F.col("cook_minutes") + _OFFSET_MINUTES)
+        rows = _fit_and_predict(LinearRegression(regParam=0.02), rows, label, train_count)
+        minutes = F.round(F.exp("prediction") - _OFFSET_MINUTES, 2)
+        predicted = F.least(F.greatest(minutes, F.lit(0)), F.lit(MINUTES_PER_DAY - 1))
+    return rows.select(
+        "recipe_id", "data_split", "cook_minutes", predicted.alias("predicted_minutes")
+    ).withColumn("filled_minutes", F.coalesce("cook_minutes", "predicted_minutes"))
 
-def _with_split_and_words(
-    recipes: DataFrame, is_labelled: Column, test_years: Sequence[str]
-) -> DataFrame:
+
+def _examples(timed: DataFrame, target: str, test_years: Sequence[str]) -> DataFrame:
+    """Id, split, target and words of every recipe, stored so that texts are cut up only once."""
     split = (
-        F.when(~is_labelled, UNLABELLED)
+        F.when(F.isnull(target), UNLABELLED)
         .when(F.substring("datePublished", 1, 4).isin(*test_years), TEST)
         .otherwise(TRAIN)
     )
     # Upper case keeps a word of the title apart from the same word among the ingredients.
     text = F.concat_ws(" ", F.upper("name"), F.lower("ingredients"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{2,}"), 0))
-    return with_times(recipes).withColumns(
-        {"data_split": split, "words": F.array_append(words, _ANY_RECIPE)}
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}\p{L}+"), 0))
+    examples = timed.select(
+        "recipe_id",
+        split.alias("data_split"),
+        target,
+        F.array_append(words, _ANY_RECIPE).alias("words"),
     )
+    return materialize(examples, "examples")
 
 
-def _training_rows(rows: DataFrame, target: str) -> DataFrame:
-    return rows.where(F.col("data_split") == TRAIN).select("words", target)
+def _fit_and_predict(
+    learner: Estimator, examples: DataFrame, label: Column, train_count: int
+) -> DataFrame:
+    vocabulary = Vocabulary.commonest(
+        examples.where(_is_train()), "words", _VOCABULARY_SIZE, _MIN_WORD_SHARE * train_count
+    )
+    vectors = vocabulary.with_features(examples)
+    train = vectors.where(_is_train()).select("features", label.alias("label"))
+    return learner.fit(train.coalesce(_MAX_TRAINING_TASKS)).transform(vectors)
 
 
-def _fit(learner: Estimator, train: DataFrame) -> PipelineModel:
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_WORD_SHARE
-    )
-    return Pipeline(stages=[vectorizer, learner]).fit(train.coalesce(_MAX_TRAINING_TASKS))
+def _is_train() -> Column:
+    return F.col("data_split") == TRAIN

@@ -16,27 +16,28 @@ _DOUBT = 5
 
 
 def learn_substitutes(
-    recipes: DataFrame, terms: DataFrame, count: int = 5, min_score: float = 0.2
+    recipes: DataFrame, terms: DataFrame, count: int = 5, min_score: float = 0.5
 ) -> DataFrame:
     """The `count` best substitutes of each term that score at least `min_score`.
 
     `context_similarity` is the cosine of the two terms' company: their positive pointwise mutual
     information with every other term. `together_share` is the share of the rarer term's recipes
-    that hold both, and `score` is the similarity times one less that share.
+    that hold both, and `score` is the similarity times one less that share. `is_sibling` says
+    whether the term list files both under one parent; it plays no part in the score.
 
     The recipes are read once, to count pairs. The size of everything after that depends on the
     term list alone.
     """
     company = materialize(_company(term_pairs(recipes, terms, 1, whole_words=True)), "company")
     together = company.select("term_id", F.col("other_id").alias("substitute_id"), "together_share")
-    names = terms.select("term_id", "term")
+    names = terms.select("term_id", "term", "parent_id")
     scored = (
         _context_similarity(company)
         .join(together, ["term_id", "substitute_id"], "left")
         .fillna(0.0, ["together_share"])
         .withColumn("score", F.col("context_similarity") * (1 - F.col("together_share")))
         .join(names, "term_id")
-        .join(names.toDF("substitute_id", "substitute"), "substitute_id")
+        .join(names.toDF("substitute_id", "substitute", "substitute_parent"), "substitute_id")
     )
     term, substitute = F.lower("term"), F.lower("substitute")
     is_other_food = ~F.contains(term, substitute) & ~F.contains(substitute, term)
@@ -51,6 +52,7 @@ def learn_substitutes(
         "score",
         "context_similarity",
         "together_share",
+        (F.col("parent_id") == F.col("substitute_parent")).eqNullSafe(True).alias("is_sibling"),
     )
 
 

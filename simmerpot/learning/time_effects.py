@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.learning.term_vectors import TermSpace
+from simmerpot.learning.vocabulary import Vocabulary
 from simmerpot.operators.enrich import fully_timed
 from simmerpot.operators.terms import with_term_ids
 from simmerpot.sources.scratch import materialize
@@ -19,12 +19,12 @@ def estimate_time_effects(recipes: DataFrame, terms: DataFrame, penalty: float =
     """
     tagged = with_term_ids(fully_timed(recipes), terms).select("term_ids", "total_cook_time")
     tagged = materialize(tagged, "timed-baskets")
-    space = TermSpace.of(tagged)
-    effects, base = _fit_ridge(space.with_features(tagged), penalty) if space.term_ids else ([], 0.0)
+    used = Vocabulary.complete(tagged, "term_ids")
+    effects, base = _fit_ridge(used.with_features(tagged), penalty) if used.entries else ([], 0.0)
     model = pa.table(
         {
-            "term_id": pa.array(space.term_ids, pa.int64()),
-            "recipe_count": pa.array(space.recipe_counts, pa.int64()),
+            "term_id": pa.array(used.entries, pa.int64()),
+            "recipe_count": pa.array(used.row_counts, pa.int64()),
             "effect_minutes": pa.array(effects, pa.float64()),
         }
     )

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.functions.columns import evaluated_once
-from simmerpot.functions.difficulty import EASY, HARD
+from simmerpot.functions.columns import with_costly_column
+from simmerpot.functions.difficulty import HARD, MEDIUM
 from simmerpot.operators.enrich import fully_timed
 from simmerpot.operators.similar_sets import find_similar
 from simmerpot.operators.skew import spread_join
@@ -22,17 +22,16 @@ def suggest_alternatives(
     Only recipes with two valid durations take part. `similarity` is the number of terms both use
     divided by the number either uses. Recipes with equal terms are searched as one.
     """
-    timed = fully_timed(recipes).withColumn("difficulty", evaluated_once(F.col("difficulty")))
-    is_hard, is_easy = F.col("difficulty") == HARD, F.col("difficulty") == EASY
-    tagged = with_term_ids(timed.where(is_hard | is_easy), terms, output="items")
+    band = F.col("difficulty")
+    timed = with_costly_column(fully_timed(recipes), "seeks", F.when(band != MEDIUM, band == HARD))
+    tagged = with_term_ids(timed.where(F.isnotnull("seeks")), terms, output="items")
     tagged = materialize(
-        tagged.where(F.size("items") > 0).select("recipe_id", "difficulty", "items"), "baskets"
+        tagged.where(F.size("items") > 0).select("recipe_id", "seeks", "items"), "baskets"
     )
     distinct = materialize(
-        tagged.groupBy("difficulty", "items").agg(F.min("recipe_id").alias("id")), "distinct-baskets"
+        tagged.groupBy("seeks", "items").agg(F.min("recipe_id").alias("id")), "distinct-baskets"
     )
-    hard, easy = (distinct.where(band).select("id", "items") for band in (is_hard, is_easy))
-    answers = hard.join(find_similar(hard, easy, min_similarity), "id")
-    return spread_join(tagged.where(is_hard), answers, ["items"], "recipe_id").select(
+    answers = distinct.where("seeks").join(find_similar(distinct, min_similarity), "id")
+    return spread_join(tagged.where("seeks"), answers.drop("seeks"), ["items"], "recipe_id").select(
         "recipe_id", F.col("match_id").alias("alternative_id"), "similarity"
     )

@@ -16,6 +16,7 @@ from simmerpot.sources.json_lines import RECIPE_FIELDS
 VERSION = ("fetched_at", "update_id", "recipe_id")
 
 _CONTENT = sorted(set(RECIPE_FIELDS) - {"url"}, key=str.lower)
+_LONG = ("description", "image", "ingredients")
 _VERSION_TYPES = {
     "url": "string",
     "fetched_at": "timestamp",
@@ -61,13 +62,20 @@ def changes_by_page(recipes: DataFrame, updates: DataFrame) -> DataFrame:
     """For each fetched url: how its newest version differs from the exported one."""
 
     def side(versions: DataFrame, name: str) -> DataFrame:
-        content = F.struct("difficulty", *(fingerprint(field).alias(field) for field in _CONTENT))
-        slim = with_times(versions).select("url", *VERSION, F.when(is_live(), content).alias(name))
+        content = F.struct(
+            *(fingerprint(field).alias(field) if field in _LONG else field for field in _CONTENT)
+        )
+        slim = versions.select("url", *VERSION, F.when(is_live(), content).alias(name))
         return newest_versions(slim).select("url", name)
 
     pages = side(fetched_versions(updates), "new").join(
         side(exported_versions(recipes), "old"), "url", "left"
     )
+    for name in ("old", "new"):
+        timed = with_times(pages.select("*", f"{name}.cookTime", f"{name}.prepTime"))
+        band = F.when(F.isnotnull(name), F.col("difficulty"))
+        pages = timed.select(*pages.columns, band.alias(f"{name}_difficulty"))
+
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[field].eqNullSafe(new[field]), field.lower()) for field in _CONTENT)
     changed = F.when(old.isNull() | new.isNull(), "").otherwise(F.concat_ws(",", *differing))
@@ -81,8 +89,8 @@ def changes_by_page(recipes: DataFrame, updates: DataFrame) -> DataFrame:
         "url",
         kind.alias("change_kind"),
         changed.alias("changed_fields"),
-        old["difficulty"].alias("old_difficulty"),
-        new["difficulty"].alias("new_difficulty"),
+        "old_difficulty",
+        "new_difficulty",
     )
 
 

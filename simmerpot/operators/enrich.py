@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.functions.columns import evaluated_once
+from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.difficulty import DEFAULT_BANDS, Bands, difficulty
 from simmerpot.functions.durations import (
     elapsed_minutes,
@@ -76,9 +76,7 @@ def fully_timed(recipes: DataFrame) -> DataFrame:
 def with_elapsed_total(recipes: DataFrame) -> DataFrame:
     """The recipes whose two durations both have a true length, with its sum `total_minutes`."""
     total = elapsed_minutes("cookTime").cast("long") + elapsed_minutes("prepTime")
-    return recipes.withColumn("total_minutes", evaluated_once(total)).where(
-        F.isnotnull("total_minutes")
-    )
+    return with_costly_column(recipes, "total_minutes", total).where(F.isnotnull("total_minutes"))
 
 
 def _total(cook: str, prep: str, wrap_days: bool) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,18 +46,25 @@ def where_any(frame: DataFrame, list_column: str, test: Callable[[Column], Colum
 
 
 def where_any_python(frame: DataFrame, list_column: str, test: Callable[[Any], Any]) -> DataFrame:
-    """Like `where_any`, for a Python function of one element. Null elements are not passed to it.
+    """Like `where_any`, for a Python function of one element, which must have no side effects.
 
-    The lists go through Python workers, so prefer `where_any` if an expression can state the test.
+    It is not called for null elements, and an element that repeats nearby is tested only once. The
+    lists go through Python workers, so prefer `where_any` if an expression can state the test.
     """
 
+    def answers(elements: pa.Array) -> pa.Array:
+        return pa.array([x is not None and bool(test(x)) for x in elements.to_pylist()], pa.bool_())
+
     @F.arrow_udf("boolean")
     def any_passes(lists: pa.Array) -> pa.Array:
-        answers = (
-            any(element is not None and test(element) for element in elements or ())
-            for elements in lists.to_pylist()
-        )
-        return pa.array(answers, pa.bool_())
+        elements = lists.flatten()
+        if pa.types.is_nested(elements.type):
+            passes = answers(elements)
+        else:
+            coded = elements.dictionary_encode()
+            passes = answers(coded.dictionary).take(coded.indices)
+        passing_rows = lists.value_parent_indices().filter(passes)
+        return pa.array(np.isin(np.arange(len(lists)), passing_rows))
 
     return frame.where(any_passes(list_column))
 

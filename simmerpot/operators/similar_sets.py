@@ -2,30 +2,31 @@
 
 Two ideas keep the work down.
 
-Prefix signatures (Wang, Xiao, Qin and others, SIGMOD 2016): with the items of every set ordered
-rarest first, two sets that share enough items must share three of their first few. Sets meet only
-if they do.
+Prefix signatures (Wang, Xiao, Qin and others, SIGMOD 2016): order the items of every set rarest
+first. Two sets that share enough items must then share k of their first few, so sets meet only if
+they do. A larger k makes more signatures per set but far fewer meetings.
 
-Early exit: one match is enough, so the candidates are searched in random portions of growing size
-and a set that has found a match takes no further part. A set with millions of matches leaves with
-the first portion; only sets with few close neighbours get to see all candidates.
+Early exit: one match is enough, so the candidates are searched in portions of growing size, with k
+growing along, and a set that has found a match takes no further part. A set with millions of
+matches leaves with the first portion. Only sets with few close neighbours see all the candidates.
 """
 
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.functions.columns import quotient
+from simmerpot.functions.columns import quotient, with_costly_column
 from simmerpot.operators.skew import spread_join
 from simmerpot.sources.scratch import materialize
 
-FIRST_PORTION = 25_000
+FIRST_PORTION = 32_768
 
-_PORTION_GROWTH = 8
-_SIGNATURE_WIDTH = 3
-# Sets that must share more items than this sign with single items: triples would be too many.
+_PORTION_GROWTH = 32
+_FIRST_WIDTH, _MAX_WIDTH = 2, 4
+# Sets that must share more items than this sign with single items: combinations are too many.
 _LONG_OVERLAP = 20
 _RANKED_ITEMS = 1_000
 # Each signature row is compared with many others, so slices are smaller than in a lookup.
@@ -33,87 +34,48 @@ _SIGNATURES_PER_SLICE = 5_000
 
 
 def find_similar(
-    seekers: DataFrame,
-    candidates: DataFrame,
-    min_similarity: Fraction,
-    first_portion: int = FIRST_PORTION,
+    sets: DataFrame, min_similarity: Fraction, first_portion: int = FIRST_PORTION
 ) -> DataFrame:
-    """`id`, `match_id` and Jaccard `similarity` for every seeker that has a match.
+    """`id`, `match_id` and Jaccard `similarity` for every seeker that has a similar candidate.
 
-    Both inputs have a unique long `id` and `items`, a non-empty array of distinct longs. They are
-    read several times, so they should be stored tables.
+    `sets` has a unique long `id`, `items`, a non-empty array of distinct longs, and `seeks`, which
+    is true for a seeker and false for a candidate. It is read twice.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    common_items = _common_items(seekers, candidates)
+    prepared = materialize(_rarest_first(sets).withColumn("bits", _fold_to_bits("items")), "sets")
+    seekers, candidates = prepared.where("seeks"), prepared.where(~F.col("seeks"))
     total = max(candidates.count(), 1)
-    lot = F.pmod(F.xxhash64("id"), total)
+    place = F.pmod(F.xxhash64("id"), total)
 
     found = []
     start, end = 0, first_portion
     while start < total:
         if found:
             seekers = materialize(seekers.join(found[-1], "id", "anti"), "seekers")
-        portion = candidates.where((lot >= start) & (lot < end))
-        signed = (_signatures(side, common_items, min_similarity) for side in (seekers, portion))
+        portion = candidates.where((place >= start) & (place < end))
+        width = min(_FIRST_WIDTH + len(found), _MAX_WIDTH)
+        signed = (_signatures(side, width, min_similarity) for side in (seekers, portion))
         found.append(materialize(_best_matches(*signed, min_similarity), "matches"))
         start, end = end, end * _PORTION_GROWTH
     return reduce(DataFrame.union, found)
 
 
-def _common_items(seekers: DataFrame, candidates: DataFrame) -> Column:
-    """An array of the items that would bring the most pairs together, the worst one last."""
-    sides = seekers.withColumn("seeks", F.lit(True)).union(
-        candidates.withColumn("seeks", F.lit(False))
-    )
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Sort `items` so that those come last which would bring the most pairs of sets together."""
     pairs = F.count_if("seeks").cast("double") * F.count_if(~F.col("seeks"))
-    worst_first = (
-        sides.select(F.explode("items").alias("item"), "seeks")
+    worst = (
+        sets.select(F.explode("items").alias("item"), "seeks")
         .groupBy("item")
         .agg(pairs.alias("pairs"))
         .orderBy(F.desc("pairs"), "item")
         .take(_RANKED_ITEMS)
     )
-    return F.from_json(F.lit(str([row.item for row in reversed(worst_first)])), "array<bigint>")
-
-
-def _signatures(sets: DataFrame, common_items: Column, min_similarity: Fraction) -> DataFrame:
-    """One row per set and `signature`. Two sets that are similar enough share at least one."""
-    size = F.size("items")
-    numerator, denominator = min_similarity.as_integer_ratio()
-    least_overlap = quotient(size * numerator + denominator - 1, denominator).cast("int")
-    by_rarity = F.sort_array(
-        F.transform(
-            "items", lambda item: F.struct(F.array_position(common_items, item), item.alias("item"))
-        )
-    )
-    # The width is a function of the overlap that a pair needs, so both of its sets will use it.
-    widths = F.transform(
-        F.sequence(least_overlap, size),
-        lambda overlap: F.when(overlap > _LONG_OVERLAP, 1).otherwise(
-            F.least(overlap, F.lit(_SIGNATURE_WIDTH))
-        ),
+    worst_last = F.lit(np.array([row.item for row in reversed(worst)], np.int64))
+    ranked = F.transform(
+        "items", lambda item: F.struct(F.array_position(worst_last, item), item.alias("item"))
     )
-    signed = sets.select(
-        "id",
-        by_rarity["item"].alias("items"),
-        _fold_to_bits("items").alias("bits"),
-        (size - least_overlap).alias("may_miss"),
-        F.array_distinct(widths).alias("widths"),
-        F.lit(0).alias("position"),
-        F.lit(0).cast("long").alias("signature"),
-    ).withColumn("width", F.explode("widths"))
-
-    # The k-th shared item stands no later than k plus the number of items that may be missed.
-    position = F.col("position")
-    for k in range(1, _SIGNATURE_WIDTH + 1):
-        last = F.least(F.col("may_miss") + k, size - F.col("width") + k)
-        choices = F.when(F.col("width") >= k, F.sequence(position + 1, last))
-        signed = signed.withColumn("position", F.explode(choices.otherwise(F.array(position))))
-        signed = signed.withColumn(
-            "signature", F.xxhash64("signature", F.element_at("items", position))
-        )
-    return signed.select("signature", "id", "items", "bits")
+    return sets.withColumn("items", F.sort_array(ranked)["item"])
 
 
 def _fold_to_bits(items: str) -> Column:
@@ -126,24 +88,52 @@ def _fold_to_bits(items: str) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), flip)
 
 
+def _signatures(sets: DataFrame, max_width: int, min_similarity: Fraction) -> DataFrame:
+    """One row per set and `signature`. Two sets that are similar enough share at least one."""
+    size, width, position = F.size("items"), F.col("width"), F.col("position")
+    numerator, denominator = min_similarity.as_integer_ratio()
+    least_overlap = quotient(size.cast("long") * numerator + denominator - 1, denominator)
+    signed = sets.withColumns(
+        {
+            "may_miss": size - least_overlap.cast("int"),
+            "position": F.lit(0),
+            "signature": F.lit(0).cast("long"),
+        }
+    )
+    # The width follows from the number of items that a pair shares, so both of its sets use it.
+    widths = F.transform(
+        F.sequence(size - F.col("may_miss"), size),
+        lambda shared: F.when(shared > _LONG_OVERLAP, 1).otherwise(F.least(shared, F.lit(max_width))),
+    )
+    signed = signed.withColumn("width", F.explode(F.array_distinct(widths)))
+
+    # The k-th shared item stands no later than k plus the number of items that may be missed.
+    for k in range(1, max_width + 1):
+        last = F.least("may_miss", size - width) + k
+        choices = F.when(width >= k, F.sequence(position + 1, last)).otherwise(F.array(position))
+        signed = signed.withColumn("position", F.explode(choices)).withColumn(
+            "signature", F.xxhash64("signature", F.element_at("items", position))
+        )
+    # Two similar sets differ in at most the sum of their tolerances. The margin covers rounding.
+    tolerance = size * float((1 - min_similarity) / (1 + min_similarity)) + 1e-6
+    return signed.select("signature", "id", "items", "bits", tolerance.alias("tolerance"))
+
+
 def _best_matches(seekers: DataFrame, candidates: DataFrame, min_similarity: Fraction) -> DataFrame:
     offers = candidates.withColumnsRenamed(
-        {"id": "match_id", "items": "match_items", "bits": "match_bits"}
+        {name: f"match_{name}" for name in ("id", "items", "bits", "tolerance")}
     )
     met = spread_join(seekers, offers, ["signature"], "id", rows_per_slice=_SIGNATURES_PER_SLICE)
-    sizes = F.size("items") + F.size("match_items")
-    shared = F.size(F.array_intersect("items", "match_items"))
-    numerator, denominator = min_similarity.as_integer_ratio()
-
-    def is_tolerable(differing: Column) -> Column:
-        return differing * (denominator + numerator) <= sizes * (denominator - numerator)
 
-    # The bits rule out most pairs before their items are compared.
+    # The bits rule out most pairs inside the join, before any items are compared.
     differing_bits = F.bit_count(F.col("bits").bitwiseXOR(F.col("match_bits")))
-    matches = met.where(is_tolerable(differing_bits) & is_tolerable(sizes - 2 * shared))
-    best = F.max(F.struct((shared / (sizes - shared)).alias("similarity"), "match_id"))
+    plausible = met.where(differing_bits <= F.col("tolerance") + F.col("match_tolerance"))
+    shared = F.size(F.array_intersect("items", "match_items"))
+    similarity = shared / (F.size("items") + F.size("match_items") - shared)
     return (
-        matches.groupBy("id")
-        .agg(best.alias("best"))
+        with_costly_column(plausible, "similarity", similarity)
+        .where(F.col("similarity") >= float(min_similarity))
+        .groupBy("id")
+        .agg(F.max(F.struct("similarity", "match_id")).alias("best"))
         .select("id", "best.match_id", "best.similarity")
     )

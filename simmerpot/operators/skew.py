@@ -10,8 +10,8 @@ from simmerpot.functions.columns import ColumnOrName
 
 ROWS_PER_SLICE = 50_000
 
-_BUCKETS = 16_384
-_MAX_SLICES = 4_096
+_BUCKETS = 8_192
+_MAX_SLICES = 2_048
 
 
 def spread_join(

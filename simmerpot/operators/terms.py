@@ -2,30 +2,33 @@
 
 A list of ordinary size becomes an Aho-Corasick automaton that each task runs over its texts: one
 pass whatever the number of terms, and no shuffle. Spark has no such search built in, and one
-`contains` per term is twelve times slower for a few hundred terms. A list that is too large to
+`contains` per term is over ten times slower for a few hundred terms. A list that is too large to
 send to every task is joined with the ingredient lines instead.
 """
 
+import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.functions.columns import evaluated_once
+from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.text import fingerprint, split_lines
 from simmerpot.operators.skew import spread_join
 
 MAX_SHIPPED_TERMS = 20_000
 MAX_SHIPPED_LENGTH = 100
 
-# Upper-case letters cannot occur in lower-cased text, so they can serve as marks in it.
+# Stands for the empty term, and is put before every text. Lower-cased text cannot hold it.
 _TEXT_START = "S"
-_WORD_EDGE = "W"
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}]"
+_WORD_CATEGORIES = ("L", "M", "Nd")
 _ANCHOR_LENGTH = 5
 
 
@@ -50,33 +53,23 @@ def with_term_ids(
         empty_matches_all: let an empty term match any text, instead of none.
         max_shipped_terms: the longest list that is sent to every task.
     """
-    text, term = F.lower("ingredients"), F.lower("term")
-    if whole_words:
-        text, term = _mark_word_edges(text), _mark_word_edges(term)
-    phrase = F.when(F.col("term") != "", term)
+    text = F.lower("ingredients")
+    phrase = F.when(F.col("term") != "", F.lower("term"))
     if empty_matches_all:
-        text = F.concat(F.lit(_TEXT_START), text)
+        text = F.concat(F.lit(f"{_TEXT_START}\n"), text)
         phrase = phrase.when(F.col("term") == "", _TEXT_START)
     phrases = terms.select("term_id", phrase.alias("phrase")).where(~F.col("phrase").contains("\n"))
 
     ids_by_phrase = _collect_if_small(phrases, max_shipped_terms)
     no_ids = F.array().cast("array<bigint>")
     if ids_by_phrase is None:
-        found = _match_by_join(recipes.select(key, text.alias("text")), phrases, key, output)
+        uses = _search_by_join(recipes.select(key, text.alias("text")), phrases, key, whole_words)
+        found = uses.groupBy(key).agg(F.sort_array(F.collect_set("term_id")).alias(output))
         return recipes.join(found, key, "left").withColumn(output, F.coalesce(output, no_ids))
     if not ids_by_phrase:
         return recipes.withColumn(output, no_ids)
-    hits = _phrase_finder(ids_by_phrase)(F.coalesce(text, F.lit("")))
-    return recipes.withColumn(output, evaluated_once(F.sort_array(F.array_distinct(hits))))
-
-
-def _mark_word_edges(text: Column) -> Column:
-    """Put a mark at both ends and around every character that is not part of a word.
-
-    A marked term occurs in a marked text exactly where the term stands between word edges.
-    """
-    inner = F.regexp_replace(text, r"[^\p{L}\p{M}\p{Nd}]", f"{_WORD_EDGE}$0{_WORD_EDGE}")
-    return F.concat(F.lit(_WORD_EDGE), inner, F.lit(_WORD_EDGE))
+    hits = _search_in_tasks(F.coalesce(text, F.lit("")), ids_by_phrase, whole_words)
+    return with_costly_column(recipes, output, F.sort_array(F.array_distinct(hits)))
 
 
 def _collect_if_small(phrases: DataFrame, max_terms: int) -> dict[str, list[int]] | None:
@@ -89,49 +82,73 @@ def _collect_if_small(phrases: DataFrame, max_terms: int) -> dict[str, list[int]
     return None if len(rows) > max_terms or None in ids_by_phrase else ids_by_phrase
 
 
-def _phrase_finder(ids_by_phrase: Mapping[str, list[int]]) -> Callable[[Column], Column]:
-    """A column function from text to the ids of every occurrence of a phrase in it."""
+def _search_in_tasks(
+    text: Column, ids_by_phrase: Mapping[str, list[int]], whole_words: bool
+) -> Column:
+    """The ids of every occurrence of a phrase in the text."""
     automaton = ahocorasick.Automaton()
     for number, phrase in enumerate(ids_by_phrase):
         automaton.add_word(phrase, number)
     automaton.make_automaton()
     id_lists = pa.array(ids_by_phrase.values(), pa.list_(pa.int64()))
+    lengths = np.array([len(phrase) for phrase in ids_by_phrase])
+
+    def search(lines: np.ndarray) -> pa.ListArray:
+        # No phrase holds a line feed, so all the lines can be searched as one text.
+        joined = "\n".join(lines)
+        hits = np.fromiter(chain.from_iterable(automaton.iter(joined)), np.int64)
+        ends, numbers = hits.reshape(-1, 2).T
+        if whole_words:
+            stands_alone = ~_touches_word(joined, ends + 1 - lengths[numbers], ends + 1)
+            ends, numbers = ends[stands_alone], numbers[stands_alone]
+        line_starts = np.cumsum([0, *(len(line) + 1 for line in lines)])
+        return _concatenate_runs(id_lists.take(numbers), np.searchsorted(ends, line_starts))
 
     @F.arrow_udf("array<bigint>")
-    def find_phrases(batch: pa.Array) -> pa.Array:
-        # No phrase holds a line feed, so the whole batch can be searched as one text.
-        texts = batch.to_pylist()
-        found = chain.from_iterable(automaton.iter("\n".join(texts)))
-        positions, numbers = np.fromiter(found, np.int64).reshape(-1, 2).T
-        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        ids = id_lists.take(numbers)
-        offsets = ids.offsets.take(np.searchsorted(positions, text_starts))
-        return pa.ListArray.from_arrays(offsets, ids.values)
+    def find_phrases(texts: pa.Array) -> pa.Array:
+        lines = pc.split_pattern(texts, "\n")
+        coded = lines.flatten().dictionary_encode()
+        per_distinct_line = search(coded.dictionary.to_numpy(zero_copy_only=False))
+        return _concatenate_runs(per_distinct_line.take(coded.indices), lines.offsets)
+
+    return find_phrases(text)
 
-    return find_phrases
 
+def _concatenate_runs(lists: pa.ListArray, borders: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list for each run of `lists` between two consecutive `borders`."""
+    return pa.ListArray.from_arrays(lists.offsets.take(borders), lists.values)
 
-def _match_by_join(texts: DataFrame, phrases: DataFrame, key: str, output: str) -> DataFrame:
-    """The ids found in each text that has any, by a join on the first characters of a phrase.
+
+def _touches_word(text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each slice of the text, whether a letter, mark or digit stands directly next to it."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    neighbours, places = np.unique([codes[starts], codes[stops + 1]], return_inverse=True)
+    in_word = [unicodedata.category(chr(code)).startswith(_WORD_CATEGORIES) for code in neighbours]
+    return np.array(in_word, bool)[places].any(axis=0)
+
+
+def _search_by_join(texts: DataFrame, phrases: DataFrame, key: str, whole_words: bool) -> DataFrame:
+    """Rows of `key` and `term_id`, by a join on the first characters of a phrase.
 
     Each distinct line is searched once, however many recipes hold it.
     """
-    longest = phrases.agg(F.max(F.length("phrase"))).first()[0]
     lines = texts.select(key, F.explode(F.array_distinct(split_lines("text"))).alias("line"))
     lines = lines.withColumn("line_key", fingerprint("line"))
 
-    from_each_position = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
-    tails = lines.drop(key).distinct().select("line_key", F.explode(from_each_position).alias("tail"))
-    starts = F.array(*(F.substring("tail", 1, n + 1) for n in range(_ANCHOR_LENGTH)))
-    candidates = spread_join(
-        tails.withColumn("anchor", F.explode(F.array_distinct(starts))),
+    # A tail starts where a phrase could, and is long enough for any phrase and one character more.
+    reach = phrases.agg(F.max(F.length("phrase"))).first()[0] + 1
+    not_in_word = f"(?<!{_WORD_CHARACTER})" if whole_words else ""
+    all_tails = F.regexp_extract_all("line", F.lit(f"(?s){not_in_word}(?=(.{{1,{reach}}}))."), 1)
+    tails = lines.drop(key).distinct().select("line_key", F.explode(all_tails).alias("tail"))
+
+    anchors = F.array(*(F.substring("tail", 1, n + 1) for n in range(_ANCHOR_LENGTH)))
+    hits = spread_join(
+        tails.withColumn("anchor", F.explode(F.array_distinct(anchors))),
         phrases.withColumn("anchor", F.substring("phrase", 1, _ANCHOR_LENGTH)),
         ["anchor"],
         "line_key",
-    )
-    hits = candidates.where(F.startswith("tail", "phrase")).select("line_key", "term_id").distinct()
-    return (
-        spread_join(lines.drop("line"), hits, ["line_key"], key)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_set("term_id")).alias(output))
-    )
+    ).where(F.startswith("tail", "phrase"))
+    if whole_words:
+        hits = hits.where(~F.substr("tail", F.length("phrase") + 1).rlike(f"^{_WORD_CHARACTER}"))
+    terms_of_line = hits.select("line_key", "term_id").distinct()
+    return spread_join(lines.drop("line"), terms_of_line, ["line_key"], key)

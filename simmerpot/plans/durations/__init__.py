@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simmerpot.functions.columns import evaluated_once
+from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.durations import (
     ERROR,
     minutes_within_hour,
@@ -56,7 +56,7 @@ def zero_minute_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that count as zero minutes: errors, and valid ones such as PT, PT24H and P25M."""
     texts = errors.duration_texts(read_recipes(spark, data_dir)).groupBy("raw_text")
     counted = texts.agg(F.count("*").alias("use_count"))
-    parsed = counted.withColumn("minutes", evaluated_once(wrapped_minutes("raw_text")))
+    parsed = with_costly_column(counted, "minutes", wrapped_minutes("raw_text"))
     return parsed.where(or_zero("minutes") == 0).select(
         "raw_text", parse_status("minutes").alias("transform_status"), "use_count"
     )

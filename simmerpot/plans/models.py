@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from simmerpot.learning.dish_kinds import cluster_by_terms
 from simmerpot.learning.food_names import name_foods, propose_terms
-from simmerpot.learning.from_words import with_imputed_cook_time, with_predicted_difficulty
+from simmerpot.learning.from_words import impute_cook_times, predict_difficulties
 from simmerpot.learning.substitutes import learn_substitutes
 from simmerpot.learning.time_effects import estimate_time_effects
 from simmerpot.sources.tables import read_recipes, read_terms
@@ -12,16 +12,12 @@ from simmerpot.sources.tables import read_recipes, read_terms
 
 def predict_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """A difficulty from title and ingredients, for recipes whose broken durations look easy."""
-    return with_predicted_difficulty(read_recipes(spark, data_dir)).select(
-        "recipe_id", "data_split", "difficulty", "predicted_difficulty"
-    )
+    return predict_difficulties(read_recipes(spark, data_dir))
 
 
 def impute_cook_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cook time from title and ingredients, to use where the given one is missing or bad."""
-    return with_imputed_cook_time(read_recipes(spark, data_dir)).select(
-        "recipe_id", "data_split", "cook_minutes", "predicted_minutes", "filled_minutes"
-    )
+    return impute_cook_times(read_recipes(spark, data_dir))
 
 
 def ingredient_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simmerpot.functions.columns import evaluated_once
+from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.dates import utc_day
 from simmerpot.functions.json_text import object_as_map, object_fields
 from simmerpot.functions.text import is_blank
@@ -67,7 +67,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECIPE_FIELDS) -> Data
     `record` is null for a blank line and for a malformed one, which is any other line that is not
     exactly one JSON object.
     """
-    parsed = lines.withColumn("record", evaluated_once(object_fields("line_text", fields)))
+    parsed = with_costly_column(lines, "record", object_fields("line_text", fields))
     return parsed.withColumn("is_malformed", F.isnull("record") & ~is_blank("line_text"))
 
 
