@@ -25,7 +25,8 @@ def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named top-level fields as text; null unless `text` is one JSON object.
 
     Names are case-sensitive. Strings are unescaped, missing fields and JSON null give null, and
-    other values give their JSON text, so a field whose type drifts is still read.
+    other values give their JSON text in Spark's spelling (2.50 as 2.5), so a field whose type
+    drifts is still read.
     """
     return _parse_object(text, StructType([StructField(name, StringType()) for name in names]))
 

@@ -39,7 +39,7 @@ def run_etl(
 
     - `malformed`: the lines that are not JSON objects, with their files;
     - `ingredientsFiltered`: the matching recipes with all their fields, enriched;
-    - `report.csv` and `reportFiltered.csv`: the difficulty report of all recipes and of the matches.
+    - `report.csv` and `reportFiltered.csv`: the reports of all recipes and of the matches.
 
     A rerun replaces all four. Bad settings raise `SettingsError` before any data is touched.
     """

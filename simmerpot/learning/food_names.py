@@ -53,10 +53,10 @@ def name_foods(recipes: DataFrame, terms: DataFrame, rules: NameRules = DEFAULT_
     line_endings = lines.withColumn(
         "length", F.explode(F.sequence(F.lit(1), F.least(F.size(words), F.lit(rules.max_words))))
     ).withColumn("ending", _last_words(words, F.col("length")))
-    verdicts = _judge_endings(line_endings, terms, rules)
+    ratings = _rate_endings(line_endings, terms, rules)
 
-    judged = (
-        spread_join(line_endings, verdicts, ["ending"], "ingredient_line")
+    rated = (
+        spread_join(line_endings, ratings, ["ending"], "ingredient_line")
         .groupBy("ingredient_line", "line_count", "words")
         .agg(
             F.max("length").alias("longest"),
@@ -66,7 +66,7 @@ def name_foods(recipes: DataFrame, terms: DataFrame, rules: NameRules = DEFAULT_
     )
     first_too_long = F.array_min(F.filter("too_long", lambda length: length > F.col("listed")))
     length = F.coalesce(first_too_long - 1, "longest")
-    return judged.select(
+    return rated.select(
         "ingredient_line",
         "line_count",
         _last_words(words, length).alias("food_name"),
@@ -102,7 +102,7 @@ def _distinct_lines(recipes: DataFrame) -> DataFrame:
     return worded.where(F.size("words") > 0)
 
 
-def _judge_endings(line_endings: DataFrame, terms: DataFrame, rules: NameRules) -> DataFrame:
+def _rate_endings(line_endings: DataFrame, terms: DataFrame, rules: NameRules) -> DataFrame:
     """For each ending: whether it is listed, and whether its first word is a measure or a brand."""
     used = line_endings.select("ending", "line_count", F.lit(False).alias("is_listed"))
     listed = terms.select(F.array_join(_words(F.lower("term")), " "), F.lit(0), F.lit(True))

@@ -23,7 +23,8 @@ class Vocabulary:
     def commonest(cls, rows: DataFrame, column: str, size: int, min_count: float = 1) -> Self:
         """The `size` values of the array `column` that the most rows hold."""
         counted = rows.select(F.explode(column).alias("entry")).groupBy("entry").count()
-        top = counted.where(F.col("count") >= min_count).orderBy(F.desc("count"), "entry").take(size)
+        common = counted.where(F.col("count") >= min_count)
+        top = common.orderBy(F.desc("count"), "entry").take(size)
         return cls(column, [entry for entry, _ in top], [count for _, count in top])
 
     @classmethod

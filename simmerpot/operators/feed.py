@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from simmerpot.functions.dates import seconds_between, utc_day
 from simmerpot.operators.skew import spread_join
-from simmerpot.operators.timelines import with_later_minimum
+from simmerpot.operators.timelines import later_minimum
 
 
 def lateness_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
@@ -15,22 +15,19 @@ def lateness_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> DataF
 
     An update is stale when a later fetch of the same url had been received before it.
     """
-    moment = ("url", "fetched_at", "received_at")
-    # Redeliveries are equal in all columns, so they fall into the same group.
-    moments = (
-        updates.withColumn("url", F.nullif(F.col("url"), F.lit("")))
-        .groupBy(*moment)
-        .agg(F.count("*").alias("deliveries"), F.count_distinct("update_id").alias("updates"))
+    fetch = ["url", "fetched_at"]
+    updates = updates.withColumn("url", F.nullif(F.col("url"), F.lit("")))
+    overtaken = later_minimum(updates, *fetch, F.col("received_at"), "overtaken_at")
+    distinct = updates.groupBy("update_id", *fetch, "received_at").agg(
+        F.count("*").alias("deliveries")
     )
-    compared = with_later_minimum(moments, "url", "fetched_at", "received_at", "overtaken_at")
+    compared = spread_join(distinct, overtaken, fetch, "update_id", "left")
     delay = seconds_between("fetched_at", "received_at")
-    is_stale = F.col("overtaken_at") < F.col("received_at")
-    count = F.col("updates")
     return compared.groupBy(utc_day("fetched_at").alias("fetch_date")).agg(
         F.sum("deliveries").alias("delivery_count"),
-        F.sum(count).alias("update_count"),
-        F.sum(F.when(delay > late_after_seconds, count).otherwise(0)).alias("late_count"),
-        F.sum(F.when(is_stale, count).otherwise(0)).alias("stale_count"),
+        F.count("*").alias("update_count"),
+        F.count_if(delay > late_after_seconds).alias("late_count"),
+        F.count_if(F.col("overtaken_at") < F.col("received_at")).alias("stale_count"),
         F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
     )
 
@@ -41,16 +38,12 @@ def match_fixes(fetches: DataFrame, within_seconds: int) -> DataFrame:
     `fetches` has one row per `update_id`, with `url`, `fetched_at` and `is_error`. Errors are not
     joined with all later fetches, which would pair up the fetches of a much fetched url.
     """
-    instants = fetches.groupBy("url", "fetched_at").agg(
-        F.min(F.when(~F.col("is_error"), F.col("fetched_at"))).alias("sound_at"),
-        F.bool_or("is_error").alias("has_error"),
+    fetch = ["url", "fetched_at"]
+    sound_at = F.when(~F.col("is_error"), F.col("fetched_at"))
+    fixes = later_minimum(fetches, *fetch, sound_at, "fixed_at").where(
+        seconds_between("fetched_at", "fixed_at") <= within_seconds
     )
-    fixes = (
-        with_later_minimum(instants, "url", "fetched_at", "sound_at", "fixed_at")
-        .where(F.col("has_error") & (seconds_between("fetched_at", "fixed_at") <= within_seconds))
-        .select("url", "fetched_at", "fixed_at")
-    )
-    errors = spread_join(fetches.where("is_error"), fixes, ["url", "fetched_at"], "update_id", "left")
+    errors = spread_join(fetches.where("is_error"), fixes, fetch, "update_id", "left")
     return errors.select("update_id", "url", F.col("fetched_at").alias("error_at"), "fixed_at")
 
 

@@ -87,7 +87,7 @@ def running_totals(changes: DataFrame, day: str) -> DataFrame:
     """
     in_band = F.col("difficulty") == F.col("band")
     count, minutes = (
-        F.sum(F.when(in_band, F.col(total)).otherwise(0)) for total in ("recipe_count", "minute_sum")
+        F.sum(F.when(in_band, F.col(name)).otherwise(0)) for name in ("recipe_count", "minute_sum")
     )
     daily = (
         changes.withColumn("band", F.explode(F.lit(list(DIFFICULTIES))))
@@ -118,12 +118,11 @@ def cube_by_site_and_year(recipes: DataFrame) -> DataFrame:
 
 
 def monthly_trend(recipes: DataFrame, term: str, trailing_months: int = 12) -> DataFrame:
-    """Per month of publication: recipes, matches, their average, and their share of late."""
+    """Per month of publication: recipes, matches, their average, and their trailing share."""
     dated = with_match(recipes.where(is_real_day("datePublished")), term)
     # Only the matches need their durations parsed.
-    timed = with_times(
-        dated.withColumns({name: F.when(F.col("is_match"), F.col(name)) for name in DURATION_FIELDS})
-    )
+    of_matches = {name: F.when(F.col("is_match"), F.col(name)) for name in DURATION_FIELDS}
+    timed = with_times(dated.withColumns(of_matches))
     months = timed.groupBy(F.substring("datePublished", 1, 7).alias("published_month")).agg(
         *row_totals(), F.count_if("is_match").alias("match_count")
     )
@@ -142,7 +141,8 @@ def monthly_trend(recipes: DataFrame, term: str, trailing_months: int = 12) -> D
 
 def average_by_servings(recipes: DataFrame) -> DataFrame:
     """Count, average and minutes per serving for each number of servings, null included."""
-    totals = with_times(recipes).groupBy(servings("recipeYield").alias("servings")).agg(*row_totals())
+    portioned = with_times(recipes).withColumn("servings", servings("recipeYield"))
+    totals = portioned.groupBy("servings").agg(*row_totals())
     per_serving = F.col("minute_sum") / F.col("recipe_count") / F.col("servings")
     return totals.select(
         "servings", "recipe_count", average(), per_serving.alias("minutes_per_serving")

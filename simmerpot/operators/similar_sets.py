@@ -103,7 +103,7 @@ def _signatures(sets: DataFrame, max_width: int, min_similarity: Fraction) -> Da
     # The width follows from the number of items that a pair shares, so both of its sets use it.
     widths = F.transform(
         F.sequence(size - F.col("may_miss"), size),
-        lambda shared: F.when(shared > _LONG_OVERLAP, 1).otherwise(F.least(shared, F.lit(max_width))),
+        lambda n: F.when(n > _LONG_OVERLAP, 1).otherwise(F.least(n, F.lit(max_width))),
     )
     signed = signed.withColumn("width", F.explode(F.array_distinct(widths)))
 

@@ -7,7 +7,7 @@ window over the whole key, whose size the calendar therefore bounds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from simmerpot.functions.dates import time_slot
@@ -15,33 +15,31 @@ from simmerpot.functions.dates import time_slot
 SLOT_SECONDS = 60
 
 
-def with_later_minimum(
-    events: DataFrame, key: str, time: str, value: str, output: str
-) -> DataFrame:
-    """Append the least `value` among the events of the same key at a strictly later `time`.
+def later_minimum(events: DataFrame, key: str, time: str, value: Column, output: str) -> DataFrame:
+    """Per `key` and `time`, the least `value` among the key's strictly later events, if any.
 
-    Events with a null key or time get null. Callers merge equal events first.
+    Events with a null key or time take no part. Events of one instant are merged first, so any
+    number of them may share it.
     """
-    slotted = events.withColumn("_slot", time_slot(time, SLOT_SECONDS))
-    later_slots = (
-        Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    beyond_slot = (
-        slotted.groupBy(key, "_slot")
+    instants = (
+        events.where(F.isnotnull(key) & F.isnotnull(time))
+        .groupBy(key, time)
         .agg(F.min(value).alias("_least"))
-        .select(key, "_slot", F.min("_least").over(later_slots).alias("_beyond"))
-        .where(F.isnotnull("_beyond"))
+        .withColumn("_slot", time_slot(time, SLOT_SECONDS))
     )
-    later_in_slot = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(F.unix_micros(time).desc())
-        .rangeBetween(Window.unboundedPreceding, -1)
+    later_slots = _before_in_order(Window.partitionBy(key).orderBy(F.desc("_slot")))
+    beyond_slot = (
+        instants.groupBy(key, "_slot")
+        .agg(F.min("_least").alias("_least"))
+        .select(key, "_slot", F.min("_least").over(later_slots).alias("_least"))
+        .where(F.isnotnull("_least"))
     )
-    least = F.least(F.min(value).over(later_in_slot), "_beyond")
+    # What lies beyond a slot joins it as one more row, without a time, that counts as the latest.
+    later = _before_in_order(Window.partitionBy(key, "_slot").orderBy(F.desc_nulls_first(time)))
     return (
-        slotted.join(beyond_slot, [key, "_slot"], "left")
-        .withColumn(output, F.when(F.isnotnull(key) & F.isnotnull(time), least))
-        .drop("_slot", "_beyond")
+        instants.unionByName(beyond_slot, allowMissingColumns=True)
+        .select(key, time, F.min("_least").over(later).alias(output))
+        .where(F.isnotnull(time) & F.isnotnull(output))
     )
 
 
@@ -69,6 +67,10 @@ def state_periods(events: DataFrame, key: str, time: str, state: str) -> DataFra
     )
 
 
+def _before_in_order(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _join_periods(periods: DataFrame, group: Sequence[str], state: str) -> DataFrame:
     """Within each group, end every open period at the next one, or join the two if they agree."""
     in_order = Window.partitionBy(*group).orderBy("valid_from")

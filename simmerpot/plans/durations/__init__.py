@@ -37,7 +37,8 @@ def normalize_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_minute_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cook time as the minutes past its last whole hour, fractions included."""
-    parsed = read_recipes(spark, data_dir).withColumn("minute_part", minutes_within_hour("cookTime"))
+    recipes = read_recipes(spark, data_dir)
+    parsed = recipes.withColumn("minute_part", minutes_within_hour("cookTime"))
     return parsed.select("recipe_id", *_status_and_value("transform_status", "minute_part"))
 
 
@@ -101,6 +102,11 @@ def repair_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.with_repair(failed).drop("raw_text")
 
 
+def repaired_difficulty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The difficulty report without its two biases: dropped days, and errors counted as zero."""
+    return errors.average_after_repair(read_recipes(spark, data_dir))
+
+
 def _status_and_value(status: str, value: str) -> tuple[Column, Column]:
     return parse_status(value).alias(status), or_zero(value).alias(value)
 

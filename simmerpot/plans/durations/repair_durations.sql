@@ -1,35 +1 @@
-WITH failed AS (
-    SELECT
-        recipe_id,
-        field_name,
-        translate(
-            trim(raw_text, E' \t\r\n'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
-        ) AS text
-    FROM duration_fields
-    WHERE parsed IS NULL
-),
-tried AS (
-    SELECT
-        *,
-        [try_cast(digits AS INTEGER) FOR digits IN regexp_extract_all(text, '\d+')] AS numbers,
-        regexp_replace(
-            regexp_replace(text, '^\d{1,4} *(HOURS|HOUR|HRS|HR|H) *', 'h'),
-            '\d{1,4} *(MINUTES|MINUTE|MINS|MIN|M)$', 'm'
-        ) AS units
-    FROM failed LEFT JOIN durations USING (text)
-)
-SELECT
-    recipe_id,
-    field_name,
-    CASE
-        WHEN elapsed IS NOT NULL THEN 'iso'
-        WHEN units IN ('h', 'm', 'hm') THEN 'words'
-        WHEN regexp_full_match(text, '\d{1,4}:[0-5]\d') THEN 'clock'
-        ELSE 'none'
-    END AS repair_rule,
-    CASE
-        WHEN repair_rule IN ('iso', 'none') THEN elapsed
-        WHEN units = 'm' THEN numbers[1]
-        ELSE numbers[1] * 60 + coalesce(numbers[2], 0)
-    END AS repaired_minutes
-FROM tried
+SELECT recipe_id, field_name, repair_rule, repaired_minutes FROM repairs

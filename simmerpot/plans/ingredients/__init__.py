@@ -51,7 +51,9 @@ def values_above_limit(
         filters.numeric_value(timed, name).cast("double").alias(name.lower())
         for name in ("total_cook_time", "recipeYield")
     ]
-    values = timed.select("recipe_id", *numbers).unpivot("recipe_id", None, "field_name", "field_value")
+    values = timed.select("recipe_id", *numbers).unpivot(
+        "recipe_id", None, "field_name", "field_value"
+    )
     return filters.where_above(values, "field_value", limit)
 
 

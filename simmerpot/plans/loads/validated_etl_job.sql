@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         CASE
             WHEN regexp_full_match(coalesce(name, ''), '[ \t\r\n]*') THEN 'no_name'
@@ -16,5 +16,5 @@ SELECT
     outcome,
     count(*) AS line_count,
     floor(100 * sum(kept) / count(kept) + 0.5) / 100 AS avg_total_cooking_time
-FROM judged
+FROM checked
 GROUP BY outcome

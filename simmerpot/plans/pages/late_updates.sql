@@ -3,7 +3,7 @@ WITH updates AS (
     FROM recipe_updates
     GROUP BY ALL
 ),
-judged AS (
+compared AS (
     SELECT
         *,
         epoch_us(received_at) - epoch_us(fetched_at) AS delay_micros,
@@ -21,5 +21,5 @@ SELECT
     count(*) FILTER (delay_micros > 3600000000) AS late_count,
     count(*) FILTER (is_stale) AS stale_count,
     CAST(floor(max(delay_micros) / 1000000) AS BIGINT) AS max_delay_seconds
-FROM judged
+FROM compared
 GROUP BY fetch_date

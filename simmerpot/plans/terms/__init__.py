@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from simmerpot.operators.alternatives import suggest_alternatives
 from simmerpot.operators.frequent_sets import frequent_term_sets
 from simmerpot.operators.pairs import term_pairs
-from simmerpot.operators.term_reports import average_by_family, compare_whole_words, quickest_by_term
+from simmerpot.operators.term_reports import (
+    average_by_family,
+    compare_whole_words,
+    quickest_by_term,
+)
 from simmerpot.sources.tables import read_recipes, read_terms
 
 

@@ -1,17 +1,24 @@
-"""The two kinds of job output: Parquet tables and CSV reports. Both replace earlier output."""
+"""The two kinds of job output: Parquet tables and CSV reports.
 
-from pyspark.sql import DataFrame, SparkSession
+Both replace earlier output. They refuse a folder that holds anything else, so that a mistyped path
+cannot wipe out other data.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from simmerpot.sources.files import list_names
 
 REPORT_SCHEMA = "difficulty string, avg_total_cooking_time double"
 
-# Overwrite the whole output, also in a session that is set to replace single partitions.
-_REPLACE_ALL = {"partitionOverwriteMode": "static"}
+# What Spark leaves in an output folder, after a complete write or a stopped one.
+_WRITTEN_BY_SPARK = r"part-\d+-|_SUCCESS|_temporary|__magic|\.spark-staging-|\..*\.crc$"
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str) -> None:
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write all columns as Parquet, each task its own files."""
-    writer = frame.write.options(**_REPLACE_ALL)
-    writer.parquet(str(path), mode="overwrite", partitionBy=list(partition_by))
+    _replacing_writer(frame, path, partition_by).parquet(str(path))
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -19,15 +26,14 @@ def write_report(report: DataFrame, path: str) -> None:
 
     Only the last step of the aggregation runs as one task; the scan before it stays parallel.
     """
-    report.coalesce(1).write.csv(str(path), mode="overwrite", header=True)
+    _replacing_writer(report.coalesce(1), path).csv(str(path), header=True)
 
 
 def write_reports_by(reports: DataFrame, path: str, key: str) -> None:
     """Write a folder `<key>=<value>` with one CSV file for each report. Text is kept exactly."""
     tasks = reports.sparkSession.sparkContext.defaultParallelism
-    reports.repartition(tasks, key).write.partitionBy(key).options(**_REPLACE_ALL).csv(
+    _replacing_writer(reports.repartition(tasks, key), path, key).csv(
         str(path),
-        mode="overwrite",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -38,3 +44,12 @@ def write_reports_by(reports: DataFrame, path: str, key: str) -> None:
 def read_report(spark: SparkSession, path: str, schema: str = REPORT_SCHEMA) -> DataFrame:
     """Read a written report, by default a difficulty report."""
     return spark.read.csv(str(path), schema=schema, header=True)
+
+
+def _replacing_writer(frame: DataFrame, path: str, key: str | None = None) -> DataFrameWriter:
+    for name in sorted(list_names(frame.sparkSession, path)):
+        if not (re.match(_WRITTEN_BY_SPARK, name) or (key and name.startswith(f"{key}="))):
+            raise FileExistsError(f"{path} is not earlier output: it holds {name}")
+    # "static" replaces all partitions, also in a session that is set to replace single ones.
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(key) if key else writer

@@ -33,8 +33,9 @@ def start_fix_matching(
             fetches = fetches.union(_near(log.read(earlier), fetches, reach)).distinct()
         _fixes(batch.sparkSession, folder).upsert(batch_id, match_fixes(fetches, reach))
 
-    is_error = (~is_duration("cookTime")).alias("is_error")
-    checks = page_fetches(updates).where(is_live()).select("update_id", "url", "fetched_at", is_error)
+    checks = page_fetches(updates.where(is_live())).select(
+        "update_id", "url", "fetched_at", (~is_duration("cookTime")).alias("is_error")
+    )
     return start(updates.sparkSession, checks.writeStream.foreachBatch(apply), folder, every)
 
 

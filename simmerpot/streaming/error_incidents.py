@@ -31,9 +31,10 @@ def start_incidents(updates: DataFrame, folder: str, every: str | None = None) -
         _bursts(changed.sparkSession, folder).upsert(batch_id, changed)
 
     errors = timed_recipes(updates).where(~is_duration("cookTime"))
+    slot = F.window("fetched_at", f"{SLOT_MINUTES} minutes")
     bursts = (
         first_deliveries(errors.select("update_id", "site", "fetched_at"))
-        .groupBy("site", F.window("fetched_at", f"{SLOT_MINUTES} minutes").start.alias("slot_start"))
+        .groupBy("site", slot.start.alias("slot_start"))
         .agg(
             F.min("fetched_at").alias("first_error_at"),
             F.max("fetched_at").alias("last_error_at"),

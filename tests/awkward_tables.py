@@ -13,9 +13,12 @@ ODD_DURATIONS = [
     *("20 mins", "1 hr 5 Min", "1h5m", "2 HOURS", "1:15", "1:75", "20-25 mins", "12345m", "p1m"),
 ]
 FOODS = ["beef", "BEEF stock", "Beefsteak", "onion", "egg", "eggplant", "milk", "bœuf", "veal chop"]
-AMOUNTS = ["", " ", "2 ", "1½ lb ", "1 ¼ ", "¾", "1 1/2 ", "1/0 ", "2-3 ", "0,5 l ", "1.5kg ", "07. "]
+AMOUNTS = ["", " ", "2 ", "1½ lb ", "1 ¼ ", "¾", "1 1/2 ", "1/0 ", "2-3 ", "0,5 ", "1.5g ", "07."]
 REMARKS = ["", "", "", "\r", " (soft)", " (a (b)", ") (", ", 2%", ":", ": \t", "s", "́", " 😋"]
-YIELDS = [None, "", "4", "Serves 4", "4-6", "021", " 24 ", "20", "2.5e1", "1e999", "NaN", "101", "0"]
+YIELDS = [
+    *(None, "", "Serves 4", "4-6", "NaN"),
+    *("0", "4", "20", "021", " 24 ", "2.5e1", "101", "1e999"),
+]
 DATES = [None, "2023-02-28", "2023-02-29", "2024-02-29", "2022-03-01", "0001-01-01", "2020-1-1", ""]
 NAMES = [None, "", " ", "Stew", "stew", " Stew", 'The "big", pot', "Éclair", "😋", "ﬁg tart"]
 SITES = [None, "", "a.example", "a.example", "a.example", "A.example"]
@@ -42,13 +45,13 @@ TERMS = [
     (14, "f\n2", None),
     (-15, "b.ef", None),
 ]
-CONFIG_TERMS = ["beef", "BEEF", "", " beef", "a\nb", "%", "\\", 'say "cheese"', "Œ", 12, None, ["egg"]]
-BROKEN_CONFIGS = [None, "", "{}", "[]", '{"filter_ingredients": "eg', '{"filter_ingredients": ""} x']
+CONFIG_TERMS = ["beef", "BEEF", "", " beef", "a\nb", "%", "\\", 'a "pie"', "Œ", 12, None, ["egg"]]
+BAD_CONFIGS = [None, "", "{}", "[]", '{"filter_ingredients": "eg', '{"filter_ingredients": ""} x']
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     random = Random(seed)
-    configs = [json.dumps({"filter_ingredients": term}) for term in CONFIG_TERMS] + BROKEN_CONFIGS
+    configs = [json.dumps({"filter_ingredients": term}) for term in CONFIG_TERMS] + BAD_CONFIGS
     return {
         "recipes": [{"recipe_id": i, **_page(random)} for i in random.sample(range(-99, 900), 500)],
         "recipe_updates": _updates(random),

@@ -1,6 +1,6 @@
 """The operators that split hot keys, against plain versions of the same computation."""
 
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from simmerpot.operators.components import connected_components
 from simmerpot.operators.links import link_groups
 from simmerpot.operators.skew import spread_join
-from simmerpot.operators.timelines import state_periods, with_later_minimum
+from simmerpot.operators.timelines import later_minimum, state_periods
 from tests.support import assert_rows, at, frame, recipes_of, rows_of, session_settings
 
 
@@ -21,7 +21,8 @@ def test_spread_join_equals_a_plain_join(spark, how):
     lookup = frame(spark, entries, "key string, value int")
 
     plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key), how).drop(lookup.key)
-    assert rows_of(spread_join(rows, lookup, ["key"], "id", how, rows_per_slice=7)) == rows_of(plain)
+    spread = spread_join(rows, lookup, ["key"], "id", how, rows_per_slice=7)
+    assert rows_of(spread) == rows_of(plain)
 
 
 def test_spread_join_deals_a_hot_key_out_to_many_tasks(spark):
@@ -47,18 +48,15 @@ def test_later_minimum(spark):
         (random.choice(["hot", "hot", "a", None]), random.choice(times), random.choice([None, i]))
         for i in range(300)
     ]
-
-    def later_minimum(key, time):
-        if key is None or time is None:
-            return None
-        later = (v for k, t, v in events if k == key and t and t > time and v is not None)
-        return min(later, default=None)
+    placed = [event for event in events if event[0] and event[1]]
+    expected = {
+        (key, time, min(later))
+        for key, time, _ in placed
+        if (later := [v for k, t, v in placed if k == key and t > time and v is not None])
+    }
 
     rows = frame(spark, events, "key string, time timestamp, value int")
-    assert_rows(
-        with_later_minimum(rows, "key", "time", "value", "least"),
-        *((key, time, value, later_minimum(key, time)) for key, time, value in events),
-    )
+    assert_rows(later_minimum(rows, "key", "time", F.col("value"), "least"), *expected)
 
 
 @pytest.mark.parametrize("states", ["xy", "xxxxxxxxxy"])
@@ -84,9 +82,9 @@ def test_state_periods_within_and_across_slots(spark, states):
 @pytest.mark.parametrize("max_remainder", [0, 30, 10_000])
 def test_components_of_a_chain_a_star_and_a_ring(spark, max_remainder):
     nodes = Random(4).sample(range(-(2**40), 2**40), 150)
-    chain, star, ring, pair, loop = nodes[:80], nodes[80:140], nodes[140:147], nodes[147:149], nodes[149:]
+    chain, star, ring, pair, loop = (nodes[i:j] for i, j in pairwise([0, 80, 140, 147, 149, 150]))
     edges = [
-        *zip(chain, chain[1:]),
+        *pairwise(chain),
         *((star[0], ray) for ray in star[1:]),
         *zip(ring, ring[1:] + ring[:1]),
         *[tuple(pair), tuple(reversed(pair)), tuple(loop * 2)],

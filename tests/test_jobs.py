@@ -90,6 +90,12 @@ def test_a_rerun_replaces_every_output(spark, landing, tmp_path):
     assert spark.read.parquet(str(out / "malformed")).isEmpty()
 
 
+def test_a_folder_that_is_not_earlier_output_is_never_replaced(spark, landing):
+    with pytest.raises(FileExistsError, match="a.json"):
+        publish(recipes_of(spark), landing)
+    assert (landing / "a.json").exists()
+
+
 @pytest.mark.parametrize(
     "text", [None, "", "[]", "{}", '{"filter_ingredients": 3}', '{"filter_ingredients": "be']
 )

@@ -14,7 +14,7 @@ from tests.support import assert_rows, evaluate, write_lines
 
 # Broken on purpose; made up for this test.
 MALFORMED = [
-    *('{"name": "cut', '{"name": [1', "plain text", "12", '"text"', "null", "[]", '[{"name": "a"}]'),
+    *('{"name": "cut', '{"name": [1', "plain text", "12", '"text"', "null", "[]", "[{}]"),
     *("{'name': 'a'}", '{"name": NaN}', '{"name": "a"} b', '{"name": "a"}{}', '{"name": "a"},{}'),
     *('{"name": "a",}', '{"other": "\\q"}', '{"other": "\t"}'),
 ]
@@ -66,7 +66,8 @@ def test_undeclared_fields_become_columns(spark, tmp_path):
 def test_fields_that_cannot_be_columns_are_kept_in_a_map(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(json_lines, "MAX_EXTRA_COLUMNS", 2)
     odd = {"Name": "other case", "a.b`": "unfit", "rare": "beyond the limit"}
-    write_lines(tmp_path / "a.json", {"name": "Stew", "kind": "x", **odd}, {"kind": "y", "Name": ""})
+    lines = [{"name": "Stew", "kind": "x", **odd}, {"kind": "y", "Name": ""}]
+    write_lines(tmp_path / "a.json", *lines)
     recipes = read_json_recipes(spark, tmp_path, all_fields=True).where("name = 'Stew'")
 
     assert recipes.columns == [*RECIPE_FIELDS, "kind", "otherFields"]

@@ -1,6 +1,5 @@
-"""Models are judged on held-out rows, against a closed form, or on structure planted for them."""
+"""Models are tested on held-out rows, against a closed form, or on structure planted for them."""
 
-from collections import defaultdict
 from random import Random
 from statistics import fmean, median, mode
 
@@ -86,7 +85,8 @@ def test_models_answer_with_no_or_one_wordless_example(spark, cook, band, minute
 def test_time_effects_reach_the_least_ridge_loss(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = models.ingredient_time_effects(spark, data_dir).collect()
-    recipes, terms = fully_timed(read_recipes(spark, data_dir)).collect(), read_table(data_dir, "ingredient_terms")
+    recipes = fully_timed(read_recipes(spark, data_dir)).collect()
+    terms = read_table(data_dir, "ingredient_terms")
     texts, term_ids = [row.ingredients for row in recipes], [row.term_id for row in result]
     x, y = term_matrix(texts, terms, term_ids), np.array([row.total_cook_time for row in recipes])
 
@@ -150,7 +150,8 @@ def test_substitutes_share_company_but_not_recipes(spark):
     texts = ["\n".join(map(random.choice, random.choice(dishes))) for _ in range(300)]
     recipes = recipes_of(spark, *({"ingredients": text} for text in [*texts, None, ""]))
 
-    result = learn_substitutes(recipes, terms_of(spark, *foods, None, "")).select("term", "substitute")
+    terms = terms_of(spark, *foods, None, "")
+    result = learn_substitutes(recipes, terms).select("term", "substitute")
     choices = [slots[0] for slots in dishes]
     assert_rows(result, *map(tuple, choices), *(tuple(reversed(pair)) for pair in choices))
 
@@ -189,7 +190,8 @@ def test_terms_hidden_from_the_list_are_proposed(spark, sample_dir):
 
     proposals = propose_terms(name_foods(recipes, terms.where(~is_hidden))).collect()
     proposed = {row.food_name for row in proposals}
-    proposed_anyway = {row.food_name for row in models.propose_search_terms(spark, sample_dir).collect()}
+    with_full_list = models.propose_search_terms(spark, sample_dir).collect()
+    proposed_anyway = {row.food_name for row in with_full_list}
 
     assert len(in_use) > 40
     assert len(proposed & in_use) >= 0.9 * len(in_use)

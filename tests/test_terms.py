@@ -120,7 +120,9 @@ def test_every_set_with_a_similar_candidate_gets_one(spark, threshold, first_por
     found = find_similar(sets, threshold, first_portion).collect()
 
     assert sorted(row.id for row in found) == sorted(
-        i for i, own in seekers.items() if any(jaccard(own, c) >= threshold for c in candidates.values())
+        i
+        for i, own in seekers.items()
+        if any(jaccard(own, other) >= threshold for other in candidates.values())
     )
     for i, match_id, similarity in found:
         assert similarity == float(jaccard(seekers[i], candidates[match_id])) >= float(threshold)
@@ -129,7 +131,8 @@ def test_every_set_with_a_similar_candidate_gets_one(spark, threshold, first_por
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_no_hard_recipe_misses_its_easy_alternative(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    terms, baskets = read_table(data_dir, "ingredient_terms"), {"easy": {}, "medium": {}, "hard": {}}
+    terms = read_table(data_dir, "ingredient_terms")
+    baskets = {"easy": {}, "medium": {}, "hard": {}}
     for row in fully_timed(read_recipes(spark, data_dir)).collect():
         if used := used_terms(row.ingredients, terms):
             baskets[row.difficulty][row.recipe_id] = used
@@ -138,7 +141,9 @@ def test_no_hard_recipe_misses_its_easy_alternative(spark, request, tables):
     found = easy_alternatives(spark, data_dir).collect()
 
     assert sorted(row.recipe_id for row in found) == sorted(
-        i for i, own in hard.items() if any(5 * len(own & e) >= 3 * len(own | e) for e in easy.values())
+        i
+        for i, own in hard.items()
+        if any(5 * len(own & other) >= 3 * len(own | other) for other in easy.values())
     )
     for recipe_id, alternative_id, similarity in found:
         assert similarity == float(jaccard(hard[recipe_id], easy[alternative_id])) >= 0.6
