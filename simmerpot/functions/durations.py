@@ -29,9 +29,10 @@ _DESIGNATOR_FORM = (
 _CLOCK_FORM = r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?(\d\d)\z"
 _DURATION = rf"^[+-]?P(?:{_DESIGNATOR_FORM}|{_CLOCK_FORM})"
 
-# Nine in ten valid values hold whole hours and minutes only, and skip the decimal arithmetic.
+# Nearly all valid values hold whole hours and minutes only, and skip the decimal arithmetic.
 _MINUTES_ONLY = r"^PT(?:\d{1,9}M)?\z"
 _HOURS_AND_MINUTES = r"^P(?:0Y0M)?(?:0D)?T\d{1,9}H(?:\d{1,9}M(?:0\.0++S)?)?\z"
+_PLAIN_CLOCK = r"^P0000-00-00T\d\d:\d\d:00\z"
 
 
 @reused_by_name
@@ -89,9 +90,11 @@ def _seconds(text: Column, normalise: Callable[[Column], Column]) -> Column:
     time_part = F.substring_index(F.substring_index(text, "T", -1), "M", 1)
     hours = _whole_number(F.substring_index(time_part, "H", 1))
     minutes = _whole_number(F.substring_index(time_part, "H", -1))
+    clock_hours, clock_minutes = (F.substring(text, start, 2).cast("long") for start in (-8, -5))
     return (
         F.when(text.rlike(_MINUTES_ONLY), _whole_number(time_part) * 60)
         .when(text.rlike(_HOURS_AND_MINUTES), hours * 3600 + minutes * 60)
+        .when(text.rlike(_PLAIN_CLOCK), clock_hours * 3600 + clock_minutes * 60)
         .when(text.rlike(_DURATION), _sum_of_parts(text, normalise).try_cast("long"))
     )
 

@@ -62,10 +62,9 @@ def _parse_object(text: ColumnOrName, as_type: DataType) -> Column:
 
 
 def _first_of_each_key(entries: Column) -> Column:
-    return F.transform(
-        F.array_distinct(entries["key"]),
-        lambda key: F.element_at(entries, F.array_position(entries["key"], key).cast("int")),
-    )
+    keys = entries["key"]
+    firsts = F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(firsts)
 
 
 def _describe_entry(entry: Column) -> Column:

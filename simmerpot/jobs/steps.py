@@ -42,8 +42,8 @@ def lines_where(triaged: DataFrame, kind: str) -> DataFrame:
 
 
 def match_totals(triaged: DataFrame) -> DataFrame:
-    """The totals per `is_match` and difficulty, from which both reports follow."""
-    return band_totals(triaged.where("is_recipe"), "is_match")
+    """The totals per `is_match` and difficulty: six rows, from which both reports follow."""
+    return band_totals(triaged.where("is_recipe"), "is_match").coalesce(1)
 
 
 def write_reports(totals: DataFrame, output_path: str) -> None:

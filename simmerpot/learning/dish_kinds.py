@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from simmerpot.learning.vocabulary import Vocabulary
 from simmerpot.operators.terms import with_term_ids
-from simmerpot.sources.scratch import materialize
+from simmerpot.sources.scratch import cached, materialize
 
 _CLUSTERS_PER_KIND = 4
 _PASSES = 3
@@ -32,12 +32,11 @@ def cluster_by_terms(
 
     vectors = used.with_features(tagged)
     k_means = KMeans(k=kinds * _CLUSTERS_PER_KIND, maxIter=_PASSES, initMode="random", seed=seed)
-    model = k_means.fit(vectors)
-    assigned = materialize(model.transform(vectors).drop("term_ids", "features"), "clusters")
-    sizes = dict(assigned.groupBy("prediction").count().collect())
+    with cached(vectors.select("features")) as points:
+        model = k_means.fit(points)
     centres = np.array(model.clusterCenters())
-    kind_of = merge_centres(centres, [sizes.get(i, 0) for i in range(len(centres))], kinds)
-    return assigned.select(
+    kind_of = merge_centres(centres, model.summary.clusterSizes[: len(centres)], kinds)
+    return model.transform(vectors).select(
         "recipe_id", "term_count", F.lit(kind_of)[F.col("prediction")].alias("cluster_id")
     )
 

@@ -11,10 +11,11 @@ growing along, and a set that has found a match takes no further part. A set wit
 matches leaves with the first portion. Only sets with few close neighbours see all the candidates.
 """
 
+import math
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +23,19 @@ from simmerpot.functions.columns import quotient, with_costly_column
 from simmerpot.operators.skew import spread_join
 from simmerpot.sources.scratch import materialize
 
-FIRST_PORTION = 32_768
+MAX_FIRST_PORTION = 200_000
 
 _PORTION_GROWTH = 32
 _FIRST_WIDTH, _MAX_WIDTH = 2, 4
 # Sets that must share more items than this sign with single items: combinations are too many.
 _LONG_OVERLAP = 20
-_RANKED_ITEMS = 1_000
+_COUNT_BUCKETS = 8_192
 # Each signature row is compared with many others, so slices are smaller than in a lookup.
 _SIGNATURES_PER_SLICE = 5_000
 
 
 def find_similar(
-    sets: DataFrame, min_similarity: Fraction, first_portion: int = FIRST_PORTION
+    sets: DataFrame, min_similarity: Fraction, max_first_portion: int = MAX_FIRST_PORTION
 ) -> DataFrame:
     """`id`, `match_id` and Jaccard `similarity` for every seeker that has a similar candidate.
 
@@ -48,33 +49,38 @@ def find_similar(
     total = max(candidates.count(), 1)
     place = F.pmod(F.xxhash64("id"), total)
 
+    ends = [total]
+    while ends[0] > max_first_portion:
+        ends.insert(0, math.ceil(ends[0] / _PORTION_GROWTH))
+
     found = []
-    start, end = 0, first_portion
-    while start < total:
+    for start, end in pairwise([0, *ends]):
         if found:
             seekers = materialize(seekers.join(found[-1], "id", "anti"), "seekers")
         portion = candidates.where((place >= start) & (place < end))
         width = min(_FIRST_WIDTH + len(found), _MAX_WIDTH)
         signed = (_signatures(side, width, min_similarity) for side in (seekers, portion))
         found.append(materialize(_best_matches(*signed, min_similarity), "matches"))
-        start, end = end, end * _PORTION_GROWTH
     return reduce(DataFrame.union, found)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Sort `items` so that those come last which would bring the most pairs of sets together."""
+    """Sort `items` so that those come last which would bring the most pairs of sets together.
+
+    Items are counted by hash bucket, which bounds the counts. Any fixed order gives the right
+    result, so two items in one bucket cost only speed.
+    """
+
+    def bucket(item: Column) -> Column:
+        return F.pmod(F.hash(item), _COUNT_BUCKETS)
+
     pairs = F.count_if("seeks").cast("double") * F.count_if(~F.col("seeks"))
-    worst = (
-        sets.select(F.explode("items").alias("item"), "seeks")
-        .groupBy("item")
-        .agg(pairs.alias("pairs"))
-        .orderBy(F.desc("pairs"), "item")
-        .take(_RANKED_ITEMS)
-    )
-    worst_last = F.lit(np.array([row.item for row in reversed(worst)], np.int64))
-    ranked = F.transform(
-        "items", lambda item: F.struct(F.array_position(worst_last, item), item.alias("item"))
-    )
+    items = sets.select(F.explode("items").alias("item"), "seeks")
+    by_bucket = dict(items.groupBy(bucket(F.col("item"))).agg(pairs).collect())
+    # One text literal takes one call into the JVM, where a list takes one per element.
+    listed = " ".join(str(by_bucket.get(i, 0)) for i in range(_COUNT_BUCKETS))
+    cost = F.split(F.lit(listed), " ").cast("array<double>")
+    ranked = F.transform("items", lambda item: F.struct(cost[bucket(item)], item.alias("item")))
     return sets.withColumn("items", F.sort_array(ranked)["item"])
 
 

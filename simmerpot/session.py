@@ -9,6 +9,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let jobs and streams reuse compiled code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _SINGLE_MACHINE = {

@@ -3,6 +3,10 @@
 A batch is a folder `batch=<number>`, which counts once Spark has marked it complete. Complete
 folders are never touched again. So a stop in mid-write leaves the table as it was, and writing a
 batch a second time changes nothing. Each table must have one writer at a time.
+
+Nothing is deleted here. Of a table of versions, only the last two are still read, the older one
+when a stream replays a batch. The same holds for the snapshots of a keyed table, together with the
+changes after the older of the two. A retention job may remove the rest.
 """
 
 from collections.abc import Callable, Iterable

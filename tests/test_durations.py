@@ -43,6 +43,8 @@ VALID = [
     ("-PT0.5S", 1439, None),
     ("-PT0M", 0, 0),
     ("P0000-00-00T01:30:00", 90, 90),
+    ("P0000-00-00T99:99:00", 279, 6039),
+    ("P0000-00-00T01:30:61", 91, 91),
     ("P0000-0001T0099:00", 99, 1539),
     ("-P00010000T002000", 1420, None),
     ("PT5M\n", 5, 5),
