@@ -38,10 +38,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         case "validate":
             run_validated_etl(spark, options.input, options.output)
         case "load":
-            start_load(stream_lines(spark, options.input), options.output).awaitTermination()
+            lines = stream_lines(spark, options.input, options.files_per_batch)
+            start_load(lines, options.output).awaitTermination()
         case "watch":
             term = load_settings(spark, options.config).term
-            lines = stream_lines(spark, options.input)
+            lines = stream_lines(spark, options.input, options.files_per_batch)
             start_etl(lines, options.output, term, options.every).awaitTermination()
         case "query" if options.output:
             write_table(options.name(spark, options.input), options.output)
@@ -62,10 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     etl = file_job("etl", "write the ingredient extract and both difficulty reports")
     analysis = file_job("analysis", "print errors and the match count, and write both reports")
     file_job("validate", "quarantine bad records and report on the rest")
-    file_job("load", "add the files that are new since the last run to a stored table")
+    load = file_job("load", "add the files that are new since the last run to a stored table")
     watch = file_job("watch", "run the etl job continuously on a landing folder")
     for job in (etl, watch):
         job.add_argument("-c", "--config", required=True, help="the settings file")
+    for job in (load, watch):
+        job.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     analysis.add_argument("-t", "--term", default=DEFAULT_TERM, help="the ingredient to look for")
     watch.add_argument("--every", default="1 minute", help="the time between batches")
 

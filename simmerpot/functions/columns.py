@@ -1,8 +1,9 @@
 """General helpers for building column expressions."""
 
 from collections.abc import Callable
-from functools import cache, wraps
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,17 @@ def reused_by_name(build: Callable[[Column], Column]) -> Callable[[ColumnOrName]
 
     Every step of an expression is a call into the JVM, which adds up for long expressions.
     """
-    for_name = cache(lambda name: build(F.col(name)))
+
+    # An expression lives in the JVM of one context, so the context is part of the key.
+    @lru_cache(maxsize=32)
+    def for_name(name: str, _context: SparkContext) -> Column:
+        return build(F.col(name))
 
     @wraps(build)
     def expression(column: ColumnOrName) -> Column:
-        return for_name(column) if isinstance(column, str) else build(column)
+        if isinstance(column, str):
+            return for_name(column, SparkContext.getOrCreate())
+        return build(column)
 
     return expression
 

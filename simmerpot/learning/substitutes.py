@@ -4,9 +4,10 @@ A substitute keeps the same company as the ingredient it replaces, yet is seldom
 cod and haddock both go with lemon and dill, but a recipe takes one or the other.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simmerpot.operators.gram import gram_matrix
 from simmerpot.operators.pairs import term_pairs
 from simmerpot.operators.ranking import top_per_group
 from simmerpot.sources.scratch import materialize
@@ -60,24 +61,27 @@ def _company(pairs: DataFrame) -> DataFrame:
     """Each pair in both directions, with the strength of its tie."""
     together = F.col("pair_count")
     return pairs.select(
-        F.stack(F.lit(2), "term_id_a", "term_id_b", "term_id_b", "term_id_a").alias(
-            "term_id", "other_id"
-        ),
+        _both_ways("term_id_a", "term_id_b").alias("term_id", "other_id"),
         (F.log("lift") * together / (together + _DOUBT)).alias("tie"),
         (together / F.least("count_a", "count_b")).alias("together_share"),
     )
 
 
 def _context_similarity(company: DataFrame) -> DataFrame:
-    """The sparse matrix of ties, with rows of length one, times its transpose."""
+    """The cosine of the positive ties of any two terms that have one in common."""
     length = F.sqrt(F.sum(F.col("tie") ** 2).over(Window.partitionBy("term_id")))
-    entries = company.where(F.col("tie") > 0).select(
-        "other_id", "term_id", (F.col("tie") / length).alias("weight")
+    contexts = (
+        company.where(F.col("tie") > 0)
+        .withColumn("weight", F.col("tie") / length)
+        .groupBy("other_id")
+        .agg(F.collect_list(F.struct("term_id", "weight")).alias("ties"))
     )
     # Rounding removes the noise that the order of adding leaves, so equal scores rank alike.
-    cosine = F.round(F.sum(F.col("weight") * F.col("substitute_weight")), 6)
-    return (
-        entries.join(entries.toDF("other_id", "substitute_id", "substitute_weight"), "other_id")
-        .groupBy("term_id", "substitute_id")
-        .agg(cosine.alias("context_similarity"))
+    return gram_matrix(contexts, "ties.term_id", "ties.weight").select(
+        _both_ways("a", "b").alias("term_id", "substitute_id"),
+        F.round("product", 6).alias("context_similarity"),
     )
+
+
+def _both_ways(one: str, other: str) -> Column:
+    return F.stack(F.lit(2), one, other, other, one)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from simmerpot.functions.dates import utc_day
 from simmerpot.functions.difficulty import difficulty
+from simmerpot.functions.durations import or_zero, wrapped_minutes
 from simmerpot.functions.text import fingerprint
-from simmerpot.operators.enrich import with_times
+from simmerpot.operators.enrich import DURATION_FIELDS, with_times
 from simmerpot.operators.ranking import latest_per_key
 from simmerpot.operators.reports import average, running_totals
 from simmerpot.sources.json_lines import RECIPE_FIELDS
@@ -38,7 +39,7 @@ def page_fetches(updates: DataFrame) -> DataFrame:
     return updates.where((F.col("url") != "") & F.isnotnull("fetched_at"))
 
 
-def timed_recipes(updates: DataFrame) -> DataFrame:
+def recipe_fetches(updates: DataFrame) -> DataFrame:
     """The updates that show a recipe and say when it was fetched."""
     return updates.where(is_live() & F.isnotnull("fetched_at"))
 
@@ -60,22 +61,9 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def changes_by_page(recipes: DataFrame, updates: DataFrame) -> DataFrame:
     """For each fetched url: how its newest version differs from the exported one."""
-
-    def side(versions: DataFrame, name: str) -> DataFrame:
-        content = F.struct(
-            *(fingerprint(field).alias(field) if field in _LONG else field for field in _CONTENT)
-        )
-        slim = versions.select("url", *VERSION, F.when(is_live(), content).alias(name))
-        return newest_versions(slim).select("url", name)
-
-    pages = side(fetched_versions(updates), "new").join(
-        side(exported_versions(recipes), "old"), "url", "left"
+    pages = _newest_content(fetched_versions(updates), "new").join(
+        _newest_content(exported_versions(recipes), "old"), "url", "left"
     )
-    for name in ("old", "new"):
-        timed = with_times(pages.select("*", f"{name}.cookTime", f"{name}.prepTime"))
-        band = F.when(F.isnotnull(name), F.col("difficulty"))
-        pages = timed.select(*pages.columns, band.alias(f"{name}_difficulty"))
-
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[field].eqNullSafe(new[field]), field.lower()) for field in _CONTENT)
     changed = F.when(old.isNull() | new.isNull(), "").otherwise(F.concat_ws(",", *differing))
@@ -85,12 +73,13 @@ def changes_by_page(recipes: DataFrame, updates: DataFrame) -> DataFrame:
         .when(changed == "", "unchanged")
         .otherwise("changed")
     )
-    return pages.select(
+    timed = pages.withColumns({f"{side}_total": _total_of(side) for side in ("old", "new")})
+    return timed.select(
         "url",
         kind.alias("change_kind"),
         changed.alias("changed_fields"),
-        "old_difficulty",
-        "new_difficulty",
+        difficulty("old_total").alias("old_difficulty"),
+        difficulty("new_total").alias("new_difficulty"),
     )
 
 
@@ -122,6 +111,18 @@ def report_by_day(recipes: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _newest_content(versions: DataFrame, name: str) -> DataFrame:
+    """Each url's newest fields as one struct, null for a deletion. Long ones are fingerprints."""
+    fields = (fingerprint(field).alias(field) if field in _LONG else field for field in _CONTENT)
+    slim = versions.select("url", *VERSION, F.when(is_live(), F.struct(*fields)).alias(name))
+    return newest_versions(slim).select("url", name)
+
+
+def _total_of(content: str) -> Column:
+    cook, prep = (or_zero(wrapped_minutes(f"{content}.{field}")) for field in DURATION_FIELDS)
+    return F.when(F.isnotnull(content), cook + prep)
+
+
 def _as_versions(rows: DataFrame) -> DataFrame:
     present = set(rows.columns)
     return rows.select(

@@ -1,13 +1,11 @@
-"""Durations that do not parse: list them, group them, and recover what can be read."""
+"""Durations that do not parse: list them, count them by site, and group them by shape."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simmerpot.functions.difficulty import difficulty, mean_minutes, rounded_mean
-from simmerpot.functions.durations import ERROR, elapsed_minutes, is_duration
-from simmerpot.functions.repairs import minutes_in_words, minutes_on_clock, tidied
+from simmerpot.functions.difficulty import mean_minutes
+from simmerpot.functions.durations import ERROR, is_duration
 from simmerpot.operators.enrich import DURATION_FIELDS, with_times
-from simmerpot.operators.reports import AVERAGE, count_by_durations
 
 
 def error_records(enriched: DataFrame, field: str = "cookTime") -> DataFrame:
@@ -67,40 +65,3 @@ def error_shapes(recipes: DataFrame) -> DataFrame:
             F.min("raw_text").alias("example_text"),
         )
     )
-
-
-def average_after_repair(recipes: DataFrame) -> DataFrame:
-    """The difficulty report with days counted in full and failed durations repaired.
-
-    Recipes with a duration that still has no length are counted under "unknown", without an
-    average, instead of passing for quick. `repaired_count` is the recipes that a repair placed.
-    """
-    counted = with_times(count_by_durations(recipes), wrap_days=False)
-    for field in DURATION_FIELDS:
-        repaired = with_repair(counted.withColumn("raw_text", F.col(field)))
-        counted = repaired.drop("repair_rule").withColumnRenamed("repaired_minutes", f"{field}Read")
-    total, count = F.col("cookTimeRead").cast("long") + F.col("prepTimeRead"), F.col("recipe_count")
-    was_repaired = total.isNotNull() & (F.isnull("cook_minutes") | F.isnull("prep_minutes"))
-    return counted.groupBy(F.coalesce(difficulty(total), F.lit("unknown")).alias("difficulty")).agg(
-        F.sum(count).alias("recipe_count"),
-        F.sum(F.when(was_repaired, count).otherwise(0)).alias("repaired_count"),
-        rounded_mean(F.sum(total * count), F.sum(count)).alias(AVERAGE),
-    )
-
-
-def with_repair(failed: DataFrame) -> DataFrame:
-    """Append `repair_rule` and `repaired_minutes`: the first rule that reads `raw_text`, or none.
-
-    "iso" is a duration that was only padded or in lower case, "words" is text such as "1 hr 10
-    mins", and "clock" is "1:10". Ranges and bare numbers are not guessed at.
-    """
-    rules = {"iso": elapsed_minutes, "words": minutes_in_words, "clock": minutes_on_clock}
-    tried = failed.withColumn("_tidied", tidied("raw_text")).withColumns(
-        {f"_{rule}": read("_tidied") for rule, read in rules.items()}
-    )
-    fitting = (F.when(F.isnotnull(f"_{rule}"), rule) for rule in rules)
-    return tried.select(
-        *failed.columns,
-        F.coalesce(*fitting, F.lit("none")).alias("repair_rule"),
-        F.coalesce(*(f"_{rule}" for rule in rules)).alias("repaired_minutes"),
-    )

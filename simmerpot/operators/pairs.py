@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from simmerpot.operators.gram import gram_matrix
 from simmerpot.operators.terms import with_term_ids
 from simmerpot.sources.scratch import materialize
 
@@ -36,17 +37,7 @@ def term_pairs(
 
 
 def _count_together(tagged: DataFrame) -> DataFrame:
-    """The recipes per pair of term ids a <= b. A term paired with itself gives its own count.
-
-    Recipes are never joined with each other. Those with equal terms are merged, and each task adds
-    the term pairs of its rows into a table of counts that the term list bounds.
-    """
-    baskets = tagged.groupBy("term_ids").agg(F.count("*").alias("recipes"))
-    firsts = baskets.select("*", F.posexplode("term_ids").alias("index", "term_id_a"))
-    from_first_on = F.slice("term_ids", F.col("index") + 1, F.size("term_ids"))
-    counts = (
-        firsts.withColumn("term_id_b", F.explode(from_first_on))
-        .groupBy("term_id_a", "term_id_b")
-        .agg(F.sum("recipes").alias("pair_count"))
-    )
-    return materialize(counts, "term-pairs")
+    """The recipes per pair of term ids a <= b. A term paired with itself gives its own count."""
+    products = gram_matrix(tagged, "term_ids", F.array_repeat(F.lit(1), F.size("term_ids")))
+    counts = products.withColumn("product", F.col("product").cast("long"))
+    return materialize(counts.toDF("term_id_a", "term_id_b", "pair_count"), "term-pairs")

@@ -11,7 +11,7 @@ from simmerpot.functions.durations import (
     parse_status,
     wrapped_minutes,
 )
-from simmerpot.operators import errors
+from simmerpot.operators import errors, repairs
 from simmerpot.operators.enrich import enrich, flatten_enriched, with_times
 from simmerpot.sources.tables import read_recipes, with_table_spelling
 
@@ -99,12 +99,12 @@ def duration_error_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of failed durations that a person could still read, and the rule used."""
     failed = errors.failed_durations(read_recipes(spark, data_dir), "recipe_id")
-    return errors.with_repair(failed).drop("raw_text")
+    return repairs.with_repair(failed).drop("raw_text")
 
 
 def repaired_difficulty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difficulty report without its two biases: dropped days, and errors counted as zero."""
-    return errors.average_after_repair(read_recipes(spark, data_dir))
+    return repairs.average_after_repair(read_recipes(spark, data_dir))
 
 
 def _status_and_value(status: str, value: str) -> tuple[Column, Column]:

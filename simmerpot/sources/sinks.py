@@ -13,7 +13,7 @@ from simmerpot.sources.files import list_names
 REPORT_SCHEMA = "difficulty string, avg_total_cooking_time double"
 
 # What Spark leaves in an output folder, after a complete write or a stopped one.
-_WRITTEN_BY_SPARK = r"part-\d+-|_SUCCESS|_temporary|__magic|\.spark-staging-|\..*\.crc$"
+_WRITTEN_BY_SPARK = r"part-\d+-|_|\.spark-staging-|\..*\.crc$"
 
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> None:

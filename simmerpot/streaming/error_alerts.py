@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from simmerpot.functions.durations import is_duration
-from simmerpot.operators.catalog import timed_recipes
+from simmerpot.operators.catalog import recipe_fetches
 from simmerpot.operators.ranking import latest_per_key
 from simmerpot.sources.batch_tables import BatchTable, KeyedTable
 from simmerpot.sources.files import child
@@ -32,7 +32,7 @@ def start_alerts(
         alerts.write(batch_id, current.where("is_alert"))
 
     is_error = (~is_duration("cookTime")).alias("is_error")
-    checks = timed_recipes(updates).select("update_id", "site", "fetched_at", is_error)
+    checks = recipe_fetches(updates).select("update_id", "site", "fetched_at", is_error)
     errors, total = F.col("error_count"), F.col("update_count")
     hours = (
         first_deliveries(checks)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from simmerpot.functions.durations import is_duration
-from simmerpot.operators.catalog import timed_recipes
+from simmerpot.operators.catalog import recipe_fetches
 from simmerpot.operators.feed import join_bursts
 from simmerpot.operators.ranking import latest_per_key
 from simmerpot.sources.batch_tables import KeyedTable
@@ -30,7 +30,7 @@ def start_incidents(updates: DataFrame, folder: str, every: str | None = None) -
     def store(changed: DataFrame, batch_id: int) -> None:
         _bursts(changed.sparkSession, folder).upsert(batch_id, changed)
 
-    errors = timed_recipes(updates).where(~is_duration("cookTime"))
+    errors = recipe_fetches(updates).where(~is_duration("cookTime"))
     slot = F.window("fetched_at", f"{SLOT_MINUTES} minutes")
     bursts = (
         first_deliveries(errors.select("update_id", "site", "fetched_at"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from simmerpot.operators.catalog import timed_recipes
+from simmerpot.operators.catalog import recipe_fetches
 from simmerpot.operators.enrich import with_times
 from simmerpot.operators.reports import added_totals, average, row_totals
 from simmerpot.operators.terms import with_term_ids
@@ -34,7 +34,7 @@ def start_trends(
             )
             _days(batch.sparkSession, folder).upsert(batch_id, totals)
 
-    recipes = with_times(timed_recipes(updates)).select(
+    recipes = with_times(recipe_fetches(updates)).select(
         "update_id", "fetched_at", "ingredients", "total_cook_time"
     )
     writer = first_deliveries(recipes).writeStream.foreachBatch(add)

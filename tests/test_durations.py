@@ -12,7 +12,7 @@ from simmerpot.functions.durations import (
     minutes_within_hour,
     wrapped_minutes,
 )
-from simmerpot.operators.errors import with_repair
+from simmerpot.operators.repairs import with_repair
 from tests.support import assert_rows, evaluate, frame
 
 # Text, minutes with whole days dropped, and true elapsed minutes.

@@ -5,11 +5,13 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 import regex
 
 from simmerpot.operators.enrich import fully_timed
 from simmerpot.operators.frequent_sets import frequent_term_sets
+from simmerpot.operators.gram import gram_matrix
 from simmerpot.operators.similar_sets import find_similar
 from simmerpot.operators.term_reports import family_members
 from simmerpot.operators.terms import with_term_ids
@@ -84,6 +86,20 @@ def test_families_reach_down_a_long_chain_and_around_a_cycle(spark):
     )
 
 
+@pytest.mark.parametrize("max_block_columns", [3, 1000])
+def test_gram_matrix_equals_the_dense_product(spark, max_block_columns):
+    matrix = np.random.default_rng(9).choice([0, 0, 0, 0, 1, 2], size=(90, 9))
+    matrix[::10] = 0
+    entries = [(np.flatnonzero(row) - 4, row[row > 0]) for row in matrix]
+    rows = frame(spark, entries, "ids array<bigint>, values array<bigint>")
+
+    products = np.triu(matrix.T @ matrix)
+    assert_rows(
+        gram_matrix(rows, "ids", "values", max_block_columns),
+        *((a - 4, b - 4, products[a, b]) for a, b in zip(*products.nonzero())),
+    )
+
+
 @pytest.mark.parametrize("max_shipped_candidates", [20, 10_000])
 def test_frequent_sets_of_every_size(spark, max_shipped_candidates):
     random, letters = Random(5), "abcdefgh"
