@@ -4,6 +4,7 @@ Every job decides through `_parse_object` what counts as an object, so that reci
 lines and blank lines always add up to the input.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,18 +20,30 @@ _STRICT = {
 }
 _TEXT_BY_NAME = MapType(StringType(), StringType())
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+")'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STABLE_NUMBER = r"\d++|\d{1,7}\.(?:0|\d{0,2}[1-9])"
+_END = r"\s*+[,}]"
 
 
 def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named top-level fields as text; null unless `text` is one JSON object.
 
     Names are case-sensitive. Strings are unescaped, missing fields and JSON null give null, and
-    other values give their JSON text in Spark's spelling (2.50 as 2.5), so a field whose type
-    drifts is still read.
+    other values give their JSON text, so a field whose type drifts is still read.
     """
     return _parse_object(text, StructType([StructField(name, StringType()) for name in names]))
 
 
+def with_numbers_quoted(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """The JSON text with quotes around those numbers in the named fields that parsing would alter.
+
+    Spark reads a number into a text field by way of a double, which turns 2.50 into 2.5.
+    """
+    field = "|".join(map(re.escape, names))
+    pattern = rf'("(?:{field})"\s*+:\s*+)(?!(?:{_STABLE_NUMBER}){_END})({_NUMBER})(?={_END})'
+    return F.regexp_replace(text, pattern, '$1"$2"')
+
+
 def object_as_map(text: ColumnOrName) -> Column:
     """Like `object_fields`, but a map of all the fields."""
     return _parse_object(text, _TEXT_BY_NAME)

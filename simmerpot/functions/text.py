@@ -31,12 +31,12 @@ def has_term(text: ColumnOrName, term: str) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null or holds nothing but spaces, tabs and line breaks."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
+    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
 
 
 def is_heading(line: ColumnOrName) -> Column:
     """Whether the line opens a section, as "For the sauce:" does."""
-    return F.rtrim(line, F.lit(LINE_PADDING)).endswith(":")
+    return F.btrim(line, F.lit(LINE_PADDING)).endswith(":")
 
 
 def fingerprint(text: ColumnOrName) -> Column:

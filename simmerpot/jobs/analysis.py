@@ -28,7 +28,7 @@ def run_analysis(
         cached(match_totals(lines)) as totals,
     ):
         write_table(lines_where(lines, "is_malformed"), child(output_path, MALFORMED))
-        errors = first_errors(lines.where("is_recipe"), SHOWN_ERRORS, tie_breaker="file_name")
+        errors = first_errors(lines.where("is_recipe"), SHOWN_ERRORS, "file_name")
         errors.select("name", "cookTime").show(SHOWN_ERRORS, truncate=60)
 
         match_count = totals.where("is_match").agg(F.sum("recipe_count")).first()[0] or 0

@@ -65,5 +65,5 @@ def _write_matches(triaged: DataFrame, path: str) -> None:
 
 
 def _log_errors(recipes: DataFrame, field: str) -> None:
-    for error in first_errors(recipes, LOGGED_ERRORS, field, tie_breaker="file_name").collect():
+    for error in first_errors(recipes, LOGGED_ERRORS, "file_name", field).collect():
         _log.warning("bad %s %r in %r (%s)", field, error[field], error["name"], error.file_name)

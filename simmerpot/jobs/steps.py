@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from simmerpot.functions.text import has_term
 from simmerpot.operators.reports import band_totals, report_from_totals
 from simmerpot.sources.files import child
-from simmerpot.sources.json_lines import parse_lines
+from simmerpot.sources.json_lines import skim_lines
 from simmerpot.sources.sinks import read_report, write_report
 
 # The folders that the jobs write below their output path.
@@ -22,7 +22,7 @@ def triage(lines: DataFrame, term: str, *, keep_matches: bool = True) -> DataFra
     Every line keeps its file, its kind (`is_recipe`, `is_malformed`, `is_match`), its title and its
     durations. The full text stays only for malformed lines and, if wanted, for matches.
     """
-    parsed = parse_lines(lines, ["name", "ingredients", "cookTime", "prepTime"])
+    parsed = skim_lines(lines, ["name", "ingredients", "cookTime", "prepTime"])
     needs_text = F.col("is_malformed") | (F.col("is_match") & F.lit(keep_matches))
     return parsed.withColumn("is_match", has_term("record.ingredients", term)).select(
         "file_name",

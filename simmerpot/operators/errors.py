@@ -27,13 +27,18 @@ def failed_durations(recipes: DataFrame, *keep: str) -> DataFrame:
 
 
 def first_errors(
-    recipes: DataFrame, limit: int, field: str = "cookTime", tie_breaker: str = "recipe_id"
+    recipes: DataFrame, limit: int, tie_breaker: str, field: str = "cookTime"
 ) -> DataFrame:
-    """The first recipes by title whose `field` failed, numbered in `preview_rank`."""
-    order = [F.asc_nulls_last(column) for column in ("name", field, tie_breaker)]
-    first = recipes.where(~is_duration(field)).orderBy(*order).limit(limit)
-    position = F.row_number().over(Window.orderBy(*order))
-    return first.select(position.alias("preview_rank"), tie_breaker, "name", field)
+    """The first recipes whose `field` failed, ordered by title, offending text and `tie_breaker`."""
+    failed = recipes.where(~is_duration(field)).select("name", field, tie_breaker)
+    return failed.orderBy(*map(F.asc_nulls_last, failed.columns)).limit(limit)
+
+
+def numbered_preview(recipes: DataFrame, limit: int) -> DataFrame:
+    """The `first_errors` of the cook time, with their position from 1 as `preview_rank`."""
+    first = first_errors(recipes, limit, "recipe_id")
+    position = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, first.columns)))
+    return first.select(position.alias("preview_rank"), "recipe_id", "name", "cookTime")
 
 
 def error_rates_by_site(recipes: DataFrame) -> DataFrame:

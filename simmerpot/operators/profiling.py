@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from simmerpot.functions.durations import is_duration
 from simmerpot.functions.json_text import typed_fields
 from simmerpot.functions.text import fingerprint, is_blank
-from simmerpot.sources.json_lines import RECIPE_FIELDS, parse_lines
+from simmerpot.sources.json_lines import RECIPE_FIELDS, skim_lines
 
 
 def profile_fields(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     deliveries is an aggregation, so a text that is sent millions of times needs no join or sort.
     """
     is_recipe = F.isnotnull("record")
-    marked = parse_lines(lines, ["cookTime"]).select(
+    marked = skim_lines(lines, ["cookTime"]).select(
         "file_name",
         "is_malformed",
         F.struct("landed_at", "line_id", "file_name").alias("origin"),

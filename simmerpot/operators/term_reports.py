@@ -1,5 +1,8 @@
 """Reports with one group per search term, or per family of terms."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,9 @@ SELECT * FROM members LIMIT ALL
 """
 
 
-def totals_by_term(recipes: DataFrame, terms: DataFrame, *, empty_matches_all=False) -> DataFrame:
+def totals_by_term(
+    recipes: DataFrame, terms: DataFrame, *, empty_matches_all: bool = False
+) -> DataFrame:
     """The totals per `term_id` and difficulty of the recipes that use the term, in one scan."""
     tagged = with_term_ids(with_times(recipes), terms, empty_matches_all=empty_matches_all)
     uses = tagged.select(F.explode("term_ids").alias("term_id"), "difficulty", "total_cook_time")
@@ -48,9 +53,20 @@ def average_by_family(recipes: DataFrame, terms: DataFrame) -> DataFrame:
 
 def quickest_by_term(recipes: DataFrame, terms: DataFrame, count: int = 5) -> DataFrame:
     """For each term, the `count` recipes with the shortest true time above zero."""
+    order = ["total_minutes", "recipe_id"]
+
+    def contenders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            uses = batch.sort_values(order).explode("term_id").dropna(subset="term_id")
+            yield uses.groupby("term_id").head(count)
+
     timed = with_elapsed_total(recipes).where(F.col("total_minutes") > 0)
-    uses = with_term_ids(timed, terms).withColumn("term_id", F.explode("term_ids"))
-    quickest = top_per_group(uses, ["term_id"], ["total_minutes", "recipe_id"], count, "quick_rank")
+    tagged = with_term_ids(timed, terms, output="term_id").select("term_id", *order, "name")
+    # Trimming each batch first spares a sort of every use of every term, which takes most time.
+    uses = tagged.mapInPandas(
+        contenders, "term_id bigint, total_minutes bigint, recipe_id bigint, name string"
+    )
+    quickest = top_per_group(uses, ["term_id"], order, count, "quick_rank")
     return quickest.select("term_id", "quick_rank", "recipe_id", "name", "total_minutes")
 
 

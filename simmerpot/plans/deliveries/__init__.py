@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from simmerpot.operators.profiling import audit_files, json_field_census, profile_fields
-from simmerpot.sources.json_lines import malformed_lines, parse_lines, read_json_recipes
+from simmerpot.sources.json_lines import malformed_lines, read_json_recipes, skim_lines
 from simmerpot.sources.scratch import scratch_folder
 from simmerpot.sources.sinks import write_table
 from simmerpot.sources.tables import (
@@ -22,7 +22,7 @@ def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that are not JSON objects, quarantined with their file and position."""
     lines = read_archived_lines(spark, data_dir).drop("landed_at")
-    malformed = malformed_lines(parse_lines(lines, ["name"]))
+    malformed = malformed_lines(skim_lines(lines, ["name"]))
     quarantine = scratch_folder(spark, "quarantine")
     write_table(malformed, quarantine)
     return spark.read.schema(malformed.schema).parquet(quarantine)

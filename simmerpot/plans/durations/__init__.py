@@ -83,7 +83,7 @@ def prep_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The first bad cook times by title: the same ones on every run."""
-    return with_table_spelling(errors.first_errors(read_recipes(spark, data_dir), limit))
+    return with_table_spelling(errors.numbered_preview(read_recipes(spark, data_dir), limit))
 
 
 def site_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:

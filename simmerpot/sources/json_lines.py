@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.dates import utc_day
-from simmerpot.functions.json_text import object_as_map, object_fields
+from simmerpot.functions.json_text import object_as_map, object_fields, with_numbers_quoted
 from simmerpot.functions.text import is_blank
 from simmerpot.sources.files import file_stream
 
@@ -61,14 +61,19 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     )
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str] = RECIPE_FIELDS) -> DataFrame:
-    """Add `record`, a struct of `fields`, and `is_malformed`.
+def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """Add `record`, a struct of the declared and extra fields, and `is_malformed`.
 
     `record` is null for a blank line and for a malformed one, which is any other line that is not
     exactly one JSON object.
     """
-    parsed = with_costly_column(lines, "record", object_fields("line_text", fields))
-    return parsed.withColumn("is_malformed", F.isnull("record") & ~is_blank("line_text"))
+    text = with_numbers_quoted("line_text", RECIPE_FIELDS)
+    return _with_record(lines, object_fields(text, [*RECIPE_FIELDS, *extra_fields]))
+
+
+def skim_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A cheaper `parse_lines` for sorting lines into kinds: `record` holds only `fields`."""
+    return _with_record(lines, object_fields("line_text", fields))
 
 
 def records(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -89,10 +94,10 @@ def records_with_all_fields(lines: DataFrame, reserved: Collection[str] = ()) ->
     a `reserved` or commoner name but for case, or that are not among the 200 commonest.
     """
     extra, has_others = _find_extra_columns(lines, reserved)
-    columns = [*RECIPE_FIELDS, *extra]
-    found = parse_lines(lines, columns).where(F.isnotnull("record"))
+    found = parse_lines(lines, extra).where(F.isnotnull("record"))
     if not has_others:
         return found.select("record.*")
+    columns = [*RECIPE_FIELDS, *extra]
     others = F.map_filter(object_as_map("line_text"), lambda name, _: ~name.isin(columns))
     return found.select("record.*", others.alias(OTHER_FIELDS))
 
@@ -112,6 +117,11 @@ def read_json_recipes(spark: SparkSession, path: str, *, all_fields: bool = Fals
     return records_with_all_fields(lines) if all_fields else records(parse_lines(lines))
 
 
+def _with_record(lines: DataFrame, record: Column) -> DataFrame:
+    parsed = with_costly_column(lines, "record", record)
+    return parsed.withColumn("is_malformed", F.isnull("record") & ~is_blank("line_text"))
+
+
 def _find_extra_columns(lines: DataFrame, reserved: Collection[str]) -> tuple[list[str], bool]:
     """The undeclared fields that get a column, and whether any field is left without one."""
     name = F.col("name")

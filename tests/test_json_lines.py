@@ -36,6 +36,13 @@ def test_values_of_any_type_are_read_as_text(spark):
     assert texts == ["½\n", "", None, *values[3:]]
 
 
+def test_numbers_keep_their_spelling(spark, tmp_path):
+    values = ["4", "-0", "2.5", "2.50", "1e3", "1E999", "0.0001", "12345678.5", '{"name":1.5}']
+    broken = ["01.50", "1.", "2.50x"]
+    write_lines(tmp_path / "a.json", *(f'{{"recipeYield" : {value}}}' for value in values + broken))
+    assert_rows(read_json_recipes(spark, tmp_path).select("recipeYield"), *zip(values))
+
+
 def test_field_types_are_told_apart(spark):
     line = r'{"a": 1, "b": "1", "c": "{", "d": {"x": 1, "x": 2}, "e\"": [], "f": false, "a": null}'
     (fields,) = evaluate(spark, typed_fields("x"), [line])

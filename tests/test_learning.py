@@ -5,6 +5,7 @@ from statistics import fmean, median, mode
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from simmerpot.learning.dish_kinds import cluster_by_terms
@@ -42,6 +43,14 @@ def test_predicted_difficulty_beats_the_commonest_answer(spark, sample_dir):
     assert accuracy >= fmean(row.difficulty == commonest for row in test) + 0.25
 
 
+def test_logistic_regression_is_more_accurate(spark, sample_dir):
+    def right_answers(classifier) -> int:
+        rows = predict_difficulties(read_recipes(spark, sample_dir), classifier=classifier)
+        return rows.where("data_split = 'test' AND predicted_difficulty = difficulty").count()
+
+    assert right_answers(LogisticRegression(maxIter=5, regParam=0.01)) > right_answers(None)
+
+
 def test_imputed_cook_time_beats_the_median(spark, sample_dir):
     rows = models.impute_cook_time(spark, sample_dir).collect()
     middle, test = median(row.cook_minutes for row in split(rows, "train")), split(rows, "test")

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from simmerpot.functions.difficulty import Bands
 from simmerpot.operators.enrich import DERIVED_COLUMNS, enrich
-from simmerpot.operators.errors import error_records, first_errors
+from simmerpot.operators.errors import error_records, numbered_preview
 from simmerpot.operators.filters import search, where_above, where_any, where_any_python
 from simmerpot.operators.reports import average_by_difficulty
 from tests.support import assert_rows, frame, recipes_of
@@ -61,7 +61,7 @@ def test_error_records_name_the_recipe_and_the_text(recipes):
 
 def test_first_errors_go_by_code_point_with_nulls_last(spark):
     errors = recipes_of(spark, *({"name": name} for name in [None, "😋", "ﬁ", "a", "B", "B"]))
-    first = first_errors(errors, 5).select("preview_rank", "recipe_id")
+    first = numbered_preview(errors, 5).select("preview_rank", "recipe_id")
     assert_rows(first, (1, 4), (2, 5), (3, 3), (4, 2), (5, 1))
 
 
