@@ -19,7 +19,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _TEXT_BY_NAME = MapType(StringType(), StringType())
-_STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+")'
+# The closing quote is optional, so that a cut-off string is scanned once and not from every quote.
+_STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STABLE_NUMBER = r"\d++|\d{1,7}\.(?:0|\d{0,2}[1-9])"
 _END = r"\s*+[,}]"

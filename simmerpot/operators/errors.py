@@ -29,7 +29,7 @@ def failed_durations(recipes: DataFrame, *keep: str) -> DataFrame:
 def first_errors(
     recipes: DataFrame, limit: int, tie_breaker: str, field: str = "cookTime"
 ) -> DataFrame:
-    """The first recipes whose `field` failed, ordered by title, offending text and `tie_breaker`."""
+    """The first recipes whose `field` failed, ordered by title, that text and `tie_breaker`."""
     failed = recipes.where(~is_duration(field)).select("name", field, tie_breaker)
     return failed.orderBy(*map(F.asc_nulls_last, failed.columns)).limit(limit)
 

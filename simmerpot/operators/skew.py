@@ -26,8 +26,10 @@ def spread_join(
 
     A first pass over the key columns finds the hot keys. Their rows are dealt out to slices by a
     hash of `spread_by`, which should differ from row to row, and their `lookup` rows are copied to
-    each slice. The result is that of a plain join.
+    each slice. The result is that of a plain join, provided that `rows` reads the same both times.
     """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError("the keys must have the same types on both sides, or their hashes differ")
     bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
     hot = F.broadcast(_hot_buckets(rows, bucket, rows_per_slice))
     slices = F.coalesce("_slices", F.lit(1))

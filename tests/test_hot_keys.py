@@ -25,6 +25,11 @@ def test_spread_join_equals_a_plain_join(spark, how):
     assert rows_of(spread) == rows_of(plain)
 
 
+def test_spread_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        spread_join(spark.range(1), frame(spark, [(0,)], "id int"), ["id"], "id")
+
+
 def test_spread_join_deals_a_hot_key_out_to_many_tasks(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") >= 10_000, F.col("id")))
     lookup = rows.select("key").distinct()

@@ -58,7 +58,8 @@ def test_field_types_are_told_apart(spark):
 
 def test_a_long_string_full_of_escapes_is_read_whole(spark):
     line = '{"a": "' + 'x\\"' * 100_000 + '"}'
-    assert evaluate(spark, F.length(typed_fields("x")[0]["string_value"]), [line]) == [200_000]
+    length = F.length(typed_fields("x")[0]["string_value"])
+    assert evaluate(spark, length, [line, line.removesuffix('"}')]) == [200_000, None]
 
 
 def test_undeclared_fields_become_columns(spark, tmp_path):
