@@ -5,7 +5,7 @@ lines and blank lines always add up to the input.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +21,13 @@ _STRICT = {
 _TEXT_BY_NAME = MapType(StringType(), StringType())
 # The closing quote is optional, so that a cut-off string is scanned once and not from every quote.
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
+
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Numbers that read back as they are written.
 _STABLE_NUMBER = r"\d++|\d{1,7}\.(?:0|\d{0,2}[1-9])"
 _END = r"\s*+[,}]"
+_PRINTED_DOUBLE = r'^(?:0\z|-?\d++\.\d|"-?Infinity)'
+_LONGEST_DOUBLE = 25
 
 
 def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
@@ -32,17 +36,16 @@ def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     Names are case-sensitive. Strings are unescaped, missing fields and JSON null give null, and
     other values give their JSON text, so a field whose type drifts is still read.
     """
-    return _parse_object(text, StructType([StructField(name, StringType()) for name in names]))
-
+    schema = StructType([StructField(name, StringType()) for name in names])
 
-def with_numbers_quoted(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """The JSON text with quotes around those numbers in the named fields that parsing would alter.
+    # Spark reads a number by way of a double, which turns 2.50 into 2.5. The few lines in which
+    # that may have happened are read again, with their numbers in quotes.
+    def as_written(record: Column) -> Column:
+        in_doubt = F.exists(F.array(*(record[name] for name in names)), _may_be_respelled)
+        read_again = _parse_object(_quote_numbers(text, names), schema)
+        return F.when(in_doubt, read_again).otherwise(record)
 
-    Spark reads a number into a text field by way of a double, which turns 2.50 into 2.5.
-    """
-    field = "|".join(map(re.escape, names))
-    pattern = rf'("(?:{field})"\s*+:\s*+)(?!(?:{_STABLE_NUMBER}){_END})({_NUMBER})(?={_END})'
-    return F.regexp_replace(text, pattern, '$1"$2"')
+    return _let(_parse_object(text, schema), as_written)
 
 
 def object_as_map(text: ColumnOrName) -> Column:
@@ -59,20 +62,37 @@ def typed_fields(text: ColumnOrName) -> Column:
     # leading "s", with which no other JSON value starts.
     marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1')
     last_first = F.reverse(F.map_entries(object_as_map(marked)))
-    return F.transform(F.transform(F.array(last_first), _first_of_each_key)[0], _describe_entry)
+    return F.transform(_let(last_first, _first_of_each_key), _describe_entry)
 
 
 def _parse_object(text: ColumnOrName, as_type: DataType) -> Column:
     # `from_json` stops after the first value. Inside a list, whatever follows the object is read
     # too, so two recipes glued together are reported instead of losing the second.
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit("]}"))
-    schema = StructType().add("values", ArrayType(as_type)).add("unreadable", StringType())
+    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"at_end":true}'))
+    schema = StructType().add("values", ArrayType(as_type))
+    schema.add("at_end", "boolean").add("unreadable", "string")
 
     def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["unreadable"].isNull() & (F.size(values) == 1), values[0])
+        is_whole = parsed["at_end"] & parsed["unreadable"].isNull()
+        return F.when(is_whole & (F.size(parsed["values"]) == 1), parsed["values"][0])
+
+    return _let(F.from_json(wrapped, schema, _STRICT), only_value)
+
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), only_value)[0]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _may_be_respelled(value: Column) -> Column:
+    could_be_number = (value < ":") & (F.octet_length(value) <= _LONGEST_DOUBLE)
+    return could_be_number & value.rlike(_PRINTED_DOUBLE)
+
+
+def _quote_numbers(text: ColumnOrName, names: Sequence[str]) -> Column:
+    field = "|".join(map(re.escape, names))
+    pattern = rf'("(?:{field})"\s*+:\s*+)(?!(?:{_STABLE_NUMBER}){_END})({_NUMBER})(?={_END})'
+    return F.regexp_replace(text, pattern, '$1"$2"')
 
 
 def _first_of_each_key(entries: Column) -> Column:

@@ -16,7 +16,8 @@ _DEFAULTS = {
 
 _SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
-    # Lets a file of a few megabytes be read by all cores.
+    # Small splits keep all cores busy to the end, even on files of a few megabytes.
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",
     # The default manager starts a process for each rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     config = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        # Each task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[4,2]",
         # Far from UTC, so that a result which depends on the session's zone fails its test.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

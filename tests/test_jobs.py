@@ -82,6 +82,8 @@ def test_main_job_writes_all_its_outputs(spark, landing, tmp_path, caplog):
 def test_a_rerun_replaces_every_output(spark, landing, tmp_path):
     out = tmp_path / "out"
     run_etl(spark, landing, out, settings_for("beef", tmp_path))
+    # What a stop in mid-write leaves behind.
+    write_lines(out / "report.csv" / "_temporary" / "0" / "part-00000-stale.csv", "easy,1.0")
     run_etl(spark, landing / "b.json", out, settings_for("tofu", tmp_path))
 
     assert read_csv(out / "report.csv") == [HEADER, ["easy", "10.0"], ["medium", "30.0"]]

@@ -16,7 +16,7 @@ from tests.support import assert_rows, evaluate, write_lines
 MALFORMED = [
     *('{"name": "cut', '{"name": [1', "plain text", "12", '"text"', "null", "[]", "[{}]"),
     *("{'name': 'a'}", '{"name": NaN}', '{"name": "a"} b', '{"name": "a"}{}', '{"name": "a"},{}'),
-    *('{"name": "a",}', '{"other": "\\q"}', '{"other": "\t"}'),
+    *('{"name": "a"}]}', '{"name": "a",}', '{"other": "\\q"}', '{"other": "\t"}'),
 ]
 
 

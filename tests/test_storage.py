@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,6 +30,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch_folder(session, "numbers")
 
 
+def test_one_machine_gets_a_folder_of_its_own_if_none_is_set(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={"spark.master": "local[*]"}, sparkContext=context)
+
+    first, second = scratch_folder(session, "numbers"), scratch_folder(session, "numbers")
+    assert first != second
+    assert Path(first).parent == Path(second).parent
+    assert Path(first).is_relative_to(tmp_path)
+
+
 def test_a_batch_is_written_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     assert table.read().isEmpty()
