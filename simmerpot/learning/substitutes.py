@@ -4,6 +4,8 @@ A substitute keeps the same company as the ingredient it replaces, yet is seldom
 cod and haddock both go with lemon and dill, but a recipe takes one or the other.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from simmerpot.sources.scratch import materialize
 
 # A pair seen n times counts n / (n + this), since the lift of a rare pair is mostly chance.
 _DOUBT = 5
+# Company alone cannot tell stout from bacon as a substitute for red wine: all three go into stews.
+_KINSHIP_WEIGHTS = {"sibling": 1.0, "relative": 0.9, "none": 0.7}
 
 
 def learn_substitutes(
@@ -23,26 +27,29 @@ def learn_substitutes(
 
     `context_similarity` is the cosine of the two terms' company: their positive pointwise mutual
     information with every other term. `together_share` is the share of the rarer term's recipes
-    that hold both, and `score` is the similarity times one less that share. `is_sibling` says
-    whether the term list files both under one parent; it plays no part in the score.
+    that hold both. `score` is the similarity times one less that share, reduced a little unless
+    the term list files the two close together (`kinship`).
 
-    The recipes are read once, to count pairs. The size of everything after that depends on the
-    term list alone.
+    A term that is listed twice takes part under its lower id. The ingredients are read once, to
+    count pairs. The size of everything after that depends on the term list alone.
     """
-    company = materialize(_company(term_pairs(recipes, terms, 1, whole_words=True)), "company")
+    foods = terms.groupBy(F.lower("term").alias("term")).agg(F.min("term_id").alias("term_id"))
+    company = materialize(_company(term_pairs(recipes, foods, 1, whole_words=True)), "company")
     together = company.select("term_id", F.col("other_id").alias("substitute_id"), "together_share")
-    names = terms.select("term_id", "term", "parent_id")
-    scored = (
+    placed = _with_ancestors(terms)
+    compared = (
         _context_similarity(company)
         .join(together, ["term_id", "substitute_id"], "left")
         .fillna(0.0, ["together_share"])
-        .withColumn("score", F.col("context_similarity") * (1 - F.col("together_share")))
-        .join(names, "term_id")
-        .join(names.toDF("substitute_id", "substitute", "substitute_parent"), "substitute_id")
+        .join(placed, "term_id")
+        .join(placed.toDF("substitute_id", "substitute", "substitute_ancestors"), "substitute_id")
+        .withColumn("kinship", _kinship(F.col("ancestors"), F.col("substitute_ancestors")))
     )
+    weights = F.create_map(*map(F.lit, chain.from_iterable(_KINSHIP_WEIGHTS.items())))
+    score = F.col("context_similarity") * (1 - F.col("together_share")) * weights[F.col("kinship")]
     term, substitute = F.lower("term"), F.lower("substitute")
     is_other_food = ~F.contains(term, substitute) & ~F.contains(substitute, term)
-    fitting = scored.where(is_other_food & (F.col("score") >= min_score))
+    fitting = compared.withColumn("score", score).where(is_other_food & (score >= min_score))
     order = [F.desc("score"), "substitute_id"]
     return top_per_group(fitting, ["term_id"], order, count, "substitute_rank").select(
         "term_id",
@@ -53,7 +60,23 @@ def learn_substitutes(
         "score",
         "context_similarity",
         "together_share",
-        (F.col("parent_id") == F.col("substitute_parent")).eqNullSafe(True).alias("is_sibling"),
+        "kinship",
+    )
+
+
+def _with_ancestors(terms: DataFrame) -> DataFrame:
+    """Each term with `ancestors`: the ids of its parent and its grandparent."""
+    parents = terms.select("term_id", "parent_id").toDF("parent_id", "grandparent_id")
+    return terms.join(parents, "parent_id", "left").select(
+        "term_id", "term", F.array("parent_id", "grandparent_id").alias("ancestors")
+    )
+
+
+def _kinship(ancestors: Column, other_ancestors: Column) -> Column:
+    return (
+        F.when(ancestors[0] == other_ancestors[0], "sibling")
+        .when(F.arrays_overlap(ancestors, other_ancestors), "relative")
+        .otherwise("none")
     )
 
 

@@ -16,7 +16,7 @@ from simmerpot.learning.time_effects import estimate_time_effects
 from simmerpot.operators.enrich import fully_timed
 from simmerpot.plans import models
 from simmerpot.sources.tables import read_recipes, read_terms
-from tests.support import assert_rows, read_table, recipes_of, terms_of, used_terms
+from tests.support import assert_rows, read_table, recipes_of, table, terms_of, used_terms
 
 
 def split(rows, name: str) -> list:
@@ -159,12 +159,32 @@ def test_substitutes_share_company_but_not_recipes(spark):
     texts = ["\n".join(map(random.choice, random.choice(dishes))) for _ in range(300)]
     recipes = recipes_of(spark, *({"ingredients": text} for text in [*texts, None, ""]))
 
-    terms = terms_of(spark, *foods, None, "")
+    terms = terms_of(spark, *foods, "COD", None, "")
     result = learn_substitutes(recipes, terms).select("term", "substitute")
     choices = [slots[0] for slots in dishes]
     assert_rows(result, *map(tuple, choices), *(tuple(reversed(pair)) for pair in choices))
 
 
+def test_among_equal_company_the_nearer_kin_ranks_first(spark):
+    listed = [
+        (1, "cod", 20),
+        (2, "tofu", None),
+        (3, "squid", 21),
+        (4, "haddock", 20),
+        *[(10, "lemon", None), (11, "dill", None), (20, "fish", 30), (21, None, 30)],
+    ]
+    texts = [f"{main}\nlemon\ndill" for _, main, _ in listed[:4]] + ["bread"] * 4
+    recipes = recipes_of(spark, *({"ingredients": text} for text in texts * 10))
+
+    result = learn_substitutes(recipes, table(spark, "ingredient_terms", listed))
+    assert_rows(
+        result.where("term = 'cod'").select("substitute_rank", "substitute", "kinship"),
+        (1, "haddock", "sibling"),
+        (2, "squid", "relative"),
+        (3, "tofu", "none"),
+    )
+
+
 def test_food_names_lose_amounts_brands_and_remarks(spark):
     listed = ["salt", "leg of lamb", "lamb", "rice", "oats", "milk", "Paprika"]
     lines = [f"{measure} {food}" for food in listed for measure in ("2 tbsp", "100g", "a bag of")]
