@@ -36,7 +36,7 @@ class DifficultyHistory:
         batch_id = self._sightings.last_id() + 1
         state = F.when(is_live(), F.col("difficulty")).otherwise(DELETED).alias("page_state")
         seen = with_times(page_fetches(updates)).select("url", "fetched_at", "update_id", state)
-        self._sightings.write(batch_id, seen)
+        self._sightings.write(batch_id, seen.distinct())
         self._periods.write(batch_id, self._current_periods())
 
     def read(self) -> DataFrame:

@@ -76,7 +76,8 @@ def _count_candidates(baskets: DataFrame, candidates: Sequence[list[int]]) -> Da
                 shared = np.bitwise_and.reduce(users[members[block].T])
                 counts[block] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
         seen = np.flatnonzero(counts)
-        sets = pa.array(term_ids[members[seen]].tolist(), pa.list_(pa.int64()))
+        borders = np.arange(len(seen) + 1) * members.shape[1]
+        sets = pa.ListArray.from_arrays(borders, term_ids[members[seen]].ravel())
         yield pa.record_batch({"term_ids": sets, "recipe_count": counts[seen]})
 
     return baskets.mapInArrow(count, "term_ids array<bigint>, recipe_count bigint")

@@ -6,12 +6,14 @@ Prefix signatures (Wang, Xiao, Qin and others, SIGMOD 2016): order the items of
 first. Two sets that share enough items must then share k of their first few, so sets meet only if
 they do. A larger k makes more signatures per set but far fewer meetings.
 
-Early exit: one match is enough, so the candidates are searched in portions of growing size, with k
-growing along, and a set that has found a match takes no further part. A set with millions of
-matches leaves with the first portion. Only sets with few close neighbours see all the candidates.
+Early exit: one match is enough, so a set that has found one takes no further part. The first pass
+tries only a few candidates per signature, which settles a crowd of near copies without pairing them
+up. The sets that remain then meet all candidates, in portions of growing size. So only sets with
+few close neighbours go the whole way.
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
@@ -20,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import quotient, with_costly_column
+from simmerpot.operators.ranking import top_per_group
 from simmerpot.operators.skew import spread_join
 from simmerpot.sources.scratch import materialize
 
-MAX_FIRST_PORTION = 200_000
+MAX_FIRST_PORTION = 6_400_000
 
 _PORTION_GROWTH = 32
-_FIRST_WIDTH, _MAX_WIDTH = 2, 4
+_FIRST_TRIES = 8
 # Sets that must share more items than this sign with single items: combinations are too many.
 _LONG_OVERLAP = 20
 _COUNT_BUCKETS = 8_192
@@ -46,22 +49,35 @@ def find_similar(
         raise ValueError("min_similarity must be above 0 and at most 1")
     prepared = materialize(_rarest_first(sets).withColumn("bits", _fold_to_bits("items")), "sets")
     seekers, candidates = prepared.where("seeks"), prepared.where(~F.col("seeks"))
+
+    found = []
+    for width, offers in _passes(candidates, min_similarity, max_first_portion):
+        if found:
+            seekers = materialize(seekers.join(found[-1], "id", "anti"), "seekers")
+        matches = _best_matches(_signatures(seekers, width, min_similarity), offers, min_similarity)
+        found.append(materialize(matches, "matches"))
+    return reduce(DataFrame.union, found)
+
+
+def _passes(
+    candidates: DataFrame, min_similarity: Fraction, max_first_portion: int
+) -> Iterator[tuple[int, DataFrame]]:
+    """For each pass, the number of items per signature and the signatures of its candidates."""
     total = max(candidates.count(), 1)
     place = F.pmod(F.xxhash64("id"), total)
-
     ends = [total]
     while ends[0] > max_first_portion:
         ends.insert(0, math.ceil(ends[0] / _PORTION_GROWTH))
 
-    found = []
+    signed = _signatures(candidates.where(place < ends[0]), 2, min_similarity)
+    at_random = [F.xxhash64("id", "signature")]
+    yield 2, top_per_group(signed, ["signature"], at_random, _FIRST_TRIES, "try")
+
+    sizes_that_widen = (max_first_portion / _PORTION_GROWTH, max_first_portion)
     for start, end in pairwise([0, *ends]):
-        if found:
-            seekers = materialize(seekers.join(found[-1], "id", "anti"), "seekers")
+        width = 2 + sum(end > size for size in sizes_that_widen)
         portion = candidates.where((place >= start) & (place < end))
-        width = min(_FIRST_WIDTH + len(found), _MAX_WIDTH)
-        signed = (_signatures(side, width, min_similarity) for side in (seekers, portion))
-        found.append(materialize(_best_matches(*signed, min_similarity), "matches"))
-    return reduce(DataFrame.union, found)
+        yield width, _signatures(portion, width, min_similarity)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

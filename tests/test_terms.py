@@ -8,7 +8,9 @@ from random import Random
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from simmerpot.operators import similar_sets
 from simmerpot.operators.enrich import fully_timed
 from simmerpot.operators.frequent_sets import frequent_term_sets
 from simmerpot.operators.gram import gram_matrix
@@ -123,7 +125,9 @@ def test_frequent_sets_of_every_size(spark, max_shipped_candidates):
 @pytest.mark.parametrize(
     ("threshold", "first_portion"), [(Fraction(3, 5), 1), (Fraction(1, 3), 50), (Fraction(1), 1000)]
 )
-def test_every_set_with_a_similar_candidate_gets_one(spark, threshold, first_portion):
+def test_every_set_with_a_similar_candidate_gets_one(spark, monkeypatch, threshold, first_portion):
+    # The first tries would settle so few sets on their own, and leave the full search untested.
+    monkeypatch.setattr(similar_sets, "_FIRST_TRIES", 0)
     random, candidates, seekers = Random(6), {}, {}
     for i in range(120):
         items = random.sample(range(-150, 150), random.choice([1, 2, 3, 4, 5, 8, 12, 22, 30, 45]))
@@ -144,6 +148,16 @@ def test_every_set_with_a_similar_candidate_gets_one(spark, threshold, first_por
         assert similarity == float(jaccard(seekers[i], candidates[match_id])) >= float(threshold)
 
 
+def test_a_crowd_of_near_copies_is_not_paired_up(spark):
+    """Each of these 20,000 seekers matches each of 20,000 candidates."""
+    number = F.col("id")
+    items = F.concat(F.sequence(F.lit(-10), F.lit(-1)), F.array(number % 199, number % 211 + 200))
+    sets = spark.range(40_000).withColumns({"items": items, "seeks": number < 20_000})
+
+    found = find_similar(sets, Fraction(3, 5))
+    assert_rows(found.agg(F.count("*"), F.count_distinct("id")), (20_000, 20_000))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_no_hard_recipe_misses_its_easy_alternative(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
