@@ -11,13 +11,19 @@ def child(folder: str, *names: str) -> str:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names an existing file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, so that it means the same in every process."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of `folder`; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -25,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of a file. Raises `ValueError` if it is longer than `max_bytes`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.getFileStatus(location).getLen() > max_bytes:
         raise ValueError(f"longer than {max_bytes} bytes")
     stream = file_system.open(location)
@@ -37,7 +43,7 @@ def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
 
 def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that does not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -54,6 +60,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of `path`, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

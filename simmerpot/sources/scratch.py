@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simmerpot.session import runs_on_one_machine
-from simmerpot.sources.files import child
+from simmerpot.session import runs_on_one_machine, session_settings
+from simmerpot.sources.files import child, locate
+
+# Once a table is written, nothing reads the shuffles behind it again. Left alone, their files stay
+# on the executors' disks until the next garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -20,10 +25,34 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into a table in working storage, and read it from there.
 
     This cuts the lineage, survives the loss of executors, and tells the planner the real size.
+    The table stays, so a result may be built on it. For passing steps, use a `Workspace`.
+    """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
+
+
+class Workspace:
+    """Tables in working storage that last for a `with` block.
+
+    They lie in a new folder of the workspace's own, which it removes at the end of the block.
+    Whatever is to be read after that must be written elsewhere first.
     """
-    path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._tables = 0
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute `frame` once into a table, and read it from there."""
+        self._tables += 1
+        return _write_and_read(frame, child(self._folder, str(self._tables)))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        file_system, location = locate(self._spark, self._folder)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -36,6 +65,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    with session_settings(spark, _DROP_SHUFFLE_FILES):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -18,13 +18,13 @@ from simmerpot.operators.similar_sets import find_similar
 from simmerpot.operators.term_reports import family_members
 from simmerpot.operators.terms import with_term_ids
 from simmerpot.plans.terms import easy_alternatives
+from simmerpot.session import session_settings
 from simmerpot.sources.tables import read_recipes, read_terms
 from tests.support import (
     assert_rows,
     frame,
     read_table,
     recipes_of,
-    session_settings,
     table,
     terms_of,
     used_terms,
