@@ -1,75 +1,60 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the one that a hash ranks first among itself and its
-neighbours. That removes a fixed share of the nodes even from a long chain, so the steps are few,
-and each works on a smaller graph than the one before. Finished components drop out.
+The graph is held as groups of nodes that belong together; at the start, each edge is a group. In
+each step every task merges the overlapping groups of its own share and names a leader for each.
+A node that gets several leaders, from several tasks, ties them into a group of the next step.
+Leaders are drawn by a hash that changes from step to step, so even a long chain loses a fixed
+share of its nodes each time. The steps go on until no group is left.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.operators.skew import spread_join
-from simmerpot.sources.scratch import materialize
+from simmerpot.functions.arrays import scramble
+from simmerpot.sources.scratch import Workspace, materialize
 
-# Edges are two longs, so this is 4 MB: less work than the shuffles of one more step.
-MAX_REMAINDER_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` that the edges, rows of longs `a` and `b`, touch.
 
-    A component is named after one of its nodes. Contraction goes on until at most `max_remainder`
-    edges are left, and one task labels those.
+    A component is named after one of its nodes. However many edges a node has, it sends one row
+    per Arrow batch into a shuffle. The joins that hand the names back down are plain joins of two
+    shuffled sides, in which adaptive execution splits a leader with many followers.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
-    merges = []
-    while edges.count() > max_remainder:
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges)), "leaders"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-
-    labelled = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
-    labels = materialize(labelled, "components")
-    for leaders in reversed(merges):
-        of_leaders = labels.withColumnRenamed("node", "leader")
-        followed = spread_join(leaders, of_leaders, ["leader"], "node", "left")
-        labelled = followed.select("node", F.coalesce("component", "leader").alias("component"))
-        labels = materialize(labelled, "components")
-    return labels
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end, other_end in ("ab", "ba"):
-        moved = spread_join(edges, leaders.withColumnRenamed("node", end), [end], other_end)
-        edges = moved.withColumnRenamed("leader", f"new_{end}")
-    return (
-        edges.where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the roots at the two ends of each edge together until they are the same everywhere."""
-    ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    groups = edges.select(F.array("a", "b").cast("array<long>").alias("leaders"))
+    with Workspace(edges.sparkSession, "contraction") as work:
+        steps = []
+        while not steps or not groups.isEmpty():
+            offers = groups.mapInArrow(partial(_merge, seed=len(steps)), "node long, leader long")
+            led = work.store(offers.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
+            steps.append(led.select("node", F.array_min("leaders").alias("leader")))
+            groups = led.where(F.size("leaders") > 1).select("leaders")
+
+        labels = steps.pop()
+        for step in reversed(steps):
+            followed = step.join(labels.toDF("leader", "top"), "leader", "left")
+            labels = followed.select("node", F.coalesce("top", "leader"))
+        return materialize(labels.toDF("node", "component"), "components")
+
+
+def _merge(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Within each batch, hook the roots of a group's nodes together until they are the same."""
+    for batch in batches:
+        groups = batch.column(0)
+        members = groups.flatten().to_numpy()
+        ranks = scramble(scramble(members.view(np.uint64)) + np.uint64(seed))
+        _, first_seen, a = np.unique(ranks, return_index=True, return_inverse=True)
+        sizes = groups.value_lengths().to_numpy()
+        b = np.repeat(a[np.cumsum(sizes) - sizes], sizes)
+
+        nodes, root = members[first_seen], np.arange(len(first_seen))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root]})

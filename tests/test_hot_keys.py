@@ -10,7 +10,8 @@ from simmerpot.operators.components import connected_components
 from simmerpot.operators.links import link_groups
 from simmerpot.operators.skew import spread_join
 from simmerpot.operators.timelines import later_minimum, state_periods
-from tests.support import assert_rows, at, frame, recipes_of, rows_of, session_settings
+from simmerpot.session import session_settings
+from tests.support import assert_rows, at, frame, recipes_of, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -84,8 +85,8 @@ def test_state_periods_within_and_across_slots(spark, states):
     assert_rows(state_periods(rows, "key", "time", "state"), *periods)
 
 
-@pytest.mark.parametrize("max_remainder", [0, 30, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, max_remainder):
+@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_batch):
     nodes = Random(4).sample(range(-(2**40), 2**40), 150)
     chain, star, ring, pair, loop = (nodes[i:j] for i, j in pairwise([0, 80, 140, 147, 149, 150]))
     edges = [
@@ -95,7 +96,9 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, max_remainder):
         *[tuple(pair), tuple(reversed(pair)), tuple(loop * 2)],
     ]
 
-    labels = connected_components(frame(spark, edges, "a bigint, b bigint"), max_remainder)
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}
+    with session_settings(spark, batches):
+        labels = connected_components(frame(spark, edges, "a bigint, b bigint"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(found, *((tuple(sorted(group)),) for group in (chain, star, ring, pair, loop)))
 
