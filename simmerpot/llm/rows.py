@@ -1,10 +1,15 @@
 """Tell documents apart, and carry their columns through an operator untouched."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simmerpot.functions.columns import quotient
+
 ROW_KEY = ["row_id", "row_hash"]
 ROW_KEY_SCHEMA = "row_id long, row_hash long"
+NO_ID = 2**63 - 1
 
 
 def text_or_empty() -> Column:
@@ -12,18 +17,31 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, with a `ROW_KEY` by which results are joined back to them.
+def row_key() -> list[Column]:
+    """The columns of `ROW_KEY`, by which results are joined back to their documents.
 
-    The key is never null and is the same on every reading. It tells apart different texts that
-    share an id, or have none. Rows that are equal in id and text share a key.
+    The key is never null, is the same on every reading, and sorts by id with null last. It tells
+    apart different texts that share an id, or have none. Rows equal in id and text share a key.
     """
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("row_id"),
-        F.xxhash64("doc_id", F.isnull("text"), "text").alias("row_hash"),
-        "doc_id",
-        "text",
-    )
+    return [
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row_id"),
+        F.xxhash64("doc_id", "text").alias("row_hash"),
+    ]
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The row key, `doc_id` and `text` of each document. A null text is empty."""
+    return docs.select(*row_key(), "doc_id", text_or_empty().alias("text"))
+
+
+def keys_at(batch: pa.RecordBatch | pa.Table, rows: np.ndarray) -> dict[str, np.ndarray]:
+    """The row keys of the given rows of a batch, as columns for a new one."""
+    return {name: batch[name].to_numpy()[rows] for name in ROW_KEY}
+
+
+def drawn_by(draw: Column, wanted: int, total: int | Column) -> Column:
+    """A filter on a hash that leaves between about `wanted` and twice as many of `total` rows."""
+    return F.pmod(draw, F.greatest(quotient(F.lit(total), wanted), F.lit(1))) == 0
 
 
 def packed(docs: DataFrame) -> Column:

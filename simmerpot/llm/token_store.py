@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from simmerpot.functions.arrays import offsets_of, portions
 from simmerpot.llm.ordering import sum_before
-from simmerpot.llm.rows import text_or_empty
+from simmerpot.llm.rows import drawn_by, text_or_empty
 from simmerpot.llm.tokenizing import BatchEncoder
 from simmerpot.llm.words import small_batches
 from simmerpot.sources.files import child, full_uri, list_names, read_small_file, write_small_file
@@ -75,8 +75,11 @@ def write_token_store(
     id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
     serialize = partial(_serialize, end_id=end_id, id_type=id_type)
 
-    drawn = texts.select(F.xxhash64("doc_id", "text"), F.substring("text", 1, sample_chars))
-    sample = drawn.toDF("draw", "text").orderBy("draw").limit(sample_documents).collect()
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    draw = F.xxhash64("doc_id", "text").alias("draw")
+    excerpts = texts.select(draw, F.substring("text", 1, sample_chars).alias("text"))
+    drawn = excerpts.where(drawn_by(F.col("draw"), sample_documents, rows))
+    sample = drawn.orderBy("draw").limit(sample_documents).collect()
     arrays = serialize(encoder, pa.array([row.text for row in sample], pa.string()))
     dictionary = _train_dictionary([ids.tobytes() for ids in arrays], dictionary_bytes)
     write_small_file(spark, child(folder, _DICTIONARY), dictionary)
@@ -90,8 +93,7 @@ def write_token_store(
             yield batch["doc_id"], list(map(len, ids)), list(map(compressor.compress, ids))
 
     shard_folder = full_uri(spark, child(folder, _SHARDS))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(size / shard_text_bytes), spark.sparkContext.defaultParallelism)
+    shards = max(math.ceil((size or 0) / shard_text_bytes), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(shards, "doc_id", F.xxhash64("text"))
     written = ordered.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(
         lambda batches: _write_shard(compressed(batches), shard_folder), _SHARD_INDEX
