@@ -3,7 +3,6 @@
 A dictionary is nothing but sample text, which zstandard uses as raw content to copy from.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from simmerpot.functions.arrays import portions
 from simmerpot.functions.columns import with_costly_column
-from simmerpot.llm.rows import packed, unpacked
+from simmerpot.llm.rows import drawn_by, packed, unpacked
 from simmerpot.llm.words import PORTION_BYTES, SPACE, byte_lengths, plain_bytes
 from simmerpot.operators.ranking import top_per_group
 
@@ -35,22 +34,28 @@ def train_dictionaries(
     """A dictionary for each `lang`, from excerpts of a sample of the rows that is drawn by hash.
 
     The three parameters bound what is collected; more languages raise `ValueError`. Rows without
-    a language or without a letter teach nothing. Languages with more samples come first.
+    a language or without a letter teach nothing. Languages with more rows come first.
     """
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    totals = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(totals) > max_languages:
+        raise ValueError(f"more than {max_languages} languages")
+    if not totals:
+        return {}
+
+    total = F.create_map(*(F.lit(value) for row in totals for value in row))[F.col("lang")]
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - sample_chars, F.lit(1))) + 1
-    excerpts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
+    excerpts = usable.where(drawn_by(draw, samples_per_language, total)).select(
         "lang", draw.alias("draw"), F.substring("text", start, sample_chars).alias("excerpt")
     )
     drawn = top_per_group(excerpts, ["lang"], ["draw"], samples_per_language, "place")
-    samples = defaultdict(list)
-    for row in sorted(drawn.limit(max_languages * samples_per_language + 1).collect()):
+    samples = {lang: [] for lang, _ in totals}
+    for row in sorted(drawn.collect()):
         samples[row.lang].append(row.excerpt)
-    if len(samples) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
     return {
-        lang: b"".join(dict.fromkeys(_bare_texts(pa.array(samples[lang]))))
-        for lang in sorted(samples, key=lambda lang: -len(samples[lang]))
+        lang: b"".join(dict.fromkeys(_bare_texts(pa.array(texts, pa.string()))))
+        for lang, texts in samples.items()
     }
 
 

@@ -6,10 +6,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simmerpot.llm.decontamination import flag_contamination
 from simmerpot.llm.language_id import identify_language, train_dictionaries
 from simmerpot.llm.mixing import cyclic_weights, mix_sources
+from simmerpot.llm.near_dedup import near_duplicate_classes
+from simmerpot.llm.paragraph_dedup import remove_repeated_paragraphs
+from simmerpot.llm.similarity import Jaccard
+from simmerpot.llm.suffix_dedup import remove_repeated_strings
 from simmerpot.llm.tables import read_table
 from simmerpot.llm.token_store import read_token_store, write_token_store
+from simmerpot.llm.toxicity import score_toxicity
+from simmerpot.llm.toxicity_training import fit_toxicity
 from simmerpot.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -23,6 +30,38 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "held_out", "text"), dictionaries).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the fifth that is `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return score_toxicity(texts, model).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where links need 85% of the shingles of three words."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, Jaccard(shingle_words=3, percent=85))
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that an earlier one has."""
+    return remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses with the strings of 400 bytes that occur twice."""
+    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), min_bytes=400)
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and the item that it is closest to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, in at most 3 epochs."""
     docs = read_table(spark, data_dir, "documents")

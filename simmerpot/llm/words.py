@@ -79,8 +79,8 @@ def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _translated(texts, _SIGNS_TO_SPACE)
 
 
-def gram_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """At each word: the hash of up to `width` words from there, and the words left in its text."""
+def gram_hashes(words: Words, width: int) -> np.ndarray:
+    """At each word, the hash of `width` words from there, or of all that its text has left."""
     total = len(words.hashes)
     left = np.repeat(words.first[1:], words.counts) - np.arange(total)
     padded = np.concatenate([words.hashes, np.zeros(width, np.uint64)])
@@ -88,7 +88,18 @@ def gram_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(1, width):
         grams *= _GOLDEN_RATIO
         np.add(grams, padded[step : step + total], out=grams, where=left > step)
-    return scramble(grams), left
+    return scramble(grams)
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each `width` consecutive hashes, in a number of steps that is logarithmic in it."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        factor = np.uint64(pow(int(_GOLDEN_RATIO), covered, 1 << 64))
+        hashes = hashes[:-step] * factor + hashes[step:]
+        covered += step
+    return hashes
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
