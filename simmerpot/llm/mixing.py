@@ -103,7 +103,7 @@ def _targets(sources: DataFrame, weights: DataFrame, share: float, max_epochs: i
     summed = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     weighted = sources.join(summed.where(F.col("weight") > 0), "source", "left")
     capped = weighted.withColumn("cap", F.col("source_size") * max_epochs)
-    order = [F.col("cap") / F.col("weight"), F.col("source")]
+    order = [(F.col("cap") / F.col("weight")).asc_nulls_last(), F.col("source")]
     ordered = with_sums_before(capped, order, "cap", "weight")
 
     words, weight = ordered.agg(F.sum("source_size"), F.sum("weight")).first()

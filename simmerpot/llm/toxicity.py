@@ -59,8 +59,9 @@ def pool_margins(sentences: Sentences, by_word: np.ndarray, bias: float, texts:
     The length lets the link discount the odd false alarm that a long text is bound to raise.
     """
     margins = np.add.reduceat(by_word, sentences.first[:-1], dtype=float) + bias
+    margins = margins.clip(-1, 1)
     highest = np.full(texts, -1.0)
-    np.maximum.at(highest, sentences.text, np.minimum(margins, 1))
+    np.maximum.at(highest, sentences.text, margins)
     mass = np.bincount(sentences.text, np.maximum(margins, 0), texts)
     length = np.bincount(sentences.text, minlength=texts)
     return np.column_stack([np.ones(texts), highest, np.log1p(mass), np.log1p(length)])

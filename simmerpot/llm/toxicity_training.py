@@ -21,7 +21,8 @@ from simmerpot.llm.string_kernel import Landmarks
 from simmerpot.llm.toxicity import ToxicityModel, logistic, pool_margins
 
 _CUES_PER_TEXT = 3
-_DISGUISES_PER_CUE = 6
+_VOTES_PER_DISGUISE = 4
+_MAX_DISGUISES_PER_CUE = 20
 _MAX_SENTENCES_PER_KIND = 8_000
 _SLACK_COST = 5.0
 
@@ -56,7 +57,7 @@ def fit_toxicity(
 def fit_on_sample(texts: pa.Array, toxic: np.ndarray, share: float, count: int) -> ToxicityModel:
     """Fit `count` landmarks on texts of both classes, for a corpus with this `share` of toxic."""
     sample = _Sample(texts, toxic)
-    cues = sample.cues(count // 2)
+    cues, votes = sample.cues(count // 2)
     nearness = sample.nearness_to(cues)
     lookalikes = _highest(nearness * np.log1p(sample.clean_uses), count, without=cues)
     landmarks = Landmarks(sample.vocabulary[np.concatenate([cues, lookalikes])[:count]])
@@ -66,7 +67,7 @@ def fit_on_sample(texts: pa.Array, toxic: np.ndarray, share: float, count: int)
     whitening = axes[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
 
     positives, negatives = sample.labelled_sentences(cues, nearness)
-    disguises = _disguises(landmarks, len(cues))
+    disguises = _disguises(landmarks, votes)
     features = np.vstack(
         [
             landmarks.kernel_times(disguises, whitening),
@@ -119,15 +120,16 @@ class _Sample:
         self._toxic_texts, self._toxic_words = self._uses(self._suspect)
         self.clean_uses = np.bincount(self._uses(self._clean)[1], minlength=len(self.vocabulary))
 
-    def cues(self, count: int) -> np.ndarray:
-        """The words that most toxic texts name among their few most telling ones."""
+    def cues(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that most toxic texts name among their most telling ones, and their votes."""
         toxic_uses = np.bincount(self._toxic_words, minlength=len(self.vocabulary))
         odds = (toxic_uses.sum() + 1) / (self.clean_uses.sum() + 1)
         evidence = np.log((toxic_uses + 1) / (odds * self.clean_uses + 1))
         ranked = self._toxic_words[np.lexsort([-evidence[self._toxic_words], self._toxic_texts])]
         named = ranked[ranges_from(0, np.bincount(self._toxic_texts)) < _CUES_PER_TEXT]
         votes = np.bincount(named, minlength=len(self.vocabulary))
-        return _highest(votes * evidence, count)
+        cues = _highest(votes * evidence, count)
+        return cues, votes[cues]
 
     def nearness_to(self, cues: np.ndarray) -> np.ndarray:
         """Each word's highest kernel value with a cue."""
@@ -175,15 +177,16 @@ def _highest(values: np.ndarray, count: int, without: np.ndarray | tuple = ()) -
     return order[(values[order] > 0) & ~np.isin(order, without)][:count]
 
 
-def _disguises(landmarks: Landmarks, cues: int) -> list[str]:
-    """Cues with a letter slipped in, as further toxic examples.
+def _disguises(landmarks: Landmarks, votes: np.ndarray) -> list[str]:
+    """Well attested cues with a letter slipped in, as further toxic examples.
 
     A cue gets none if a clean word looks as much like it: there, one letter changes the meaning.
     """
+    cues = len(votes)
     random, identity = np.random.default_rng(0), np.eye(len(landmarks.words))[:, :cues]
     rivalry = landmarks.kernel_times(landmarks.words[cues:], identity).max(axis=0, initial=0)
     letters = sorted(set("".join(landmarks.words)))
-    origins = np.repeat(np.arange(cues), _DISGUISES_PER_CUE)
+    origins = owners_of(np.minimum(votes // _VOTES_PER_DISGUISE, _MAX_DISGUISES_PER_CUE))
     disguises = []
     for word in (landmarks.words[origin] for origin in origins):
         place = random.integers(1, max(len(word), 2))

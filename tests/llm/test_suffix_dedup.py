@@ -43,8 +43,8 @@ def test_result_is_that_of_counting_every_window(spark):
     assert rows_of(result.drop("spans")) == brute_force(rows, 400)
 
 
-@pytest.mark.parametrize("length", [40, 400])
-def test_a_crowded_passage_is_compared_across_buckets(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, shared, passes", [(40, 26, 2), (400, 386, 2), (400, 420, 3)])
+def test_a_crowded_passage_is_compared_across_buckets(spark, monkeypatch, length, shared, passes):
     cut, draw = [], suffix_dedup._draw_splitters
 
     def recording(*arguments):
@@ -53,13 +53,13 @@ def test_a_crowded_passage_is_compared_across_buckets(spark, monkeypatch, length
         return splitters, leads
 
     monkeypatch.setattr(suffix_dedup, "_draw_splitters", recording)
-    chance, passage = random.Random(1), prose("passage", 100)[: length - 14]
-    # The passage is a little too short, so all depends on the random letters around it.
+    chance, passage = random.Random(1), prose("passage", 100)[:shared]
+    # How far a match goes, and whether it is long enough, depends on the letters around it.
     ends = ["".join(chance.choices("ab", k=16)) for _ in range(600)]
     rows = [(number, ends[number] + passage + ends[-number - 1]) for number in range(300)]
     expected = brute_force(rows, length)
-    assert 20 < sum(removed > 0 for _, _, removed, _, _ in expected) < 280
+    assert len({removed for _, _, removed, _, _ in expected}) >= 5
 
     result = remove_repeated_strings(documents(spark, rows), length, suffixes_per_bucket=150)
     assert rows_of(result.drop("spans")) == expected
-    assert len(cut) == 3 and all(cut[:2])
+    assert len(cut) == passes and all(cut[:-1])

@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, odd_rows, prose, reworded
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(FOLDER / "byte_bpe_50k.json")
-PIECES = [*"ab Z'.,|<\n\t\r1é×漢 \u0085 \x1c\0", "'s", "'ll", "  ", "<|endoftext|>"]
+PIECES = [*"ab Z'.,|<\n\t\r1é×漢\xa0\u0085\u2003\x1c\0", "'s", "'ll", "  ", "<|endoftext|>"]
 ROWS = [(-number, reworded(prose("form", 30), 3, number)) for number in range(300)] + odd_rows()
 
 

@@ -37,7 +37,7 @@ def test_the_kernel_counts_gapped_subsequences():
 
 
 def test_sentences_lose_no_word():
-    sentences = Sentences.of(pa.array(["A, b.c! D​e", None, "w " * 3 + "word " * 40, "x" * 30]))
+    sentences = Sentences.of(pa.array(["A, b.c! D\u200be", None, "w " * 3 + "word " * 40, "x" * 30]))
     words = sentences.words.to_pylist()
     assert words == ["a", "bc", "de", *"www", *["word"] * 40, "x" * 24, "x" * 6]
     assert sentences.counts.tolist() == [2, 1, 32, 11, 2]
