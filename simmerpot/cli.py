@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from simmerpot.jobs.analysis import run_analysis
+from simmerpot.jobs.archive import run_archive
 from simmerpot.jobs.etl import run_etl
+from simmerpot.jobs.salvage import run_salvage
 from simmerpot.jobs.validated import run_validated_etl
 from simmerpot.session import build_session
 from simmerpot.sources.json_lines import stream_lines
@@ -37,6 +39,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             run_analysis(spark, options.input, options.output, options.term)
         case "validate":
             run_validated_etl(spark, options.input, options.output)
+        case "archive":
+            run_archive(spark, options.input, options.output, options.terms)
+        case "salvage":
+            run_salvage(spark.read.parquet(options.input), options.output)
         case "load":
             lines = stream_lines(spark, options.input, options.files_per_batch)
             start_load(lines, options.output).awaitTermination()
@@ -54,15 +60,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="simmerpot")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def file_job(name: str, summary: str) -> argparse.ArgumentParser:
+    def file_job(
+        name: str, summary: str, reads: str = "the JSON Lines files"
+    ) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=summary)
-        job.add_argument("-i", "--input", required=True, help="the JSON Lines files")
+        job.add_argument("-i", "--input", required=True, help=reads)
         job.add_argument("-o", "--output", required=True, help="the folder for all outputs")
         return job
 
     etl = file_job("etl", "write the ingredient extract and both difficulty reports")
     analysis = file_job("analysis", "print errors and the match count, and write both reports")
     file_job("validate", "quarantine bad records and report on the rest")
+    archive = file_job("archive", "store all recipes with inferred types, and cut extracts")
+    file_job("salvage", "recover the fields of cut-off lines", "another job's malformed lines")
     load = file_job("load", "add the files that are new since the last run to a stored table")
     watch = file_job("watch", "run the etl job continuously on a landing folder")
     for job in (etl, watch):
@@ -70,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (load, watch):
         job.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     analysis.add_argument("-t", "--term", default=DEFAULT_TERM, help="the ingredient to look for")
+    archive.add_argument("-t", "--terms", nargs="*", default=[], help="one extract for each")
     watch.add_argument("--every", default="1 minute", help="the time between batches")
 
     query = jobs.add_parser("query", help="run a ready-made query on the stored tables")

@@ -1,17 +1,24 @@
 """Strict reading of text that should hold one JSON object.
 
-Every job decides through `_parse_object` what counts as an object, so that recipes, malformed
-lines and blank lines always add up to the input.
+Every job decides through `_unwrapped` what counts as an object, so that recipes, malformed lines
+and blank lines always add up to the input. Spark's JSON file source cannot promise that: it drops
+whatever follows an object, and turns an array into any number of rows.
 """
 
-import re
-from collections.abc import Callable, Sequence
+import secrets
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from simmerpot.functions.columns import ColumnOrName, as_column
+from simmerpot.functions.columns import ColumnOrName, as_column, with_costly_column
+
+BYTE_ORDER_MARK = "\ufeff"
+STRING_MARK = "s"
+
+# A word that no input holds, so that input cannot pass for what is added to it here.
+_SEAL = f"x{secrets.token_hex(6)}x"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,36 +28,47 @@ _STRICT = {
 _TEXT_BY_NAME = MapType(StringType(), StringType())
 # The closing quote is optional, so that a cut-off string is scanned once and not from every quote.
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
+_SEALED_NUMBER = rf'"?{_SEAL}([-+.\deE]++)"?'
+_MAY_HOLD_NUMBER = r'^(?:[\[{]|0\z|-?\d++\.\d|"-?Infinity)'
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# Numbers that read back as they are written.
-_STABLE_NUMBER = r"\d++|\d{1,7}\.(?:0|\d{0,2}[1-9])"
-_END = r"\s*+[,}]"
-_PRINTED_DOUBLE = r'^(?:0\z|-?\d++\.\d|"-?Infinity)'
-_LONGEST_DOUBLE = 25
 
+def with_object(frame: DataFrame, name: str, text: ColumnOrName, fields: StructType) -> DataFrame:
+    """Add the struct `name` with these fields; it is null unless `text` is one JSON object.
 
-def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as text; null unless `text` is one JSON object.
-
-    Names are case-sensitive. Strings are unescaped, missing fields and JSON null give null, and
-    other values give their JSON text, so a field whose type drifts is still read.
+    Names are case-sensitive, and missing fields and JSON null give null. A string field takes any
+    value: strings unescaped, and others as their JSON text, with numbers spelled as they were
+    written. So a field whose type drifts loses nothing. Leading byte-order marks are ignored.
     """
-    schema = StructType([StructField(name, StringType()) for name in names])
+    read = with_costly_column(frame, name, _wrapped(text, fields))
+    read = with_costly_column(read, name, _unwrapped(F.col(name)).dropFields(_SEAL))
 
-    # Spark reads a number by way of a double, which turns 2.50 into 2.5. The few lines in which
+    # Spark prints a number by way of a double, which turns 2.50 into 2.5. The few lines in which
     # that may have happened are read again, with their numbers in quotes.
-    def as_written(record: Column) -> Column:
-        in_doubt = F.exists(F.array(*(record[name] for name in names)), _may_be_respelled)
-        read_again = _parse_object(_quote_numbers(text, names), schema)
-        return F.when(in_doubt, read_again).otherwise(record)
+    by_place = _with_numbered_names(fields)
+    quoted = F.regexp_replace(_without_mark(text), _UP_TO_NUMBER, f'$1"{_SEAL}$2"')
+    again = F.from_json(quoted, _as_text(fields)).cast(_as_text(by_place))
+    exact = _let(again, lambda record: _restored(record, by_place)).cast(fields)
+    in_doubt = _in_doubt(F.col(name).cast(by_place), by_place)
+    return with_costly_column(read, name, F.when(in_doubt, exact).otherwise(F.col(name)))
+
+
+def text_fields(*names: str) -> StructType:
+    """Fields that take values of any type as text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def mark_strings(text: ColumnOrName) -> Column:
+    """Put `STRING_MARK`, with which no other value starts, into every string and name.
 
-    return _let(_parse_object(text, schema), as_written)
+    Read as text, "12" and 12 would look the same without it.
+    """
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1')
 
 
-def object_as_map(text: ColumnOrName) -> Column:
-    """Like `object_fields`, but a map of all the fields."""
-    return _parse_object(text, _TEXT_BY_NAME)
+def marked_string(value: Column) -> Column:
+    """The string that a value from `mark_strings` holds; null for a value of another type."""
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def typed_fields(text: ColumnOrName) -> Column:
@@ -58,25 +76,29 @@ def typed_fields(text: ColumnOrName) -> Column:
 
     A field given twice appears once, with its last value.
     """
-    # Read as text, "12" and 12 look the same. So every string, names included, first gets a
-    # leading "s", with which no other JSON value starts.
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1')
-    last_first = F.reverse(F.map_entries(object_as_map(marked)))
-    return F.transform(_let(last_first, _first_of_each_key), _describe_entry)
+    fields = _let(_wrapped(mark_strings(text), _TEXT_BY_NAME), _unwrapped)
+    return F.transform(_let(F.reverse(F.map_entries(fields)), _first_of_each_key), _describe_entry)
+
 
+def _without_mark(text: ColumnOrName) -> Column:
+    text, mark = as_column(text), F.lit(BYTE_ORDER_MARK)
+    return F.when(text.startswith(mark), F.ltrim(text, mark)).otherwise(text)
 
-def _parse_object(text: ColumnOrName, as_type: DataType) -> Column:
+
+def _wrapped(text: ColumnOrName, as_type: StructType | MapType) -> Column:
     # `from_json` stops after the first value. Inside a list, whatever follows the object is read
     # too, so two recipes glued together are reported instead of losing the second.
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"at_end":true}'))
-    schema = StructType().add("values", ArrayType(as_type))
-    schema.add("at_end", "boolean").add("unreadable", "string")
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":""}}]}}')
+    if isinstance(as_type, StructType):
+        as_type = StructType([*as_type, *text_fields(_SEAL)])
+    schema = StructType().add(_SEAL, ArrayType(as_type)).add("unreadable", "string")
+    return F.from_json(F.concat(opening, _without_mark(text), closing), schema, _STRICT)
 
-    def only_value(parsed: Column) -> Column:
-        is_whole = parsed["at_end"] & parsed["unreadable"].isNull()
-        return F.when(is_whole & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
-    return _let(F.from_json(wrapped, schema, _STRICT), only_value)
+def _unwrapped(wrapped: Column) -> Column:
+    """The text's object, if the sealed end of the list follows it directly."""
+    is_whole = wrapped["unreadable"].isNull() & F.get(wrapped[_SEAL], 1)[_SEAL].isNotNull()
+    return F.when(is_whole, F.get(wrapped[_SEAL], 0))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -84,15 +106,42 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _may_be_respelled(value: Column) -> Column:
-    could_be_number = (value < ":") & (F.octet_length(value) <= _LONGEST_DOUBLE)
-    return could_be_number & value.rlike(_PRINTED_DOUBLE)
+def _with_numbered_names(kind: DataType) -> DataType:
+    """The same type with plain field names, since JSON names may differ in nothing but case."""
+    if isinstance(kind, StructType):
+        types = (_with_numbered_names(field.dataType) for field in kind)
+        return StructType([StructField(f"f{place}", own) for place, own in enumerate(types)])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_numbered_names(kind.elementType))
+    return kind
+
+
+def _as_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _as_text(field.dataType)) for field in kind])
+    return ArrayType(_as_text(kind.elementType)) if isinstance(kind, ArrayType) else StringType()
+
+
+def _in_doubt(value: Column, kind: DataType) -> Column:
+    """Whether some text within `value` may hold a number that Spark has printed anew."""
+    if isinstance(kind, StructType):
+        doubts = (_in_doubt(value[field.name], field.dataType) for field in kind)
+        return F.greatest(F.lit(False), *doubts)
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _in_doubt(element, kind.elementType))
+    if isinstance(kind, StringType):
+        return F.substring(value, 1, 12).rlike(_MAY_HOLD_NUMBER)
+    return F.lit(False)
 
 
-def _quote_numbers(text: ColumnOrName, names: Sequence[str]) -> Column:
-    field = "|".join(map(re.escape, names))
-    pattern = rf'("(?:{field})"\s*+:\s*+)(?!(?:{_STABLE_NUMBER}){_END})({_NUMBER})(?={_END})'
-    return F.regexp_replace(text, pattern, '$1"$2"')
+def _restored(value: Column, kind: DataType) -> Column:
+    """A value of `kind`, from one that was read as text with its numbers sealed in quotes."""
+    if isinstance(kind, StructType):
+        fields = (_restored(value[field.name], field.dataType) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _restored(element, kind.elementType))
+    return F.regexp_replace(value, _SEALED_NUMBER, "$1").cast(kind)
 
 
 def _first_of_each_key(entries: Column) -> Column:
@@ -105,7 +154,7 @@ def _describe_entry(entry: Column) -> Column:
     value = entry["value"]
     initial = F.substring(value, 1, 1)
     json_type = (
-        F.when(initial == "s", "string")
+        F.when(initial == STRING_MARK, "string")
         .when(value.isNull(), "null")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
@@ -113,7 +162,7 @@ def _describe_entry(entry: Column) -> Column:
         .otherwise("number")
     )
     return F.struct(
-        F.substr(entry["key"], F.lit(2)).alias("field_name"),
+        marked_string(entry["key"]).alias("field_name"),
         json_type.alias("json_type"),
-        F.when(initial == "s", F.substr(value, F.lit(2))).alias("string_value"),
+        marked_string(value).alias("string_value"),
     )

@@ -16,7 +16,7 @@ from simmerpot.jobs.steps import (
 from simmerpot.operators.enrich import DERIVED_COLUMNS, enrich
 from simmerpot.operators.errors import first_errors
 from simmerpot.sources.files import child
-from simmerpot.sources.json_lines import read_lines, records_with_all_fields
+from simmerpot.sources.json_lines import infer_fields, read_lines, typed_records
 from simmerpot.sources.scratch import cached
 from simmerpot.sources.settings import load_settings
 from simmerpot.sources.sinks import write_table
@@ -38,30 +38,31 @@ def run_etl(
     It logs the first failed durations of each of `logged_fields` and writes below `output_path`:
 
     - `malformed`: the lines that are not JSON objects, with their files;
-    - `ingredientsFiltered`: the matching recipes with all their fields, enriched;
+    - `ingredientsFiltered`: the matches, enriched, with the fields and types of the whole input;
     - `report.csv` and `reportFiltered.csv`: the reports of all recipes and of the matches.
 
     A rerun replaces all four. Bad settings raise `SettingsError` before any data is touched.
     """
     settings = load_settings(spark, settings_path)
-    with cached(triage(read_lines(spark, input_path), settings.term)) as lines:
+    all_lines = read_lines(spark, input_path)
+    with cached(triage(all_lines, settings.term)) as lines:
         write_table(lines_where(lines, "is_malformed"), child(output_path, MALFORMED))
         for field in logged_fields:
             _log_errors(lines.where("is_recipe"), field)
-        _write_matches(lines, child(output_path, EXTRACT))
+        _write_matches(lines, all_lines, child(output_path, EXTRACT))
         with cached(match_totals(lines)) as totals:
             write_reports(totals, output_path)
 
 
 def write_extract(spark: SparkSession, input_path: str, extract_path: str, term: str) -> None:
     """Write only the extract of the main job: the recipes that hold `term`, losing no field."""
-    with cached(triage(read_lines(spark, input_path), term).where("is_match")) as matches:
-        _write_matches(matches, extract_path)
+    lines = read_lines(spark, input_path)
+    _write_matches(triage(lines, term), lines, extract_path)
 
 
-def _write_matches(triaged: DataFrame, path: str) -> None:
-    recipes = records_with_all_fields(lines_where(triaged, "is_match"), reserved=DERIVED_COLUMNS)
-    write_table(enrich(recipes), path)
+def _write_matches(triaged: DataFrame, all_lines: DataFrame, path: str) -> None:
+    matches = lines_where(triaged, "is_match")
+    write_table(enrich(typed_records(matches, infer_fields(all_lines), DERIVED_COLUMNS)), path)
 
 
 def _log_errors(recipes: DataFrame, field: str) -> None:

@@ -1,9 +1,10 @@
 """Checks of a delivery before it is trusted: its values, its JSON fields and its files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from simmerpot.functions.durations import is_duration
 from simmerpot.functions.json_text import typed_fields
@@ -51,11 +52,53 @@ def json_field_census(lines: DataFrame) -> DataFrame:
     )
 
 
+def describe_stored(datasets: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each named `dataset`, every path within its struct `recipe`, at any depth.
+
+    A path has its `stored_type`, the `value_count` of its values that are not null, and their
+    `number_sum` if they are numbers. The elements of a list `x` have the path `x[]`.
+    """
+    recipe = datasets.schema["recipe"].dataType
+    paths = list(_paths_within(F.array("recipe"), recipe, ""))
+    # A row for each name that counts nothing, so that an empty dataset is described too.
+    named = datasets.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(names))).alias("dataset")
+    )
+    return (
+        datasets.unionByName(named, allowMissingColumns=True)
+        .select("dataset", F.inline(F.array(*paths)))
+        .groupBy("dataset", "field_path", "stored_type")
+        .agg(F.sum("values").alias("value_count"), F.sum("total").alias("number_sum"))
+    )
+
+
+def _paths_within(values: Column, kind: DataType, path: str) -> Iterator[Column]:
+    """A tally for each path below `path`, whose values in one row are the array `values`."""
+    if isinstance(kind, StructType):
+        prefix = path and f"{path}."
+        below = [(values[field.name], field.dataType, prefix + field.name) for field in kind]
+    elif isinstance(kind, ArrayType):
+        below = [(F.flatten(F.array_compact(values)), kind.elementType, f"{path}[]")]
+    else:
+        return
+    for own, own_kind, own_path in below:
+        present, total = F.array_compact(own), F.lit(None).cast("double")
+        if isinstance(own_kind, NumericType):
+            total = F.aggregate(present, total, lambda so_far, x: F.zeroifnull(so_far) + x)
+        yield F.struct(
+            F.lit(own_path).alias("field_path"),
+            F.lit(own_kind.simpleString().partition("<")[0]).alias("stored_type"),
+            F.size(present).alias("values"),
+            total.alias("total"),
+        )
+        yield from _paths_within(own, own_kind, own_path)
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its lines by kind, its bad cook times, and its recipes that were delivered before.
 
     A file's repeats are its recipes less the texts that it was the first to deliver. Finding first
-    deliveries is an aggregation, so a text that is sent millions of times needs no join or sort.
+    deliveries is an aggregation, so a text that is sent millions of times leaves each task once.
     """
     is_recipe = F.isnotnull("record")
     marked = parse_lines(lines, ["cookTime"]).select(

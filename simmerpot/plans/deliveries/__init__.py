@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from simmerpot.operators.profiling import audit_files, json_field_census, profile_fields
+from simmerpot.operators.ratings import ratings_by_category
 from simmerpot.sources.json_lines import malformed_lines, parse_lines, read_json_recipes
 from simmerpot.sources.scratch import scratch_folder
 from simmerpot.sources.sinks import write_table
@@ -38,6 +39,11 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_archived_lines(spark, data_dir))
 
 
+def rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How readers rate the delivered recipes of each category and difficulty."""
+    return ratings_by_category(read_archived_lines(spark, data_dir))
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, variety and length of every raw field of the export."""
     fields = with_table_spelling(read_recipes(spark, data_dir)).drop("recipe_id")

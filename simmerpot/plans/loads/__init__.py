@@ -1,20 +1,31 @@
 """The batch jobs, run on the stored tables. Each query returns what its job wrote."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simmerpot.jobs.analysis import run_analysis
+from simmerpot.jobs.archive import read_datasets, run_archive
 from simmerpot.jobs.etl import run_etl, write_extract
 from simmerpot.jobs.multi_config import run_all_configs
 from simmerpot.jobs.publish import publish, rebuild_year, summarise_published
+from simmerpot.jobs.salvage import read_salvage, run_salvage
 from simmerpot.jobs.steps import read_reports
 from simmerpot.jobs.validated import read_outcomes, run_validated_etl
-from simmerpot.operators.enrich import flatten_enriched
+from simmerpot.operators.enrich import DERIVED_COLUMNS, flatten_enriched
+from simmerpot.operators.profiling import describe_stored
 from simmerpot.sources.files import child
-from simmerpot.sources.json_lines import stream_lines, undeclared_field
+from simmerpot.sources.json_lines import field_as_text, malformed_lines, parse_lines, stream_lines
 from simmerpot.sources.scratch import scratch_folder
 from simmerpot.sources.settings import DEFAULT_TERM, Settings, save_settings
-from simmerpot.sources.tables import read_configs, read_recipes, restore_landing_folder
+from simmerpot.sources.tables import (
+    read_archived_lines,
+    read_configs,
+    read_recipes,
+    restore_landing_folder,
+    with_table_spelling,
+)
 from simmerpot.streaming.daily_load import read_load_report, start_load
 
 
@@ -44,10 +55,31 @@ def ingredient_extract(spark: SparkSession, data_dir: str, term: str = DEFAULT_T
     path = scratch_folder(spark, "extract")
     write_extract(spark, restore_landing_folder(spark, data_dir), path, term)
     extract = spark.read.parquet(path)
-    extract = extract.withColumn("recipe_category", undeclared_field(extract, "recipeCategory"))
+    extract = extract.withColumn("recipe_category", field_as_text(extract, "recipeCategory"))
     return flatten_enriched(extract, "name", "url", "ingredients", "recipe_category")
 
 
+def typed_archive_job(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = (DEFAULT_TERM, "moon cheese")
+) -> DataFrame:
+    """Archive all delivered files with inferred types; describe the archive and its extracts."""
+    output = scratch_folder(spark, "archive")
+    run_archive(spark, restore_landing_folder(spark, data_dir), output, terms)
+    raw_fields = F.col("recipe").dropFields(*DERIVED_COLUMNS)
+    stored = read_datasets(spark, output, terms).withColumn("recipe", raw_fields)
+    return describe_stored(stored, ["all", *terms])
+
+
+def salvage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What can be recovered from each malformed line of the delivered files."""
+    output = scratch_folder(spark, "salvage")
+    parsed = parse_lines(read_archived_lines(spark, data_dir), ["name"])
+    run_salvage(malformed_lines(parsed), output)
+    fields = ("name", "ingredients", "url", "cooktime", "preptime")
+    lines = with_table_spelling(read_salvage(spark, output))
+    return lines.select("line_id", "outcome", "field_count", *fields, "total_cook_time")
+
+
 def validated_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict job on all delivered files: its rejects by reason and its report."""
     output = scratch_folder(spark, "validated")

@@ -8,10 +8,10 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.dates import utc_day
-from simmerpot.functions.json_text import object_as_map, object_fields
+from simmerpot.functions.json_text import BYTE_ORDER_MARK, text_fields, with_object
 from simmerpot.functions.text import is_blank
 from simmerpot.sources.files import file_stream
 
@@ -28,10 +28,8 @@ RECIPE_FIELDS = (
     "description",
 )
 
-OTHER_FIELDS = "otherFields"
-MAX_EXTRA_COLUMNS = 200
-
-_USABLE_AS_COLUMN = r"^[\w@$:# -]{1,128}\z"
+# Inference skips a field whose name is empty, so this stands in for such a name meanwhile.
+_NO_NAME = "\uffff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +65,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECIPE_FIELDS) -> Data
     `record` is null for a blank line and for a malformed one, which is any other line that is not
     exactly one JSON object.
     """
-    parsed = with_costly_column(lines, "record", object_fields("line_text", fields))
+    parsed = with_object(lines, "record", "line_text", text_fields(*fields))
     return parsed.withColumn("is_malformed", F.isnull("record") & ~is_blank("line_text"))
 
 
@@ -81,52 +79,76 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_malformed").drop("record", "is_malformed")
 
 
-def records_with_all_fields(lines: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
-    """The recipes among `lines`, with the declared fields and every other field that occurs.
+def infer_fields(lines: DataFrame) -> StructType:
+    """The declared fields as text, then every other field of the recipes among `lines`, typed.
 
-    Finding the other fields takes one pass over the lines. Each becomes a text column if it can.
-    Those that cannot go into the map `otherFields`: names that are unfit for a column, that equal
-    a `reserved` or commoner name but for case, or that are not among the 200 commonest.
+    This is Spark's own inference, in one pass over all recipes. Integers mixed with fractions give
+    a double, and any other mixture gives text.
+    """
+    spark = lines.sparkSession
+    texts = parse_lines(lines, ["name"]).where(F.isnotnull("record")).select("line_text")
+    text = F.ltrim("line_text", F.lit(BYTE_ORDER_MARK))
+    texts = texts.select(F.replace(text, F.lit('"":'), F.lit(f'"{_NO_NAME}":')))
+    # PySpark offers inference only for files, whose malformed lines would add fields, and for
+    # RDDs, which would take every line through Python.
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    found = _without_repeats(DataFrame(spark._jsparkSession.read().json(strings), spark).schema)
+    undeclared = (field for field in found if field.name not in RECIPE_FIELDS)
+    return StructType([*text_fields(*RECIPE_FIELDS), *undeclared])
+
+
+def typed_records(
+    lines: DataFrame, fields: StructType, reserved: Collection[str] = ()
+) -> DataFrame:
+    """The recipes among `lines`, with a column for each of the fields, however many there are.
+
+    Column names ignore case. So a name that is empty, `reserved`, or equal to another but for case
+    gets underscores at its end.
     """
-    extra, has_others = _find_extra_columns(lines, reserved)
-    columns = [*RECIPE_FIELDS, *extra]
-    found = parse_lines(lines, columns).where(F.isnotnull("record"))
-    if not has_others:
-        return found.select("record.*")
-    others = F.map_filter(object_as_map("line_text"), lambda name, _: ~name.isin(columns))
-    return found.select("record.*", others.alias(OTHER_FIELDS))
+    found = with_object(lines, "record", "line_text", fields).where(F.isnotnull("record"))
+    storable = F.col("record").cast(_with_distinct_names(fields, reserved))
+    return found.select(storable.alias("record")).select("record.*")
 
 
-def undeclared_field(recipes: DataFrame, name: str) -> Column:
-    """A field of `records_with_all_fields`, wherever it was put; null if no line had it."""
-    if name in recipes.columns:
-        return F.col(name)
-    if OTHER_FIELDS in recipes.columns:
-        return F.try_element_at(OTHER_FIELDS, F.lit(name))
-    return F.lit(None).cast("string")
+def field_as_text(recipes: DataFrame, name: str) -> Column:
+    """A column of `typed_records` as text, whatever its type; null if no line had the field."""
+    if name not in recipes.columns:
+        return F.lit(None).cast("string")
+    is_nested = isinstance(recipes.schema[name].dataType, ArrayType | StructType)
+    return F.to_json(name) if is_nested else F.col(name).cast("string")
 
 
 def read_json_recipes(spark: SparkSession, path: str, *, all_fields: bool = False) -> DataFrame:
     """The recipes in JSON Lines files: the declared fields, or on request all that occur."""
     lines = read_lines(spark, path)
-    return records_with_all_fields(lines) if all_fields else records(parse_lines(lines))
-
-
-def _find_extra_columns(lines: DataFrame, reserved: Collection[str]) -> tuple[list[str], bool]:
-    """The undeclared fields that get a column, and whether any field is left without one."""
-    name = F.col("name")
-    commonest = (
-        lines.select(F.explode(F.json_object_keys("line_text")).alias("name"))
-        .where(~name.isin(*RECIPE_FIELDS))
-        .groupBy(F.when(name.rlike(_USABLE_AS_COLUMN), name).alias("usable_name"))
-        .count()
-        .orderBy(F.desc("count"), "usable_name")
-        .take(MAX_EXTRA_COLUMNS + 1)
+    return typed_records(lines, infer_fields(lines)) if all_fields else records(parse_lines(lines))
+
+
+def _without_repeats(kind: DataType) -> DataType:
+    """Inference lists a field twice if some object does. Such a field is kept once, as text."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_without_repeats(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    types = {}
+    for field in kind:
+        name, own = field.name.removesuffix(_NO_NAME), _without_repeats(field.dataType)
+        types[name] = own if types.get(name, own) == own else StringType()
+    return StructType([StructField(name, own) for name, own in types.items()])
+
+
+def _with_distinct_names(kind: DataType, reserved: Collection[str] = ()) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    taken, stored_as = {"", *map(str.lower, reserved)}, {}
+    # Declared names choose first, and then those that start in lower case.
+    for name in sorted(kind.names, key=lambda own: (own not in RECIPE_FIELDS, own[:1].isupper())):
+        stored_as[name] = name
+        while stored_as[name].lower() in taken:
+            stored_as[name] += "_"
+        taken.add(stored_as[name].lower())
+    return StructType(
+        [StructField(stored_as[field.name], _with_distinct_names(field.dataType)) for field in kind]
     )
-    taken = {name.lower() for name in (*RECIPE_FIELDS, OTHER_FIELDS, *reserved)}
-    extra = []
-    for usable_name, _ in commonest[:MAX_EXTRA_COLUMNS]:
-        if usable_name is not None and usable_name.lower() not in taken:
-            taken.add(usable_name.lower())
-            extra.append(usable_name)
-    return sorted(extra), len(extra) < len(commonest)

@@ -20,6 +20,18 @@ def test_each_file_job_writes_the_report(spark, paths, tmp_path, job):
     assert_rows(read_report(spark, tmp_path / "out" / "report.csv"), ("hard", 65.0))
 
 
+def test_lines_that_the_archive_sets_aside_can_be_salvaged(spark, paths, tmp_path):
+    # Cut off on purpose; made up for this test.
+    cut = '{"name": "Pie", "ingredients": "", "cookTime": "PT5M", "prepTime": null, "url": "ht'
+    write_lines(tmp_path / "in" / "b.json", cut)
+    out = tmp_path / "out"
+    for _ in range(2):
+        main(["archive", *paths, "-t", "Beef"], spark)
+        main(["salvage", "-i", str(out / "malformed"), "-o", str(out)], spark)
+    assert_rows(spark.read.parquet(str(out / "with-beef")).select("name"), ("Stew",))
+    assert_rows(spark.read.parquet(str(out / "salvaged")).select("total_cook_time"), (5,))
+
+
 def test_a_query_is_found_by_name(spark, empty_dir, capsys):
     main(["query", "reports.count_matching", "-i", empty_dir], spark)
     assert "match_count" in capsys.readouterr().out

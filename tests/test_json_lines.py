@@ -1,22 +1,26 @@
+import gzip
+
 from pyspark.sql import functions as F
 
-from simmerpot.functions.json_text import object_fields, typed_fields
-from simmerpot.sources import json_lines
+from simmerpot.functions.json_text import typed_fields
+from simmerpot.plans.deliveries import scan_json, scan_malformed
 from simmerpot.sources.json_lines import (
     RECIPE_FIELDS,
+    field_as_text,
     malformed_lines,
     parse_lines,
     read_json_recipes,
     read_lines,
-    undeclared_field,
 )
-from tests.support import assert_rows, evaluate, write_lines
+from simmerpot.sources.scratch import materialize
+from tests.support import assert_rows, at, evaluate, write_lines, write_tables
 
 # Broken on purpose; made up for this test.
 MALFORMED = [
     *('{"name": "cut', '{"name": [1', "plain text", "12", '"text"', "null", "[]", "[{}]"),
     *("{'name': 'a'}", '{"name": NaN}', '{"name": "a"} b', '{"name": "a"}{}', '{"name": "a"},{}'),
     *('{"name": "a"}]}', '{"name": "a",}', '{"other": "\\q"}', '{"other": "\t"}'),
+    *('],"values":[{"name":"forged"}', '{"name": "a"}],"more":[{}', '{"name": "\\q"}', "{},null"),
 ]
 
 
@@ -29,18 +33,29 @@ def test_lines_are_recipes_or_malformed_or_blank(spark, tmp_path):
     assert_rows(quarantined, *((f"file:{path}", text) for text in MALFORMED))
 
 
-def test_values_of_any_type_are_read_as_text(spark):
-    values = ['"\\u00bd\\n"', '""', "null", "8", "2.5", "true", '["a"]', '{"b":1}']
-    lines = [f'{{"Name": 0, "name": {value}}}' for value in values]
-    texts = evaluate(spark, object_fields("x", ["name"])["name"], lines)
-    assert texts == ["½\n", "", None, *values[3:]]
+def test_values_of_any_type_are_read_as_text(spark, tmp_path):
+    values = ['"\\u00bd\\n"', '""', "null", '"[2.50]"', "8", "2.5", "true", '["a"]', '{"b":1}']
+    write_lines(tmp_path / "a.json", *(f'{{"Name": 0, "name": {value}}}' for value in values))
+    texts = ["½\n", "", None, "[2.50]", *values[4:]]
+    assert_rows(read_json_recipes(spark, tmp_path).select("name"), *zip(texts))
 
 
 def test_numbers_keep_their_spelling(spark, tmp_path):
-    values = ["4", "-0", "2.5", "2.50", "1e3", "1E999", "0.0001", "12345678.5", '{"name":1.5}']
+    values = ["4", "-0", "2.5", "2.50", "1e3", "1E999", "0.0001", "12345678.5", '{"name":1.50}']
+    values += ["[2.50,1e3,0.12345678901234567890123,1E999]", r'{"1\"":[-0,true,"2.50",null]}']
     broken = ["01.50", "1.", "2.50x"]
-    write_lines(tmp_path / "a.json", *(f'{{"recipeYield" : {value}}}' for value in values + broken))
-    assert_rows(read_json_recipes(spark, tmp_path).select("recipeYield"), *zip(values))
+    lines = (f'{{"image": 2.5, "recipeYield" : {value}}}' for value in values + broken)
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    recipes = read_json_recipes(spark, tmp_path).select("image", "recipeYield")
+    assert_rows(recipes, *(("2.5", value) for value in values))
+
+
+def test_a_byte_order_mark_means_the_same_on_every_line(spark, tmp_path):
+    texts = ['\ufeff{"name": "first"}', '\ufeff{"name": "second"}', "\ufeffjunk", ""]
+    lines = [(number, "a.json", number, at(), text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, recipe_jsonl=lines)
+    assert_rows(scan_json(spark, data_dir).select("name"), ("first",), ("second",))
+    assert_rows(scan_malformed(spark, data_dir).select("line_text"), ("\ufeffjunk",))
 
 
 def test_field_types_are_told_apart(spark):
@@ -62,22 +77,40 @@ def test_a_long_string_full_of_escapes_is_read_whole(spark):
     assert evaluate(spark, length, [line, line.removesuffix('"}')]) == [200_000, None]
 
 
-def test_undeclared_fields_become_columns(spark, tmp_path):
-    write_lines(tmp_path / "a.json", {"name": "Stew", "rating": {"stars": 4}}, {"@type": "Recipe"})
+def test_undeclared_fields_keep_their_types(spark, tmp_path):
+    write_lines(
+        tmp_path / "a.json",
+        '{"rating": {"stars": 4, "by": 1.50}, "keywords": ["a", null], "sponsored": true}',
+        '{"rating": {"stars": 4.5, "by": "me"}, "keywords": [], "drift": [1e3]}',
+        '{"rating": null, "drift": "text", "name": 7}',
+        '{"only_in_a_malformed_line": 1} and more',
+    )
     recipes = read_json_recipes(spark, tmp_path, all_fields=True)
 
-    assert recipes.columns == [*RECIPE_FIELDS, "@type", "rating"]
-    assert_rows(recipes.select("@type", "rating"), (None, '{"stars":4}'), ("Recipe", None))
-    assert_rows(recipes.select(undeclared_field(recipes, "absent")), (None,), (None,))
-
-
-def test_fields_that_cannot_be_columns_are_kept_in_a_map(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_lines, "MAX_EXTRA_COLUMNS", 2)
-    odd = {"Name": "other case", "a.b`": "unfit", "rare": "beyond the limit"}
-    lines = [{"name": "Stew", "kind": "x", **odd}, {"kind": "y", "Name": ""}]
-    write_lines(tmp_path / "a.json", *lines)
-    recipes = read_json_recipes(spark, tmp_path, all_fields=True).where("name = 'Stew'")
-
-    assert recipes.columns == [*RECIPE_FIELDS, "kind", "otherFields"]
-    assert recipes.first().otherFields == odd
-    assert_rows(recipes.select(undeclared_field(recipes, "rare")), ("beyond the limit",))
+    assert recipes.dtypes == [
+        *((name, "string") for name in RECIPE_FIELDS),
+        ("drift", "string"),
+        ("keywords", "array<string>"),
+        ("rating", "struct<by:string,stars:double>"),
+        ("sponsored", "boolean"),
+    ]
+    assert_rows(
+        recipes.select("drift", "keywords", "rating.*", "sponsored", F.isnull("rating")),
+        (None, ("a", None), "1.50", 4.0, True, False),
+        ("[1e3]", (), "me", 4.5, None, False),
+        ("text", None, None, None, None, True),
+    )
+    texts = recipes.select(*(field_as_text(recipes, name) for name in ("absent", "keywords")))
+    assert_rows(texts, (None, '["a",null]'), (None, "[]"), (None, None))
+
+
+def test_many_and_clashing_fields_are_stored_like_any_other(spark, tmp_path):
+    many = {f"field{number}": number for number in range(250)}
+    odd = {"name": "Stew", "Name": "cased", "a.b`": "signs", "": "empty", "in": {"a": 1, "A": 2}}
+    write_lines(tmp_path / "a.json", many | odd, '{"twice": 1, "twice": [2]}')
+    recipes = materialize(read_json_recipes(spark, tmp_path, all_fields=True), "recipes")
+
+    stew, other = (row.asDict(True) for row in recipes.orderBy(F.desc("name")).collect())
+    renamed = {"Name_": "cased", "a.b`": "signs", "_": "empty", "in": {"a": 1, "A_": 2}}
+    assert {name: stew[name] for name in many | renamed} == many | renamed
+    assert (stew["name"], other["twice"]) == ("Stew", "[2]")
