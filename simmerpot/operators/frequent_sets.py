@@ -1,27 +1,24 @@
-"""Frequent sets of terms, by count distribution (Agrawal and Shafer, 1996).
+"""Frequent sets of terms, level by level (Agrawal and Shafer, 1996; Han and others, 1997).
 
-Sets grow by one term per pass. Every task counts all candidates in its own rows, and only those
-counts are shuffled. MLlib's FP-growth would instead gather all recipes that use a term into one
-tree in one task.
+Sets grow by one term per pass. Recipes and candidates are both dealt into blocks of bounded size,
+a task counts one block of candidates in one block of recipes, and those counts are added up.
+MLlib's FP-growth would instead gather all recipes that use a term into one tree in one task.
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
-from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.operators.terms import with_term_ids
-from simmerpot.sources.scratch import materialize
+from simmerpot.sources.scratch import Workspace, materialize
 
-MAX_SHIPPED_CANDIDATES = 250_000
-
-_CANDIDATES_PER_BLOCK = 1024
+_RECIPES_PER_BLOCK = 1_000_000
+_CANDIDATES_PER_STEP = 1_024
 
 
 def frequent_term_sets(
@@ -29,58 +26,69 @@ def frequent_term_sets(
     terms: DataFrame,
     min_count: int = 50,
     min_share: Fraction = Fraction(1, 100),
-    max_shipped_candidates: int = MAX_SHIPPED_CANDIDATES,
+    candidates_per_block: int = 250_000,
 ) -> DataFrame:
     """Every set of terms that at least `min_count` recipes and `min_share` of all recipes use.
 
-    Returns the ascending `term_ids` and the `recipe_count` of each. A pass with more than
-    `max_shipped_candidates` candidates reads the recipes once for each portion of them.
+    Returns the ascending `term_ids` and the `recipe_count` of each.
     """
-    baskets = materialize(with_term_ids(recipes, terms).select("term_ids"), "baskets")
-    threshold = max(min_count, math.ceil(min_share * baskets.count()))
+    with Workspace(recipes.sparkSession, "frequent-sets") as work:
+        tagged = with_term_ids(recipes, terms)
+        baskets = work.store(tagged.select("term_ids", F.xxhash64("recipe_id").alias("draw")))
+        total = baskets.count()
+        threshold = max(min_count, math.ceil(min_share * total))
+
+        def frequent(counts: DataFrame) -> DataFrame:
+            totals = counts.groupBy("term_ids").agg(F.sum("recipe_count").alias("recipe_count"))
+            return work.store(totals.where(F.col("recipe_count") >= threshold))
+
+        uses = baskets.select(F.explode("term_ids").alias("id"), F.lit(1).alias("recipe_count"))
+        levels = [frequent(uses.withColumn("term_ids", F.array("id")))]
+        while count := (candidates := _larger_candidates(levels[-1])).count():
+            blocks = math.ceil(total / _RECIPES_PER_BLOCK), math.ceil(count / candidates_per_block)
+            large_enough = baskets.where(F.size("term_ids") > len(levels))
+            levels.append(frequent(_count_in_blocks(large_enough, candidates, *blocks)))
+        return materialize(reduce(DataFrame.union, levels), "frequent-sets")
+
+
+def _larger_candidates(sets: DataFrame) -> DataFrame:
+    """The unions of two sets that differ only in their last term."""
+    stem = F.slice("term_ids", 1, F.size("term_ids") - 1)
+    ends = sets.select(stem.alias("stem"), F.element_at("term_ids", -1).alias("last"))
+    pairs = ends.join(ends.toDF("stem", "added"), "stem").where(F.col("last") < F.col("added"))
+    return pairs.select(F.concat("stem", F.array("last", "added")).alias("term_ids"))
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("term_ids").agg(F.sum("recipe_count").alias("recipe_count"))
-        return materialize(totals.where(F.col("recipe_count") >= threshold), "frequent-sets")
 
-    uses = baskets.select(F.explode("term_ids").alias("term_id"))
-    singles = uses.select(F.array("term_id").alias("term_ids"), F.lit(1).alias("recipe_count"))
-    levels = [frequent(singles)]
-    while counts := [
-        _count_candidates(baskets, portion)
-        for portion in batched(_larger_candidates(levels[-1]), max_shipped_candidates)
-    ]:
-        levels.append(frequent(reduce(DataFrame.union, counts)))
-    return reduce(DataFrame.union, levels)
+def _count_in_blocks(
+    baskets: DataFrame, candidates: DataFrame, basket_blocks: int, candidate_blocks: int
+) -> DataFrame:
+    def each_of(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+
+    def dealt(rows: DataFrame, *blocks: Column):
+        keys = ("basket_block", "candidate_block")
+        return rows.select(*blocks, "term_ids").toDF(*keys, "term_ids").groupBy(*keys)
+
+    own_block = F.pmod(F.xxhash64("term_ids"), candidate_blocks)
+    return (
+        dealt(baskets, F.pmod("draw", basket_blocks), each_of(candidate_blocks))
+        .cogroup(dealt(candidates, each_of(basket_blocks), own_block))
+        .applyInArrow(_count_candidates, "term_ids array<bigint>, recipe_count bigint")
+    )
 
 
-def _larger_candidates(sets: DataFrame) -> Iterator[list[int]]:
-    """The unions of two sets that differ only in their last term."""
-    stems = sets.groupBy(F.slice("term_ids", 1, F.size("term_ids") - 1)).agg(
-        F.sort_array(F.collect_list(F.element_at("term_ids", -1))).alias("last_terms")
-    )
-    for stem, last_terms in stems.where(F.size("last_terms") > 1).toLocalIterator():
-        yield from ([*stem, *two] for two in combinations(last_terms, 2))
-
-
-def _count_candidates(baskets: DataFrame, candidates: Sequence[list[int]]) -> DataFrame:
-    """Per task, the number of its baskets that hold each candidate, where that is not zero."""
-    term_ids, members = np.unique(np.array(candidates, np.int64), return_inverse=True)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(members), np.int64)
-        for batch in batches:
-            users = _bitmaps(batch["term_ids"], term_ids)
-            for start in range(0, len(members), _CANDIDATES_PER_BLOCK):
-                block = slice(start, start + _CANDIDATES_PER_BLOCK)
-                shared = np.bitwise_and.reduce(users[members[block].T])
-                counts[block] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-        seen = np.flatnonzero(counts)
-        borders = np.arange(len(seen) + 1) * members.shape[1]
-        sets = pa.ListArray.from_arrays(borders, term_ids[members[seen]].ravel())
-        yield pa.record_batch({"term_ids": sets, "recipe_count": counts[seen]})
-
-    return baskets.mapInArrow(count, "term_ids array<bigint>, recipe_count bigint")
+def _count_candidates(baskets: pa.Table, candidates: pa.Table) -> pa.Table:
+    """The number of these baskets that hold each of these candidates, where that is not zero."""
+    sets = candidates["term_ids"].combine_chunks().cast(pa.list_(pa.int64()))
+    term_ids, members = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    counts = np.zeros(len(sets), np.int64)
+    for batch in baskets.to_batches(10_000):
+        users = _bitmaps(batch["term_ids"], term_ids)
+        for start in range(0, len(sets), _CANDIDATES_PER_STEP):
+            step = slice(start, start + _CANDIDATES_PER_STEP)
+            shared = np.bitwise_and.reduce(users[members.reshape(len(sets), -1)[step].T])
+            counts[step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+    return pa.table({"term_ids": sets, "recipe_count": counts}).filter(counts > 0)
 
 
 def _bitmaps(baskets: pa.ListArray, term_ids: np.ndarray) -> np.ndarray:

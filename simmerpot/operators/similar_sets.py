@@ -1,44 +1,33 @@
 """Find one similar set for each of many sets, exactly, without comparing all pairs.
 
-Two ideas keep the work down.
-
-Prefix signatures (Wang, Xiao, Qin and others, SIGMOD 2016): order the items of every set rarest
-first. Two sets that share enough items must then share k of their first few, so sets meet only if
-they do. A larger k makes more signatures per set but far fewer meetings.
-
-Early exit: one match is enough, so a set that has found one takes no further part. The first pass
-tries only a few candidates per signature, which settles a crowd of near copies without pairing them
-up. The sets that remain then meet all candidates, in portions of growing size. So only sets with
-few close neighbours go the whole way.
+Order the items of every set rarest first. Two sets that share enough items must then share one of
+their first few, so they meet in the bucket of that item (Wang, Li and Feng, SIGMOD 2012).
+
+A bucket is compared in full if that takes at most `PAIRS_PER_MEMBER` pairs for each of its members.
+Any other bucket is split on both sides, by the next item that a pair would have to share. Before
+that, each of its seekers tries one candidate. One match is enough, so a crowd of near copies is
+settled by that try. A crowd that shares common items but too little else drops out as well: each
+step leaves a set fewer items to share, and it goes once they cannot be enough for the smallest set
+on the other side. So the pairs grow with the number of members, at any size.
 """
 
-import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import pairwise
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import quotient, with_costly_column
-from simmerpot.operators.ranking import top_per_group
-from simmerpot.operators.skew import spread_join
-from simmerpot.sources.scratch import materialize
+from simmerpot.sources.scratch import Workspace, materialize
 
-MAX_FIRST_PORTION = 6_400_000
+PAIRS_PER_MEMBER = 100
 
-_PORTION_GROWTH = 32
-_FIRST_TRIES = 8
-# Sets that must share more items than this sign with single items: combinations are too many.
-_LONG_OVERLAP = 20
 _COUNT_BUCKETS = 8_192
-# Each signature row is compared with many others, so slices are smaller than in a lookup.
-_SIGNATURES_PER_SLICE = 5_000
 
 
 def find_similar(
-    sets: DataFrame, min_similarity: Fraction, max_first_portion: int = MAX_FIRST_PORTION
+    sets: DataFrame, min_similarity: Fraction, pairs_per_member: float = PAIRS_PER_MEMBER
 ) -> DataFrame:
     """`id`, `match_id` and Jaccard `similarity` for every seeker that has a similar candidate.
 
@@ -47,37 +36,84 @@ def find_similar(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    prepared = materialize(_rarest_first(sets).withColumn("bits", _fold_to_bits("items")), "sets")
-    seekers, candidates = prepared.where("seeks"), prepared.where(~F.col("seeks"))
-
-    found = []
-    for width, offers in _passes(candidates, min_similarity, max_first_portion):
-        if found:
-            seekers = materialize(seekers.join(found[-1], "id", "anti"), "seekers")
-        matches = _best_matches(_signatures(seekers, width, min_similarity), offers, min_similarity)
-        found.append(materialize(matches, "matches"))
-    return reduce(DataFrame.union, found)
-
-
-def _passes(
-    candidates: DataFrame, min_similarity: Fraction, max_first_portion: int
-) -> Iterator[tuple[int, DataFrame]]:
-    """For each pass, the number of items per signature and the signatures of its candidates."""
-    total = max(candidates.count(), 1)
-    place = F.pmod(F.xxhash64("id"), total)
-    ends = [total]
-    while ends[0] > max_first_portion:
-        ends.insert(0, math.ceil(ends[0] / _PORTION_GROWTH))
-
-    signed = _signatures(candidates.where(place < ends[0]), 2, min_similarity)
-    at_random = [F.xxhash64("id", "signature")]
-    yield 2, top_per_group(signed, ["signature"], at_random, _FIRST_TRIES, "try")
-
-    sizes_that_widen = (max_first_portion / _PORTION_GROWTH, max_first_portion)
-    for start, end in pairwise([0, *ends]):
-        width = 2 + sum(end > size for size in sizes_that_widen)
-        portion = candidates.where((place >= start) & (place < end))
-        yield width, _signatures(portion, width, min_similarity)
+    numerator, denominator = min_similarity.as_integer_ratio()
+    size = F.size("items").cast("long")
+    prepared = _rarest_first(sets).withColumns({"bits": _fold_to_bits("items"), "size": size})
+
+    with Workspace(sets.sparkSession, "similar-sets") as work:
+        prepared, found = work.store(prepared), []
+        smallest_partner = quotient(size * numerator + denominator - 1, denominator)
+        crowded = prepared.withColumns(
+            {"bucket": F.lit(0), "position": F.lit(0), "smallest_partner": smallest_partner}
+        )
+        for depth in count(1):
+            members = _bucket_members(work, crowded, depth, min_similarity, pairs_per_member)
+            pairs = _pairs_to_compare(members)
+            found.append(work.store(_best_matches(pairs, prepared, min_similarity)))
+            if members.where("is_crowded").isEmpty():
+                return materialize(reduce(DataFrame.union, found), "matches")
+            unmatched = prepared.select("id", "items").join(found[-1], "id", "anti")
+            crowded = members.where("is_crowded").join(unmatched, "id")
+
+
+def _bucket_members(
+    work: Workspace, crowded: DataFrame, depth: int, min_similarity: Fraction, limit: float
+) -> DataFrame:
+    """Split buckets by their `depth`-th shared item, which stands at a set's `position`."""
+    numerator, denominator = (min_similarity / (1 + min_similarity)).as_integer_ratio()
+    sizes = F.col("size") + F.col("smallest_partner")
+    to_share = quotient(sizes * numerator + denominator - 1, denominator)
+    last_position = (F.col("size") - F.greatest(to_share - depth, F.lit(0))).cast("int")
+
+    position = F.col("position")
+    later = F.when(position < last_position, F.sequence(position + 1, last_position))
+    bucket = F.xxhash64("bucket", F.element_at("items", position)).alias("bucket")
+    split = crowded.withColumn("position", F.explode(later))
+    split = split.select(bucket, "id", "seeks", "size", "bits", "position")
+
+    seeks = F.col("seeks")
+    buckets = split.groupBy("bucket").agg(
+        (F.count_if(seeks) / F.count("*") * F.count_if(~seeks) > limit).alias("is_crowded"),
+        F.min(F.when(seeks, F.col("size"))).alias("smallest_seeker"),
+        F.min(F.when(~seeks, F.struct("size", "position", "id", "bits"))).alias("first_try"),
+    )
+    buckets = work.store(buckets.dropna(subset=["smallest_seeker", "first_try"]))
+    smallest_partner = F.when(seeks, F.col("first_try.size")).otherwise(F.col("smallest_seeker"))
+    members = split.join(buckets, "bucket").withColumn("smallest_partner", smallest_partner)
+    return work.store(members.where(position <= last_position))
+
+
+def _pairs_to_compare(members: DataFrame) -> DataFrame:
+    """Each seeker with all candidates of a quiet bucket, and with the smallest of a crowded one.
+
+    If the items that define a bucket are enough for a match with any candidate, then they are for
+    the smallest. So a pair that shares no further item is not missed.
+    """
+    seekers = members.where("seeks")
+    offer = F.struct("size", "position", "id", "bits").alias("offer")
+    offers = members.where("NOT seeks AND NOT is_crowded").select("bucket", offer)
+    quiet = seekers.where("NOT is_crowded").join(offers, "bucket")
+    return quiet.unionByName(seekers.where("is_crowded").withColumn("offer", F.col("first_try")))
+
+
+def _best_matches(pairs: DataFrame, sets: DataFrame, min_similarity: Fraction) -> DataFrame:
+    # The bits rule out most pairs inside the join, before any items are fetched.
+    numerator, denominator = ((1 - min_similarity) / (1 + min_similarity)).as_integer_ratio()
+    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("offer.bits"))).cast("long")
+    plausible = differing * denominator <= (F.col("size") + F.col("offer.size")) * numerator
+    ids = pairs.where(plausible).select("id", F.col("offer.id").alias("match_id")).distinct()
+
+    items = sets.select("id", "items")
+    both = ids.join(items.toDF("match_id", "match_items"), "match_id").join(items, "id")
+    shared = F.size(F.array_intersect("items", "match_items"))
+    similarity = shared / (F.size("items") + F.size("match_items") - shared)
+    return (
+        with_costly_column(both, "similarity", similarity)
+        .where(F.col("similarity") >= float(min_similarity))
+        .groupBy("id")
+        .agg(F.max(F.struct("similarity", "match_id")).alias("best"))
+        .select("id", "best.match_id", "best.similarity")
+    )
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -108,54 +144,3 @@ def _fold_to_bits(items: str) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), index))
 
     return F.aggregate(items, F.lit(0).cast("long"), flip)
-
-
-def _signatures(sets: DataFrame, max_width: int, min_similarity: Fraction) -> DataFrame:
-    """One row per set and `signature`. Two sets that are similar enough share at least one."""
-    size, width, position = F.size("items"), F.col("width"), F.col("position")
-    numerator, denominator = min_similarity.as_integer_ratio()
-    least_overlap = quotient(size.cast("long") * numerator + denominator - 1, denominator)
-    signed = sets.withColumns(
-        {
-            "may_miss": size - least_overlap.cast("int"),
-            "position": F.lit(0),
-            "signature": F.lit(0).cast("long"),
-        }
-    )
-    # The width follows from the number of items that a pair shares, so both of its sets use it.
-    widths = F.transform(
-        F.sequence(size - F.col("may_miss"), size),
-        lambda n: F.when(n > _LONG_OVERLAP, 1).otherwise(F.least(n, F.lit(max_width))),
-    )
-    signed = signed.withColumn("width", F.explode(F.array_distinct(widths)))
-
-    # The k-th shared item stands no later than k plus the number of items that may be missed.
-    for k in range(1, max_width + 1):
-        last = F.least("may_miss", size - width) + k
-        choices = F.when(width >= k, F.sequence(position + 1, last)).otherwise(F.array(position))
-        signed = signed.withColumn("position", F.explode(choices)).withColumn(
-            "signature", F.xxhash64("signature", F.element_at("items", position))
-        )
-    # Two similar sets differ in at most the sum of their tolerances. The margin covers rounding.
-    tolerance = size * float((1 - min_similarity) / (1 + min_similarity)) + 1e-6
-    return signed.select("signature", "id", "items", "bits", tolerance.alias("tolerance"))
-
-
-def _best_matches(seekers: DataFrame, candidates: DataFrame, min_similarity: Fraction) -> DataFrame:
-    offers = candidates.withColumnsRenamed(
-        {name: f"match_{name}" for name in ("id", "items", "bits", "tolerance")}
-    )
-    met = spread_join(seekers, offers, ["signature"], "id", rows_per_slice=_SIGNATURES_PER_SLICE)
-
-    # The bits rule out most pairs inside the join, before any items are compared.
-    differing_bits = F.bit_count(F.col("bits").bitwiseXOR(F.col("match_bits")))
-    plausible = met.where(differing_bits <= F.col("tolerance") + F.col("match_tolerance"))
-    shared = F.size(F.array_intersect("items", "match_items"))
-    similarity = shared / (F.size("items") + F.size("match_items") - shared)
-    return (
-        with_costly_column(plausible, "similarity", similarity)
-        .where(F.col("similarity") >= float(min_similarity))
-        .groupBy("id")
-        .agg(F.max(F.struct("similarity", "match_id")).alias("best"))
-        .select("id", "best.match_id", "best.similarity")
-    )

@@ -1,14 +1,14 @@
 """Search every recipe for a whole list of terms at once.
 
-A list of ordinary size becomes an Aho-Corasick automaton that each task runs over its texts: one
-pass whatever the number of terms, and no shuffle. Spark has no such search built in, and one
-`contains` per term is over ten times slower for a few hundred terms. A list that is too large to
-send to every task is joined with the ingredient lines instead.
+The list becomes an Aho-Corasick automaton that each task runs over its texts: one pass whatever
+the number of terms, and no shuffle. Spark has no such search built in, and one `contains` per term
+is over ten times slower for a few hundred terms. The list is taken in shards of bounded size, with
+a pass for each, so that no process ever holds more of it than one shard.
 """
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import chain
 
 import ahocorasick
@@ -19,39 +19,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import with_costly_column
-from simmerpot.functions.text import fingerprint, split_lines
-from simmerpot.operators.skew import spread_join
+from simmerpot.sources.scratch import materialize
 
-MAX_SHIPPED_TERMS = 20_000
-MAX_SHIPPED_LENGTH = 100
+SHARD_CHARS = 1_000_000
 
 # Stands for the empty term, and is put before every text. Lower-cased text cannot hold it.
 _TEXT_START = "S"
-_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}]"
 _WORD_CATEGORIES = ("L", "M", "Nd")
-_ANCHOR_LENGTH = 5
 
 
 def with_term_ids(
     recipes: DataFrame,
     terms: DataFrame,
     *,
-    key: str = "recipe_id",
     output: str = "term_ids",
     whole_words: bool = False,
     empty_matches_all: bool = False,
-    max_shipped_terms: int = MAX_SHIPPED_TERMS,
+    shard_chars: int = SHARD_CHARS,
 ) -> DataFrame:
     """Append the ascending, distinct ids of the terms that each recipe uses.
 
     A recipe uses a term when one of its ingredient lines holds it literally, ignoring case.
 
     Args:
-        recipes: rows with `ingredients` and a unique `key`.
+        recipes: rows with `ingredients`.
         terms: rows of `term_id` and `term`. Either may repeat. A null term matches nothing.
         whole_words: count only occurrences with no letter, mark or digit next to them.
         empty_matches_all: let an empty term match any text, instead of none.
-        max_shipped_terms: the longest list that is sent to every task.
+        shard_chars: a shard ends with the term that brings it to this many characters.
     """
     text = F.lower("ingredients")
     phrase = F.when(F.col("term") != "", F.lower("term"))
@@ -60,26 +55,27 @@ def with_term_ids(
         phrase = phrase.when(F.col("term") == "", _TEXT_START)
     phrases = terms.select("term_id", phrase.alias("phrase")).where(~F.col("phrase").contains("\n"))
 
-    ids_by_phrase = _collect_if_small(phrases, max_shipped_terms)
-    no_ids = F.array().cast("array<bigint>")
-    if ids_by_phrase is None:
-        uses = _search_by_join(recipes.select(key, text.alias("text")), phrases, key, whole_words)
-        found = uses.groupBy(key).agg(F.sort_array(F.collect_set("term_id")).alias(output))
-        return recipes.join(found, key, "left").withColumn(output, F.coalesce(output, no_ids))
-    if not ids_by_phrase:
-        return recipes.withColumn(output, no_ids)
-    hits = _search_in_tasks(F.coalesce(text, F.lit("")), ids_by_phrase, whole_words)
-    return with_costly_column(recipes, output, F.sort_array(F.array_distinct(hits)))
-
-
-def _collect_if_small(phrases: DataFrame, max_terms: int) -> dict[str, list[int]] | None:
-    """The ids of each phrase, or None if there are too many phrases or one is too long."""
-    short = F.when(F.length("phrase") <= MAX_SHIPPED_LENGTH, F.col("phrase"))
-    rows = phrases.select(short, "term_id").take(max_terms + 1)
-    ids_by_phrase = defaultdict(list)
-    for phrase, term_id in rows:
-        ids_by_phrase[phrase].append(term_id)
-    return None if len(rows) > max_terms or None in ids_by_phrase else ids_by_phrase
+    tagged = recipes.withColumn(output, F.array().cast("array<bigint>"))
+    for number, ids_by_phrase in enumerate(_shards(phrases, shard_chars)):
+        if number and not tagged.isStreaming:
+            tagged = materialize(tagged, "partly-searched")
+        hits = _search_in_tasks(F.coalesce(text, F.lit("")), ids_by_phrase, whole_words)
+        so_far = F.sort_array(F.array_union(output, hits))
+        tagged = with_costly_column(tagged, output, so_far)
+    return tagged
+
+
+def _shards(phrases: DataFrame, shard_chars: int) -> Iterator[dict[str, list[int]]]:
+    """The ids of each phrase, one shard at a time."""
+    shard, chars = defaultdict(list), 0
+    for term_id, phrase in phrases.toLocalIterator():
+        shard[phrase].append(term_id)
+        chars += len(phrase)
+        if chars >= shard_chars:
+            yield shard
+            shard, chars = defaultdict(list), 0
+    if shard:
+        yield shard
 
 
 def _search_in_tasks(
@@ -125,30 +121,3 @@ def _touches_word(text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     neighbours, places = np.unique([codes[starts], codes[stops + 1]], return_inverse=True)
     in_word = [unicodedata.category(chr(code)).startswith(_WORD_CATEGORIES) for code in neighbours]
     return np.array(in_word, bool)[places].any(axis=0)
-
-
-def _search_by_join(texts: DataFrame, phrases: DataFrame, key: str, whole_words: bool) -> DataFrame:
-    """Rows of `key` and `term_id`, by a join on the first characters of a phrase.
-
-    Each distinct line is searched once, however many recipes hold it.
-    """
-    lines = texts.select(key, F.explode(F.array_distinct(split_lines("text"))).alias("line"))
-    lines = lines.withColumn("line_key", fingerprint("line"))
-
-    # A tail starts where a phrase could, and is long enough for any phrase and one character more.
-    reach = phrases.agg(F.max(F.length("phrase"))).first()[0] + 1
-    not_in_word = f"(?<!{_WORD_CHARACTER})" if whole_words else ""
-    all_tails = F.regexp_extract_all("line", F.lit(f"(?s){not_in_word}(?=(.{{1,{reach}}}))."), 1)
-    tails = lines.drop(key).distinct().select("line_key", F.explode(all_tails).alias("tail"))
-
-    anchors = F.array(*(F.substring("tail", 1, n + 1) for n in range(_ANCHOR_LENGTH)))
-    hits = spread_join(
-        tails.withColumn("anchor", F.explode(F.array_distinct(anchors))),
-        phrases.withColumn("anchor", F.substring("phrase", 1, _ANCHOR_LENGTH)),
-        ["anchor"],
-        "line_key",
-    ).where(F.startswith("tail", "phrase"))
-    if whole_words:
-        hits = hits.where(~F.substr("tail", F.length("phrase") + 1).rlike(f"^{_WORD_CHARACTER}"))
-    terms_of_line = hits.select("line_key", "term_id").distinct()
-    return spread_join(lines.drop("line"), terms_of_line, ["line_key"], key)

@@ -31,7 +31,7 @@ from tests.support import (
 )
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
-both_searches = pytest.mark.parametrize("shipped", [1000, 0], ids=["in_tasks", "by_join"])
+both_searches = pytest.mark.parametrize("shard_chars", [1000, 1], ids=["whole", "in_shards"])
 
 
 def jaccard(a: frozenset, b: frozenset) -> Fraction:
@@ -40,7 +40,7 @@ def jaccard(a: frozenset, b: frozenset) -> Fraction:
 
 @both_searches
 @pytest.mark.parametrize("whole_words", [False, True])
-def test_search_finds_what_brute_force_finds(spark, awkward_dir, shipped, whole_words):
+def test_search_finds_what_brute_force_finds(spark, awkward_dir, shard_chars, whole_words):
     word = r"[\p{L}\p{M}\p{Nd}]" if whole_words else "(?!)"
     patterns = {
         row["term_id"]: f"(?<!{word}){regex.escape(row['term'].lower())}(?!{word})"
@@ -56,15 +56,15 @@ def test_search_finds_what_brute_force_finds(spark, awkward_dir, shipped, whole_
 
     recipes, terms = read_recipes(spark, awkward_dir), read_terms(spark, awkward_dir)
     with session_settings(spark, SMALL_BATCHES):
-        tagged = with_term_ids(recipes, terms, whole_words=whole_words, max_shipped_terms=shipped)
+        tagged = with_term_ids(recipes, terms, whole_words=whole_words, shard_chars=shard_chars)
         assert dict(tagged.select("recipe_id", "term_ids").collect()) == expected
 
 
 @both_searches
-def test_an_empty_term_can_match_every_text(spark, shipped):
+def test_an_empty_term_can_match_every_text(spark, shard_chars):
     recipes = recipes_of(spark, *({"ingredients": text} for text in [None, "", "Salt"]))
     terms = terms_of(spark, "", "S", None)
-    tagged = with_term_ids(recipes, terms, empty_matches_all=True, max_shipped_terms=shipped)
+    tagged = with_term_ids(recipes, terms, empty_matches_all=True, shard_chars=shard_chars)
     assert_rows(tagged.select("recipe_id", "term_ids"), (0, ()), (1, (0,)), (2, (0, 1)))
 
 
@@ -72,6 +72,7 @@ def test_long_terms_are_found_at_the_end_of_long_texts(spark):
     recipes = recipes_of(spark, {"ingredients": "flour\n" * 5_000 + "x" * 500 + "y"})
     tagged = with_term_ids(recipes, terms_of(spark, "x" * 400 + "y", "x" * 400 + "z", "xy"))
     assert_rows(tagged.select("term_ids"), ((0, 2),))
+    assert "Exchange" not in tagged._jdf.queryExecution().executedPlan().toString()
 
 
 def test_families_reach_down_a_long_chain_and_around_a_cycle(spark):
@@ -102,8 +103,8 @@ def test_gram_matrix_equals_the_dense_product(spark, max_block_columns):
     )
 
 
-@pytest.mark.parametrize("max_shipped_candidates", [20, 10_000])
-def test_frequent_sets_of_every_size(spark, max_shipped_candidates):
+@pytest.mark.parametrize("candidates_per_block", [20, 10_000])
+def test_frequent_sets_of_every_size(spark, candidates_per_block):
     random, letters = Random(5), "abcdefgh"
     texts = ["".join(random.sample(letters, random.randint(0, 5))) for _ in range(150)]
     texts += ["abcdeh"] * 12 + [None] * 38
@@ -117,17 +118,28 @@ def test_frequent_sets_of_every_size(spark, max_shipped_candidates):
     recipes = recipes_of(spark, *({"ingredients": text} for text in texts))
     with session_settings(spark, SMALL_BATCHES):
         found = frequent_term_sets(
-            recipes, terms_of(spark, *letters), 2, Fraction(6, 100), max_shipped_candidates
+            recipes, terms_of(spark, *letters), 2, Fraction(6, 100), candidates_per_block
         )
     assert_rows(found, *(item for item in subsets.items() if item[1] >= 12))
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of pairs that a similarity search forms, before any of them is ruled out."""
+    counts, best_matches = [], similar_sets._best_matches
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return best_matches(pairs, *rest)
+
+    monkeypatch.setattr(similar_sets, "_best_matches", counting)
+    return counts
+
+
 @pytest.mark.parametrize(
-    ("threshold", "first_portion"), [(Fraction(3, 5), 1), (Fraction(1, 3), 50), (Fraction(1), 1000)]
+    ("threshold", "limit"), [(Fraction(3, 5), 0.6), (Fraction(1, 3), 1.5), (Fraction(1), 100)]
 )
-def test_every_set_with_a_similar_candidate_gets_one(spark, monkeypatch, threshold, first_portion):
-    # The first tries would settle so few sets on their own, and leave the full search untested.
-    monkeypatch.setattr(similar_sets, "_FIRST_TRIES", 0)
+def test_every_set_with_a_similar_candidate_gets_one(spark, threshold, limit):
     random, candidates, seekers = Random(6), {}, {}
     for i in range(120):
         items = random.sample(range(-150, 150), random.choice([1, 2, 3, 4, 5, 8, 12, 22, 30, 45]))
@@ -137,7 +149,7 @@ def test_every_set_with_a_similar_candidate_gets_one(spark, monkeypatch, thresho
     rows = [(i, list(items), i < 0) for i, items in (candidates | seekers).items()]
 
     sets = frame(spark, rows, "id bigint, items array<bigint>, seeks boolean")
-    found = find_similar(sets, threshold, first_portion).collect()
+    found = find_similar(sets, threshold, limit).collect()
 
     assert sorted(row.id for row in found) == sorted(
         i
@@ -148,7 +160,7 @@ def test_every_set_with_a_similar_candidate_gets_one(spark, monkeypatch, thresho
         assert similarity == float(jaccard(seekers[i], candidates[match_id])) >= float(threshold)
 
 
-def test_a_crowd_of_near_copies_is_not_paired_up(spark):
+def test_a_crowd_of_near_copies_is_not_paired_up(spark, compared):
     """Each of these 20,000 seekers matches each of 20,000 candidates."""
     number = F.col("id")
     items = F.concat(F.sequence(F.lit(-10), F.lit(-1)), F.array(number % 199, number % 211 + 200))
@@ -156,6 +168,17 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark):
 
     found = find_similar(sets, Fraction(3, 5))
     assert_rows(found.agg(F.count("*"), F.count_distinct("id")), (20_000, 20_000))
+    assert sum(compared) < 10 * similar_sets.PAIRS_PER_MEMBER * 20_000
+
+
+def test_a_crowd_without_alternatives_is_not_paired_up(spark, compared):
+    """All share 7 of their 10 items, where 8 would be needed."""
+    own = F.sequence(3 * F.col("id"), 3 * F.col("id") + 2)
+    items = F.concat(F.sequence(F.lit(-7), F.lit(-1)), own)
+    sets = spark.range(40_000).withColumns({"items": items, "seeks": F.col("id") < 20_000})
+
+    assert find_similar(sets, Fraction(3, 5)).isEmpty()
+    assert sum(compared) <= 40_000
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
