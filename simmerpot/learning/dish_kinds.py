@@ -1,26 +1,33 @@
 """Sort recipes into kinds of dish by the terms that they use."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from simmerpot.functions.arrays import offsets_of
 from simmerpot.learning.vocabulary import Vocabulary
 from simmerpot.operators.terms import with_term_ids
-from simmerpot.sources.scratch import cached, materialize
+from simmerpot.sources.scratch import materialize
 
 _CLUSTERS_PER_KIND = 4
-_PASSES = 3
 
 
 def cluster_by_terms(
-    recipes: DataFrame, terms: DataFrame, kinds: int = 16, seed: int = 0
+    recipes: DataFrame, terms: DataFrame, kinds: int = 16, seed: int = 0, tolerance: float = 1e-3
 ) -> DataFrame:
     """`term_count` and a `cluster_id` below `kinds` for each recipe that uses any term.
 
     Plain k-means often ends with two kinds in one cluster and another kind cut in half, and each
-    restart would cost many passes over the data. So it is run once, briefly, with more clusters
-    than wanted, and their centres are then merged.
+    restart would cost many passes over the data. So it is run once with more clusters than wanted,
+    until a pass lowers the squared error by less than the share `tolerance`, and their centres are
+    then merged.
+
+    The first centres are drawn by a hash of the terms, and a pass adds up nothing but integers. So
+    the result does not depend on how the recipes are partitioned, as that of MLlib would.
     """
     tagged = with_term_ids(recipes, terms).select(
         "recipe_id", "term_ids", F.size("term_ids").alias("term_count")
@@ -30,15 +37,61 @@ def cluster_by_terms(
     if not used.entries:
         return tagged.select("recipe_id", "term_count", F.lit(0).alias("cluster_id"))
 
-    vectors = used.with_features(tagged)
-    k_means = KMeans(k=kinds * _CLUSTERS_PER_KIND, maxIter=_PASSES, initMode="random", seed=seed)
-    with cached(vectors.select("features")) as points:
-        model = k_means.fit(points)
-    centres = np.array(model.clusterCenters())
-    kind_of = merge_centres(centres, model.summary.clusterSizes[: len(centres)], kinds)
-    return model.transform(vectors).select(
-        "recipe_id", "term_count", F.lit(kind_of)[F.col("prediction")].alias("cluster_id")
-    )
+    baskets, term_ids = tagged.select("term_ids"), np.sort(used.entries)
+    drawn = baskets.distinct().orderBy(F.xxhash64(F.lit(seed), "term_ids"))
+    first = [np.isin(term_ids, row.term_ids) for row in drawn.take(kinds * _CLUSTERS_PER_KIND)]
+    centres, error = _Centres(term_ids, np.array(first, float)), np.inf
+    while True:
+        centres, sizes = centres.moved(baskets)
+        before, error = error, sum(used.row_counts) - sizes @ np.square(centres.means).sum(axis=1)
+        if before - error <= tolerance * abs(error):
+            break
+    kind_of = np.array(merge_centres(centres.means, sizes.tolist(), kinds), np.int32)
+
+    @F.arrow_udf("int")
+    def kind(lists: pa.Array) -> pa.Array:
+        return pa.array(kind_of[centres.nearest(lists)])
+
+    return tagged.select("recipe_id", "term_count", kind("term_ids").alias("cluster_id"))
+
+
+@dataclass(frozen=True)
+class _Centres:
+    """A row of `means` for each cluster, with a column for each of the ascending `term_ids`."""
+
+    term_ids: np.ndarray
+    means: np.ndarray
+
+    def nearest(self, baskets: pa.ListArray) -> np.ndarray:
+        columns, lengths = self._columns(baskets), baskets.value_lengths().to_numpy()
+        starts, by_term = offsets_of(lengths), self.means.T.copy()
+        closeness = np.tile(-np.square(self.means).sum(axis=1) / 2, (len(baskets), 1))
+        for place in range(lengths.max(initial=0)):
+            rows = np.flatnonzero(lengths > place)
+            closeness[rows] += by_term[columns[starts[rows] + place]]
+        return closeness.argmax(axis=1)
+
+    def moved(self, baskets: DataFrame) -> tuple["_Centres", np.ndarray]:
+        """The means of the baskets nearest to each centre, and their numbers. Empty ones go."""
+        counted = baskets.mapInArrow(self._count, "cell long, count long")
+        cells, counts = counted.groupBy("cell").sum("count").toArrow().columns
+        table = np.zeros((len(self.means), len(self.term_ids) + 1))
+        table.flat[cells.to_numpy()] = counts.to_numpy()
+        table = table[table[:, -1] > 0]
+        return _Centres(self.term_ids, table[:, :-1] / table[:, -1:]), table[:, -1]
+
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's cells of a table: each cluster's uses of each term, and then its size."""
+        width = len(self.term_ids) + 1
+        counts = np.zeros(len(self.means) * width, np.int64)
+        for (baskets,) in (batch.columns for batch in batches):
+            rows = self.nearest(baskets) * width
+            np.add.at(counts, np.repeat(rows, baskets.value_lengths()) + self._columns(baskets), 1)
+            np.add.at(counts, rows + width - 1, 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    def _columns(self, baskets: pa.ListArray) -> np.ndarray:
+        return np.searchsorted(self.term_ids, baskets.flatten().to_numpy())
 
 
 def merge_centres(centres: np.ndarray, sizes: list[int], groups: int) -> list[int]:

@@ -8,24 +8,25 @@ one word after another to its left until it meets
 - a measure: a word that stands before many different listed terms ("pack", "tsp", "small"), or
 - a brand: a word that stands before this ending in only a small share of the ending's lines.
 
-So no list of units or brands has to be kept.
+So no list of units or brands has to be kept, and a name may have any length.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import with_costly_column
-from simmerpot.functions.text import clean_lines
+from simmerpot.functions.text import clean_lines, fingerprint
 from simmerpot.operators.skew import spread_join
-from simmerpot.sources.scratch import materialize
+from simmerpot.operators.terms import with_term_ids
+from simmerpot.sources.scratch import Workspace, materialize
 
 _BRACKETED = r"\([^()]*+\)|\[[^\[\]]*+\]"
 # A remark starts at a comma that is not inside a number, at other punctuation, or at a connective.
 _CONNECTIVES = "as|at|for|from|if|in|or|plus|to|with"
 _REMARK = rf"(?s)(?:(?<!\d),|,(?!\d)|[()\[\];:&*\\]|(?<=[\p{{L}}\p{{M}}]) (?:-|{_CONNECTIVES}) ).*"
-_WORD = r"\p{L}[\p{L}\p{M}'-]*+"
+_WORD = r"\p{L}[\p{L}\p{M}'-]*+|&"
 _NUMBER = r"\p{N}"
 
 
@@ -33,7 +34,6 @@ _NUMBER = r"\p{N}"
 class NameRules:
     """The thresholds of the learning."""
 
-    max_words: int = 4
     min_lines: int = 3
     min_share_of_ending: float = 0.05
     min_terms_after_measure: int = 5
@@ -48,30 +48,26 @@ def name_foods(recipes: DataFrame, terms: DataFrame, rules: NameRules = DEFAULT_
     `line_count` is how often the line occurs, and `is_listed` whether the name is a term already.
     Headings and lines without words are left out.
     """
-    lines = materialize(_distinct_lines(recipes), "distinct-lines")
-    words = F.col("words")
-    line_endings = lines.withColumn(
-        "length", F.explode(F.sequence(F.lit(1), F.least(F.size(words), F.lit(rules.max_words))))
-    ).withColumn("ending", _last_words(words, F.col("length")))
-    ratings = _rate_endings(line_endings, terms, rules)
-
-    rated = (
-        spread_join(line_endings, ratings, ["ending"], "ingredient_line")
-        .groupBy("ingredient_line", "line_count", "words")
-        .agg(
-            F.max("length").alias("longest"),
+    phrases = terms.select(F.trim(F.lower("term")).alias("term")).distinct()
+    with Workspace(recipes.sparkSession, "food-names") as work:
+        lines = work.store(_distinct_lines(work, recipes, phrases))
+        line_endings = work.store(_endings(lines.drop("ingredient_line")))
+        ratings = _rate_endings(work, line_endings, phrases, rules)
+
+        rated = spread_join(line_endings, ratings, ["ending"], "key").groupBy("key")
+        rated = rated.agg(
             F.max(F.when(F.col("is_listed"), F.col("length")).otherwise(0)).alias("listed"),
             F.collect_list(F.when(F.col("overshoots"), F.col("length"))).alias("too_long"),
         )
-    )
-    first_too_long = F.array_min(F.filter("too_long", lambda length: length > F.col("listed")))
-    length = F.coalesce(first_too_long - 1, "longest")
-    return rated.select(
-        "ingredient_line",
-        "line_count",
-        _last_words(words, length).alias("food_name"),
-        (length == F.col("listed")).alias("is_listed"),
-    )
+        first_too_long = F.array_min(F.filter("too_long", lambda length: length > F.col("listed")))
+        length = F.coalesce(first_too_long - 1, F.size("words"))
+        named = lines.join(rated, "key").select(
+            "ingredient_line",
+            "line_count",
+            F.array_join(F.slice("words", -length, length), " ").alias("food_name"),
+            (length == F.col("listed")).alias("is_listed"),
+        )
+        return materialize(named, "food-names")
 
 
 def propose_terms(named_lines: DataFrame, min_lines: int = 5) -> DataFrame:
@@ -89,33 +85,65 @@ def propose_terms(named_lines: DataFrame, min_lines: int = 5) -> DataFrame:
     )
 
 
-def _distinct_lines(recipes: DataFrame) -> DataFrame:
+def _distinct_lines(work: Workspace, recipes: DataFrame, phrases: DataFrame) -> DataFrame:
     line = F.col("ingredient_line")
-    is_heading = line.endswith(":") | (line.contains(":") & ~line.rlike(_NUMBER))
-    without_remarks = F.regexp_replace(F.regexp_replace(line, _BRACKETED, " "), _REMARK, "")
     counted = (
         recipes.select(F.explode(clean_lines("ingredients")).alias("ingredient_line"))
+        .where(~line.endswith(":") & (~line.contains(":") | line.rlike(_NUMBER)))
         .groupBy("ingredient_line")
         .agg(F.count("*").alias("line_count"))
+        .withColumn("ingredients", F.regexp_replace(line, _BRACKETED, " "))
     )
-    worded = with_costly_column(counted, "words", F.when(~is_heading, _words(without_remarks)))
-    return worded.where(F.size("words") > 0)
+    # Listed terms such as "half & half" only seem to hold a remark. The longest has the highest id.
+    by_length = F.shiftleft(F.length("term").cast("long"), 32) + F.crc32("term")
+    deceptive = phrases.where(F.col("term").rlike(_REMARK)).withColumn("term_id", by_length)
+    tagged = with_term_ids(counted, deceptive, whole_words=True)
+    tagged = work.store(tagged.withColumn("term_id", F.array_max("term_ids")))
+    with_term = spread_join(tagged, deceptive, ["term_id"], "ingredient_line", "left")
+
+    # The remark is looked for with that term hidden behind as many plain letters.
+    text = F.col("ingredients")
+    hidden = F.coalesce(F.replace(text, "term", F.repeat(F.lit("x"), F.length("term"))), text)
+    without_remark = F.left(text, F.length(F.regexp_replace(hidden, _REMARK, "")))
+    worded = with_costly_column(with_term, "words", _words(without_remark))
+    return worded.where(F.size("words") > 0).select(
+        fingerprint(line).alias("key"), "ingredient_line", "line_count", "words"
+    )
+
 
+def _endings(texts: DataFrame) -> DataFrame:
+    """A row for each ending of each text's `words`, with its `length` and its first `word`.
 
-def _rate_endings(line_endings: DataFrame, terms: DataFrame, rules: NameRules) -> DataFrame:
+    `ending` is a hash of its words, and `rest` that of the ending which is one word shorter. So
+    the rows of a long text are as small as those of a short one.
+    """
+    backwards = F.posexplode(F.reverse("words")).alias("place", "word")
+    code = F.xxhash64("place", "word")
+    ending = F.bit_xor(code).over(Window.partitionBy("key").orderBy("place"))
+    return (
+        texts.select("*", F.size("words").alias("longest"), backwards)
+        .drop("words")
+        .withColumns({"length": F.col("place") + 1, "ending": ending})
+        .withColumn("rest", F.when(F.col("place") > 0, F.col("ending").bitwiseXOR(code)))
+    )
+
+
+def _rate_endings(
+    work: Workspace, line_endings: DataFrame, phrases: DataFrame, rules: NameRules
+) -> DataFrame:
     """For each ending: whether it is listed, and whether its first word is a measure or a brand."""
-    used = line_endings.select("ending", "line_count", F.lit(False).alias("is_listed"))
-    listed = terms.select(F.array_join(_words(F.lower("term")), " "), F.lit(0), F.lit(True))
-    endings = materialize(
-        used.union(listed)
-        .groupBy("ending")
-        .agg(F.sum("line_count").alias("lines"), F.bool_or("is_listed").alias("is_listed")),
-        "line-endings",
+    parts = ("ending", "word", "rest")
+    terms = phrases.select(fingerprint("term").alias("key"), _words(F.col("term")).alias("words"))
+    listed = _endings(terms).where(F.col("length") == F.col("longest"))
+    endings = work.store(
+        line_endings.select(*parts, "line_count", F.lit(False).alias("is_listed"))
+        .union(listed.select(*parts, F.lit(0), F.lit(True)))
+        .groupBy(*parts)
+        .agg(F.sum("line_count").alias("lines"), F.bool_or("is_listed").alias("is_listed"))
     )
-    first_and_rest = F.split("ending", " ", 2)
-    split = endings.withColumns({"word": first_and_rest[0], "rest": F.get(first_and_rest, 1)})
-    rests = endings.toDF("rest", "rest_lines", "rest_is_listed")
-    compared = materialize(spread_join(split, rests, ["rest"], "ending", "left"), "line-endings")
+    rests = endings.select("ending", "lines", "is_listed")
+    rests = rests.toDF("rest", "rest_lines", "rest_is_listed")
+    compared = work.store(spread_join(endings, rests, ["rest"], "ending", "left"))
 
     measures = (
         compared.where(F.col("rest_is_listed") & ~F.col("is_listed"))
@@ -132,7 +160,3 @@ def _rate_endings(line_endings: DataFrame, terms: DataFrame, rules: NameRules) -
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
-def _last_words(words: Column, count: Column) -> Column:
-    return F.array_join(F.slice(words, -count, count), " ")

@@ -8,25 +8,23 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.difficulty import DIFFICULTIES, MEDIUM
 from simmerpot.functions.durations import MINUTES_PER_DAY
-from simmerpot.learning.vocabulary import Vocabulary
 from simmerpot.operators.enrich import with_times
 from simmerpot.sources.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_YEARS = ("2023", "2024")
 
-# In the regression, each task adds up a matrix of the vocabulary's size squared.
-_VOCABULARY_SIZE = 2_000
-_MAX_TRAINING_TASKS = 4_000
-_MIN_WORD_SHARE = 0.001
-# Stands in every recipe, so that the vocabulary is never empty.
-_ANY_RECIPE = "*"
+# Every word is hashed to one of these, however rare it is, so a model has a fixed size.
+_FEATURES = 1 << 17
+# Most features never occur, so each gets far less than the customary count of one.
+_SMOOTHING = 0.05
 # Added before taking logarithms, so that the shortest times do not dominate the fit.
 _OFFSET_MINUTES = 10
 
@@ -48,8 +46,8 @@ def predict_difficulties(
     if band_sizes:
         bands = F.lit([band for band in DIFFICULTIES if band in band_sizes])
         label = F.array_position(bands, F.col("difficulty")) - 1
-        learner = classifier or NaiveBayes(rawPredictionCol="", probabilityCol="")
-        rows = _fit_and_predict(learner, rows, label, sum(band_sizes.values()))
+        bayes = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="")
+        rows = _fit_and_predict(classifier or bayes, rows, label)
         predicted = bands[F.col("prediction").cast("int")]
     return rows.select(
         "recipe_id", "data_split", "difficulty", predicted.alias("predicted_difficulty")
@@ -66,9 +64,10 @@ def impute_cook_times(recipes: DataFrame, test_years: Sequence[str] = TEST_YEARS
     rows = _examples(with_times(recipes), "cook_minutes", test_years)
 
     predicted = F.lit(0.0)
-    if train_count := rows.where(_is_train()).count():
+    if not rows.where(_is_train()).isEmpty():
         label = F.log(F.col("cook_minutes") + _OFFSET_MINUTES)
-        rows = _fit_and_predict(LinearRegression(regParam=0.02), rows, label, train_count)
+        learner = LinearRegression(solver="l-bfgs", regParam=0.02, tol=1e-3)
+        rows = _fit_and_predict(learner, rows, label)
         minutes = F.round(F.exp("prediction") - _OFFSET_MINUTES, 2)
         predicted = F.least(F.greatest(minutes, F.lit(0)), F.lit(MINUTES_PER_DAY - 1))
     return rows.select(
@@ -77,7 +76,7 @@ def impute_cook_times(recipes: DataFrame, test_years: Sequence[str] = TEST_YEARS
 
 
 def _examples(timed: DataFrame, target: str, test_years: Sequence[str]) -> DataFrame:
-    """Id, split, target and words of every recipe, stored so that texts are cut up only once."""
+    """Id, split, target and features of every recipe, stored so that texts are cut up only once."""
     split = (
         F.when(F.isnull(target), UNLABELLED)
         .when(F.substring("datePublished", 1, 4).isin(*test_years), TEST)
@@ -85,25 +84,15 @@ def _examples(timed: DataFrame, target: str, test_years: Sequence[str]) -> DataF
     )
     # Upper case keeps a word of the title apart from the same word among the ingredients.
     text = F.concat_ws(" ", F.upper("name"), F.lower("ingredients"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}\p{L}+"), 0))
-    examples = timed.select(
-        "recipe_id",
-        split.alias("data_split"),
-        target,
-        F.array_append(words, _ANY_RECIPE).alias("words"),
-    )
-    return materialize(examples, "examples")
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0).alias("words")
+    examples = timed.select("recipe_id", split.alias("data_split"), target, words)
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="words", outputCol="features")
+    return materialize(hashing.transform(examples).drop("words"), "examples")
 
 
-def _fit_and_predict(
-    learner: Estimator, examples: DataFrame, label: Column, train_count: int
-) -> DataFrame:
-    vocabulary = Vocabulary.commonest(
-        examples.where(_is_train()), "words", _VOCABULARY_SIZE, _MIN_WORD_SHARE * train_count
-    )
-    vectors = vocabulary.with_features(examples)
-    train = vectors.where(_is_train()).select("features", label.alias("label"))
-    return learner.fit(train.coalesce(_MAX_TRAINING_TASKS)).transform(vectors)
+def _fit_and_predict(learner: Estimator, examples: DataFrame, label: Column) -> DataFrame:
+    train = examples.where(_is_train()).select("features", label.alias("label"))
+    return learner.fit(train).transform(examples)
 
 
 def _is_train() -> Column:

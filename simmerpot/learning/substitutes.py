@@ -4,31 +4,32 @@ A substitute keeps the same company as the ingredient it replaces, yet is seldom
 cod and haddock both go with lemon and dill, but a recipe takes one or the other.
 """
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simmerpot.operators.gram import gram_matrix
 from simmerpot.operators.pairs import term_pairs
 from simmerpot.operators.ranking import top_per_group
+from simmerpot.operators.term_reports import family_members
 from simmerpot.sources.scratch import materialize
 
 # A pair seen n times counts n / (n + this), since the lift of a rare pair is mostly chance.
 _DOUBT = 5
 # Company alone cannot tell stout from bacon as a substitute for red wine: all three go into stews.
-_KINSHIP_WEIGHTS = {"sibling": 1.0, "relative": 0.9, "none": 0.7}
+_KINSHIP_WEIGHT = 0.3
 
 
 def learn_substitutes(
-    recipes: DataFrame, terms: DataFrame, count: int = 5, min_score: float = 0.5
+    recipes: DataFrame, terms: DataFrame, count: int = 5, min_evidence: float = 0.8
 ) -> DataFrame:
-    """The `count` best substitutes of each term that score at least `min_score`.
+    """The `count` best substitutes of each term among those with enough evidence.
 
     `context_similarity` is the cosine of the two terms' company: their positive pointwise mutual
     information with every other term. `together_share` is the share of the rarer term's recipes
-    that hold both. `score` is the similarity times one less that share, reduced a little unless
-    the term list files the two close together (`kinship`).
+    that hold both. The evidence is the similarity times one less that share. `score` is the
+    evidence, reduced by how far apart the term list files the two, which `kinship` sums up. Terms
+    that it files in families with nothing in common are no substitutes. A term without any
+    convincing substitute gets no row.
 
     A term that is listed twice takes part under its lower id. The ingredients are read once, to
     count pairs. The size of everything after that depends on the term list alone.
@@ -42,14 +43,22 @@ def learn_substitutes(
         .join(together, ["term_id", "substitute_id"], "left")
         .fillna(0.0, ["together_share"])
         .join(placed, "term_id")
-        .join(placed.toDF("substitute_id", "substitute", "substitute_ancestors"), "substitute_id")
-        .withColumn("kinship", _kinship(F.col("ancestors"), F.col("substitute_ancestors")))
+        .join(placed.toDF("substitute_id", "substitute", "other"), "substitute_id")
+    )
+    evidence = F.col("context_similarity") * (1 - F.col("together_share"))
+    families = F.col("own.families"), F.col("other.families")
+    closeness = F.try_divide(F.size(F.array_intersect(*families)), F.size(F.array_union(*families)))
+    kinship = (
+        F.when(F.col("own.parent_id") == F.col("other.parent_id"), "sibling")
+        .when(closeness > 0, "relative")
+        .when(F.least(*map(F.size, families)) == 0, "none")
     )
-    weights = F.create_map(*map(F.lit, chain.from_iterable(_KINSHIP_WEIGHTS.items())))
-    score = F.col("context_similarity") * (1 - F.col("together_share")) * weights[F.col("kinship")]
+    score = evidence * (1 - _KINSHIP_WEIGHT * (1 - F.zeroifnull(closeness)))
     term, substitute = F.lower("term"), F.lower("substitute")
     is_other_food = ~F.contains(term, substitute) & ~F.contains(substitute, term)
-    fitting = compared.withColumn("score", score).where(is_other_food & (score >= min_score))
+    fitting = compared.withColumns({"kinship": kinship, "score": score}).where(
+        is_other_food & (evidence >= min_evidence) & F.isnotnull("kinship")
+    )
     order = [F.desc("score"), "substitute_id"]
     return top_per_group(fitting, ["term_id"], order, count, "substitute_rank").select(
         "term_id",
@@ -65,19 +74,12 @@ def learn_substitutes(
 
 
 def _with_ancestors(terms: DataFrame) -> DataFrame:
-    """Each term with `ancestors`: the ids of its parent and its grandparent."""
-    parents = terms.select("term_id", "parent_id").toDF("parent_id", "grandparent_id")
-    return terms.join(parents, "parent_id", "left").select(
-        "term_id", "term", F.array("parent_id", "grandparent_id").alias("ancestors")
-    )
-
-
-def _kinship(ancestors: Column, other_ancestors: Column) -> Column:
-    return (
-        F.when(ancestors[0] == other_ancestors[0], "sibling")
-        .when(F.arrays_overlap(ancestors, other_ancestors), "relative")
-        .otherwise("none")
-    )
+    """Each term with `own`: its `parent_id`, and the ids of its `families` at any height."""
+    parents = terms.select("term_id", "parent_id").toDF("family_id", "above")
+    lineages = family_members(terms).join(parents, "family_id").groupBy("term_id")
+    placed = terms.join(lineages.agg(F.collect_set("above").alias("families")), "term_id")
+    own = F.struct("parent_id", "families").alias("own")
+    return materialize(placed.select("term_id", "term", own), "lineages")
 
 
 def _company(pairs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turn a column of distinct words or term ids into sparse vectors of ones and zeros."""
+"""Turn a column of distinct term ids into sparse vectors of ones and zeros."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -19,21 +19,14 @@ class Vocabulary:
     entries: list
     row_counts: list[int]
 
-    @classmethod
-    def commonest(cls, rows: DataFrame, column: str, size: int, min_count: float = 1) -> Self:
-        """The `size` values of the array `column` that the most rows hold."""
-        counted = rows.select(F.explode(column).alias("entry")).groupBy("entry").count()
-        common = counted.where(F.col("count") >= min_count)
-        top = common.orderBy(F.desc("count"), "entry").take(size)
-        return cls(column, [entry for entry, _ in top], [count for _, count in top])
-
     @classmethod
     def complete(cls, rows: DataFrame, column: str) -> Self:
-        """All values of the array `column`."""
-        vocabulary = cls.commonest(rows, column, MAX_ENTRIES + 1)
-        if len(vocabulary.entries) > MAX_ENTRIES:
+        """All values of the array `column`, the commonest first."""
+        counted = rows.select(F.explode(column).alias("entry")).groupBy("entry").count()
+        found = counted.orderBy(F.desc("count"), "entry").take(MAX_ENTRIES + 1)
+        if len(found) > MAX_ENTRIES:
             raise ValueError(f"{column} has more than {MAX_ENTRIES} values, too many for a model")
-        return vocabulary
+        return cls(column, [entry for entry, _ in found], [count for _, count in found])
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Append the vector of the column as `features`. Other values are ignored."""

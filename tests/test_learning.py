@@ -16,7 +16,7 @@ from simmerpot.learning.time_effects import estimate_time_effects
 from simmerpot.operators.enrich import fully_timed
 from simmerpot.plans import models
 from simmerpot.sources.tables import read_recipes, read_terms
-from tests.support import assert_rows, read_table, recipes_of, table, terms_of, used_terms
+from tests.support import assert_rows, read_table, recipes_of, rows_of, table, terms_of, used_terms
 
 
 def split(rows, name: str) -> list:
@@ -62,6 +62,14 @@ def test_imputed_cook_time_beats_the_median(spark, sample_dir):
     assert error <= 0.8 * fmean(abs(middle - row.cook_minutes) for row in test)
 
 
+def test_a_word_in_one_of_two_thousand_recipes_is_learned(spark):
+    common = [dish("Toast", "PT5M")] * 3_997 + [dish("Stew", "PT2H")] * 2_000
+    recipes = recipes_of(spark, *common, *[dish("Cassoulet", "PT8H")] * 3)
+    rare = F.col("recipe_id") == 5_999
+    assert predict_difficulties(recipes).where(rare).first().predicted_difficulty == "hard"
+    assert impute_cook_times(recipes).where(rare).first().predicted_minutes > 300
+
+
 def test_only_train_rows_are_learned_from(spark):
     recipes = recipes_of(
         spark,
@@ -141,6 +149,12 @@ def test_clusters_explain_a_quarter_of_the_variance(spark, request, tables):
     assert sum(scatter(x[clusters == cluster]) for cluster in set(clusters)) <= 0.75 * scatter(x)
 
 
+def test_clusters_do_not_depend_on_the_partitions(spark, sample_dir):
+    recipes, terms = read_recipes(spark, sample_dir), read_terms(spark, sample_dir)
+    one, seven = (rows_of(cluster_by_terms(recipes.repartition(n), terms)) for n in (1, 7))
+    assert one == seven
+
+
 def test_fewer_distinct_recipes_than_kinds(spark):
     recipes = recipes_of(spark, *({"ingredients": text} for text in ["a", "a", "b", "z", None]))
     result = cluster_by_terms(recipes, terms_of(spark, "a", "b")).orderBy("recipe_id").collect()
@@ -171,9 +185,11 @@ def test_among_equal_company_the_nearer_kin_ranks_first(spark):
         (2, "tofu", None),
         (3, "squid", 21),
         (4, "haddock", 20),
-        *[(10, "lemon", None), (11, "dill", None), (20, "fish", 30), (21, None, 30)],
+        (5, "tea", 99),
+        *[(10, "lemon", None), (11, "dill", None), (20, "fish", 30)],
+        *((family, None, family + 1) for family in range(21, 30)),
     ]
-    texts = [f"{main}\nlemon\ndill" for _, main, _ in listed[:4]] + ["bread"] * 4
+    texts = [f"{main}\nlemon\ndill" for _, main, _ in listed[:5]] + ["bread"] * 5
     recipes = recipes_of(spark, *({"ingredients": text} for text in texts * 10))
 
     result = learn_substitutes(recipes, table(spark, "ingredient_terms", listed))
@@ -185,6 +201,24 @@ def test_among_equal_company_the_nearer_kin_ranks_first(spark):
     )
 
 
+def test_substitutes_agree_with_family_links_that_were_held_out(spark, sample_dir):
+    terms = read_terms(spark, sample_dir)
+    parents = dict(terms.select("term_id", "parent_id").collect())
+
+    def families(term_id: int) -> set:
+        above = set()
+        while (term_id := parents.get(term_id)) is not None and term_id not in above:
+            above.add(term_id)
+        return above
+
+    unlinked = terms.withColumn("parent_id", F.lit(None).cast("long"))
+    found = learn_substitutes(read_recipes(spark, sample_dir), unlinked, count=1).collect()
+    related = fmean(bool(families(row.term_id) & families(row.substitute_id)) for row in found)
+    by_chance = fmean(bool(families(one) & families(other)) for one in parents for other in parents)
+    assert len(found) > 100
+    assert related > 0.55 > 2 * by_chance
+
+
 def test_food_names_lose_amounts_brands_and_remarks(spark):
     listed = ["salt", "leg of lamb", "lamb", "rice", "oats", "milk", "Paprika"]
     lines = [f"{measure} {food}" for food in listed for measure in ("2 tbsp", "100g", "a bag of")]
@@ -210,6 +244,19 @@ def test_food_names_lose_amounts_brands_and_remarks(spark):
     )
 
 
+def test_listed_foods_are_found_at_any_length_and_across_connectives(spark):
+    expected = {
+        "1 can low fat cream of mushroom soup, warm": "low fat cream of mushroom soup",
+        "1 cup (cold) half & half or milk": "half & half",
+        "2 chipotle in adobo, chopped": "chipotle in adobo",
+        "1 cup milk or half & half": "milk",
+        "word " * 3_000 + "milk": "milk",
+    }
+    recipes = recipes_of(spark, {"ingredients": "\n".join(expected)})
+    named = name_foods(recipes, terms_of(spark, *expected.values(), "soup"))
+    assert_rows(named, *((line, 1, food, True) for line, food in expected.items()))
+
+
 def test_terms_hidden_from_the_list_are_proposed(spark, sample_dir):
     recipes, terms = read_recipes(spark, sample_dir), read_terms(spark, sample_dir)
     is_hidden = F.pmod(F.xxhash64(F.lower("term")), 4) == 0
