@@ -19,12 +19,14 @@ from simmerpot.functions.arrays import scramble
 from simmerpot.sources.scratch import Workspace, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep_in: Workspace | None = None) -> DataFrame:
     """The `component` of each `node` that the edges, rows of longs `a` and `b`, touch.
 
     A component is named after one of its nodes. However many edges a node has, it sends one row
     per Arrow batch into a shuffle. The joins that hand the names back down are plain joins of two
     shuffled sides, in which adaptive execution splits a leader with many followers.
+
+    The result is a stored table: one of the workspace `keep_in`, or else a lasting one.
     """
     groups = edges.select(F.array("a", "b").cast("array<long>").alias("leaders"))
     with Workspace(edges.sparkSession, "contraction") as work:
@@ -39,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for step in reversed(steps):
             followed = step.join(labels.toDF("leader", "top"), "leader", "left")
             labels = followed.select("node", F.coalesce("top", "leader"))
-        return materialize(labels.toDF("node", "component"), "components")
+        labels = labels.toDF("node", "component")
+        return keep_in.store(labels) if keep_in else materialize(labels, "components")
 
 
 def _merge(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from simmerpot.functions.text import fingerprint
 from simmerpot.operators.components import connected_components
 from simmerpot.operators.skew import spread_join
-from simmerpot.sources.scratch import materialize
+from simmerpot.sources.scratch import Workspace, materialize
 
 
 def link_groups(recipes: DataFrame, max_urls_per_image: int = 20) -> DataFrame:
@@ -17,40 +17,44 @@ def link_groups(recipes: DataFrame, max_urls_per_image: int = 20) -> DataFrame:
 
     Records first collapse into pages, so the graph holds only the links between different pages.
     """
-    records = materialize(_with_pages(recipes), "pages")
-    components = connected_components(_page_links(records, max_urls_per_image))
+    with Workspace(recipes.sparkSession, "links") as work:
+        records = work.store(_with_pages(work, recipes))
+        components = connected_components(_page_links(work, records, max_urls_per_image), work)
 
-    pages = records.groupBy("page_id").agg(F.count("*").alias("records"))
-    placed = pages.join(components.withColumnRenamed("node", "page_id"), "page_id", "left")
-    # Most pages are a group of one record, which needs no further work.
-    grouped = materialize(
-        placed.where(F.isnotnull("component") | (F.col("records") > 1)).withColumn(
-            "component", F.coalesce("component", "page_id")
-        ),
-        "grouped-pages",
-    )
-    groups = grouped.groupBy("component").agg(
-        F.min("page_id").alias("group_id"), F.sum("records").alias("group_size")
-    )
-    group_of_page = spread_join(grouped, groups, ["component"], "page_id")
-    return spread_join(records, group_of_page, ["page_id"], "recipe_id", "left").select(
-        "recipe_id",
-        F.coalesce("group_id", "recipe_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+        pages = records.groupBy("page_id").agg(F.count("*").alias("records"))
+        placed = pages.join(components.withColumnRenamed("node", "page_id"), "page_id", "left")
+        # Most pages are a group of one record, which needs no further work.
+        grouped = placed.where(F.isnotnull("component") | (F.col("records") > 1))
+        grouped = work.store(grouped.withColumn("component", F.coalesce("component", "page_id")))
+        groups = grouped.groupBy("component").agg(
+            F.min("page_id").alias("group_id"),
+            F.sum("records").alias("group_size"),
+            F.count("*").alias("pages"),
+        )
+        of_page = spread_join(grouped, groups, ["component"], "page_id", counted_in="pages")
+        labelled = spread_join(
+            records, work.store(of_page), ["page_id"], "recipe_id", "left", counted_in="records"
+        ).select(
+            "recipe_id",
+            F.coalesce("group_id", "recipe_id").alias("group_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        )
+        return materialize(labelled, "groups")
 
 
-def _with_pages(recipes: DataFrame) -> DataFrame:
+def _with_pages(work: Workspace, recipes: DataFrame) -> DataFrame:
     """Each record's `page_id`: the smallest id with its url, or its own id if it has no url."""
-    url, image = (F.nullif(F.col(name), F.lit("")) for name in ("url", "image"))
-    records = recipes.select("recipe_id", url.alias("url"), fingerprint(image).alias("image"))
-    repeated_urls = (
-        records.where(F.isnotnull("url"))
-        .groupBy("url")
+    url, image = (fingerprint(F.nullif(F.col(name), F.lit(""))) for name in ("url", "image"))
+    # Records without a url each get a key of their own, so that they do not pile up in the join.
+    alone = F.when(url.isNull(), F.col("recipe_id")).alias("alone")
+    records = recipes.select("recipe_id", url.alias("url"), alone, image.alias("image"))
+    keys = ["url", "alone"]
+    repeated = work.store(
+        records.groupBy(*keys)
         .agg(F.min("recipe_id").alias("first_id"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
     )
-    return spread_join(records, repeated_urls, ["url"], "recipe_id", "left").select(
+    return spread_join(records, repeated, keys, "recipe_id", "left", counted_in="records").select(
         "recipe_id",
         F.coalesce("first_id", "recipe_id").alias("page_id"),
         F.isnotnull("url").alias("has_url"),
@@ -58,21 +62,17 @@ def _with_pages(recipes: DataFrame) -> DataFrame:
     )
 
 
-def _page_links(records: DataFrame, max_urls_per_image: int) -> DataFrame:
+def _page_links(work: Workspace, records: DataFrame, max_urls_per_image: int) -> DataFrame:
     """An edge from each page that shows a shared image to the first page that shows it."""
-    shown = records.where(F.isnotnull("image")).select("image", "page_id", "has_url")
-    shared = (
-        shown.groupBy("image")
-        .agg(
-            F.min("page_id").alias("first_page"),
-            F.max("page_id").alias("last_page"),
-            F.count_distinct(F.when(F.col("has_url"), F.col("page_id"))).alias("urls"),
-        )
-        .where((F.col("first_page") < F.col("last_page")) & (F.col("urls") <= max_urls_per_image))
+    shown = records.where(F.isnotnull("image")).select("image", "page_id", "has_url").distinct()
+    shared = shown.groupBy("image").agg(
+        F.min("page_id").alias("first_page"),
+        F.count("*").alias("pages"),
+        F.count_if("has_url").alias("urls"),
     )
+    shared = work.store(shared.where(F.col("pages") > 1))
     return (
-        spread_join(records, shared, ["image"], "recipe_id")
-        .where(F.col("page_id") != F.col("first_page"))
+        spread_join(shown, shared, ["image"], "page_id", counted_in="pages")
+        .where((F.col("urls") <= max_urls_per_image) & (F.col("page_id") != F.col("first_page")))
         .select(F.col("first_page").alias("a"), F.col("page_id").alias("b"))
-        .distinct()
     )

@@ -21,17 +21,23 @@ def spread_join(
     spread_by: ColumnOrName,
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    *,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join on `keys`, with null a key like any other, cutting the hot keys of `rows` into slices.
 
     A first pass over the key columns finds the hot keys. Their rows are dealt out to slices by a
     hash of `spread_by`, which should differ from row to row, and their `lookup` rows are copied to
     each slice. The result is that of a plain join, provided that `rows` reads the same both times.
+
+    The first pass is spared if `counted_in` names a column of `lookup` with each key's number of
+    rows. Keys that `lookup` lacks must then be rare.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError("the keys must have the same types on both sides, or their hashes differ")
     bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
-    hot = F.broadcast(_hot_buckets(rows, bucket, rows_per_slice))
+    counts = lookup.select(bucket, counted_in) if counted_in else rows.select(bucket, F.lit(1))
+    hot = F.broadcast(_hot_buckets(counts.toDF("_bucket", "count"), rows_per_slice))
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_slice(side: DataFrame, slice_id: Column) -> DataFrame:
@@ -46,9 +52,9 @@ def spread_join(
     return joined.drop("_slice", *partners.values())
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column, rows_per_slice: int) -> DataFrame:
+def _hot_buckets(counts: DataFrame, rows_per_slice: int) -> DataFrame:
     """The key buckets that need more than one slice: never more than `_BUCKETS` pairs of longs."""
-    sizes = rows.groupBy(bucket.alias("_bucket")).count()
+    sizes = counts.groupBy("_bucket").agg(F.sum("count").alias("count"))
     gathered = sizes.agg(
         F.collect_list(F.struct("_bucket", "count")).alias("sizes"),
         F.greatest(F.sum("count") / _MAX_SLICES, F.lit(rows_per_slice)).alias("slice_size"),
