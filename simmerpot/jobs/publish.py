@@ -10,25 +10,31 @@ from simmerpot.functions.difficulty import difficulty
 from simmerpot.operators.enrich import enrich
 from simmerpot.operators.reports import average, row_totals
 from simmerpot.sources.files import child
-from simmerpot.sources.sinks import write_table
+from simmerpot.sources.sinks import replace_partitions, write_table
 
 YEAR = "published_year"
 
 
 def publish(recipes: DataFrame, path: str) -> None:
-    """Write the whole table. Rows are not shuffled by year, so no year has to fit one task."""
-    write_table(enrich(recipes).withColumn(YEAR, published_year("datePublished")), path, YEAR)
+    """Write the whole table."""
+    write_table(_by_year(recipes), path, YEAR)
 
 
 def rebuild_year(recipes: DataFrame, path: str, year: str) -> None:
-    """Replace the folder of one year, even with nothing, and leave the others untouched."""
+    """Replace the folder of one year, even with nothing, and leave the others untouched.
+
+    If the rebuild fails, the year stays as it was.
+    """
     if not re.fullmatch(f"[0-9]{{4}}|{UNKNOWN_YEAR}", year):
         raise ValueError(f"year must be four digits or {UNKNOWN_YEAR!r}, not {year!r}")
     if year != UNKNOWN_YEAR:
         # Unlike the full test below, this one can skip parts of Parquet files.
         recipes = recipes.where(F.col("datePublished").startswith(year))
     of_year = recipes.where(published_year("datePublished") == year)
-    write_table(enrich(of_year), child(path, f"{YEAR}={year}"))
+    if of_year.isEmpty():
+        write_table(enrich(of_year).limit(0), child(path, f"{YEAR}={year}"))
+    else:
+        replace_partitions(_by_year(of_year), path, YEAR)
 
 
 def summarise_published(spark: SparkSession, path: str) -> DataFrame:
@@ -36,3 +42,9 @@ def summarise_published(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.schema(f"total_cook_time int, {YEAR} string").parquet(str(path))
     totals = stored.groupBy(YEAR, difficulty("total_cook_time").alias("difficulty"))
     return totals.agg(*row_totals()).select(YEAR, "difficulty", "recipe_count", average())
+
+
+def _by_year(recipes: DataFrame) -> DataFrame:
+    """Rebalancing joins small years and splits large ones, so the files follow the data's size."""
+    dated = recipes.withColumn(YEAR, published_year("datePublished"))
+    return enrich(dated.hint("rebalance", YEAR))

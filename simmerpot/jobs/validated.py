@@ -8,14 +8,14 @@ from simmerpot.functions.durations import is_duration
 from simmerpot.functions.text import is_blank
 from simmerpot.jobs.steps import REPORT
 from simmerpot.operators.enrich import enrich
-from simmerpot.operators.reports import average, row_totals
+from simmerpot.operators.reports import AVERAGE, average, row_totals
 from simmerpot.sources.files import child
-from simmerpot.sources.json_lines import parse_lines, read_lines, records
-from simmerpot.sources.scratch import cached
+from simmerpot.sources.json_lines import parse_lines, read_lines
 from simmerpot.sources.sinks import write_report, write_table
 
-ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
+LINES = "lines"
+ACCEPTED = f"{LINES}/verdict=accepted"
+QUARANTINE = f"{LINES}/verdict=quarantine"
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -31,37 +31,38 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_validated_etl(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Write `quarantine`, the enriched `accepted` recipes, and their `report.csv`.
+    """Write the enriched recipes to `ACCEPTED`, the other lines to `QUARANTINE`, and `report.csv`.
 
-    A rerun replaces all three.
+    The two folders are partitions of one table, so each line is parsed and written once and
+    nothing is cached. A rerun replaces all three.
     """
     is_rejected = F.isnotnull("reason")
-    # Each line is cached in one form only: as text if it is rejected, as fields if it is not.
+    # Each line is stored in one form only: as text if it is rejected, as fields if it is not.
     checked = validate_lines(read_lines(spark, input_path)).select(
+        F.when(is_rejected, "quarantine").otherwise("accepted").alias("verdict"),
         "reason",
         "file_name",
         F.when(is_rejected, F.col("line_text")).alias("line_text"),
         F.when(~is_rejected, F.col("record")).alias("record"),
     )
-    with cached(checked):
-        write_table(checked.where(is_rejected).drop("record"), child(output_path, QUARANTINE))
-        write_table(enrich(records(checked)), child(output_path, ACCEPTED))
-    report = _accepted_totals(spark, output_path).select("difficulty", average())
-    write_report(report, child(output_path, REPORT))
+    lines = enrich(checked.select("*", "record.*").drop("record"))
+    write_table(lines, child(output_path, LINES), partition_by="verdict")
+    accepted = _stored(spark, output_path).where(F.col("verdict") == "accepted")
+    totals = accepted.groupBy(difficulty("total_cook_time").alias("difficulty")).agg(*row_totals())
+    write_report(totals.select("difficulty", average()), child(output_path, REPORT))
 
 
 def read_outcomes(spark: SparkSession, output_path: str) -> DataFrame:
     """The stored lines per `outcome`: a reason for rejection, or the difficulty if accepted."""
-    rejects = spark.read.schema("reason string").parquet(child(output_path, QUARANTINE))
-    rejected = rejects.groupBy(F.col("reason").alias("outcome")).agg(
-        F.count("*").alias("line_count")
+    outcome = F.coalesce("reason", difficulty("total_cook_time")).alias("outcome")
+    totals = _stored(spark, output_path).groupBy(outcome, "verdict").agg(*row_totals())
+    return totals.select(
+        "outcome",
+        F.col("recipe_count").alias("line_count"),
+        F.when(F.col("verdict") == "accepted", average()).alias(AVERAGE),
     )
-    accepted = _accepted_totals(spark, output_path).select(
-        F.col("difficulty").alias("outcome"), F.col("recipe_count").alias("line_count"), average()
-    )
-    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def _accepted_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    accepted = spark.read.schema("total_cook_time int").parquet(child(output_path, ACCEPTED))
-    return accepted.groupBy(difficulty("total_cook_time").alias("difficulty")).agg(*row_totals())
+def _stored(spark: SparkSession, output_path: str) -> DataFrame:
+    reader = spark.read.schema("reason string, total_cook_time int, verdict string")
+    return reader.parquet(child(output_path, LINES))

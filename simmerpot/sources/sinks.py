@@ -21,6 +21,12 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     _replacing_writer(frame, path, partition_by).parquet(str(path))
 
 
+def replace_partitions(frame: DataFrame, path: str, key: str) -> None:
+    """Replace the folders `<key>=<value>` that `frame` has rows for, once all rows are written."""
+    writer = _replacing_writer(frame, path, key)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(str(path))
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write a summary of a few rows as a folder with one CSV file and a header.
 

@@ -3,12 +3,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from simmerpot.jobs.analysis import run_analysis
-from simmerpot.jobs.etl import run_etl
+from simmerpot.jobs.etl import run_etl, write_extract
 from simmerpot.jobs.multi_config import run_all_configs
 from simmerpot.jobs.publish import publish, rebuild_year, summarise_published
-from simmerpot.jobs.validated import run_validated_etl
+from simmerpot.jobs.validated import ACCEPTED, QUARANTINE, run_validated_etl
 from simmerpot.operators.enrich import DERIVED_COLUMNS
 from simmerpot.sources.json_lines import RECIPE_FIELDS
 from simmerpot.sources.settings import SettingsError
@@ -69,8 +70,8 @@ def test_main_job_writes_all_its_outputs(spark, landing, tmp_path, caplog):
     extract = spark.read.parquet(str(out / "ingredientsFiltered"))
     assert extract.columns == [*RECIPE_FIELDS, "rating", *DERIVED_COLUMNS]
     assert_rows(
-        extract.select("name", "rating", "ingredientsProcessed", "cookTimeProcessed.value"),
-        ("Stew", '{"stars":5}', ("1 lb BEEF", "salt"), 120),
+        extract.select("name", "rating.stars", "ingredientsProcessed", "cookTimeProcessed.value"),
+        ("Stew", 5, ("1 lb BEEF", "salt"), 120),
         ("Salad", None, ("beefsteak tomato",), 0),
     )
     assert_rows(spark.read.parquet(str(out / "malformed")).select("line_text"), (BROKEN_LINE,))
@@ -123,10 +124,10 @@ def test_strict_job_quarantines_with_the_first_reason(spark, landing, tmp_path):
     for _ in range(2):
         run_validated_etl(spark, landing, out)
 
-    quarantine = spark.read.parquet(str(out / "quarantine"))
+    quarantine = spark.read.parquet(str(out / QUARANTINE))
     assert_rows(quarantine.select("reason"), ("malformed",), ("no_name",), ("bad_cook_time",))
     assert quarantine.where("reason = 'malformed'").first().line_text == BROKEN_LINE
-    accepted = spark.read.parquet(str(out / "accepted"))
+    accepted = spark.read.parquet(str(out / ACCEPTED))
     assert_rows(accepted.select("name", "total_cook_time"), ("Stew", 130), ("Salad", 10))
     assert read_csv(out / "report.csv") == [HEADER, ["easy", "10.0"], ["hard", "130.0"]]
 
@@ -164,3 +165,22 @@ def test_rebuilding_a_year_touches_only_its_folder(spark, tmp_path):
     assert stored.columns == [*corrected.columns, *DERIVED_COLUMNS, "published_year"]
     with pytest.raises(ValueError):
         rebuild_year(corrected, tmp_path, "2023/..")
+
+
+def test_small_years_get_one_file_and_outlive_a_failed_rebuild(spark, tmp_path):
+    days = ({"datepublished": f"{2020 + number % 4}-01-01"} for number in range(80))
+    recipes = recipes_of(spark, *days).repartition(8)
+    publish(recipes, tmp_path)
+    files = set(tmp_path.glob("*/*.parquet"))
+    assert len(files) == 4
+
+    failing = recipes.withColumn("name", F.raise_error("datePublished").cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        rebuild_year(failing, tmp_path, "2023")
+    assert set(tmp_path.glob("*/*.parquet")) == files
+
+
+def test_the_columns_of_an_extract_do_not_depend_on_the_term(spark, landing, tmp_path):
+    for term in ("beef", "bread"):
+        write_extract(spark, landing, tmp_path / term, term)
+        assert ("rating", "struct<stars:bigint>") in spark.read.parquet(str(tmp_path / term)).dtypes
