@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from simmerpot.functions.arrays import offsets_of, owners_of, ranges_from
 from simmerpot.llm.words import Words, plain_words, small_batches

@@ -116,8 +116,9 @@ def _shared_anchors(
             f"{ROW_KEY_SCHEMA}, word long, anchor long",
         )
     )
-    uses = anchors.groupBy("anchor").agg(F.count("*").alias("uses"), F.bit_xor("row_id").alias("ids"))
-    shared = uses.where(F.col("uses") > 1).select("anchor", F.hash("uses", "ids").alias("sharers"))
+    sharers = F.hash(F.count("*"), F.bit_xor("row_id")).alias("sharers")
+    uses = anchors.groupBy("anchor").agg(F.count("*").alias("uses"), sharers)
+    shared = uses.where(F.col("uses") > 1).drop("uses")
     found = anchors.join(work.store(shared), "anchor").groupBy(*ROW_KEY)
     in_order = F.sort_array(F.collect_set(F.struct("word", "sharers")))
     return work.store(found.agg(in_order.alias("anchors")))
@@ -136,7 +137,8 @@ def _find_anchors(
         inside = at + length <= words.first[row + 1]
         at, row = at[inside], row[inside]
         hashes = window_hashes(words.hashes, length)[at].view(np.int64)
-        yield pa.record_batch(keys_at(batch, row) | {"word": at - words.first[row], "anchor": hashes})
+        anchors = {"word": at - words.first[row], "anchor": hashes}
+        yield pa.record_batch(keys_at(batch, row) | anchors)
 
 
 def _sign_paragraphs(

@@ -37,8 +37,9 @@ class Sentences(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
-        """Split in lower case. Signs inside a word are dropped, and `s p a c e d` letters joined."""
-        plain = pa.array(map(_plain, pc.utf8_lower(texts).cast(pa.binary()).to_pylist()), pa.string())
+        """Split in lower case. Signs inside words go, and `s p a c e d` letters are joined."""
+        lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
+        plain = pa.array(map(_plain, lowered), pa.string())
         odd = pc.match_substring_regex(plain, _NEEDS_REPAIR)
         repaired = pa.array(map(_repaired, plain.filter(odd).to_pylist()), pa.string())
         lines = pc.split_pattern(pc.replace_with_mask(plain, odd, repaired), "\n")

@@ -66,7 +66,7 @@ def similarity_classes(
     sets = work.store(_shingle_sets(texts, colliding, measure.shingle_words))
 
     links = work.store(_verified(members.select("pivot", "node"), sets, measure.percent))
-    components = connected_components(links)
+    components = connected_components(links, work)
     unsettled = _unsettled(work, members, components)
     prefixes = work.store(_prefixes(work, sets.join(unsettled, "node"), measure.percent))
     for propose in () if prefixes.isEmpty() else (_pairs_with_typical, _pairs_across_classes):
@@ -74,7 +74,7 @@ def similarity_classes(
         found = work.store(_verified(pairs, sets, measure.percent))
         if not found.isEmpty():
             links = links.union(found)
-            components = connected_components(links)
+            components = connected_components(links, work)
 
     placed = nodes.drop("keys").join(components, "node", "left")
     grouped = placed.where(F.isnotnull("component") | (F.col("copies") > 1))

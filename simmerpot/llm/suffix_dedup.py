@@ -113,7 +113,8 @@ def _find_anchors(
     """A row for each run of windows with one anchor, and the hash of the lead there."""
     overhang = anchoring.min_bytes - 1
     byte_hashes = scramble(np.arange(1, 257, dtype=np.uint64))
-    places, low_half = np.arange(_WINDOWS_PER_STEP + overhang, dtype=np.uint64), np.uint64(2**32 - 1)
+    places = np.arange(_WINDOWS_PER_STEP + overhang, dtype=np.uint64)
+    low_half = np.uint64(2**32 - 1)
 
     def runs(data: np.ndarray, offsets: np.ndarray, origin: int) -> np.ndarray:
         block = data[origin : origin + _WINDOWS_PER_STEP + overhang]

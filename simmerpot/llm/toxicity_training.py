@@ -205,8 +205,10 @@ def _log_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
 
 
-def _minimize(rows: np.ndarray, labels: np.ndarray, costs: np.ndarray, loss: Callable) -> np.ndarray:
-    """Newton's method on a loss with its two derivatives, plus half the squared norm of the weights.
+def _minimize(
+    rows: np.ndarray, labels: np.ndarray, costs: np.ndarray, loss: Callable
+) -> np.ndarray:
+    """Newton's method on a loss, given with two derivatives, plus half the weights' squared norm.
 
     The first column is the constant, whose weight is hardly held back.
     """

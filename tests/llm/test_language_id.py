@@ -9,7 +9,7 @@ LETTERS = {"aa": "abcä", "bb": "uvwж"}
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(n, prose(n, 80, letters), lang) for lang, letters in LETTERS.items() for n in range(60)]
+    rows = [(n, prose(n, 80, LETTERS[lang]), lang) for lang in LETTERS for n in range(60)]
     rows += [(1, None, "cc"), (2, "123", "dd"), (3, "some text", None)]
     return documents(spark, rows, "lang string")
 

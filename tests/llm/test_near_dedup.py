@@ -15,7 +15,9 @@ def brute_force(rows: list[tuple]) -> Counter:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     sets = [shingles(text, MEASURE.shingle_words) for _, text in rows]
     firsts = (rows[place][0] for place in first_of_class(sets, MEASURE.percent))
-    return Counter((i, len(own), first, i == first) for (i, _), own, first in zip(rows, sets, firsts))
+    return Counter(
+        (i, len(own), first, i == first) for (i, _), own, first in zip(rows, sets, firsts)
+    )
 
 
 @pytest.fixture

@@ -8,6 +8,7 @@ from tests.llm.corpus import runs_python
 from tests.support import frame
 
 TEMPLATE = ChatTemplate("<", ">", ";", trained_role="a")
+SCHEMA = "conv_id bigint, turn int, role string, text string"
 LONG = "é" * 200_000
 
 # For each id: the chosen and the rejected turns, and the prompt and completions that they give.
@@ -34,7 +35,7 @@ def turns(spark, side: int):
         for conv_id, case in CASES.items()
         for number, turn in enumerate(case[side])
     ]
-    table = frame(spark, rows[::-1] + rows[:3], "conv_id bigint, turn int, role string, text string")
+    table = frame(spark, rows[::-1] + rows[:3], SCHEMA)
     return table.withColumns({name: F.lit("extra") for name in ("side", "part", "chosen")})
 
 
@@ -58,6 +59,6 @@ def test_the_common_turns_are_rendered_once(spark, turns_per_row):
 
 def test_null_and_tied_turn_numbers_and_no_turns(spark):
     rows = [(1, 0, "u", "b"), (1, 0, "u", "a"), (1, None, "s", "first")]
-    chat = frame(spark, rows, "conv_id bigint, turn int, role string, text string")
+    chat = frame(spark, rows, SCHEMA)
     assert format_preferences(chat, chat, TEMPLATE).first().prompt == "<s>first;<u>a;<u>b;"
     assert format_preferences(chat.limit(0), chat.limit(0)).isEmpty()

@@ -31,13 +31,15 @@ def test_the_kernel_counts_gapped_subsequences():
         return sum(weight * theirs[key] for key, weight in subsequence_weights(one).items())
 
     words = ["banana", "bxanana", "a", "aaaaaa", "näh漢", "nab"]
-    cosines = [[product(a, b) / (product(a, a) * product(b, b)) ** 0.5 for b in words] for a in words]
+    products = np.array([[product(one, other) for other in words] for one in words])
+    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     found = Landmarks(words[:4]).kernel_times(words, np.eye(4))
-    assert found == pytest.approx(np.array(cosines)[:, :4] ** POWER, abs=1e-5)
+    assert found == pytest.approx(cosines[:, :4] ** POWER, abs=1e-5)
 
 
 def test_sentences_lose_no_word():
-    sentences = Sentences.of(pa.array(["A, b.c! D\u200be", None, "w " * 3 + "word " * 40, "x" * 30]))
+    texts = ["A, b.c! D\u200be", None, "w " * 3 + "word " * 40, "x" * 30]
+    sentences = Sentences.of(pa.array(texts))
     words = sentences.words.to_pylist()
     assert words == ["a", "bc", "de", *"www", *["word"] * 40, "x" * 24, "x" * 6]
     assert sentences.counts.tolist() == [2, 1, 32, 11, 2]
