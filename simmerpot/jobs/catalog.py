@@ -21,7 +21,7 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._pages = KeyedTable(spark, path, VERSION_SCHEMA, newest_versions)
+        self._pages = KeyedTable(spark, path, VERSION_SCHEMA, ["url"], newest_versions)
 
     def create(self, recipes: DataFrame) -> None:
         """Store the last exported record of each url, unless that was done before."""
@@ -35,7 +35,7 @@ class Catalog:
         self._pages.upsert(self._pages.next_id(), newest_versions(fetched_versions(updates)))
 
     def compact(self) -> None:
-        """Rewrite the catalog as one row per url, so that reading it needs no shuffle."""
+        """Rewrite the catalog as one row per url, for readers that know only Parquet."""
         self._pages.compact()
 
     def read(self) -> DataFrame:

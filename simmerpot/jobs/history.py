@@ -8,14 +8,15 @@ from simmerpot.operators.enrich import with_times
 from simmerpot.operators.ranking import latest_per_key
 from simmerpot.operators.skew import spread_join
 from simmerpot.operators.timelines import state_periods
-from simmerpot.sources.batch_tables import BatchTable
+from simmerpot.sources.batch_tables import KeyedTable
 from simmerpot.sources.files import child
 
 DELETED = "deleted"
 
 _SIGHTINGS = "url string, fetched_at timestamp, update_id bigint, page_state string"
 _PERIODS = (
-    "url string, valid_from timestamp, valid_to timestamp, page_state string, update_count bigint"
+    "url string, valid_from timestamp, valid_to timestamp, page_state string, update_count bigint, "
+    "revision bigint"
 )
 
 
@@ -23,38 +24,40 @@ class DifficultyHistory:
     """The periods in which each page was easy, medium, hard or deleted.
 
     A late update can split or join stored periods, so the state seen at every fetch is kept as
-    well. Each batch recomputes the periods of the pages it touches and carries the others over into
-    a new version of the table. Batches may come in any order, overlap or repeat.
+    well. Each batch recomputes and writes only the periods of the pages that it touches, as a new
+    revision of those pages. Batches may come in any order, overlap or repeat.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._sightings = BatchTable(spark, child(path, "sightings"), _SIGHTINGS)
-        self._periods = BatchTable(spark, child(path, "periods"), _PERIODS)
+        sightings, periods = child(path, "sightings"), child(path, "periods")
+        self._sightings = KeyedTable(spark, sightings, _SIGHTINGS, ["url"], _one_per_instant)
+        self._periods = KeyedTable(spark, periods, _PERIODS, ["url"], _last_revisions)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates, and finish any batch that a stop cut short."""
-        batch_id = self._sightings.last_id() + 1
+        batch_id = self._sightings.next_id()
         state = F.when(is_live(), F.col("difficulty")).otherwise(DELETED).alias("page_state")
         seen = with_times(page_fetches(updates)).select("url", "fetched_at", "update_id", state)
-        self._sightings.write(batch_id, seen.distinct())
-        self._periods.write(batch_id, self._current_periods())
+        self._sightings.upsert(batch_id, seen.distinct())
+
+        touched = self._sightings.changes.read(range(self._periods.next_id(), batch_id + 1))
+        periods = _periods_of(self._sightings.look_up(touched))
+        self._periods.upsert(batch_id, periods.withColumn("revision", F.lit(batch_id).cast("long")))
 
     def read(self) -> DataFrame:
         """One row per page and period; `valid_to` is null for a page's last period."""
-        return self._periods.read_version()
+        return self._periods.read().drop("revision")
+
+
+def _last_revisions(periods: DataFrame) -> DataFrame:
+    last = periods.groupBy("url").agg(F.max("revision").alias("revision"))
+    return spread_join(periods, last, ["url", "revision"], "valid_from", "semi")
+
 
-    def _current_periods(self) -> DataFrame:
-        reflected = self._periods.last_id()
-        if reflected < 0:
-            return _periods_of(self._sightings.read())
-        touched = self._sightings.read(self._sightings.batch_ids(after=reflected))
-        urls = touched.select("url").distinct()
-        affected = spread_join(self._sightings.read(), urls, ["url"], "update_id", "semi")
-        unaffected = spread_join(self.read(), urls, ["url"], "valid_from", "anti")
-        return unaffected.union(_periods_of(affected))
+def _one_per_instant(sightings: DataFrame) -> DataFrame:
+    return latest_per_key(sightings, ["url", "fetched_at"], ["update_id"])
 
 
 def _periods_of(sightings: DataFrame) -> DataFrame:
-    one_per_instant = latest_per_key(sightings, ["url", "fetched_at"], ["update_id"])
-    periods = state_periods(one_per_instant, "url", "fetched_at", "page_state")
+    periods = state_periods(_one_per_instant(sightings), "url", "fetched_at", "page_state")
     return periods.withColumnRenamed("event_count", "update_count")

@@ -18,7 +18,6 @@ def upsert_catalog(spark: SparkSession, data_dir: str, batches: int = 3) -> Data
     catalog.create(read_recipes(spark, data_dir))
     for batch in split_by_arrival(read_updates(spark, data_dir), batches):
         catalog.merge(batch)
-    catalog.compact()
     return with_times(catalog.read()).select(
         "url", "recipe_id", "update_id", "name", "total_cook_time", "difficulty"
     )

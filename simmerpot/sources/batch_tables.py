@@ -6,19 +6,22 @@ batch a second time changes nothing. Each table must have one writer at a time.
 
 Nothing is deleted here. Of a table of versions, only the last two are still read, the older one
 when a stream replays a batch. The same holds for the snapshots of a keyed table, together with the
-changes after the older of the two. A retention job may remove the rest.
+deltas and changes after the older of the two. A retention job may remove the rest.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from simmerpot.sources.files import child, is_file, list_names
+from simmerpot.sources.files import child, is_file, list_names, stored_bytes
 
 _PREFIX = "batch="
 _NO_BATCH = -1
+# Keys are hashed into this many cells, which bounds any set of cells that is broadcast.
+_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType | str
+    partition_by: str | None = None
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch unless it is stored already, and return the stored rows."""
@@ -36,7 +40,7 @@ class BatchTable:
             rows.write.save(format="noop", mode="append")
         else:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self.folder(batch_id), mode="overwrite")
+            writer.parquet(self.folder(batch_id), mode="overwrite", partitionBy=self.partition_by)
         return self.read([batch_id])
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
@@ -62,6 +66,10 @@ class BatchTable:
         """Whether the batch is complete."""
         return is_file(self.spark, child(self.folder(batch_id), "_SUCCESS"))
 
+    def size(self, batch_ids: Iterable[int]) -> int:
+        """The bytes that the given batches take up."""
+        return sum(stored_bytes(self.spark, self.folder(batch_id)) for batch_id in batch_ids)
+
     def folder(self, batch_id: int) -> str:
         """Where the batch is stored."""
         return child(self.path, f"{_PREFIX}{batch_id}")
@@ -77,10 +85,13 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
 
 
 class KeyedTable:
-    """One row per key, kept as a snapshot and the batches of changes since then.
+    """Rows by key, kept as a snapshot, a delta on top of it, and the batches of changes since.
 
     An upsert writes only its own rows. Every `compact_every` batches, the changes are folded into
-    a new snapshot. `combine` reduces any mix of rows of the table to one row per key.
+    a new delta. The snapshot is rewritten only once delta and changes reach `rewrite_share` of its
+    size. Even then, and on reading, only its rows with changed keys are shuffled.
+
+    `combine` reduces any mix of rows of the table to the current rows of each key.
     """
 
     def __init__(
@@ -88,37 +99,48 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
+        rewrite_share: float = 0.25,
     ) -> None:
         self.snapshots = BatchTable(spark, child(path, "snapshots"), schema)
+        self.deltas = BatchTable(spark, child(path, "deltas"), schema)
         self.changes = BatchTable(spark, child(path, "changes"), schema)
+        self._keys = keys
         self._combine = combine
         self._compact_every = compact_every
+        self._rewrite_share = rewrite_share
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Apply a batch of changes and return them as stored. New batch numbers must ascend."""
         if batch_id < self.next_id() and not self.changes.has(batch_id):
             raise ValueError(f"batch {batch_id} is older than the table at {self.changes.path}")
-        if len(self.changes.batch_ids(self.snapshots.last_id())) >= self._compact_every:
-            self.compact()
+        snapshot, delta, changes = self._current()
+        if len(changes) >= self._compact_every:
+            pending = self.deltas.size(delta) + self.changes.size(changes)
+            if pending >= self._rewrite_share * self.snapshots.size(snapshot):
+                self.compact()
+            else:
+                self.deltas.write(changes[-1], self._combine(self._read_pending(delta, changes)))
         return self.changes.write(batch_id, rows)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot_id = self.snapshots.last_id()
-        if snapshot_id != _NO_BATCH and self.changes.last_id() <= snapshot_id:
-            return self.snapshots.read([snapshot_id])
-        return self._combine(self.read_uncombined())
-
-    def read_uncombined(self, before: int | None = None) -> DataFrame:
-        """The rows from which `combine` gives the table, now or as it was before a batch.
-
-        Selecting keys from these before combining spares a shuffle of the whole table.
-        """
-        snapshot_id = self.snapshots.last_id(before)
-        pending = [i for i in self.changes.batch_ids(snapshot_id) if before is None or i < before]
-        return self.snapshots.read_version(snapshot_id + 1).union(self.changes.read(pending))
+        """The current rows of every key."""
+        snapshot, delta, changes = self._current()
+        stored, pending = self.snapshots.read(snapshot), self._read_pending(delta, changes)
+        if not snapshot:
+            return self._combine(pending)
+        if not (delta or changes):
+            return stored
+        changed = self._combine(self._by_cells(stored, pending, "semi").union(pending))
+        return self._by_cells(stored, pending, "anti").unionByName(changed)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows, not yet combined, of these keys and of a few others. They are not shuffled."""
+        snapshot, delta, changes = self._current()
+        rows = self.snapshots.read(snapshot).union(self._read_pending(delta, changes))
+        return self._by_cells(rows, keys, "semi")
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which any Parquet reader can use as it is."""
@@ -129,3 +151,22 @@ class KeyedTable:
     def next_id(self) -> int:
         """The lowest batch number above all that were used."""
         return max(self.snapshots.last_id(), self.changes.last_id()) + 1
+
+    def _current(self) -> tuple[list[int], list[int], list[int]]:
+        """The numbers of the snapshot, the delta and the changes that make up the table."""
+        snapshot, delta = self.snapshots.last_id(), self.deltas.last_id()
+        return (
+            [snapshot] if snapshot != _NO_BATCH else [],
+            [delta] if delta > snapshot else [],
+            self.changes.batch_ids(after=max(snapshot, delta)),
+        )
+
+    def _read_pending(self, delta: list[int], changes: list[int]) -> DataFrame:
+        return self.deltas.read(delta).union(self.changes.read(changes))
+
+    def _by_cells(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        cells = keys.select(self._cell().alias("_cell")).distinct()
+        return rows.join(F.broadcast(cells), self._cell() == F.col("_cell"), how)
+
+    def _cell(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), _CELLS)

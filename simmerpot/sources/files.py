@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below an existing `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of a file. Raises `ValueError` if it is longer than `max_bytes`."""
     file_system, location = locate(spark, path)

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from simmerpot.functions.difficulty import difficulty
-from simmerpot.jobs.steps import MALFORMED, REPORT
+from simmerpot.jobs.steps import REPORT
 from simmerpot.operators.enrich import enrich
 from simmerpot.operators.reports import average, report_from_totals, row_totals, running_totals
-from simmerpot.sources.batch_tables import BatchTable, append_batch
+from simmerpot.sources.batch_tables import BatchTable
 from simmerpot.sources.files import child
-from simmerpot.sources.json_lines import malformed_lines, parse_lines, records
-from simmerpot.sources.scratch import cached
+from simmerpot.sources.json_lines import parse_lines
 from simmerpot.sources.sinks import write_report
 from simmerpot.streaming.runner import start
 
-RECIPES = "recipes"
+LINES = "lines"
 
 _LEDGER = (
     "file_name string, load_date date, difficulty string, recipe_count bigint, minute_sum bigint"
@@ -23,7 +22,10 @@ _LEDGER = (
 
 
 def start_load(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append the enriched `recipes` and `malformed` lines of new files; refresh `report.csv`.
+    """Append the lines of new files to the table `lines`, and refresh `report.csv`.
+
+    Each batch has a folder per `kind`: "recipe" with the enriched fields, "malformed" with the
+    text, and "blank". So a line is parsed and written once, and a backlog needs no cache.
 
     The checkpoint decides which files are new. The table `loadedFiles` records them for people,
     with their totals, so the report never rereads the stored recipes.
@@ -31,12 +33,18 @@ def start_load(lines: DataFrame, folder: str, every: str | None = None) -> Strea
 
     def load(batch: DataFrame, batch_id: int) -> None:
         ledger = _ledger(batch.sparkSession, folder)
-        text_if_malformed = F.when(F.col("is_malformed"), F.col("line_text"))
-        with cached(parse_lines(batch).withColumn("line_text", text_if_malformed)) as parsed:
-            recipes = enrich(records(parsed, "file_name", "load_date"))
-            stored = append_batch(recipes, child(folder, RECIPES), batch_id)
-            append_batch(malformed_lines(parsed), child(folder, MALFORMED), batch_id)
-            ledger.write(batch_id, _totals_by_file(parsed, stored))
+        is_malformed = F.col("is_malformed")
+        kind = F.when(F.isnotnull("record"), "recipe").when(is_malformed, "malformed")
+        parsed = parse_lines(batch).select(
+            "file_name",
+            "load_date",
+            kind.otherwise("blank").alias("kind"),
+            F.when(is_malformed, F.col("line_text")).alias("line_text"),
+            "record.*",
+        )
+        enriched = enrich(parsed)
+        table = BatchTable(batch.sparkSession, child(folder, LINES), enriched.schema, "kind")
+        ledger.write(batch_id, _totals_by_file(table.write(batch_id, enriched)))
         totals = ledger.read().where(F.isnotnull("difficulty"))
         write_report(report_from_totals(totals), child(folder, REPORT))
 
@@ -56,12 +64,12 @@ def read_load_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _totals_by_file(lines: DataFrame, recipes: DataFrame) -> DataFrame:
-    """The totals per file and difficulty. A row without difficulty stands for the file itself."""
-    band = difficulty("total_cook_time").alias("difficulty")
-    totals = recipes.groupBy("file_name", "load_date", band).agg(*row_totals())
-    files = lines.select("file_name", "load_date").distinct().withColumn("recipe_count", F.lit(0))
-    return totals.unionByName(files, allowMissingColumns=True)
+def _totals_by_file(lines: DataFrame) -> DataFrame:
+    """The totals per file and difficulty. Lines that are no recipes leave a row without either."""
+    band = F.when(F.col("kind") == "recipe", difficulty("total_cook_time")).alias("difficulty")
+    totals = lines.groupBy("file_name", "load_date", band).agg(*row_totals())
+    recipes = F.when(F.isnotnull("difficulty"), F.col("recipe_count")).otherwise(0)
+    return totals.withColumn("recipe_count", recipes)
 
 
 def _ledger(spark: SparkSession, folder: str) -> BatchTable:

@@ -61,7 +61,7 @@ def _fullest(hours: DataFrame) -> DataFrame:
 
 
 def _hours(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, child(folder, "hours"), _SCHEMA, _fullest)
+    return KeyedTable(spark, child(folder, "hours"), _SCHEMA, ["site", "window_start"], _fullest)
 
 
 def _alerts(spark: SparkSession, folder: str) -> BatchTable:

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from simmerpot.functions.durations import is_duration
 from simmerpot.operators.catalog import is_live, page_fetches
 from simmerpot.operators.feed import match_fixes
-from simmerpot.operators.skew import spread_join
-from simmerpot.sources.batch_tables import BatchTable, KeyedTable
+from simmerpot.sources.batch_tables import KeyedTable
 from simmerpot.sources.files import child
 from simmerpot.streaming.runner import start
 
@@ -27,10 +26,11 @@ def start_fix_matching(
     reach = within_hours * 3600
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log = BatchTable(batch.sparkSession, child(folder, "fetches"), _FETCHES)
-        fetches = log.write(batch_id, batch.distinct())
-        if earlier := [i for i in log.batch_ids() if i < batch_id]:
-            fetches = fetches.union(_near(log.read(earlier), fetches, reach)).distinct()
+        path = child(folder, "fetches")
+        log = KeyedTable(batch.sparkSession, path, _FETCHES, ["url"], lambda rows: rows.distinct())
+        fetches = log.upsert(batch_id, batch.distinct())
+        if batch_id > 0:
+            fetches = _near(log, fetches, reach).distinct()
         _fixes(batch.sparkSession, folder).upsert(batch_id, match_fixes(fetches, reach))
 
     checks = page_fetches(updates.where(is_live())).select(
@@ -44,13 +44,12 @@ def read_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return _fixes(spark, folder).read()
 
 
-def _near(stored: DataFrame, arrived: DataFrame, seconds: int) -> DataFrame:
+def _near(log: KeyedTable, arrived: DataFrame, seconds: int) -> DataFrame:
     """The stored fetches of the arrived urls. Fixed time limits let the scan skip old files."""
     time = F.unix_seconds("fetched_at")
     limits = arrived.agg(F.min(time) - seconds, F.max(time) + seconds + 1).first()
     first, last = (F.timestamp_seconds(F.lit(limit).cast("long")) for limit in limits)
-    recent = stored.where(F.col("fetched_at").between(first, last))
-    return spread_join(recent, arrived.select("url").distinct(), ["url"], "update_id", "semi")
+    return log.look_up(arrived).where(F.col("fetched_at").between(first, last))
 
 
 def _fixes(spark: SparkSession, folder: str) -> KeyedTable:
@@ -58,4 +57,4 @@ def _fixes(spark: SparkSession, folder: str) -> KeyedTable:
         errors = fixes.groupBy("update_id", "url", "error_at")
         return errors.agg(F.min("fixed_at").alias("fixed_at"))
 
-    return KeyedTable(spark, child(folder, "fixes"), _FIXES, earliest)
+    return KeyedTable(spark, child(folder, "fixes"), _FIXES, ["update_id"], earliest)

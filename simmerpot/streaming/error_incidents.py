@@ -56,4 +56,4 @@ def _bursts(spark: SparkSession, folder: str) -> KeyedTable:
     def fullest(bursts: DataFrame) -> DataFrame:
         return latest_per_key(bursts, ["site", "slot_start"], ["error_count"])
 
-    return KeyedTable(spark, child(folder, "bursts"), _SCHEMA, fullest)
+    return KeyedTable(spark, child(folder, "bursts"), _SCHEMA, ["site", "slot_start"], fullest)

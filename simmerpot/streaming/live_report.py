@@ -1,48 +1,63 @@
 """The difficulty report over the newest version of every fetched page, kept current."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from simmerpot.functions.difficulty import difficulty, rounded_mean
 from simmerpot.operators.catalog import is_live, page_fetches
 from simmerpot.operators.enrich import with_times
-from simmerpot.operators.ranking import latest_per_key
 from simmerpot.operators.reports import AVERAGE, with_match
-from simmerpot.sources.batch_tables import BatchTable, KeyedTable
+from simmerpot.sources.batch_tables import BatchTable
 from simmerpot.sources.files import child
 from simmerpot.sources.settings import DEFAULT_TERM
 from simmerpot.streaming.runner import start
 
-# `total` is null for a deleted page.
-_PAGES = "url string, fetched_at timestamp, update_id bigint, total int, is_match boolean"
+# Of two versions, the greater one in this order of fields is the newer.
+_VERSION = "fetched_at long, update_id long, total int, is_match int"
+_DELETED = -1
+_MOVE_COLUMNS = pd.Index(["total", "is_match", "sign"])
+_MOVES = ", ".join(f"{name} int" for name in _MOVE_COLUMNS)
 _REPORT = "difficulty string, page_count bigint, match_count bigint, minute_sum bigint"
-_VERSION = ("fetched_at", "update_id")
 
 
 def start_live_report(
     updates: DataFrame, folder: str, term: str = DEFAULT_TERM, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the tables `pages`, with each url's newest version or deletion, and `report` current.
+    """Keep the table `report` current. The stream's state has each url's newest version.
 
-    A batch moves the report only by the pages it replaces: the new version is added to its band and
-    the old one is taken out of its own.
+    A batch touches the state of its own urls only, and moves the report by the pages it replaces:
+    the new version is added to its band and the old one is taken out of its own.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        pages = KeyedTable(batch.sparkSession, child(folder, "pages"), _PAGES, _newest)
-        report = _report(batch.sparkSession, folder)
-        arrived = pages.upsert(batch_id, _newest(batch))
-        known = _newest(pages.read_uncombined(before=batch_id).join(arrived, "url", "semi"))
-        parts = report.read_version(before=batch_id).unionByName(_moves(known, arrived))
+    def add(moves: DataFrame, batch_id: int) -> None:
+        report, sign = _report(moves.sparkSession, folder), F.col("sign")
+        changes = moves.where(F.col("total") != _DELETED).select(
+            difficulty("total"), sign, sign * F.col("is_match"), sign * F.col("total")
+        )
         sums = (F.sum(name).alias(name) for name in ("page_count", "match_count", "minute_sum"))
-        added = parts.groupBy("difficulty").agg(*sums)
+        added = report.read_version(before=batch_id).union(changes).groupBy("difficulty").agg(*sums)
         report.write(batch_id, added.where(F.col("page_count") > 0))
 
-    total = F.when(is_live(), F.col("total_cook_time")).alias("total")
-    versions = with_match(with_times(page_fetches(updates)), term)
-    writer = versions.select("url", *_VERSION, total, "is_match").writeStream.foreachBatch(apply)
-    return start(updates.sparkSession, writer, folder, every)
+    versions = with_match(with_times(page_fetches(updates)), term).select(
+        "url",
+        F.unix_micros("fetched_at").alias("fetched_at"),
+        "update_id",
+        F.when(is_live(), F.col("total_cook_time")).otherwise(_DELETED).alias("total"),
+        F.col("is_match").cast("int"),
+    )
+    moves = (
+        versions.mapInPandas(_newest_nearby, versions.schema)
+        .select("url", F.array(versions.columns[1:]).alias("version"))
+        .groupBy("url")
+        .applyInPandasWithState(_replace, _MOVES, _VERSION, "append", GroupStateTimeout.NoTimeout)
+    )
+    return start(updates.sparkSession, moves.writeStream.foreachBatch(add), folder, every)
 
 
 def read_live_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,28 +67,21 @@ def read_live_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("difficulty", "page_count", "match_count", average)
 
 
-def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What the arrived versions that are newer than the known ones add to the report."""
-    version = F.struct(*_VERSION, "total", "is_match")
-    replaced = (
-        arrived.select("url", version.alias("new"))
-        .join(known.select("url", version.alias("old")), "url", "left")
-        .where(F.isnull("old") | (F.col("new") > F.col("old")))
-    )
-    moves = replaced.select(
-        F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("page", "sign")
-    )
-    sign, total = F.col("sign"), F.col("page.total")
-    return moves.where(total.isNotNull()).select(
-        difficulty(total).alias("difficulty"),
-        sign.alias("page_count"),
-        (sign * F.col("page.is_match").cast("int")).alias("match_count"),
-        (sign * total).alias("minute_sum"),
-    )
+def _newest_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin versions out where they are read, so that a hot url does not flood its one task."""
+    for batch in batches:
+        yield batch.sort_values(["fetched_at", "update_id"]).drop_duplicates("url", keep="last")
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["url"], _VERSION)
+def _replace(
+    _url: tuple, rows: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    new = max(tuple(version.tolist()) for batch in rows for version in batch["version"])
+    old = state.getOption
+    if old is None or new > old:
+        state.update(new)
+        moves = [(*new[2:], 1), (*old[2:], -1)] if old else [(*new[2:], 1)]
+        yield pd.DataFrame(np.array(moves, np.int32), columns=_MOVE_COLUMNS)
 
 
 def _report(spark: SparkSession, folder: str) -> BatchTable:

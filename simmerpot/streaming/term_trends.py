@@ -10,7 +10,6 @@ from simmerpot.operators.reports import added_totals, average, row_totals
 from simmerpot.operators.terms import with_term_ids
 from simmerpot.sources.batch_tables import KeyedTable
 from simmerpot.sources.files import child
-from simmerpot.sources.scratch import cached
 from simmerpot.streaming.runner import first_deliveries, start
 
 _SCHEMA = "day timestamp, term_id bigint, recipe_count bigint, minute_sum bigint"
@@ -22,20 +21,19 @@ def start_trends(
     """Keep the table `days` current: the totals of each term and UTC day.
 
     Windows are made from these totals, so an update is counted once rather than once per window.
+    The terms are read when the stream starts.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            totals = (
-                with_term_ids(batch, terms, key="update_id")
-                .withColumn("term_id", F.explode("term_ids"))
-                .groupBy(F.window("fetched_at", "1 day").start.alias("day"), "term_id")
-                .agg(*row_totals())
-            )
-            _days(batch.sparkSession, folder).upsert(batch_id, totals)
-
-    recipes = with_times(recipe_fetches(updates)).select(
-        "update_id", "fetched_at", "ingredients", "total_cook_time"
+        totals = (
+            batch.withColumn("term_id", F.explode("term_ids"))
+            .groupBy(F.window("fetched_at", "1 day").start.alias("day"), "term_id")
+            .agg(*row_totals())
+        )
+        _days(batch.sparkSession, folder).upsert(batch_id, totals)
+
+    recipes = with_term_ids(with_times(recipe_fetches(updates)), terms).select(
+        "update_id", "fetched_at", "term_ids", "total_cook_time"
     )
     writer = first_deliveries(recipes).writeStream.foreachBatch(add)
     return start(updates.sparkSession, writer, folder, every)
@@ -54,4 +52,4 @@ def _days(spark: SparkSession, folder: str) -> KeyedTable:
     def added(totals: DataFrame) -> DataFrame:
         return totals.groupBy("day", "term_id").agg(*added_totals())
 
-    return KeyedTable(spark, child(folder, "days"), _SCHEMA, added)
+    return KeyedTable(spark, child(folder, "days"), _SCHEMA, ["day", "term_id"], added)

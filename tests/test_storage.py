@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simmerpot.sources.batch_tables import BatchTable, KeyedTable
-from simmerpot.sources.scratch import materialize, scratch_folder
+from simmerpot.sources.scratch import Workspace, materialize, scratch_folder
 from tests.support import assert_rows, frame
 
 SCHEMA = "key string, amount bigint"
@@ -42,6 +42,32 @@ def test_one_machine_gets_a_folder_of_its_own_if_none_is_set(tmp_path, monkeypat
     assert Path(first).is_relative_to(tmp_path)
 
 
+def test_a_workspace_releases_its_own_tables_only(spark):
+    with Workspace(spark, "steps") as work:
+        passing = work.store(spark.range(3))
+        lasting = materialize(passing, "result")
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
+
+
+def test_small_batches_neither_shuffle_nor_rewrite_a_large_snapshot(spark, tmp_path):
+    combined = []
+
+    def counting(rows):
+        combined.append(rows.count())
+        return added(rows)
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], counting, compact_every=2)
+    table.snapshots.write(0, spark.range(50_000).selectExpr("string(id) AS key", "id AS amount"))
+    for batch_id in range(1, 6):
+        table.upsert(batch_id, frame(spark, [("7", 1), ("new", 1)], SCHEMA))
+
+    assert (table.snapshots.batch_ids(), table.deltas.batch_ids()) == ([0], [2, 4])
+    rows = dict(table.read().collect())
+    assert (len(rows), rows["6"], rows["7"], rows["new"]) == (50_001, 6, 12, 5)
+    assert max(combined) < 10
+
+
 def test_a_batch_is_written_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     assert table.read().isEmpty()
@@ -67,13 +93,13 @@ def test_an_unfinished_batch_is_unseen_and_then_replaced(spark, tmp_path):
 
 
 def test_compaction_and_replays_do_not_change_a_keyed_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, added, compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], added, compact_every=2)
     for batch_id in [0, 1, 1, 2, 4, 4, 5, 2]:
         table.upsert(batch_id, frame(spark, [("a", 1)], SCHEMA))
 
     assert table.snapshots.batch_ids() == [1, 4]
     assert_rows(table.read(), ("a", 5))
-    assert_rows(added(table.read_uncombined(before=4)), ("a", 3))
+    assert_rows(added(table.look_up(frame(spark, [("a",)], "key string"))), ("a", 5))
     table.compact()
     assert_rows(spark.read.parquet(table.snapshots.folder(5)), ("a", 5))
     with pytest.raises(ValueError, match="older"):

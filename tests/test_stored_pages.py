@@ -84,6 +84,8 @@ def test_a_late_update_splits_a_stored_period(spark, tmp_path):
         ("a", at(hours=3), None, "easy", 1),
         other_page,
     )
+    written = spark.read.parquet(str(tmp_path / "periods" / "changes" / "batch=1"))
+    assert_rows(written.select("url").distinct(), ("a",))
 
 
 def test_history_survives_shuffled_batches_and_a_stop(spark, awkward_dir, tmp_path):
@@ -92,7 +94,7 @@ def test_history_survives_shuffled_batches_and_a_stop(spark, awkward_dir, tmp_pa
     history = DifficultyHistory(spark, str(tmp_path))
     history.apply(table(spark, "recipe_updates", feed[:300]))
     history.apply(table(spark, "recipe_updates", feed[250:-10]))
-    (tmp_path / "periods" / "batch=1" / "_SUCCESS").unlink()
+    (tmp_path / "periods" / "changes" / "batch=1" / "_SUCCESS").unlink()
     history.apply(table(spark, "recipe_updates", feed[-10:]))
 
     expected = run_sql(cross_check_sql(pages.difficulty_history), awkward_dir)

@@ -118,7 +118,7 @@ def run_in_two_parts(spark, start, data_dir: str, tmp_path: Path) -> Path:
     land(landing, [line for line in lines if line["file_name"] in ("f4", "f5")])
     start(stream_lines(spark, landing), str(folder)).awaitTermination()
     forget_commit(folder, 0)
-    (folder / "malformed" / "batch=0" / "_SUCCESS").unlink()
+    (folder / ("lines" if start is start_load else "malformed") / "batch=0" / "_SUCCESS").unlink()
     land(landing, lines)
     start(stream_lines(spark, landing, files_per_batch=4), str(folder)).awaitTermination()
     return folder
@@ -147,8 +147,9 @@ def test_incremental_load_takes_each_file_once(spark, awkward_dir, tmp_path):
     report = read_load_report(spark, str(folder))
     assert rows_of(report) == expected(loads.incremental_load_job, awkward_dir)
     audit = run_sql(cross_check_sql(deliveries.file_audit), awkward_dir).to_pydict()
-    assert stored_count(spark, folder / "recipes") == sum(audit["recipe_count"])
-    assert stored_count(spark, folder / "malformed") == sum(audit["malformed_count"])
+    kinds = spark.read.parquet(str(folder / "lines")).groupBy("kind").count()
+    names = ("recipe", "malformed", "blank")
+    assert_rows(kinds, *((kind, sum(audit[f"{kind}_count"])) for kind in names))
     loaded = read_loaded_files(spark, str(folder)).collect()
     assert {Path(row.file_name).name: row.recipe_count for row in loaded} == dict(
         zip(audit["file_name"], audit["recipe_count"])
