@@ -65,18 +65,20 @@ def time_histogram(recipes: DataFrame, step: int = 5) -> DataFrame:
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = used.withColumns(
         {
+            "since": F.when(F.row_number().over(ascending) == 1, 0).otherwise(start),
             "until": F.coalesce(F.lead(start).over(ascending) - step, start),
-            "cumulative_share": F.sum(count).over(ascending) / F.sum(count).over(everything),
+            "share": F.sum(count).over(ascending) / F.sum(count).over(everything),
         }
     )
-    buckets = spans.withColumn("bucket_start", F.explode(F.sequence(start, "until", F.lit(step))))
+    buckets = spans.withColumn("bucket_start", F.explode(F.sequence("since", "until", F.lit(step))))
+    is_leading = F.col("bucket_start") < start
     return buckets.select(
         "bucket_start",
         *(
             F.when(F.col("bucket_start") == start, F.col(name)).otherwise(0).alias(name)
             for name in ("recipe_count", "error_count")
         ),
-        "cumulative_share",
+        F.when(is_leading, 0.0).otherwise(F.col("share")).alias("cumulative_share"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from simmerpot.functions.columns import with_costly_column
 from simmerpot.functions.numbers import finite_number
 from simmerpot.functions.text import has_term
 from simmerpot.operators.enrich import with_times
@@ -37,7 +38,10 @@ def search(
     for term in forbidden:
         wanted &= ~has_term("ingredients", term)
     found = with_times(recipes.where(wanted))
-    return found if max_minutes is None else found.where(F.col("total_cook_time") <= max_minutes)
+    if max_minutes is None:
+        return found
+    total = F.col("total_cook_time")
+    return with_costly_column(found, "total_cook_time", total).where(total <= max_minutes)
 
 
 def where_any(frame: DataFrame, list_column: str, test: Callable[[Column], Column]) -> DataFrame:

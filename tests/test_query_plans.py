@@ -44,7 +44,13 @@ def test_row_by_row_queries_take_one_scan_and_no_shuffle(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [durations.enrich_recipes, durations.site_error_rates, terms.quickest_per_term]
+    "query",
+    [
+        durations.enrich_recipes,
+        durations.site_error_rates,
+        terms.quickest_per_term,
+        ingredients.search_with_exclusions,
+    ],
 )
 def test_each_duration_is_parsed_once(plan_of, query):
     assert plan_of(query).count("aggregate(regexp_extract_all") == 2
@@ -53,7 +59,7 @@ def test_each_duration_is_parsed_once(plan_of, query):
 @pytest.mark.parametrize("query", [deliveries.scan_json, deliveries.file_audit])
 def test_json_lines_are_parsed_again_only_to_check_a_number(plan_of, query):
     _, between_parses, _ = plan_of(query).split("from_json(")
-    assert "CASE WHEN exists(" in between_parses
+    assert "CASE WHEN greatest(" in between_parses
 
 
 def test_terms_are_searched_once(plan_of):
