@@ -1,12 +1,13 @@
 """Strict reading of text that should hold one JSON object.
 
-Every job decides through `_unwrapped` what counts as an object, so that recipes, malformed lines
+Every job decides through `_only_value` what counts as an object, so that recipes, malformed lines
 and blank lines always add up to the input. Spark's JSON file source cannot promise that: it drops
 whatever follows an object, and turns an array into any number of rows.
 """
 
+import json
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,27 +31,42 @@ _TEXT_BY_NAME = MapType(StringType(), StringType())
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
 _SEALED_NUMBER = rf'"?{_SEAL}([-+.\deE]++)"?'
-_MAY_HOLD_NUMBER = r'^(?:[\[{]|0\z|-?\d++\.\d|"-?Infinity)'
-
-
-def with_object(frame: DataFrame, name: str, text: ColumnOrName, fields: StructType) -> DataFrame:
+_LONGEST_DOUBLE = 25
+# Numbers that read back as they are written, and a value that is any other number.
+_STABLE_NUMBER = r"\d++|\d{1,7}\.(?:0|\d{0,2}[1-9])"
+_UNSTABLE_VALUE = rf"[:,\[]\s*+(?!(?:{_STABLE_NUMBER})\s*+[,\]}}])-?\d[-+.\deE]*+\s*+[,\]}}]"
+
+
+def with_object(
+    frame: DataFrame,
+    name: str,
+    text: ColumnOrName,
+    fields: StructType,
+    reserved: Collection[str] = (),
+) -> DataFrame:
     """Add the struct `name` with these fields; it is null unless `text` is one JSON object.
 
     Names are case-sensitive, and missing fields and JSON null give null. A string field takes any
     value: strings unescaped, and others as their JSON text, with numbers spelled as they were
-    written. So a field whose type drifts loses nothing. Leading byte-order marks are ignored.
+    written. So a field whose type drifts loses nothing. The first field must be such a string.
+    Leading byte-order marks are ignored.
+
+    Spark's own names ignore case. So a name that is empty, `reserved`, or equal to another but for
+    case gets underscores at its end.
     """
-    read = with_costly_column(frame, name, _wrapped(text, fields))
-    read = with_costly_column(read, name, _unwrapped(F.col(name)).dropFields(_SEAL))
+    result = _with_distinct_names(fields, reserved)
+    first, listed = result.names[0], F.col(name)
+    read = frame.withColumn(name, _wrapped(text, fields, fields.names[0]))
+    values = listed[_SEAL].cast(ArrayType(result))
+    read = read.withColumn(name, _only_value(listed, values, first))
 
     # Spark prints a number by way of a double, which turns 2.50 into 2.5. The few lines in which
     # that may have happened are read again, with their numbers in quotes.
-    by_place = _with_numbered_names(fields)
     quoted = F.regexp_replace(_without_mark(text), _UP_TO_NUMBER, f'$1"{_SEAL}$2"')
-    again = F.from_json(quoted, _as_text(fields)).cast(_as_text(by_place))
-    exact = _let(again, lambda record: _restored(record, by_place)).cast(fields)
-    in_doubt = _in_doubt(F.col(name).cast(by_place), by_place)
-    return with_costly_column(read, name, F.when(in_doubt, exact).otherwise(F.col(name)))
+    again = F.from_json(quoted, _as_text(fields)).cast(_as_text(result))
+    in_doubt = _in_doubt(F.col(name), result) & as_column(text).rlike(_UNSTABLE_VALUE)
+    exact = F.when(in_doubt, _let(again, lambda record: _restored(record, result)).cast(result))
+    return with_costly_column(read, name, exact.otherwise(F.col(name)))
 
 
 def text_fields(*names: str) -> StructType:
@@ -76,7 +92,8 @@ def typed_fields(text: ColumnOrName) -> Column:
 
     A field given twice appears once, with its last value.
     """
-    fields = _let(_wrapped(mark_strings(text), _TEXT_BY_NAME), _unwrapped)
+    wrapped = _wrapped(mark_strings(text), _TEXT_BY_NAME, "end")
+    fields = _let(wrapped, lambda listed: _only_value(listed, listed[_SEAL], "end"))
     return F.transform(_let(F.reverse(F.map_entries(fields)), _first_of_each_key), _describe_entry)
 
 
@@ -85,20 +102,21 @@ def _without_mark(text: ColumnOrName) -> Column:
     return F.when(text.startswith(mark), F.ltrim(text, mark)).otherwise(text)
 
 
-def _wrapped(text: ColumnOrName, as_type: StructType | MapType) -> Column:
+def _wrapped(text: ColumnOrName, as_type: DataType, sealed_field: str) -> Column:
     # `from_json` stops after the first value. Inside a list, whatever follows the object is read
     # too, so two recipes glued together are reported instead of losing the second.
-    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":""}}]}}')
-    if isinstance(as_type, StructType):
-        as_type = StructType([*as_type, *text_fields(_SEAL)])
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f",{json.dumps({sealed_field: _SEAL})}]}}")
     schema = StructType().add(_SEAL, ArrayType(as_type)).add("unreadable", "string")
-    return F.from_json(F.concat(opening, _without_mark(text), closing), schema, _STRICT)
+    # A failed parse costs as much as twenty good ones, and most would fail for a missing end.
+    may_be_whole = as_column(text).endswith("}") | (F.right(text, F.lit(1)) <= " ")
+    listed = F.when(may_be_whole, F.concat(opening, _without_mark(text), closing))
+    return F.from_json(listed, schema, _STRICT)
 
 
-def _unwrapped(wrapped: Column) -> Column:
+def _only_value(wrapped: Column, values: Column, sealed_field: str) -> Column:
     """The text's object, if the sealed end of the list follows it directly."""
-    is_whole = wrapped["unreadable"].isNull() & F.get(wrapped[_SEAL], 1)[_SEAL].isNotNull()
-    return F.when(is_whole, F.get(wrapped[_SEAL], 0))
+    is_whole = wrapped["unreadable"].isNull() & (F.get(values, 1)[sealed_field] == _SEAL)
+    return F.when(is_whole, F.get(values, 0))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -106,14 +124,19 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _with_numbered_names(kind: DataType) -> DataType:
-    """The same type with plain field names, since JSON names may differ in nothing but case."""
-    if isinstance(kind, StructType):
-        types = (_with_numbered_names(field.dataType) for field in kind)
-        return StructType([StructField(f"f{place}", own) for place, own in enumerate(types)])
+def _with_distinct_names(kind: DataType, reserved: Collection[str] = ()) -> DataType:
     if isinstance(kind, ArrayType):
-        return ArrayType(_with_numbered_names(kind.elementType))
-    return kind
+        return ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    taken, renamed = {"", *map(str.lower, reserved)}, StructType()
+    for field in kind:
+        name = field.name
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        renamed.add(name, _with_distinct_names(field.dataType))
+    return renamed
 
 
 def _as_text(kind: DataType) -> DataType:
@@ -130,7 +153,9 @@ def _in_doubt(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         return F.exists(value, lambda element: _in_doubt(element, kind.elementType))
     if isinstance(kind, StringType):
-        return F.substring(value, 1, 12).rlike(_MAY_HOLD_NUMBER)
+        is_short = F.octet_length(value) <= _LONGEST_DOUBLE
+        is_double = is_short & (value.contains(".") | value.isin("0", '"Infinity"', '"-Infinity"'))
+        return is_double | value.startswith("[") | value.startswith("{")
     return F.lit(False)
 
 

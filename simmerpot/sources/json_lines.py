@@ -28,8 +28,8 @@ RECIPE_FIELDS = (
     "description",
 )
 
-# Inference skips a field whose name is empty, so this stands in for such a name meanwhile.
-_NO_NAME = "\uffff"
+# Inference overlooks empty names and empty strings, so they get this filling meanwhile.
+_FILLING = "\uffff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +88,7 @@ def infer_fields(lines: DataFrame) -> StructType:
     spark = lines.sparkSession
     texts = parse_lines(lines, ["name"]).where(F.isnotnull("record")).select("line_text")
     text = F.ltrim("line_text", F.lit(BYTE_ORDER_MARK))
-    texts = texts.select(F.replace(text, F.lit('"":'), F.lit(f'"{_NO_NAME}":')))
+    texts = texts.select(F.replace(text, F.lit('""'), F.lit(f'"{_FILLING}"')))
     # PySpark offers inference only for files, whose malformed lines would add fields, and for
     # RDDs, which would take every line through Python.
     strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
@@ -102,12 +102,9 @@ def typed_records(
 ) -> DataFrame:
     """The recipes among `lines`, with a column for each of the fields, however many there are.
 
-    Column names ignore case. So a name that is empty, `reserved`, or equal to another but for case
-    gets underscores at its end.
+    No column gets a `reserved` name; see `with_object`.
     """
-    found = with_object(lines, "record", "line_text", fields).where(F.isnotnull("record"))
-    storable = F.col("record").cast(_with_distinct_names(fields, reserved))
-    return found.select(storable.alias("record")).select("record.*")
+    return records(with_object(lines, "record", "line_text", fields, reserved))
 
 
 def field_as_text(recipes: DataFrame, name: str) -> Column:
@@ -132,23 +129,6 @@ def _without_repeats(kind: DataType) -> DataType:
         return kind
     types = {}
     for field in kind:
-        name, own = field.name.removesuffix(_NO_NAME), _without_repeats(field.dataType)
+        name, own = field.name.removesuffix(_FILLING), _without_repeats(field.dataType)
         types[name] = own if types.get(name, own) == own else StringType()
     return StructType([StructField(name, own) for name, own in types.items()])
-
-
-def _with_distinct_names(kind: DataType, reserved: Collection[str] = ()) -> DataType:
-    if isinstance(kind, ArrayType):
-        return ArrayType(_with_distinct_names(kind.elementType))
-    if not isinstance(kind, StructType):
-        return kind
-    taken, stored_as = {"", *map(str.lower, reserved)}, {}
-    # Declared names choose first, and then those that start in lower case.
-    for name in sorted(kind.names, key=lambda own: (own not in RECIPE_FIELDS, own[:1].isupper())):
-        stored_as[name] = name
-        while stored_as[name].lower() in taken:
-            stored_as[name] += "_"
-        taken.add(stored_as[name].lower())
-    return StructType(
-        [StructField(stored_as[field.name], _with_distinct_names(field.dataType)) for field in kind]
-    )

@@ -80,9 +80,9 @@ def test_a_long_string_full_of_escapes_is_read_whole(spark):
 def test_undeclared_fields_keep_their_types(spark, tmp_path):
     write_lines(
         tmp_path / "a.json",
-        '{"rating": {"stars": 4, "by": 1.50}, "keywords": ["a", null], "sponsored": true}',
+        '{"rating": {"stars": 4, "by": 1.50}, "keywords": ["a", null], "sponsored": true, "x": 1}',
         '{"rating": {"stars": 4.5, "by": "me"}, "keywords": [], "drift": [1e3]}',
-        '{"rating": null, "drift": "text", "name": 7}',
+        '{"rating": null, "drift": "text", "name": 7, "x": ""}',
         '{"only_in_a_malformed_line": 1} and more',
     )
     recipes = read_json_recipes(spark, tmp_path, all_fields=True)
@@ -93,6 +93,7 @@ def test_undeclared_fields_keep_their_types(spark, tmp_path):
         ("keywords", "array<string>"),
         ("rating", "struct<by:string,stars:double>"),
         ("sponsored", "boolean"),
+        ("x", "string"),
     ]
     assert_rows(
         recipes.select("drift", "keywords", "rating.*", "sponsored", F.isnull("rating")),
@@ -111,6 +112,6 @@ def test_many_and_clashing_fields_are_stored_like_any_other(spark, tmp_path):
     recipes = materialize(read_json_recipes(spark, tmp_path, all_fields=True), "recipes")
 
     stew, other = (row.asDict(True) for row in recipes.orderBy(F.desc("name")).collect())
-    renamed = {"Name_": "cased", "a.b`": "signs", "_": "empty", "in": {"a": 1, "A_": 2}}
+    renamed = {"Name_": "cased", "a.b`": "signs", "_": "empty", "in": {"A": 2, "a_": 1}}
     assert {name: stew[name] for name in many | renamed} == many | renamed
     assert (stew["name"], other["twice"]) == ("Stew", "[2]")
