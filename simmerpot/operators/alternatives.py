@@ -11,7 +11,7 @@ from simmerpot.operators.enrich import fully_timed
 from simmerpot.operators.similar_sets import find_similar
 from simmerpot.operators.skew import spread_join
 from simmerpot.operators.terms import with_term_ids
-from simmerpot.sources.scratch import materialize
+from simmerpot.sources.scratch import Workspace, materialize
 
 
 def suggest_alternatives(
@@ -25,13 +25,13 @@ def suggest_alternatives(
     band = F.col("difficulty")
     timed = with_costly_column(fully_timed(recipes), "seeks", F.when(band != MEDIUM, band == HARD))
     tagged = with_term_ids(timed.where(F.isnotnull("seeks")), terms, output="items")
-    tagged = materialize(
-        tagged.where(F.size("items") > 0).select("recipe_id", "seeks", "items"), "baskets"
-    )
-    distinct = materialize(
-        tagged.groupBy("seeks", "items").agg(F.min("recipe_id").alias("id")), "distinct-baskets"
-    )
-    answers = distinct.where("seeks").join(find_similar(distinct, min_similarity), "id")
-    return spread_join(tagged.where("seeks"), answers.drop("seeks"), ["items"], "recipe_id").select(
-        "recipe_id", F.col("match_id").alias("alternative_id"), "similarity"
-    )
+    with Workspace(recipes.sparkSession, "baskets") as work:
+        tagged = work.store(tagged.where(F.size("items") > 0).select("recipe_id", "seeks", "items"))
+        equal = tagged.groupBy("seeks", "items")
+        distinct = work.store(equal.agg(F.min("recipe_id").alias("id"), F.count("*").alias("uses")))
+        found = find_similar(distinct.drop("uses"), min_similarity)
+        answers = distinct.where("seeks").join(found, "id").drop("seeks")
+        hard = tagged.where("seeks")
+        hard = spread_join(hard, answers, ["items"], "recipe_id", counted_in="uses")
+        alternative = F.col("match_id").alias("alternative_id")
+        return materialize(hard.select("recipe_id", alternative, "similarity"), "alternatives")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from simmerpot.functions.dates import seconds_between, utc_day
 from simmerpot.operators.skew import spread_join
 from simmerpot.operators.timelines import later_minimum
+from simmerpot.sources.scratch import materialize
 
 
 def lateness_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
@@ -17,10 +18,9 @@ def lateness_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> DataF
     """
     fetch = ["url", "fetched_at"]
     updates = updates.withColumn("url", F.nullif(F.col("url"), F.lit("")))
-    overtaken = later_minimum(updates, *fetch, F.col("received_at"), "overtaken_at")
-    distinct = updates.groupBy("update_id", *fetch, "received_at").agg(
-        F.count("*").alias("deliveries")
-    )
+    distinct = updates.groupBy("update_id", *fetch, "received_at")
+    distinct = materialize(distinct.agg(F.count("*").alias("deliveries")), "deliveries")
+    overtaken = later_minimum(distinct, *fetch, F.col("received_at"), "overtaken_at")
     compared = spread_join(distinct, overtaken, fetch, "update_id", "left")
     delay = seconds_between("fetched_at", "received_at")
     return compared.groupBy(utc_day("fetched_at").alias("fetch_date")).agg(

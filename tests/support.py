@@ -90,7 +90,9 @@ def rows_of(result: DataFrame | pa.Table) -> Counter:
             return float(f"{value:.10g}")
         if isinstance(value, datetime):
             return value.astimezone(UTC)
-        return tuple(value) if isinstance(value, list) else value
+        if isinstance(value, dict):
+            return comparable(list(value.values()))
+        return tuple(map(comparable, value)) if isinstance(value, list) else value
 
     rows = (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
     return Counter(tuple(map(comparable, row.values())) for row in rows)

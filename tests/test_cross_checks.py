@@ -3,6 +3,7 @@
 import importlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from simmerpot import plans
@@ -15,12 +16,17 @@ QUERIES = [
 ]
 
 
+def columns_of(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types, without the time zones in which the two engines label their instants."""
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_agrees_with_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
-    result, expected = query(spark, data_dir), run_sql(cross_check_sql(query), data_dir)
+    result, expected = query(spark, data_dir).toArrow(), run_sql(cross_check_sql(query), data_dir)
 
-    assert result.columns == expected.column_names
+    assert columns_of(result) == columns_of(expected)
     assert rows_of(result) == rows_of(expected)
     assert expected.num_rows > 0 or tables == "empty_dir"
