@@ -1,4 +1,4 @@
-"""Steps along the order of a whole table that never bring the table into one task."""
+"""Prefix sums along the order of a whole table, without bringing it into one task."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import ColumnOrName
-from simmerpot.session import shuffle_partitions
 from simmerpot.sources.scratch import materialize
 
 
@@ -31,44 +30,3 @@ def with_sums_before(frame: DataFrame, order: Sequence[Column], *amounts: str) -
     sums = {f"{name}_before": F.col("_base")[name] + sum_before(name, within) for name in amounts}
     based = ranged.join(F.broadcast(totals.select("_range", bases.alias("_base"))), "_range")
     return based.withColumns(sums).drop("_range", "_base")
-
-
-def ring_of_ranges(frame: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to ranges of an integer key, such that `lag` works across the whole table.
-
-    Adds `range` and `is_guest`. The last row of each range is also a guest in the next one, and
-    the last row of all is a guest in the first. So a window over `range`, ordered by guests first
-    and then by the key, shows each row the one before it. Null is the lowest key.
-    """
-    count = shuffle_partitions(frame.sparkSession)
-    place = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
-    shares = [step / count for step in range(1, count + 1)]
-    rough = frame.agg(F.percentile_approx(place, shares, max(10_000, 10 * count))).first()[0]
-    # A percentile is rounded to a double, but a range must end on a key that exists.
-    by_range = frame.groupBy(_count_below(place, rough or [])).agg(F.max(place).alias("end"))
-    ends = sorted(row.end for row in by_range.collect())
-
-    ranges = max(len(ends), 1)
-    own = F.col("range")
-    visits = F.when(place == F.get(_longs(ends), own), F.lit([False, True]))
-    return (
-        frame.withColumn("range", _count_below(place, ends))
-        .withColumn("is_guest", F.explode(visits.otherwise(F.lit([False]))))
-        .withColumn("range", (own + F.col("is_guest").cast("int")) % ranges)
-        .repartitionById(ranges, "range")
-    )
-
-
-def _longs(values: Sequence[int]) -> Column:
-    return F.lit(list(values)).cast("array<long>")
-
-
-def _count_below(value: Column, bounds: Sequence[int]) -> Column:
-    """How many of the sorted bounds are smaller than `value`, by binary search."""
-    steps = [1 << bit for bit in reversed(range(len(bounds).bit_length() + 1))]
-    sorted_bounds = _longs(bounds)
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_bounds, found + step - 1) < value, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

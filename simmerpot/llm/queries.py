@@ -22,6 +22,47 @@ from simmerpot.sources.scratch import scratch_folder
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "byte_bpe_50k.json"
 
+# The result of `near_duplicates` for DuckDB, from all pairs that share a shingle.
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([
+        concat_ws(' ', three[1], three[2], three[3])
+        FOR three IN list_zip(words, words[2:], words[3:])[:greatest(len(words) - 2, 1)]
+    ]) AS shingle
+    FROM worded
+),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+overlapping AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles AS a JOIN shingles AS b USING (shingle)
+    GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other
+    FROM overlapping JOIN sizes AS a ON a.doc_id = one JOIN sizes AS b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.size + b.size - common)
+),
+reachable(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT
+    doc_id,
+    coalesce(any_value(size), 0) AS n_shingles,
+    min(reached) AS component_id,
+    doc_id = min(reached) AS kept
+FROM reachable LEFT JOIN sizes USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries that never saw the quarter that is `held_out`."""

@@ -70,11 +70,11 @@ def similarity_classes(
     unsettled = _unsettled(work, members, components)
     prefixes = work.store(_prefixes(work, sets.join(unsettled, "node"), measure.percent))
     for propose in () if prefixes.isEmpty() else (_pairs_with_typical, _pairs_across_classes):
-        pairs = propose(work, work.store(_with_component(prefixes, components)))
-        found = work.store(_verified(pairs, sets, measure.percent))
+        found = work.store(_verified(propose(work, prefixes), sets, measure.percent))
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links, work)
+            prefixes = _with_component(prefixes.drop("component"), components)
 
     placed = nodes.drop("keys").join(components, "node", "left")
     grouped = placed.where(F.isnotnull("component") | (F.col("copies") > 1))
@@ -170,7 +170,7 @@ def _prefixes(work: Workspace, sets: DataFrame, percent: int) -> DataFrame:
         shingles.join(work.store(uses.where("is_mixed")), "shingle")
         .withColumn("overlap", F.row_number().over(common_first).cast("long"))
         .where(100 * F.col("overlap") >= percent * F.col("size"))
-        .select("shingle", "node", "size", reach.alias("reach"))
+        .select("shingle", "node", "component", "size", reach.alias("reach"))
     )
 
 

@@ -2,6 +2,7 @@
 
 import zlib
 
+import duckdb
 import pytest
 
 import corpus_pipeline
@@ -9,7 +10,7 @@ from simmerpot.llm import queries
 from simmerpot.llm.tables import read_table as read_corpus
 from simmerpot.sources.scratch import materialize
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, reworded, write_corpus
-from tests.support import read_table
+from tests.support import read_table, rows_of
 
 
 def in_fold(doc_id: int, fold: int, of: int) -> bool:
@@ -33,6 +34,13 @@ def test_held_out_toxic_documents_are_recognised(spark, sample_dir):
         assert answers.count(label) >= bar * len(answers) > 0
 
 
+def test_near_duplicates_agree_with_their_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.NEAR_DUPLICATES_SQL).to_arrow_table()
+    assert rows_of(queries.near_duplicates(spark, sample_dir)) == rows_of(expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     sample = read_corpus(spark, sample_dir, "documents").where("n_chars between 1500 and 4000")
     leak, *_ = items = [item["text"] for item in read_table(sample_dir, "benchmark")]

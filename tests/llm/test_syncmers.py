@@ -3,10 +3,8 @@ import struct
 
 import pytest
 import xxhash
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from simmerpot.llm.ordering import ring_of_ranges
 from simmerpot.llm.syncmers import CHARACTERS, Syncmers, as_hex, likeness, with_fingerprints
 from tests.llm.corpus import documents, odd_rows, prose, runs_python
 from tests.support import assert_rows, frame
@@ -61,11 +59,3 @@ def test_likeness_and_spelling(spark):
         (1.0, ""),
         (0.0, "00000000FFFFFFFF"),
     )
-
-
-def test_a_ring_of_ranges_shows_each_row_the_one_before(spark):
-    keys = [None, -5, *range(20), 19, 2**62 + 1, 2**62 + 3]
-    ring = ring_of_ranges(frame(spark, [(key,) for key in keys], "id bigint"), "id")
-    before = F.lag("id").over(Window.partitionBy("range").orderBy(F.desc("is_guest"), "id"))
-    paired = ring.withColumn("before", before).where("not is_guest").select("id", "before")
-    assert_rows(paired, *zip(keys, [keys[-1], *keys]))
