@@ -115,21 +115,19 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_verify(read_table(spark, data_dir, "documents"))
 
 
-def store_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write a token store in working storage, and read back each document's place and checksum.
+def store_and_verify(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write a token store, and read back each document's place and checksum.
 
-    The column `store` names its folder. `tokenizer_dir` defaults to the variable `TOKENIZER_DIR`.
+    `folder` defaults to a new one in working storage, and `tokenizer_dir` to the environment
+    variable `TOKENIZER_DIR`.
     """
-    folder = scratch_folder(docs.sparkSession, "tokens")
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_token_store(docs, folder, str(tokenizer_file))
     return read_token_store(docs.sparkSession, folder).select(
-        "doc_id",
-        "start",
-        "n_tokens",
-        F.crc32("ids").alias("ids_crc32"),
-        "stored_bytes",
-        F.lit(folder).alias("store"),
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "stored_bytes"
     )
 
 
