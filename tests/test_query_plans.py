@@ -59,7 +59,7 @@ def test_each_duration_is_parsed_once(plan_of, query):
 @pytest.mark.parametrize("query", [deliveries.scan_json, deliveries.file_audit])
 def test_json_lines_are_parsed_again_only_to_check_a_number(plan_of, query):
     _, between_parses, _ = plan_of(query).split("from_json(")
-    assert "CASE WHEN greatest(" in between_parses
+    assert "CASE WHEN (greatest(" in between_parses
 
 
 def test_terms_are_searched_once(plan_of):
