@@ -107,7 +107,7 @@ def _wrapped(text: ColumnOrName, as_type: DataType, sealed_field: str) -> Column
     # too, so two recipes glued together are reported instead of losing the second.
     opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f",{json.dumps({sealed_field: _SEAL})}]}}")
     schema = StructType().add(_SEAL, ArrayType(as_type)).add("unreadable", "string")
-    # A failed parse costs as much as twenty good ones, and most would fail for a missing end.
+    # A failed parse costs far more than a good one, and most would fail for a missing end.
     may_be_whole = as_column(text).endswith("}") | (F.right(text, F.lit(1)) <= " ")
     listed = F.when(may_be_whole, F.concat(opening, _without_mark(text), closing))
     return F.from_json(listed, schema, _STRICT)
