@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import quotient
+from simmerpot.functions.text import fingerprint
 from simmerpot.llm.rows import text_or_empty
 from simmerpot.operators.skew import spread_join
-from simmerpot.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
 _PARTS_PER_SLICE = 500
@@ -62,7 +62,7 @@ def format_preferences(
     """A row for each `conv_id`: `prompt`, `chosen`, `rejected`, and a mask for each completion.
 
     Both tables have rows of `conv_id`, `turn`, `role` and `text`, and number their turns alike.
-    The prompt is the longest run of turns, `prompt_turns` of them, that agree in role and text.
+    The prompt is the longest run of turns, `prompt_turns` of them, that both sides have alike.
     `chosen_mask` and `rejected_mask` list the ranges to train on, in code points from 0 and without
     their end. `trainable` says that both masks mark something.
 
@@ -75,26 +75,15 @@ def format_preferences(
     are. Other columns are ignored, and no rows give no rows.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    part = quotient(F.greatest(F.col("turn.number"), F.lit(0)), turns_per_row).alias("part")
+    part = quotient(F.greatest(F.col("turn.number"), F.lit(0)), turns_per_row)
+    turns = turns.withColumn("part", part)
 
-    def turns_of(side: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
-
-    agreeing = F.zip_with(
-        *_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"])
-    )
-    parts = turns.groupBy("conv_id", part).agg(*map(turns_of, _SIDES))
-    parts = parts.withColumn("first_different", F.array_position(agreeing, False).cast("int"))
-    parts = materialize(parts, "conversation-parts")
-    differing = parts.where(F.col("first_different") > 0)
-    forks = differing.groupBy("conv_id").agg(F.min("part").alias("fork"))
-    common = (
-        F.when(F.col("part") > F.col("fork"), 0)
-        .when(F.col("part") == F.col("fork"), F.col("first_different") - 1)
-        .otherwise(F.size("chosen"))
-    )
-    forked = spread_join(parts, forks, ["conv_id"], "part", "left", _PARTS_PER_SLICE)
-    cut = forked.withColumn("prompt_turns", common)
+    # Only a later part needs to know whether the sides have parted before it.
+    later = _compared(turns.where(F.col("part") > 0))
+    later = spread_join(later, _forks(turns), ["conv_id"], "part", "left", _PARTS_PER_SLICE)
+    in_prompt = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns"))
+    later = later.withColumn("prompt_turns", in_prompt).drop("fork")
+    cut = _compared(turns.where(F.col("part") == 0)).unionByName(later)
 
     rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
     return cut.select(
@@ -107,6 +96,27 @@ def format_preferences(
     ).withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
+def _compared(turns: DataFrame) -> DataFrame:
+    """Each part's turns on both sides, and the number with which they begin alike."""
+
+    def turns_of(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
+
+    agreeing = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
+    common = F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+    parts = turns.groupBy("conv_id", "part").agg(*map(turns_of, _SIDES))
+    return parts.withColumn("prompt_turns", common)
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """The first part with a turn that only one side has. No long text is shuffled for this."""
+    content = F.col("turn").withField("text", fingerprint("turn.text"))
+    is_chosen = F.col("side") == "chosen"
+    alone = (F.min(is_chosen) == F.max(is_chosen)).alias("alone")
+    sides = turns.groupBy("conv_id", "part", content).agg(alone)
+    return sides.where("alone").groupBy("conv_id").agg(F.min("part").alias("fork"))
+
+
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
     turn = F.struct(
         F.col("turn").cast("long").alias("number"),
