@@ -102,42 +102,68 @@ def fit_projection(
     This is the randomised SVD of Halko, Martinsson and Tropp (SIAM Review 2011). One pass finds
     the range of the TF-IDF matrix from random directions, and a second one the singular vectors in
     that range. In both, each task multiplies by its own passages, which count with the `weight` of
-    their text. If the matrix has a lower rank, the remaining columns are 0.
+    their text. If the matrix has a lower rank, the remaining columns are 0. Half precision is
+    enough for the result, and halves what is sent to the tasks.
     """
-
-    def through_passages(basis: np.ndarray) -> np.ndarray:
-        shared = weighted_texts.sparkSession.sparkContext.broadcast((idf, idf[:, None] * basis))
-        multiply = partial(_gram_product, shared=shared, passage_words=passage_words)
-        product = _summed(weighted_texts.mapInArrow(multiply, _SLABS), np.float32, basis.shape[1])
-        shared.destroy()
-        return idf[:, None] * product
-
-    random = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-    span = _leading_directions(through_passages(random).astype(np.float64))
-    _, rotation = np.linalg.eigh(span.T @ through_passages(span))
-    return idf[:, None] * (span @ rotation[:, ::-1][:, :rank].copy())
-
-
-def _leading_directions(tall: np.ndarray) -> np.ndarray:
-    """The left singular vectors of a tall matrix, strongest first. Those without weight are 0."""
-    squares, rotation = np.linalg.eigh(tall.T @ tall)
-    scale = np.where(squares > squares[-1] * 1e-12, squares, np.inf) ** -0.5
-    return (tall @ (rotation * scale)[:, ::-1].copy()).astype(np.float32)
+    width = rank + _OVERSAMPLING
+    sketch = partial(_range_sketch, idf=idf, width=width, passage_words=passage_words)
+    span = _summed(weighted_texts.mapInArrow(sketch, _SLABS), np.float32, width)
+    _orthonormalize(span)
+    span *= idf[:, None]
+
+    shared = weighted_texts.sparkSession.sparkContext.broadcast(span.astype(np.float16))
+    square = partial(_squares_in_span, span=shared, idf=idf, passage_words=passage_words)
+    cells = weighted_texts.mapInArrow(square, "cell long, value double").groupBy("cell")
+    squares = np.zeros((width, width))
+    for cell, value in cells.sum("value").collect():
+        squares.flat[cell] = value
+    shared.destroy()
+
+    strongest = np.linalg.eigh(squares).eigenvectors[:, ::-1][:, :rank]
+    return (span @ strongest.astype(np.float32)).astype(np.float16)
+
+
+def _orthonormalize(tall: np.ndarray) -> None:
+    """Overwrite a tall matrix with its left singular vectors. Those without weight become 0."""
+    slabs = np.split(tall, TERMS // _TERMS_PER_SLAB)
+    squares, rotation = np.linalg.eigh(sum(slab.T @ slab.astype(np.float64) for slab in slabs))
+    rotation *= np.where(squares > squares[-1] * 1e-12, squares, np.inf) ** -0.5
+    for slab in slabs:
+        slab[:] = slab @ rotation
+
+
+def _weighted_passages(
+    batches: Iterator[pa.RecordBatch], passage_words: int
+) -> Iterator[tuple[Passages, np.ndarray]]:
+    for batch in small_batches(batches, 1 << 20):
+        passages = Passages.of(plain_words(batch["text"]), passage_words)
+        yield passages, batch["weight"].to_numpy()[passages.text, None]
 
 
-def _gram_product(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, passage_words: int
+def _range_sketch(
+    batches: Iterator[pa.RecordBatch], idf: np.ndarray, width: int, passage_words: int
 ) -> Iterator[pa.RecordBatch]:
-    idf, basis = shared.value
-    product = np.zeros(basis.shape[::-1], np.float32)
-    for batch in small_batches(batches, 1 << 20):
-        passages = Passages.of(plain_words(batch["text"]), passage_words)
-        images = passages.latent(idf, basis) * batch["weight"].to_numpy()[passages.text, None]
-        terms = passages.terms()
+    """Random directions, the same in all tasks, times a task's passages and their transpose."""
+    directions = idf[:, None] * np.random.default_rng(0).standard_normal((TERMS, width), np.float32)
+    product = np.zeros((width, TERMS), np.float32)
+    for passages, weights in _weighted_passages(batches, passage_words):
+        terms, images = passages.terms(), passages.latent(idf, directions) * weights
         for sums, image in zip(product, images.T):
             sums += np.bincount(terms.ravel(), np.repeat(image, terms.shape[1]), TERMS)
     if product.any():
-        yield _slabs(product.T)
+        yield _slabs((product * idf).T)
+
+
+def _squares_in_span(
+    batches: Iterator[pa.RecordBatch], span: Broadcast, idf: np.ndarray, passage_words: int
+) -> Iterator[pa.RecordBatch]:
+    """The cells of the Gram matrix of a task's passages, in the coordinates of `span`."""
+    basis = span.value.astype(np.float32)
+    squares = np.zeros((basis.shape[1], basis.shape[1]))
+    for passages, weights in _weighted_passages(batches, passage_words):
+        images = passages.latent(idf, basis)
+        squares += images.T @ (images * weights)
+    yield pa.record_batch({"cell": np.arange(squares.size), "value": squares.ravel()})
 
 
 def _slabs(matrix: np.ndarray) -> pa.RecordBatch:
@@ -158,7 +184,7 @@ def _summed(slabs: DataFrame, kind: type, columns: int) -> np.ndarray:
             yield pa.record_batch({"slab": np.array([slab], np.int32), "sums": [total.tobytes()]})
 
     tasks = min(slabs.sparkSession.sparkContext.defaultParallelism, TERMS // _TERMS_PER_SLAB)
-    rows = sorted(slabs.repartitionById(tasks, "slab").mapInArrow(add, slabs.schema).collect())
-    if not rows:
-        return np.zeros((TERMS, columns), kind)
-    return np.frombuffer(b"".join(row.sums for row in rows), kind).reshape(TERMS, columns)
+    matrix = np.zeros((TERMS // _TERMS_PER_SLAB, _TERMS_PER_SLAB * columns), kind)
+    for slab, sums in slabs.repartitionById(tasks, "slab").mapInArrow(add, _SLABS).collect():
+        matrix[slab] = np.frombuffer(sums, kind)
+    return matrix.reshape(TERMS, columns)

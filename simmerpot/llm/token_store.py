@@ -71,25 +71,22 @@ def write_token_store(
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     tokenizer_json = Path(tokenizer_file).read_text("utf-8")
-    encoder = BatchEncoder(tokenizer_json)
-    id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
-    serialize = partial(_serialize, end_id=end_id, id_type=id_type)
 
     rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     draw = F.xxhash64("doc_id", "text").alias("draw")
     excerpts = texts.select(draw, F.substring("text", 1, sample_chars).alias("text"))
     drawn = excerpts.where(drawn_by(F.col("draw"), sample_documents, rows))
-    sample = drawn.orderBy("draw").limit(sample_documents).collect()
-    arrays = serialize(encoder, pa.array([row.text for row in sample], pa.string()))
-    dictionary = _train_dictionary([ids.tobytes() for ids in arrays], dictionary_bytes)
+    sample = drawn.orderBy("draw").limit(sample_documents).agg(F.collect_list("text"))
+    train = partial(_train, tokenizer_json=tokenizer_json, end_id=end_id, size=dictionary_bytes)
+    ((id_type, dictionary),) = sample.mapInArrow(train, "id_type string, content binary").collect()
     write_small_file(spark, child(folder, _DICTIONARY), dictionary)
 
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        own_encoder = BatchEncoder(tokenizer_json)
+        encoder = BatchEncoder(tokenizer_json)
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(dict_data=shared, write_checksum=True)
         for batch in small_batches(batches, _TEXT_BYTES_PER_BATCH):
-            ids = serialize(own_encoder, batch["text"])
+            ids = _serialize(encoder, batch["text"], end_id, id_type)
             yield batch["doc_id"], list(map(len, ids)), list(map(compressor.compress, ids))
 
     shard_folder = full_uri(spark, child(folder, _SHARDS))
@@ -144,6 +141,18 @@ def _serialize(encoder: BatchEncoder, texts: pa.Array, end_id: int, id_type: str
     return [ended[a:b] for a, b in pairwise((offsets + np.arange(len(offsets))).tolist())]
 
 
+def _train(
+    batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, size: int
+) -> Iterator[pa.RecordBatch]:
+    """The narrowest type for the ids, and a dictionary, from the one row that holds the sample."""
+    encoder = BatchEncoder(tokenizer_json)
+    id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
+    for batch in batches:
+        arrays = _serialize(encoder, batch.column(0).flatten(), end_id, id_type)
+        dictionary = _train_dictionary([ids.tobytes() for ids in arrays], size)
+        yield pa.record_batch({"id_type": [id_type], "content": [dictionary]})
+
+
 def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, samples, k=200, d=6).as_bytes()
