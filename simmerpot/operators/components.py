@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, keep_in: Workspace | None = None) ->
     per Arrow batch into a shuffle. The joins that hand the names back down are plain joins of two
     shuffled sides, in which adaptive execution splits a leader with many followers.
 
-    The result is a stored table: one of the workspace `keep_in`, or else a lasting one.
+    `edges` must come from stored tables, so that a retried task merges the same batches. The result
+    is stored too: in the workspace `keep_in`, or else as a lasting table.
     """
     groups = edges.select(F.array("a", "b").cast("array<long>").alias("leaders"))
     with Workspace(edges.sparkSession, "contraction") as work:

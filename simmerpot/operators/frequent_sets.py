@@ -37,6 +37,8 @@ def frequent_term_sets(
         baskets = work.store(tagged.select("term_ids", F.xxhash64("recipe_id").alias("draw")))
         total = baskets.count()
         threshold = max(min_count, math.ceil(min_share * total))
+        cores = recipes.sparkSession.sparkContext.defaultParallelism
+        basket_blocks = max(math.ceil(total / _RECIPES_PER_BLOCK), cores)
 
         def frequent(counts: DataFrame) -> DataFrame:
             totals = counts.groupBy("term_ids").agg(F.sum("recipe_count").alias("recipe_count"))
@@ -45,7 +47,7 @@ def frequent_term_sets(
         uses = baskets.select(F.explode("term_ids").alias("id"), F.lit(1).alias("recipe_count"))
         levels = [frequent(uses.withColumn("term_ids", F.array("id")))]
         while count := (candidates := _larger_candidates(levels[-1])).count():
-            blocks = math.ceil(total / _RECIPES_PER_BLOCK), math.ceil(count / candidates_per_block)
+            blocks = basket_blocks, math.ceil(count / candidates_per_block)
             large_enough = baskets.where(F.size("term_ids") > len(levels))
             levels.append(frequent(_count_in_blocks(large_enough, candidates, *blocks)))
         return materialize(reduce(DataFrame.union, levels), "frequent-sets")

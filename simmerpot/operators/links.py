@@ -19,7 +19,8 @@ def link_groups(recipes: DataFrame, max_urls_per_image: int = 20) -> DataFrame:
     """
     with Workspace(recipes.sparkSession, "links") as work:
         records = work.store(_with_pages(work, recipes))
-        components = connected_components(_page_links(work, records, max_urls_per_image), work)
+        links = work.store(_page_links(work, records, max_urls_per_image))
+        components = connected_components(links, work)
 
         pages = records.groupBy("page_id").agg(F.count("*").alias("records"))
         placed = pages.join(components.withColumnRenamed("node", "page_id"), "page_id", "left")
