@@ -72,7 +72,10 @@ class Syncmers:
 
 
 def with_fingerprints(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Add, or replace, each text's `fingerprint` and its positional `anchors`. Nothing shuffles."""
+    """Add, or replace, each text's `fingerprint` and its positional `anchors`.
+
+    Each row gives one row, repeated or not, and keeps its other columns. Nothing shuffles.
+    """
     return docs.withColumns(
         {"fingerprint": syncmers.fingerprint("text"), "anchors": syncmers.anchors("text")}
     )

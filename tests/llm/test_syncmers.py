@@ -50,6 +50,10 @@ def test_a_shared_passage_is_located_in_any_context(spark):
     assert {row["count"] for row in shifted.collect()} == {1, 29}
 
 
+def test_no_rows_give_no_rows(spark):
+    assert with_fingerprints(documents(spark, [])).collect() == []
+
+
 def test_likeness_and_spelling(spark):
     pairs = [([1, 2, 3], [2, 3, 4]), ([], []), ([-(2**31), 2**31 - 1], [])]
     prints = frame(spark, pairs, "a array<bigint>, b array<bigint>")

@@ -7,12 +7,15 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from simmerpot.llm import token_store
 from simmerpot.llm.token_store import read_token_store, write_token_store
 from simmerpot.llm.tokenizing import BatchEncoder
 from tests.llm.corpus import documents, odd_rows, prose, reworded
+from tests.support import rows_of
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(FOLDER / "byte_bpe_50k.json")
@@ -62,6 +65,23 @@ def test_single_documents_are_read_alone_and_profit_from_the_dictionary(spark, s
         assert row.stored_bytes < len(zstandard.compress(ids.astype("<u2").tobytes())) / 2
 
 
+def test_shards_of_lost_tasks_are_never_read(spark, store, tmp_path, monkeypatch):
+    write_shard = token_store._write_shard
+
+    def lost_at_first(*arguments):
+        for entries in write_shard(*arguments):
+            yield entries
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the task was lost")
+
+    monkeypatch.setattr(token_store, "_write_shard", lost_at_first)
+    write_token_store(documents(spark, ROWS), str(tmp_path), BYTE_LEVEL, dictionary_bytes=4_096)
+    named = spark.read.parquet(str(tmp_path / "index")).select("file").distinct().count()
+    assert len(list(tmp_path.glob("shards/*.bin"))) == 2 * named
+    retried = read_token_store(spark, str(tmp_path))
+    assert rows_of(retried) == rows_of(read_token_store(spark, store))
+
+
 def test_a_store_is_not_overwritten_and_refuses_another_dictionary(spark, tmp_path):
     docs = documents(spark, [(1, "short")])
     write_token_store(docs, str(tmp_path), BYTE_LEVEL)
