@@ -24,6 +24,7 @@ _CUES_PER_TEXT = 3
 _VOTES_PER_DISGUISE = 4
 _MAX_DISGUISES_PER_CUE = 20
 _MAX_SENTENCES_PER_KIND = 8_000
+_FEATURE_STEPS = 8
 _SLACK_COST = 5.0
 
 
@@ -57,6 +58,8 @@ def fit_toxicity(
 def fit_on_sample(texts: pa.Array, toxic: np.ndarray, share: float, count: int) -> ToxicityModel:
     """Fit `count` landmarks on texts of both classes, for a corpus with this `share` of toxic."""
     sample = _Sample(texts, toxic)
+    # Arrow would hold on to what splitting the texts took, and NumPy could not reuse it.
+    pa.default_memory_pool().release_unused()
     cues, votes = sample.cues(count // 2)
     nearness = sample.nearness_to(cues)
     lookalikes = _highest(nearness * np.log1p(sample.clean_uses), count, without=cues)
@@ -68,12 +71,9 @@ def fit_on_sample(texts: pa.Array, toxic: np.ndarray, share: float, count: int)
 
     positives, negatives = sample.labelled_sentences(cues, nearness)
     disguises = _disguises(landmarks, votes)
-    features = np.vstack(
-        [
-            landmarks.kernel_times(disguises, whitening),
-            sample.features(np.concatenate([positives, negatives]), landmarks, whitening),
-        ]
-    )
+    parts = np.array_split(np.concatenate([positives, negatives]), _FEATURE_STEPS)
+    of_sentences = (sample.features(part, landmarks, whitening) for part in parts)
+    features = np.vstack([landmarks.kernel_times(disguises, whitening), *of_sentences])
     is_toxic = np.arange(len(features)) < len(disguises) + len(positives)
     with_bias = np.column_stack([np.ones(len(features), np.float32), features])
     machine = _minimize(with_bias, is_toxic, np.full(len(features), _SLACK_COST), _squared_hinge)
