@@ -105,8 +105,8 @@ def assert_rows(result: DataFrame, *expected: tuple) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB over the stored tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(str(Path(data_dir) / f"{name}.parquet")).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
