@@ -4,6 +4,9 @@ A paragraph is a line of a text. A passage that was pasted into the middle of di
 never match as part of them, so such passages are marked out first and count as paragraphs too.
 Colliding paragraphs are verified by exact Jaccard similarity. The links form classes, and each
 class keeps its first paragraph.
+
+Passages are marked out by sparse anchors, which stop some words short of their true ends. So a
+passage carries the words beside it, and takes along those that its first copy has there too.
 """
 
 import math
@@ -12,10 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.functions.arrays import owners_of
+from simmerpot.functions.arrays import offsets_of, owners_of, ranges_from
 from simmerpot.llm.minhash import SIGNATURE_SCHEMA, ShingleSets
 from simmerpot.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, keys_at
 from simmerpot.llm.similarity import PLACE, Jaccard, numbered, similarity_classes
@@ -33,6 +36,10 @@ from simmerpot.sources.scratch import Workspace, materialize
 
 MINHASHES_PER_BAND = 4
 
+# The words beside a passage, nearest first: their hashes, and how many bytes out each one reaches.
+_SIDES = ("before", "after")
+_MARGINS = ", ".join(f"{side} struct<words: array<int>, bytes: array<int>>" for side in _SIDES)
+
 
 def bands_needed(similarity: float, recall: float) -> int:
     """The fewest bands of which one agrees, for `recall` of the pairs this similar."""
@@ -56,8 +63,9 @@ def remove_repeated_paragraphs(
 
     The bands find `recall` of the pairs right at the threshold, and more of the closer ones. Lines
     of fewer than `min_words` words are not compared on their own. A verbatim passage of
-    `passage_words` words is always found, wherever it stands, though at each end up to a third as
-    many words may stay behind. From two thirds of that length on, it may be found.
+    `passage_words` words is always found, wherever it stands, and from two thirds of that length
+    on it may be. It goes as far as it agrees with its first copy. Where it overlaps another
+    repeated passage, up to a third of `passage_words` may stay behind at that end.
 
     A null text is empty. A null id counts as the largest. Rows equal in id and text are one
     document, and each gets its result. Other columns are ignored, and no rows give no rows.
@@ -71,23 +79,29 @@ def remove_repeated_paragraphs(
         bands=bands_needed(measure.percent / 100, recall),
         min_words=min_words,
         anchor_words=anchor_words,
+        margin_words=passage_words - anchor_words,
     )
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with Workspace(spark, "paragraphs") as work:
         with Workspace(spark, "passages") as first_steps:
             anchors = _shared_anchors(first_steps, texts, anchor_words, passage_words)
             signed = texts.join(anchors, ROW_KEY, "left").mapInArrow(
-                sign, f"{ROW_KEY_SCHEMA}, start long, end long, {SIGNATURE_SCHEMA}"
+                sign, f"{ROW_KEY_SCHEMA}, start long, end long, {_MARGINS}, {SIGNATURE_SCHEMA}"
             )
             items = work.store(numbered(signed))
         classes = similarity_classes(work, texts, items, _banded, measure)
+        classes = work.store(classes.join(_first_margins(items), "digest", "left"))
 
         # A passage and the line around it may match each other, but they are one piece of text.
         row_id, row_hash, start, end = (F.col(f"leader.{name}") for name in PLACE)
         same_row = (F.col("row_id") == row_id) & (F.col("row_hash") == row_hash)
         is_first = same_row & (F.col("start") < end) & (F.col("end") > start)
+        span = F.struct(
+            (F.col("start") - _repeated_margin("before")).alias("start"),
+            (F.col("end") + _repeated_margin("after")).alias("end"),
+        )
         marked = items.join(classes, "digest").groupBy(*ROW_KEY).agg(
-            F.collect_set(F.when(~is_first, F.struct("start", "end"))).alias("spans"),
+            F.collect_set(F.when(~is_first, span)).alias("spans"),
             F.size(F.collect_set("start")).cast("long").alias("n_shared"),
         )
         marked = materialize(marked, "repeated-paragraphs")
@@ -106,10 +120,31 @@ def _banded(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.explode("keys").alias("bucket"))
 
 
+def _first_margins(items: DataFrame) -> DataFrame:
+    """For each digest and side, the place and the words of the first item with a margin there."""
+
+    def first(side: str) -> Column:
+        words = F.col(f"{side}.words")
+        margin = F.struct(F.struct(*PLACE).alias("place"), words.alias("words"))
+        return F.min(F.when(F.size(words) > 0, margin)).alias(f"first_{side}")
+
+    with_margin = items.where(F.size("before.words") + F.size("after.words") > 0)
+    return with_margin.groupBy("digest").agg(*map(first, _SIDES))
+
+
+def _repeated_margin(side: str) -> Column:
+    """The bytes on one side of an item whose words also stand beside its first copy."""
+    own, first = F.col(side), F.col(f"first_{side}")
+    agreeing = F.zip_with(own["words"], first["words"], lambda one, other: one.eqNullSafe(other))
+    common = F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+    may_repeat = (F.size(own["words"]) > 0) & (F.struct(*PLACE) > first["place"])
+    return F.coalesce(F.when(may_repeat, F.get(own["bytes"], common - 1)), F.lit(0))
+
+
 def _shared_anchors(
     work: Workspace, texts: DataFrame, anchor_words: int, passage_words: int
 ) -> DataFrame:
-    """Each text's anchors that occur more than once, with a hash of who shares them."""
+    """Each text's anchors that occur more than once: how often, and a hash of who shares them."""
     anchors = work.store(
         texts.mapInArrow(
             partial(_find_anchors, length=anchor_words, spacing=passage_words - anchor_words),
@@ -118,9 +153,9 @@ def _shared_anchors(
     )
     sharers = F.hash(F.count("*"), F.bit_xor("row_id")).alias("sharers")
     uses = anchors.groupBy("anchor").agg(F.count("*").alias("uses"), sharers)
-    shared = uses.where(F.col("uses") > 1).drop("uses")
+    shared = uses.where(F.col("uses") > 1)
     found = anchors.join(work.store(shared), "anchor").groupBy(*ROW_KEY)
-    in_order = F.sort_array(F.collect_set(F.struct("word", "sharers")))
+    in_order = F.sort_array(F.collect_set(F.struct("word", "uses", "sharers")))
     return work.store(found.agg(in_order.alias("anchors")))
 
 
@@ -142,28 +177,49 @@ def _find_anchors(
 
 
 def _sign_paragraphs(
-    batches: Iterator[pa.RecordBatch], width: int, bands: int, min_words: int, anchor_words: int
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    bands: int,
+    min_words: int,
+    anchor_words: int,
+    margin_words: int,
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 1 << 19):
         words = blank_separated_words(batch["text"])
         bounds = _line_bounds(batch["text"], words)
         lines = np.stack([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= min_words]
-        passages = _passages(batch["anchors"], words, anchor_words)
+        passages, is_open = _passages(batch["anchors"], words, anchor_words)
         first, stop = np.unique(np.hstack([lines, passages]), axis=1)
 
         row = np.searchsorted(words.first, first, "right") - 1
         # Whole lines take the break after them along, so that no empty line is left.
         whole = np.isin(first, bounds) & np.isin(stop, bounds) & (stop < words.first[row + 1])
         end = np.where(whole, words.starts[stop - 1 + whole], words.ends[stop - 1])
-        origin = words.text_starts[row]
+        start, origin = words.starts[first], words.text_starts[row]
+        before = (first - words.first[row]) * np.isin(first, passages[0, is_open[0]])
+        after = (words.first[row + 1] - stop) * np.isin(stop, passages[1, is_open[1]])
         sets = ShingleSets.of_runs(gram_hashes(words, width), first, stop - first - width + 1)
         yield pa.record_batch(
             keys_at(batch, row)
-            | {"start": words.starts[first] - origin, "end": end - origin}
+            | {"start": start - origin, "end": end - origin}
+            | {"before": _margins(words, first, start, before.clip(max=margin_words), -1)}
+            | {"after": _margins(words, stop - 1, end, after.clip(max=margin_words), 1)}
             | sets.signatures(bands, MINHASHES_PER_BAND)
         )
 
 
+def _margins(
+    words: Words, edge_word: np.ndarray, edge_byte: np.ndarray, counts: np.ndarray, step: int
+) -> pa.Array:
+    """The `counts` words beyond each edge: after it if `step` is 1, and before it if -1."""
+    owner, offsets = owners_of(counts), offsets_of(counts)
+    at = edge_word[owner] + step * ranges_from(1, counts)
+    reach = step * ((words.ends if step > 0 else words.starts)[at] - edge_byte[owner])
+    parts = (words.hashes[at].astype(np.int32), reach.astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
+    return pa.StructArray.from_arrays(lists, ["words", "bytes"])
+
+
 def _line_bounds(texts: pa.Array, words: Words) -> np.ndarray:
     """The numbers of the words that start a line, and the number of all words."""
     data, offsets = text_bytes(texts)
@@ -173,11 +229,20 @@ def _line_bounds(texts: pa.Array, words: Words) -> np.ndarray:
     return np.union1d(after_break, words.first)
 
 
-def _passages(anchor_lists: pa.Array, words: Words, anchor_words: int) -> np.ndarray:
-    """The first word and the stop of each run of overlapping anchors with the same sharers."""
+def _passages(
+    anchor_lists: pa.Array, words: Words, anchor_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the stop of each run of overlapping anchors with the same sharers.
+
+    Also whether each of those two ends is open, that is, not covered by an anchor as common.
+    """
     anchors = anchor_lists.flatten()
     row = owners_of(anchor_lists.value_lengths().fill_null(0).to_numpy())
     at, sharers = words.first[row] + anchors.field("word").to_numpy(), anchors.field("sharers")
-    is_bound = np.ones(len(at) + 1, bool)
-    is_bound[1:-1] = (np.diff(at) >= anchor_words) | (np.diff(sharers.to_numpy()) != 0)
-    return np.stack([at[is_bound[:-1]], at[is_bound[1:]] + anchor_words])
+    is_apart, rise = np.diff(at) >= anchor_words, np.diff(anchors.field("uses").to_numpy())
+    is_bound, opens, closes = np.ones((3, len(at) + 1), bool)
+    is_bound[1:-1] = is_apart | (np.diff(sharers.to_numpy()) != 0)
+    opens[1:-1], closes[1:-1] = is_apart | (rise > 0), is_apart | (rise < 0)
+    firsts, lasts = is_bound[:-1], is_bound[1:]
+    passages = np.stack([at[firsts], at[lasts] + anchor_words])
+    return passages, np.stack([opens[:-1][firsts], closes[1:][lasts]])

@@ -29,14 +29,25 @@ def test_passages_inside_lines_go_and_odd_rows_stay(spark):
 
     assert (found[0].text, found[0].n_removed, found[0].n_shared) == (rows[0][1], 0, 1)
     for n in range(1, 40):
-        left = found[n].text.removeprefix(prose((n, 0), 40 + n)).removesuffix(prose((n, 1), 150))
-        assert found[n].n_spans == 1
-        assert len(left.split()) <= 16
+        assert (found[n].text, found[n].n_spans) == (rows[n][1].replace(passage, ""), 1)
     assert found[50].text == f"{line}\r\n\r\nbetween\n"
     odd = result.where("doc_id is null or doc_id >= 9000").select("doc_id", "text", "n_removed")
     assert rows_of(odd) == Counter((doc_id, text or "", 0) for doc_id, text in odd_rows())
 
 
+def test_passages_go_to_the_word_at_the_ends_of_texts_and_in_copied_texts(spark):
+    rows, expected = [], []
+    for number in range(25):
+        passage = prose(("passage", number), 50 + 3 * number)
+        a, b, c, d, e, f = (prose((number, part), 120) for part in range(6))
+        first, copied = f"{a} {passage} {b}", f"{c} {passage} {d}"
+        later = [copied, f"{passage} {e}", f"{f} {passage}"]
+        rows += [first, *later, copied]
+        expected += [first, *(text.replace(passage, "") for text in later), ""]
+    result = remove_repeated_paragraphs(documents(spark, list(enumerate(rows))))
+    assert rows_of(result.select("doc_id", "text")) == Counter(enumerate(expected))
+
+
 def test_bands_reach_the_recall():
     bands = bands_needed(0.8, 0.998)
     assert 1 - (1 - 0.8**4) ** (bands - 1) < 0.998 <= 1 - (1 - 0.8**4) ** bands
