@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import ColumnOrName
-from simmerpot.sources.scratch import materialize
+from simmerpot.sources.scratch import Workspace, materialize
 
 
 def sum_before(amount: ColumnOrName, window: WindowSpec) -> Column:
@@ -15,15 +15,18 @@ def sum_before(amount: ColumnOrName, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def with_sums_before(frame: DataFrame, order: Sequence[Column], *amounts: str) -> DataFrame:
+def with_sums_before(
+    frame: DataFrame, order: Sequence[Column], *amounts: str, keep_in: Workspace | None = None
+) -> DataFrame:
     """Add `<amount>_before` for each amount: its sum over all rows that come earlier in `order`.
 
     Rows are summed within ranges of the order. Only the totals of the ranges, one row for each
-    shuffle partition, meet in one task and are broadcast.
+    shuffle partition, meet in one task and are broadcast. The ranges are stored in the workspace
+    `keep_in`, or else as a lasting table.
     """
     ranged = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # The bounds of the ranges come from a sample, so both readings must be of one stored draw.
-    ranged = materialize(ranged, "ranges")
+    ranged = keep_in.store(ranged) if keep_in else materialize(ranged, "ranges")
     totals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts))
     bases = F.struct(*(sum_before(name, Window.orderBy("_range")).alias(name) for name in amounts))
     within = Window.partitionBy("_range").orderBy(*order)

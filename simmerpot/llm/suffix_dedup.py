@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.arrays import scramble
+from simmerpot.functions.columns import quotient
+from simmerpot.llm.ordering import with_sums_before
 from simmerpot.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, drawn_by, keyed_texts, keys_at
 from simmerpot.llm.spans import without_spans
 from simmerpot.llm.suffix_sort import match_extents
@@ -184,21 +186,33 @@ def _sort_and_compare(
 def _draw_splitters(
     salted: DataFrame, count: int, buckets: int, anchoring: _Anchoring
 ) -> tuple[list[tuple], set[bytes]]:
-    """Splitters from a sample of a fixed size per bucket, and the leads that they cut through."""
+    """Splitters from a sample of a fixed size per bucket, and the leads that they cut through.
+
+    The sample is ranked in the tasks. Only the splitters are collected, one for each bucket.
+    """
     if buckets == 1:
         return [], set()
     is_drawn = drawn_by(F.xxhash64("salt"), buckets * _SAMPLES_PER_BUCKET, count)
-    drawn = salted.where(is_drawn).select("suffix", "salt")
-    sample = sorted(map(tuple, drawn.distinct().collect()))
-    splitters, cut_leads = set(), set()
-    for at in range(_SAMPLES_PER_BUCKET, len(sample), _SAMPLES_PER_BUCKET):
-        lead = sample[at][0][: anchoring.lead]
-        if anchoring.spacing > 1 and sample[at - _SAMPLES_PER_BUCKET // 2][0].startswith(lead):
-            splitters.add(sample[at])
-            cut_leads.add(lead)
-        else:
-            splitters.add((lead,))
-    return sorted(splitters), cut_leads
+    drawn = salted.where(is_drawn).select("suffix", "salt", F.lit(1).alias("samples")).distinct()
+    order, lead = [F.col("suffix"), F.col("salt")], F.substring("suffix", 1, anchoring.lead)
+    rank, half = F.col("samples_before"), _SAMPLES_PER_BUCKET // 2
+    is_cut = (F.min(lead) == F.max(lead)) & F.lit(anchoring.spacing > 1)
+    with Workspace(salted.sparkSession, "splitters") as work:
+        ranked = with_sums_before(drawn, order, "samples", keep_in=work)
+        # A group is the sample in the middle of a bucket and the one at its end.
+        ends = (
+            ranked.where(rank % half == 0)
+            .groupBy(quotient(rank + half, _SAMPLES_PER_BUCKET))
+            .agg(
+                F.max(lead).alias("lead"),
+                F.when(is_cut, F.max(F.struct(*order))).alias("cut_at"),
+                F.count("*").alias("samples"),
+            )
+            .where(F.col("samples") == 2)
+            .collect()
+        )
+    splitters = {tuple(end.cut_at or [end.lead]) for end in ends}
+    return sorted(splitters), {end.lead for end in ends if end.cut_at}
 
 
 def _compare_bucket(

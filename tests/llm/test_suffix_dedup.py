@@ -1,4 +1,5 @@
 import random
+from bisect import bisect_right
 from collections import Counter
 from itertools import groupby
 
@@ -43,6 +44,23 @@ def test_result_is_that_of_counting_every_window(spark):
     assert rows_of(result.drop("spans")) == brute_force(rows, 400)
 
 
+def test_buckets_are_even_and_the_sample_stays_in_the_tasks(spark, monkeypatch):
+    suffixes = [(prose(number, 60).encode(), number) for number in range(4_000)]
+    salted = spark.createDataFrame(suffixes, "suffix binary, salt long")
+    collected, collect = [], type(salted).collect
+
+    def recording(frame):
+        collected.extend(rows := collect(frame))
+        return rows
+
+    monkeypatch.setattr(type(salted), "collect", recording)
+    anchoring = suffix_dedup._Anchoring(400, 256)
+    splitters, cut = suffix_dedup._draw_splitters(salted, len(suffixes), 20, anchoring)
+    sizes = Counter(bisect_right(splitters, suffix) for suffix in suffixes)
+    assert len(collected) == len(splitters) < 30 and not cut
+    assert max(sizes.values()) < 2 * len(suffixes) / 20
+
+
 @pytest.mark.parametrize("length, shared, passes", [(40, 26, 2), (400, 386, 2), (400, 420, 3)])
 def test_a_crowded_passage_is_compared_across_buckets(spark, monkeypatch, length, shared, passes):
     cut, draw = [], suffix_dedup._draw_splitters
