@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simmerpot.functions.arrays import offsets_of, owners_of, ranges_from
@@ -51,7 +51,6 @@ def remove_repeated_paragraphs(
     docs: DataFrame,
     measure: Jaccard = Jaccard(),
     recall: float = 0.998,
-    min_words: int = 25,
     passage_words: int = 50,
 ) -> DataFrame:
     """Each row's `doc_id` and its `text` without the paragraphs that repeat an earlier one.
@@ -61,23 +60,23 @@ def remove_repeated_paragraphs(
     `n_bytes` is the size before. `n_shared` counts the paragraphs that have a match anywhere,
     including those that stay because they are first.
 
-    The bands find `recall` of the pairs right at the threshold, and more of the closer ones. Lines
-    of fewer than `min_words` words are not compared on their own. A verbatim passage of
-    `passage_words` words is always found, wherever it stands, and from two thirds of that length
-    on it may be. It goes as far as it agrees with its first copy. Where it overlaps another
-    repeated passage, up to a third of `passage_words` may stay behind at that end.
+    The bands find `recall` of the pairs right at the threshold, and more of the closer ones. Every
+    line with a word is compared; one shorter than a shingle matches lines of the same words.
+
+    A verbatim passage of `passage_words` words is always found, wherever it stands, and from two
+    thirds of that length on it may be. It goes as far as it agrees with its first copy. Where it
+    overlaps another repeated passage, up to a third of `passage_words` may stay behind at that end.
 
     A null text is empty. A null id counts as the largest. Rows equal in id and text are one
     document, and each gets its result. Other columns are ignored, and no rows give no rows.
     """
     anchor_words = passage_words - passage_words // 3
-    if min(min_words, anchor_words) < measure.shingle_words:
-        raise ValueError("paragraphs and passages must be longer than a shingle")
+    if anchor_words < measure.shingle_words:
+        raise ValueError("passages must be longer than a shingle")
     sign = partial(
         _sign_paragraphs,
         width=measure.shingle_words,
         bands=bands_needed(measure.percent / 100, recall),
-        min_words=min_words,
         anchor_words=anchor_words,
         margin_words=passage_words - anchor_words,
     )
@@ -88,20 +87,23 @@ def remove_repeated_paragraphs(
             signed = texts.join(anchors, ROW_KEY, "left").mapInArrow(
                 sign, f"{ROW_KEY_SCHEMA}, start long, end long, {_MARGINS}, {SIGNATURE_SCHEMA}"
             )
-            items = work.store(numbered(signed))
+            items = work.store(numbered(signed).withColumn("keys", _keys_to_band(measure)))
         classes = similarity_classes(work, texts, items, _banded, measure)
         classes = work.store(classes.join(_first_margins(items), "digest", "left"))
 
         # A passage and the line around it may match each other, but they are one piece of text.
-        row_id, row_hash, start, end = (F.col(f"leader.{name}") for name in PLACE)
+        # What starts after another of its class has ended is a repeat, even inside the leader.
+        row_id, row_hash = (F.col(f"leader.{name}") for name in ROW_KEY)
         same_row = (F.col("row_id") == row_id) & (F.col("row_hash") == row_hash)
-        is_first = same_row & (F.col("start") < end) & (F.col("end") > start)
+        first_end = F.min("end").over(Window.partitionBy(*ROW_KEY, "leader"))
+        shared = items.join(classes, "digest").repartition(*ROW_KEY)
+        shared = shared.withColumn("is_first", same_row & (F.col("start") < first_end))
         span = F.struct(
             (F.col("start") - _repeated_margin("before")).alias("start"),
             (F.col("end") + _repeated_margin("after")).alias("end"),
         )
-        marked = items.join(classes, "digest").groupBy(*ROW_KEY).agg(
-            F.collect_set(F.when(~is_first, span)).alias("spans"),
+        marked = shared.groupBy(*ROW_KEY).agg(
+            F.collect_set(F.when(~F.col("is_first"), span)).alias("spans"),
             F.size(F.collect_set("start")).cast("long").alias("n_shared"),
         )
         marked = materialize(marked, "repeated-paragraphs")
@@ -116,6 +118,12 @@ def remove_repeated_paragraphs(
     )
 
 
+def _keys_to_band(measure: Jaccard) -> Column:
+    """No keys for a set so small that only an equal one is similar enough: digests match those."""
+    size = F.col("n_shingles")
+    return F.when(100 * size >= measure.percent * (size + 1), F.col("keys"))
+
+
 def _banded(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.explode("keys").alias("bucket"))
 
@@ -180,25 +188,26 @@ def _sign_paragraphs(
     batches: Iterator[pa.RecordBatch],
     width: int,
     bands: int,
-    min_words: int,
     anchor_words: int,
     margin_words: int,
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 1 << 19):
         words = blank_separated_words(batch["text"])
         bounds = _line_bounds(batch["text"], words)
-        lines = np.stack([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= min_words]
+        lines = np.stack([bounds[:-1], bounds[1:]])
         passages, is_open = _passages(batch["anchors"], words, anchor_words)
-        first, stop = np.unique(np.hstack([lines, passages]), axis=1)
+        (first, stop), item = np.unique(np.hstack([lines, passages]), axis=1, return_inverse=True)
 
         row = np.searchsorted(words.first, first, "right") - 1
         # Whole lines take the break after them along, so that no empty line is left.
         whole = np.isin(first, bounds) & np.isin(stop, bounds) & (stop < words.first[row + 1])
         end = np.where(whole, words.starts[stop - 1 + whole], words.ends[stop - 1])
         start, origin = words.starts[first], words.text_starts[row]
-        before = (first - words.first[row]) * np.isin(first, passages[0, is_open[0]])
-        after = (words.first[row + 1] - stop) * np.isin(stop, passages[1, is_open[1]])
-        sets = ShingleSets.of_runs(gram_hashes(words, width), first, stop - first - width + 1)
+        # Only passages have margins, not the lines that start or end with them.
+        has_margin = np.zeros((2, len(first)), bool)
+        has_margin[:, item.ravel()[lines.shape[1] :]] = is_open
+        before, after = has_margin * [first - words.first[row], words.first[row + 1] - stop]
+        sets = _paragraph_sets(words, bounds, first, stop, width)
         yield pa.record_batch(
             keys_at(batch, row)
             | {"start": start - origin, "end": end - origin}
@@ -208,6 +217,16 @@ def _sign_paragraphs(
         )
 
 
+def _paragraph_sets(
+    words: Words, bounds: np.ndarray, first: np.ndarray, stop: np.ndarray, width: int
+) -> ShingleSets:
+    """The shingles of each paragraph. A line shorter than a shingle is one, which ends with it."""
+    by_line = words._replace(first=bounds)
+    shingles = np.concatenate([gram_hashes(words, width), gram_hashes(by_line, width)])
+    starts = first + len(words.hashes) * (stop - first < width)
+    return ShingleSets.of_runs(shingles, starts, np.maximum(stop - first - width + 1, 1))
+
+
 def _margins(
     words: Words, edge_word: np.ndarray, edge_byte: np.ndarray, counts: np.ndarray, step: int
 ) -> pa.Array:

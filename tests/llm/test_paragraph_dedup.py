@@ -15,11 +15,36 @@ def test_removed_lines_are_those_of_comparing_all_pairs(spark):
     result = remove_repeated_paragraphs(documents(spark, rows), passage_words=600)
     for row in result.collect():
         own = range(3 * row.doc_id, 3 * row.doc_id + 3)
-        assert row.text.split("\n") == [*(lines[i] for i in own if firsts[i] == i), "The end"]
-        assert row.n_shared == sum(firsts.count(firsts[i]) > 1 for i in own)
+        closing = "" if row.doc_id else "The end"
+        assert row.text.split("\n") == [*(lines[i] for i in own if firsts[i] == i), closing]
+        assert row.n_shared == sum(firsts.count(firsts[i]) > 1 for i in own) + 1
         assert row.n_bytes - row.n_removed == len(row.text)
 
 
+def test_short_lines_go_as_exact_and_as_near_copies(spark):
+    short = [prose(("short", words), words) for words in range(1, 25)]
+    longer = [f"{line} more" for line in short]
+    texts = [short, [line.upper() for line in reversed(short)], longer, ["twice", "twice", "once"]]
+    lines = [(doc, line) for doc, own in enumerate(texts) for line in [*own, f"end {doc}"]]
+    firsts = first_of_class([shingles(line, 5) for _, line in lines], 80)
+    kept = [line for place, line in enumerate(lines) if firsts[place] == place]
+
+    def joined(some: list[tuple]) -> list[tuple]:
+        return [(doc, "\n".join(line for own, line in some if own == doc)) for doc in range(4)]
+
+    assert joined(kept)[1:3] == [(1, "end 1"), (2, "\n".join([*longer[:7], "end 2"]))]
+    result = remove_repeated_paragraphs(documents(spark, joined(lines)))
+    assert rows_of(result.select("doc_id", "text")) == Counter(joined(kept))
+
+
+def test_a_line_repeated_in_a_row_stays_once_though_its_copies_form_a_passage(spark):
+    lines = [prose(("refrain", number), 12 + number) for number in range(20)]
+    rows = [(n, "\n".join([line.split(" ", 2)[2], *[line] * 6])) for n, line in enumerate(lines)]
+    for row in remove_repeated_paragraphs(documents(spark, rows)).collect():
+        line = lines[row.doc_id]
+        assert row.text.count(line) <= 1 and line.split(" ", 2)[2] in row.text
+
+
 def test_passages_inside_lines_go_and_odd_rows_stay(spark):
     passage, line = prose("passage", 50, "aäbcdeéß漢"), prose("line", 30)
     rows = [(n, f"{prose((n, 0), 40 + n)} {passage} {prose((n, 1), 150)}") for n in range(40)]
