@@ -26,9 +26,9 @@ CHARACTERS = r"(?s)."
 class Syncmers:
     """A choice of `k`, `s` and the pattern of one symbol. Fingerprints compare only within one.
 
-    A null text is empty, and a text without symbols has no anchors. A text of fewer than `k`
-    symbols is one anchor. The work grows in proportion to the length of a text, and no row
-    affects another.
+    A null text is empty, and a text without symbols has no anchors. Any other text without a
+    syncmer, which has fewer than `2k - s - 1` symbols, is one anchor as a whole. The work grows in
+    proportion to the length of a text, and no row affects another.
     """
 
     k: int = 7
@@ -57,9 +57,14 @@ class Syncmers:
         def from_symbols(symbols: Column) -> Column:
             count = F.size(symbols)
             smers = F.transform(symbols, lambda _, at: _hash_of(symbols, at, self.s))
-            whole_text = F.array_repeat(F.lit(0), F.least(count, F.lit(1)))
-            chosen = F.when(count < self.k, whole_text).otherwise(_let(smers, self._closed))
-            return F.transform(chosen, lambda at: emit(at, _hash_of(symbols, at, self.k)))
+            whole_text = emit(F.lit(0), _hash_of(symbols, F.lit(0), 2 * self.k - self.s - 2))
+            fallback = F.array_repeat(whole_text, F.least(count, F.lit(1)))
+
+            def from_places(chosen: Column) -> Column:
+                anchors = F.transform(chosen, lambda at: emit(at, _hash_of(symbols, at, self.k)))
+                return F.when(F.size(chosen) > 0, anchors).otherwise(fallback)
+
+            return _let(F.when(count >= self.k, _let(smers, self._closed)), from_places)
 
         return _let(F.transform(found, lambda symbol: F.xxhash64(symbol)), from_symbols)
 

@@ -20,14 +20,12 @@ def chained_hash(parts: list[bytes]) -> int:
 
 def brute_force(symbols: list[str], k: int, s: int) -> list[tuple]:
     codes = [struct.pack("<q", chained_hash([symbol.encode()])) for symbol in symbols]
-    if 0 < len(codes) < k:
-        return [(0, chained_hash(codes))]
     anchors = []
     for at in range(len(codes) - k + 1):
         inner = [chained_hash(codes[place : place + s]) for place in range(at, at + k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
             anchors.append((at, chained_hash(codes[at : at + k])))
-    return anchors
+    return [(0, chained_hash(codes))] if codes and not anchors else anchors
 
 
 @pytest.mark.parametrize("syncmers", [Syncmers(symbol=r"\S+"), Syncmers(4, 3, CHARACTERS)])
@@ -42,6 +40,16 @@ def test_anchors_are_the_closed_syncmers(spark, syncmers):
         assert row.fingerprint == sorted({code >> 32 for _, code in row.anchors})
 
 
+def test_unrelated_short_texts_are_not_alike(spark):
+    rows = [(n, prose(("short", n), 7 + n % 4)) for n in range(120)]
+    found = with_fingerprints(documents(spark, rows)).collect()
+    assert all(row.anchors == brute_force(row.text.split(), 7, 2) != [] for row in found)
+    prints = [(row.doc_id, row.fingerprint) for row in found]
+    one = frame(spark, prints, "i bigint, a array<bigint>")
+    alike = one.crossJoin(one.toDF("j", "b")).where(likeness("a", "b") > 0)
+    assert_rows(alike.select("i", "j"), *((n, n) for n, _ in rows))
+
+
 def test_a_shared_passage_is_located_in_any_context(spark):
     passage = prose("passage", 11)
     rows = [(n, f"{prose(n, n)}\n{passage} {prose(-n, 20)}") for n in range(1, 30)]
