@@ -68,6 +68,8 @@ def format_preferences(
 
     No conversation has to fit into a task: each `turns_per_row` turn numbers make a `part` of its
     own, from 0. Joined in the order of the parts, the three texts are those of the whole pair.
+    `is_split` marks every row of a conversation that has several, the first too. Such a row is no
+    pair on its own: its prompt, masks and `trainable` describe that part alone.
 
     A null text or role is empty, a null turn comes first, and a null id is an id. Repeated rows
     count once. Different turns with one number are ordered by role and text. If a side is
@@ -83,12 +85,13 @@ def format_preferences(
     later = spread_join(later, _forks(turns), ["conv_id"], "part", "left", _PARTS_PER_SLICE)
     in_prompt = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns"))
     later = later.withColumn("prompt_turns", in_prompt).drop("fork")
-    cut = _compared(turns.where(F.col("part") == 0)).unionByName(later)
+    cut = _first_parts(turns).unionByName(later)
 
     rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
     return cut.select(
         "conv_id",
         "part",
+        "is_split",
         "prompt_turns",
         template.render(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt"),
         *(template.render(rest).alias(side) for side, rest in rests.items()),
@@ -96,25 +99,40 @@ def format_preferences(
     ).withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _compared(turns: DataFrame) -> DataFrame:
-    """Each part's turns on both sides, and the number with which they begin alike."""
+def _first_parts(turns: DataFrame) -> DataFrame:
+    """Part 0 of each conversation. A row without a side tells it of later parts, sparing a join."""
+    continued = turns.where(F.col("part") > 0).select("conv_id").distinct()
+    notices = continued.withColumn("part", F.lit(0))
+    rows = turns.where(F.col("part") == 0).unionByName(notices, allowMissingColumns=True)
+    parts = _compared(rows, F.bool_or(F.isnull("side")).alias("is_split"))
+    return parts.where(F.size("chosen") + F.size("rejected") > 0)
+
+
+def _compared(turns: DataFrame, *more: Column) -> DataFrame:
+    """Each part's turns on both sides, how many of them begin alike, and `more` aggregates."""
 
     def turns_of(side: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
 
     agreeing = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     common = F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
-    parts = turns.groupBy("conv_id", "part").agg(*map(turns_of, _SIDES))
+    parts = turns.groupBy("conv_id", "part").agg(*map(turns_of, _SIDES), *more)
     return parts.withColumn("prompt_turns", common)
 
 
 def _forks(turns: DataFrame) -> DataFrame:
-    """The first part with a turn that only one side has. No long text is shuffled for this."""
+    """The first part with a turn that only one side has, and whether there are several parts.
+
+    No long text is shuffled for this.
+    """
     content = F.col("turn").withField("text", fingerprint("turn.text"))
     is_chosen = F.col("side") == "chosen"
     alone = (F.min(is_chosen) == F.max(is_chosen)).alias("alone")
     sides = turns.groupBy("conv_id", "part", content).agg(alone)
-    return sides.where("alone").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    return sides.groupBy("conv_id").agg(
+        F.min(F.when(F.col("alone"), F.col("part"))).alias("fork"),
+        (F.min("part") < F.max("part")).alias("is_split"),
+    )
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:

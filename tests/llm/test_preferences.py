@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from simmerpot.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.corpus import runs_python
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 TEMPLATE = ChatTemplate("<", ">", ";", trained_role="a")
 SCHEMA = "conv_id bigint, turn int, role string, text string"
@@ -57,6 +57,18 @@ def test_the_common_turns_are_rendered_once(spark, turns_per_row):
         assert row.trainable == ("<a>" in row.chosen and "<a>" in row.rejected)
 
 
+def test_all_rows_of_a_split_conversation_are_marked(spark):
+    numbers = {1: [0, 1_023], 2: [0, 1_024], 3: [1_024, 1_025], 4: [1_024, 3_072], None: [0, 2_048]}
+    rows = [(conv_id, turn, "a", "yes") for conv_id, own in numbers.items() for turn in own]
+    rows.append((5, 0, "u", "q"))
+    chosen, rejected = frame(spark, rows, SCHEMA), frame(spark, [(5, 1_024, "a", "no")], SCHEMA)
+    assert_rows(
+        format_preferences(chosen, chosen.union(rejected)).select("conv_id", "part", "is_split"),
+        *[(1, 0, False), (2, 0, True), (2, 1, True), (3, 1, False), (4, 1, True), (4, 3, True)],
+        *[(5, 0, True), (5, 1, True), (None, 0, True), (None, 2, True)],
+    )
+
+
 def test_null_and_tied_turn_numbers_and_no_turns(spark):
     rows = [(1, 0, "u", "b"), (1, 0, "u", "a"), (1, None, "s", "first")]
     chat = frame(spark, rows, SCHEMA)
