@@ -20,10 +20,11 @@ from simmerpot.llm.sentences import Sentences
 from simmerpot.llm.string_kernel import Landmarks
 from simmerpot.llm.toxicity import ToxicityModel, logistic, pool_margins
 
+SENTENCES_PER_KIND = 8_000
+
 _CUES_PER_TEXT = 3
 _VOTES_PER_DISGUISE = 4
 _MAX_DISGUISES_PER_CUE = 20
-_MAX_SENTENCES_PER_KIND = 8_000
 _FEATURE_STEPS = 8
 _SLACK_COST = 5.0
 
@@ -34,15 +35,22 @@ def fit_toxicity(
     landmarks: int = 320,
     texts_per_class: int = 2_500,
     bytes_per_class: int = 8_000_000,
+    sentences_per_kind: int | None = SENTENCES_PER_KIND,
 ) -> ToxicityModel:
     """Learn from the `docs`, sentences or longer texts, that `labels` marks as `toxic` 1 or 0.
 
     The sample is drawn by a hash of `doc_id`. It has at most `texts_per_class` whole texts of each
     class and at most `bytes_per_class` in them, which bounds what is broadcast and collected.
 
+    Of the sample's sentences, the machine learns from at most `sentences_per_kind` toxic ones, as
+    many clean ones that look most toxic, and half as many clean ones at random. That bounds the
+    matrix of features, which has a row for each. With `None` it learns from all of them.
+
     Null ids, labels and texts teach nothing. An id with both labels is toxic. With one class alone
     the model always answers that class, and without any labels it answers clean.
     """
+    if sentences_per_kind is not None and sentences_per_kind < 1:
+        raise ValueError("sentences_per_kind must be positive, or None for all sentences")
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     totals = dict(verdicts.groupBy("toxic").count().collect())
@@ -52,10 +60,17 @@ def fit_toxicity(
         constant = np.array([9.0 if toxic.any() else -9.0, 0, 0, 0])
         return ToxicityModel([], np.zeros(0), -1.0, constant)
     share = totals[True] / (totals[True] + totals[False])
-    return fit_on_sample(sample["text"].combine_chunks(), toxic, share, landmarks)
+    texts = sample["text"].combine_chunks()
+    return fit_on_sample(texts, toxic, share, landmarks, sentences_per_kind)
 
 
-def fit_on_sample(texts: pa.Array, toxic: np.ndarray, share: float, count: int) -> ToxicityModel:
+def fit_on_sample(
+    texts: pa.Array,
+    toxic: np.ndarray,
+    share: float,
+    count: int,
+    sentences_per_kind: int | None = SENTENCES_PER_KIND,
+) -> ToxicityModel:
     """Fit `count` landmarks on texts of both classes, for a corpus with this `share` of toxic."""
     sample = _Sample(texts, toxic)
     # Arrow would hold on to what splitting the texts took, and NumPy could not reuse it.
@@ -69,7 +84,7 @@ def fit_on_sample(texts: pa.Array, toxic: np.ndarray, share: float, count: int)
     strengths, axes = np.linalg.eigh(landmarks.kernel_times(landmarks.words, identity))
     whitening = axes[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
 
-    positives, negatives = sample.labelled_sentences(cues, nearness)
+    positives, negatives = sample.labelled_sentences(cues, nearness, sentences_per_kind)
     disguises = _disguises(landmarks, votes)
     parts = np.array_split(np.concatenate([positives, negatives]), _FEATURE_STEPS)
     of_sentences = (sample.features(part, landmarks, whitening) for part in parts)
@@ -138,16 +153,16 @@ class _Sample:
             nearness[numbers] = values.max(axis=1, initial=0)
         return nearness
 
-    def labelled_sentences(self, cues: np.ndarray, nearness: np.ndarray) -> tuple:
+    def labelled_sentences(self, cues: np.ndarray, nearness: np.ndarray, most: int | None) -> tuple:
         """The toxic sentences, and the clean ones: those closest to a cue, and others at random."""
         starts, shuffled = self.sentences.first[:-1], np.random.default_rng(0).permutation
         has_cue = np.maximum.reduceat(np.isin(self.words, cues), starts)
+        positives = shuffled(self._suspect[has_cue[self._suspect]])
+        if most is None:
+            return positives, self._clean
         closeness = np.maximum.reduceat(nearness[self.words], starts)
-        hard = self._clean[_highest(closeness[self._clean], _MAX_SENTENCES_PER_KIND)]
-        return (
-            shuffled(self._suspect[has_cue[self._suspect]])[:_MAX_SENTENCES_PER_KIND],
-            np.union1d(hard, shuffled(self._clean)[: _MAX_SENTENCES_PER_KIND // 2]),
-        )
+        hard = self._clean[_highest(closeness[self._clean], most)]
+        return positives[:most], np.union1d(hard, shuffled(self._clean)[: most // 2])
 
     def features(self, chosen: np.ndarray, landmarks: Landmarks, mapping: np.ndarray) -> np.ndarray:
         """The Nyström features of some sentences: the sums of those of their words."""

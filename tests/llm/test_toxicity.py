@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from simmerpot.llm import toxicity_training
 from simmerpot.llm.sentences import Sentences
 from simmerpot.llm.string_kernel import DECAY, MAX_SKIPPED, POWER, Landmarks
 from simmerpot.llm.toxicity import score_toxicity
@@ -68,6 +69,25 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     assert {row.score for row in found if not (row.text or "").strip()} == {0}
 
 
+def test_the_bound_on_sentences_can_be_lowered_raised_and_lifted(spark, monkeypatch):
+    minimize, sizes = toxicity_training._minimize, []
+
+    def counting(rows, labels, *rest):
+        sizes.append((labels.sum(), (~labels).sum()))
+        return minimize(rows, labels, *rest)
+
+    monkeypatch.setattr(toxicity_training, "_minimize", counting)
+    clean = [f"w{n // 120} v{n % 120}" for n in range(13_000)]
+    toxic = [f"{sentence} blockhead" for sentence in clean[:9_000]]
+    docs = documents(spark, [(0, "\n".join(clean)), (1, "\n".join(toxic))])
+    labels = frame(spark, [(0, 0), (1, 1)], "doc_id bigint, toxic int")
+    for bound in (100, 26_000, None):
+        fit_toxicity(docs, labels, landmarks=8, sentences_per_kind=bound)
+    lowered, raised, lifted = sizes[::2]
+    assert lowered[0] == 100 and 50 <= lowered[1] <= 150
+    assert raised == lifted == (9_000, 13_000)
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(1, 0)], 0), ([(1, 0), (1, 1)], 1)])
 def test_a_single_class_is_always_the_answer(spark, labels, predicted):
     docs = documents(spark, [(1, "some words")])
