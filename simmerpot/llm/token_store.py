@@ -59,8 +59,9 @@ def write_token_store(
 ) -> None:
     """Encode each whole `text`, append `end_id`, and write a store into a new or empty `folder`.
 
-    The dictionary is trained on `sample_documents` documents, drawn by hash, and at most
-    `sample_chars` characters of each. It affects the size of the store, never its content.
+    The dictionary is trained on `sample_documents` documents, drawn by hash. Of a text with more
+    than `sample_chars` characters it takes that many, from an offset that is drawn by hash too, so
+    that it sees all parts of long texts. It affects the size of the store, never its content.
 
     A null or empty text is the end id alone. Every row is stored, repeated or not. Null ids come
     first, and a hash of the text orders rows with one id. Other columns are ignored. No rows give
@@ -74,7 +75,10 @@ def write_token_store(
 
     rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     draw = F.xxhash64("doc_id", "text").alias("draw")
-    excerpts = texts.select(draw, F.substring("text", 1, sample_chars).alias("text"))
+    # The draw is hashed again, because the drawn documents all have the same remainder.
+    offset = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - sample_chars + 1, F.lit(1)))
+    excerpt = F.substring("text", offset.cast("int") + 1, sample_chars)
+    excerpts = texts.select(draw, excerpt.alias("text"))
     drawn = excerpts.where(drawn_by(F.col("draw"), sample_documents, rows))
     sample = drawn.orderBy("draw").limit(sample_documents).agg(F.collect_list("text"))
     train = partial(_train, tokenizer_json=tokenizer_json, end_id=end_id, size=dictionary_bytes)

@@ -65,6 +65,17 @@ def test_single_documents_are_read_alone_and_profit_from_the_dictionary(spark, s
         assert row.stored_bytes < len(zstandard.compress(ids.astype("<u2").tobytes())) / 2
 
 
+def test_the_dictionary_learns_from_the_later_parts_of_long_texts(spark, tmp_path):
+    closing = prose("closing", 150)
+    rows = [(number, f"{prose(number, 400)} {closing}") for number in range(200)]
+    assert min(text.index(closing) for _, text in rows) > 2_000
+    write_token_store(documents(spark, rows), str(tmp_path), BYTE_LEVEL, dictionary_bytes=4_096)
+    ids = np.array(Tokenizer.from_file(BYTE_LEVEL).encode(closing).ids, "<u2")
+    dictionary = (tmp_path / "dictionary.zstd").read_bytes()
+    known = [ids[at : at + 8].tobytes() in dictionary for at in range(len(ids) - 7)]
+    assert sum(known) > len(known) / 2
+
+
 def test_shards_of_lost_tasks_are_never_read(spark, store, tmp_path, monkeypatch):
     write_shard = token_store._write_shard
 
