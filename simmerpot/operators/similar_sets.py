@@ -4,11 +4,14 @@ Order the items of every set rarest first. Two sets that share enough items must
 their first few, so they meet in the bucket of that item (Wang, Li and Feng, SIGMOD 2012).
 
 A bucket is compared in full if that takes at most `PAIRS_PER_MEMBER` pairs for each of its members.
-Any other bucket is split on both sides, by the next item that a pair would have to share. Before
-that, each of its seekers tries one candidate. One match is enough, so a crowd of near copies is
-settled by that try. A crowd that shares common items but too little else drops out as well: each
-step leaves a set fewer items to share, and it goes once they cannot be enough for the smallest set
-on the other side. So the pairs grow with the number of members, at any size.
+In any other bucket, each seeker first tries one candidate. One match is enough, so a crowd of near
+copies is settled by that try. The members that are left go to a task, once each, and are searched
+there in memory. So what is shuffled follows the number of members, and not that of their pairs.
+
+Only a bucket with more than `ITEMS_PER_TASK` items is split instead, on both sides, by the next
+item that a pair would have to share: a split copies each member several times. A crowd that shares
+common items but too little else drops out on the way, since a set goes once the items that it has
+left cannot be enough for the smallest set on the other side.
 """
 
 from fractions import Fraction
@@ -19,15 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simmerpot.functions.columns import quotient, with_costly_column
+from simmerpot.operators.bucket_search import MATCHES, search_bucket
 from simmerpot.sources.scratch import Workspace, materialize
 
 PAIRS_PER_MEMBER = 100
+ITEMS_PER_TASK = 6_000_000
 
 _COUNT_BUCKETS = 8_192
 
 
 def find_similar(
-    sets: DataFrame, min_similarity: Fraction, pairs_per_member: float = PAIRS_PER_MEMBER
+    sets: DataFrame,
+    min_similarity: Fraction,
+    pairs_per_member: float = PAIRS_PER_MEMBER,
+    items_per_task: int = ITEMS_PER_TASK,
 ) -> DataFrame:
     """`id`, `match_id` and Jaccard `similarity` for every seeker that has a similar candidate.
 
@@ -46,14 +54,24 @@ def find_similar(
         crowded = prepared.withColumns(
             {"bucket": F.lit(0), "position": F.lit(0), "smallest_partner": smallest_partner}
         )
+        fits_task = F.col("bucket_items") <= items_per_task
         for depth in count(1):
             members = _bucket_members(work, crowded, depth, min_similarity, pairs_per_member)
             pairs = _pairs_to_compare(members)
             found.append(work.store(_best_matches(pairs, prepared, min_similarity)))
-            if members.where("is_crowded").isEmpty():
-                return materialize(reduce(DataFrame.union, found), "matches")
-            unmatched = prepared.select("id", "items").join(found[-1], "id", "anti")
-            crowded = members.where("is_crowded").join(unmatched, "id")
+            members = members.where("is_crowded").drop("seeks", "size", "bits")
+            if members.isEmpty():
+                break
+            unmatched = prepared.join(found[-1], "id", "anti")
+            fitting = members.where(fits_task).join(unmatched, "id")
+            found.append(work.store(_search_in_tasks(fitting, depth, min_similarity)))
+            if members.where(~fits_task).isEmpty():
+                break
+            crowded = members.where(~fits_task).join(unmatched.join(found[-1], "id", "anti"), "id")
+            crowded = crowded.withColumn(
+                "smallest_partner", F.greatest("smallest_partner", smallest_partner)
+            )
+        return materialize(reduce(DataFrame.union, found), "matches")
 
 
 def _bucket_members(
@@ -74,6 +92,7 @@ def _bucket_members(
     seeks = F.col("seeks")
     buckets = split.groupBy("bucket").agg(
         (F.count_if(seeks) / F.count("*") * F.count_if(~seeks) > limit).alias("is_crowded"),
+        F.sum("size").alias("bucket_items"),
         F.min(F.when(seeks, F.col("size"))).alias("smallest_seeker"),
         F.min(F.when(~seeks, F.struct("size", "position", "id", "bits"))).alias("first_try"),
     )
@@ -107,13 +126,19 @@ def _best_matches(pairs: DataFrame, sets: DataFrame, min_similarity: Fraction) -
     both = ids.join(items.toDF("match_id", "match_items"), "match_id").join(items, "id")
     shared = F.size(F.array_intersect("items", "match_items"))
     similarity = shared / (F.size("items") + F.size("match_items") - shared)
-    return (
-        with_costly_column(both, "similarity", similarity)
-        .where(F.col("similarity") >= float(min_similarity))
-        .groupBy("id")
-        .agg(F.max(F.struct("similarity", "match_id")).alias("best"))
-        .select("id", "best.match_id", "best.similarity")
-    )
+    scored = with_costly_column(both, "similarity", similarity)
+    return _best_of_each(scored.where(F.col("similarity") >= float(min_similarity)))
+
+
+def _search_in_tasks(members: DataFrame, depth: int, min_similarity: Fraction) -> DataFrame:
+    buckets = members.select("bucket", "id", "seeks", "items", "bits", "position").groupBy("bucket")
+    matches = buckets.applyInArrow(lambda rows: search_bucket(rows, depth, min_similarity), MATCHES)
+    return _best_of_each(matches)
+
+
+def _best_of_each(matches: DataFrame) -> DataFrame:
+    best = F.max(F.struct("similarity", "match_id")).alias("best")
+    return matches.groupBy("id").agg(best).select("id", "best.match_id", "best.similarity")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from simmerpot.operators.term_reports import family_members
 from simmerpot.operators.terms import with_term_ids
 from simmerpot.plans.terms import easy_alternatives
 from simmerpot.session import session_settings
+from simmerpot.sources.scratch import Workspace
 from simmerpot.sources.tables import read_recipes, read_terms
 from tests.support import (
     assert_rows,
@@ -181,6 +182,51 @@ def test_a_crowd_without_alternatives_is_not_paired_up(spark, compared):
     assert sum(compared) <= 40_000
 
 
+def assert_all_similar_found(spark, sets: list[frozenset], threshold: Fraction, **limits) -> None:
+    """The sets at even places seek among those at odd places."""
+    rows = [(i, list(items), i % 2 == 0) for i, items in enumerate(sets)]
+    rows = frame(spark, rows, "id bigint, items array<bigint>, seeks boolean")
+    found = find_similar(rows.repartition(4), threshold, **limits).collect()
+
+    part, whole = threshold.as_integer_ratio()
+    assert sorted(row.id for row in found) == [
+        2 * i
+        for i, own in enumerate(sets[::2])
+        if any(whole * len(own & other) >= part * len(own | other) for other in sets[1::2])
+    ]
+    for i, match_id, similarity in found:
+        assert match_id % 2 == 1
+        assert similarity == float(jaccard(sets[i], sets[match_id])) >= float(threshold)
+
+
+def test_crowded_buckets_do_not_multiply_the_stored_rows(spark, monkeypatch):
+    """Each set stands in 3 buckets. With so few different items, they are crowded."""
+    random, stored, store = Random(3), [], Workspace.store
+
+    def counting(work, rows):
+        result = store(work, rows)
+        stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    sets = [frozenset(random.sample(range(30), 10)) for _ in range(4_000)]
+    assert_all_similar_found(spark, sets, Fraction(3, 5))
+    assert sum(stored) < 5 * len(sets)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "items_per_task"),
+    [(Fraction(3, 5), 0), (Fraction(3, 5), 300), (Fraction(1, 3), 300), (Fraction(1), 10_000)],
+)
+def test_buckets_too_large_for_a_task_lose_no_match(spark, threshold, items_per_task):
+    random = Random(4)
+    sizes = random.choices([1, 2, 3, 5, 8, 12, 20], k=400)
+    sets = [frozenset(random.sample(range(-25, 25), size)) for size in sizes]
+    assert_all_similar_found(
+        spark, sets, threshold, pairs_per_member=1.5, items_per_task=items_per_task
+    )
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_no_hard_recipe_misses_its_easy_alternative(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
