@@ -8,7 +8,6 @@ With its answer, an item leaks at an overlap too low for the space to show. So t
 each occurrence of the answer are candidates too, whatever their cosine.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from simmerpot.functions.arrays import portions, ranges_from
 from simmerpot.functions.columns import with_costly_column
 from simmerpot.llm.latent_space import Passages, fit_projection, inverse_frequencies
-from simmerpot.llm.rows import drawn_by, packed, unpacked
+from simmerpot.llm.rows import packed, unpacked
 from simmerpot.llm.words import Words, byte_lengths, plain_words, window_hashes
 from simmerpot.sources.scratch import Workspace, materialize
 
@@ -43,7 +42,6 @@ _ARROW_MATCH = pa.struct(
 _NO_MATCH = (False, 0.0, False, 0.0, None)
 _CLOSING_WORDS = 5
 _COSINES_PER_STEP = 1 << 20
-_FITTED_BYTES_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -56,7 +54,7 @@ class LeakSearch:
     never count.
 
     Term frequencies come from the whole corpus, and all of it is searched. The `rank` directions
-    of the space are fitted on all items and on about `fitted_passages` passages, drawn by hash.
+    of the space are fitted on every passage of the items and of the corpus.
     The tasks get the items in blocks of `block_chars`, and each block costs a pass over the corpus.
     """
 
@@ -66,7 +64,6 @@ class LeakSearch:
     min_overlap_with_answer: float = 0.5
     min_common_words: int = 8
     rank: int = 128
-    fitted_passages: int = 30_000
     block_chars: int = 4_000_000
 
 
@@ -125,21 +122,16 @@ def common_subsequence_length(places: dict[int, int], length: int, other: Sequen
 
 def _fit_space(docs: DataFrame, items: DataFrame, search: LeakSearch) -> tuple:
     """The IDF and the projection. The items weigh as much as the corpus, to get room in it."""
-    idf, passages = inverse_frequencies(docs, search.passage_words)
-    is_drawn = drawn_by(F.xxhash64("doc_id", "text"), search.fitted_passages, passages)
-    drawn = docs.where(is_drawn).select("text")
-    with Workspace(docs.sparkSession, "latent-space") as work:
-        sides = items.select("text", F.lit(True).alias("is_item")).union(
-            drawn.withColumn("is_item", F.lit(False))
-        )
-        sides = work.store(sides.hint("rebalance"))
-        size = F.octet_length("text")
-        of_items, of_all = sides.agg(F.sum(F.when(F.col("is_item"), size)), F.sum(size)).first()
-        of_items, of_all = of_items or 1, of_all or 1
-        weight = F.when(F.col("is_item"), max(of_all / of_items - 1, 1.0)).otherwise(1.0)
-        tasks = math.ceil(of_all / _FITTED_BYTES_PER_TASK)
-        weighted = sides.select("text", weight.alias("weight")).repartition(tasks)
-        return idf, fit_projection(weighted, idf, search.passage_words, search.rank)
+    idf = inverse_frequencies(docs, search.passage_words)
+    size = F.sum(F.octet_length("text"))
+    of_items, of_docs = (side.agg(size).first()[0] or 1 for side in (items, docs))
+    weighted = items.select("text", F.lit(max(of_docs / of_items, 1.0)).alias("weight")).union(
+        docs.select("text", F.lit(1.0))
+    )
+    projection = fit_projection(
+        weighted, of_items + of_docs, idf, search.passage_words, search.rank
+    )
+    return idf, projection
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple]]:

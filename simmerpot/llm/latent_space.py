@@ -4,6 +4,7 @@ Words are hashed into a fixed number of terms. So everything that is collected o
 has `TERMS` rows, whatever the size of the corpus.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple, Self
@@ -23,6 +24,9 @@ _PADDING = 0
 _OVERSAMPLING = 8
 _TERMS_PER_SLAB = 1 << 9
 _SLABS = "slab int, sums binary"
+_ROWS_PER_RUN = 16
+_MIN_BYTES_PER_TASK = 1 << 20
+_MAX_BYTES_PER_TASK = 1 << 27
 
 
 class Passages(NamedTuple):
@@ -60,6 +64,18 @@ class Passages(NamedTuple):
             sums += matrix.take(column, axis=0)
         return (sums[:-1] + sums[1:])[self.first_block]
 
+    def transposed_times(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms that occur, and their counts times a matrix with a row for each passage."""
+        of_blocks = np.zeros((len(self.blocks) + 1, matrix.shape[1]), np.float32)
+        of_blocks[self.first_block + 1] = matrix
+        terms = self.blocks.ravel()
+        counts = np.bincount(terms)
+        occurring = np.flatnonzero(counts)
+        # NumPy sorts integers of up to 16 bits in linear time.
+        by_term = np.argsort(terms.astype(np.min_scalar_type(TERMS - 1)), kind="stable")
+        blocks = by_term // self.blocks.shape[1]
+        return occurring, _group_sums(of_blocks[:-1] + of_blocks[1:], blocks, counts[occurring])
+
     def lengths(self, idf: np.ndarray) -> np.ndarray:
         """The lengths of the passages' TF-IDF vectors."""
         terms = self.terms()
@@ -75,8 +91,8 @@ class Passages(NamedTuple):
         return self.times(projection) / self.lengths(idf)[:, None]
 
 
-def inverse_frequencies(texts: DataFrame, passage_words: int) -> tuple[np.ndarray, int]:
-    """Each term's IDF over all passages of all texts, and the number of those passages."""
+def inverse_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
+    """Each term's IDF over all passages of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TERMS)
@@ -91,11 +107,11 @@ def inverse_frequencies(texts: DataFrame, passage_words: int) -> tuple[np.ndarra
     passages = counts[_PADDING, 0]
     weights = np.log1p((passages + 1) / (counts[:, 0] + 1))
     weights[_PADDING] = 0
-    return weights.astype(np.float32), int(passages)
+    return weights.astype(np.float32)
 
 
 def fit_projection(
-    weighted_texts: DataFrame, idf: np.ndarray, passage_words: int, rank: int
+    weighted_texts: DataFrame, text_bytes: int, idf: np.ndarray, passage_words: int, rank: int
 ) -> np.ndarray:
     """The matrix that takes term counts to `rank` right singular vectors of the passages.
 
@@ -104,10 +120,18 @@ def fit_projection(
     that range. In both, each task multiplies by its own passages, which count with the `weight` of
     their text. If the matrix has a lower rank, the remaining columns are 0. Half precision is
     enough for the result, and halves what is sent to the tasks.
+
+    A task hands on a matrix of `TERMS` rows however little it has read. So small partitions are
+    read together, without a shuffle, going by the `text_bytes` of all texts.
     """
+    cores = weighted_texts.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(text_bytes / (cores * _MAX_BYTES_PER_TASK))
+    tasks = min(cores * waves, math.ceil(text_bytes / _MIN_BYTES_PER_TASK))
+    weighted_texts = weighted_texts.coalesce(max(tasks, 1))
+
     width = rank + _OVERSAMPLING
     sketch = partial(_range_sketch, idf=idf, width=width, passage_words=passage_words)
-    span = _summed(weighted_texts.mapInArrow(sketch, _SLABS), np.float32, width)
+    span = _summed(weighted_texts.mapInArrow(sketch, _SLABS), np.float32, width, tasks)
     _orthonormalize(span)
     span *= idf[:, None]
 
@@ -135,9 +159,9 @@ def _orthonormalize(tall: np.ndarray) -> None:
 def _weighted_passages(
     batches: Iterator[pa.RecordBatch], passage_words: int
 ) -> Iterator[tuple[Passages, np.ndarray]]:
-    for batch in small_batches(batches, 1 << 20):
+    for batch in small_batches(batches):
         passages = Passages.of(plain_words(batch["text"]), passage_words)
-        yield passages, batch["weight"].to_numpy()[passages.text, None]
+        yield passages, batch["weight"].to_numpy().astype(np.float32)[passages.text, None]
 
 
 def _range_sketch(
@@ -145,13 +169,36 @@ def _range_sketch(
 ) -> Iterator[pa.RecordBatch]:
     """Random directions, the same in all tasks, times a task's passages and their transpose."""
     directions = idf[:, None] * np.random.default_rng(0).standard_normal((TERMS, width), np.float32)
-    product = np.zeros((width, TERMS), np.float32)
+    product = np.zeros((TERMS, width), np.float32)
     for passages, weights in _weighted_passages(batches, passage_words):
-        terms, images = passages.terms(), passages.latent(idf, directions) * weights
-        for sums, image in zip(product, images.T):
-            sums += np.bincount(terms.ravel(), np.repeat(image, terms.shape[1]), TERMS)
+        terms, sums = passages.transposed_times(passages.latent(idf, directions) * weights)
+        product[terms] += sums
     if product.any():
-        yield _slabs((product * idf).T)
+        yield _slabs(product * idf[:, None])
+
+
+def _group_sums(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of the given rows of a matrix, in consecutive groups of `counts` rows, at least one.
+
+    Groups are cut into short runs, and each step adds a row to all runs at once. `np.add.reduceat`
+    would go through the matrix column by column.
+    """
+    runs = -(-counts // _ROWS_PER_RUN)
+    skipped, group = ranges_from(0, runs) * _ROWS_PER_RUN, owners_of(runs)
+    lengths = np.minimum(counts[group] - skipped, _ROWS_PER_RUN).astype(np.int8)
+    longest_first = np.argsort(-lengths, kind="stable")
+    starts = (offsets_of(counts)[group] + skipped)[longest_first]
+    of_runs = matrix.take(rows[starts], axis=0)
+    for step in range(1, lengths.max(initial=0)):
+        going_on = np.count_nonzero(lengths > step)
+        of_runs[:going_on] += matrix.take(rows[starts[:going_on] + step], axis=0)
+
+    places = np.empty_like(longest_first)
+    places[longest_first] = np.arange(len(places))
+    sums = of_runs.take(places[skipped == 0], axis=0)
+    if (is_cut := runs > 1).any():
+        sums[is_cut] = _group_sums(of_runs, places[is_cut[group]], runs[is_cut])
+    return sums
 
 
 def _squares_in_span(
@@ -172,8 +219,8 @@ def _slabs(matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"slab": np.arange(len(slabs), dtype=np.int32), "sums": slabs})
 
 
-def _summed(slabs: DataFrame, kind: type, columns: int) -> np.ndarray:
-    """The sum of the tasks' matrices."""
+def _summed(slabs: DataFrame, kind: type, columns: int, min_tasks: int = 1) -> np.ndarray:
+    """The sum of the tasks' matrices, added up by `min_tasks` or more if there are enough slabs."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -183,7 +230,8 @@ def _summed(slabs: DataFrame, kind: type, columns: int) -> np.ndarray:
         for slab, total in totals.items():
             yield pa.record_batch({"slab": np.array([slab], np.int32), "sums": [total.tobytes()]})
 
-    tasks = min(slabs.sparkSession.sparkContext.defaultParallelism, TERMS // _TERMS_PER_SLAB)
+    cores = slabs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, min_tasks), TERMS // _TERMS_PER_SLAB)
     matrix = np.zeros((TERMS // _TERMS_PER_SLAB, _TERMS_PER_SLAB * columns), kind)
     for slab, sums in slabs.repartitionById(tasks, "slab").mapInArrow(add, _SLABS).collect():
         matrix[slab] = np.frombuffer(sums, kind)

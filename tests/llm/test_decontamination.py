@@ -2,11 +2,16 @@ import math
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from simmerpot.llm import decontamination
 from simmerpot.llm.decontamination import LeakSearch, common_subsequence_length, flag_contamination
+from simmerpot.llm.latent_space import TERMS, Passages
+from simmerpot.llm.words import plain_words
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, reworded
 from tests.support import frame, read_table
 
@@ -26,6 +31,31 @@ def test_the_bit_parallel_alignment_is_the_plain_one(one, other):
     assert common_subsequence_length(places, len(one), other) == longest_common(one, other)
 
 
+@pytest.mark.parametrize("texts", [[None, ""], ["a", None, prose(1, 9_000, "ab"), "b c " * 700]])
+def test_the_transposed_product_is_the_plain_one(texts):
+    passages = Passages.of(plain_words(pa.array(texts, pa.string())), 24)
+    matrix = np.random.default_rng(0).integers(-9, 9, (len(passages.text), 3)).astype(np.float32)
+    expected = np.zeros((TERMS, 3))
+    np.add.at(expected, passages.terms(), matrix[:, None])
+
+    terms, sums = passages.transposed_times(matrix)
+    assert np.array_equal(terms, np.unique(passages.terms()))
+    assert np.array_equal(sums, expected[terms])
+
+
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    """Each document has 3,500 passages on a topic of its own, and there is room for all topics."""
+    topics, search = [f"{prose(('topic', n), 12)} " for n in range(20)], LeakSearch()
+    docs = documents(spark, [(n, topic * 3_501) for n, topic in enumerate(topics)])
+    items = frame(spark, [(1, prose("item", 40))], "item_id bigint, text string")
+
+    idf, projection = decontamination._fit_space(docs, items, search)
+
+    passages = Passages.of(plain_words(pa.array(topics)), search.passage_words)
+    held = np.linalg.norm(passages.latent(idf, projection), axis=1)
+    assert held.tolist() == pytest.approx([1] * len(topics), abs=0.01)
+
+
 @pytest.mark.parametrize("block_chars", [4_000_000, 500])
 def test_copies_and_paraphrases_are_flagged(spark, block_chars):
     questions = [prose(("item", n), 40) for n in range(4)]
