@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from simmerpot.llm import queries
+from simmerpot.llm import decontamination, queries
 from simmerpot.llm.tables import read_table as read_corpus
 from simmerpot.sources.scratch import materialize
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, reworded, write_corpus
@@ -73,6 +73,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert sorted(str(row.doc_id) for row in stored) == sorted(str(row.doc_id) for row in kept[-1])
 
 
+def test_the_pipeline_fits_its_leak_search_on_every_document(spark, tmp_path, monkeypatch):
+    fitted, fit_projection = [], decontamination.fit_projection
+
+    def recording(texts, *rest):
+        fitted.extend(row.text for row in texts.collect())
+        return fit_projection(texts, *rest)
+
+    monkeypatch.setattr(decontamination, "fit_projection", recording)
+    item = prose("item", 40)
+    texts = [reworded(item, 8, 0), *(f"{prose(n, 100)} " * 200 for n in range(40))]
+    docs = documents(spark, [(n, text, "web") for n, text in enumerate(texts)], "source string")
+    tables = write_corpus(tmp_path, benchmark=[(1, item)])
+
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, len(texts)))
+    assert sorted(map(hash, fitted)) == sorted(map(hash, [item, *texts]))
+
+
 @pytest.mark.parametrize(
     "query",
     [
