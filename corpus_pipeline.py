@@ -3,6 +3,10 @@
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the
 folder of the corpus's tables. All but the last return the columns of `docs`, extra ones included
 and unchanged, whatever their names. Texts are taken whole at any length, and no rows give no rows.
+
+The stages share their executors, so the memory that one leaves behind adds to the next. They
+therefore hand texts to Python in small batches. Where that happens only once the result is read,
+a stage leaves this setting on the session; `run` restores it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +20,7 @@ from simmerpot.llm.queries import SOURCE_WEIGHTS, store_and_verify
 from simmerpot.llm.rows import packed
 from simmerpot.llm.similarity import Jaccard
 from simmerpot.llm.tables import read_table
+from simmerpot.session import keep_arrow_batches_small, small_arrow_batches
 from simmerpot.sources.scratch import Workspace
 
 
@@ -25,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     That includes ties, and texts that are null or have no letter. The languages are learned from
     the rows that have a `lang`; the other rows are judged all the same. Repeated rows fare alike.
     """
+    keep_arrow_batches_small(spark)
     judged = identify_language(_with_original(docs), train_dictionaries(docs))
     return judged.where(~F.col("rejected")).select("row.*")
 
@@ -35,7 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A repeated row stays once, and a null id comes last. Null and blank texts are no copies of
     anything, and stay.
     """
-    return drop_near_duplicates(docs, Jaccard(shingle_words=5, percent=80))
+    with small_arrow_batches(spark):
+        return drop_near_duplicates(docs, Jaccard(shingle_words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, and repeated rows fare alike.
     """
+    keep_arrow_batches_small(spark)
     judged = flag_contamination(_with_original(docs), read_table(spark, sf_dir, "benchmark"))
     return judged.where(~F.col("contaminated")).select("row.*")
 
@@ -86,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     """
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with Workspace(spark, "pipeline") as work:
+    with small_arrow_batches(spark), Workspace(spark, "pipeline") as work:
         for _, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir, store)

@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -26,6 +25,7 @@ from simmerpot.functions.columns import with_costly_column
 from simmerpot.llm.latent_space import Passages, fit_projection, inverse_frequencies
 from simmerpot.llm.rows import packed, unpacked
 from simmerpot.llm.words import Words, byte_lengths, plain_words, window_hashes
+from simmerpot.session import small_arrow_batches
 from simmerpot.sources.scratch import Workspace, materialize
 
 # In this order, the greater of two matches is the better one.
@@ -87,7 +87,8 @@ def flag_contamination(
         "text",
         answer.cast("string").alias("answer"),
     )
-    space = context.broadcast(_fit_space(docs, items, search))
+    with small_arrow_batches(docs.sparkSession):
+        space = context.broadcast(_fit_space(docs, items, search))
 
     nothing = F.struct(*map(F.lit, _NO_MATCH)).cast(f"struct<{_MATCH}>")
     judged = docs.select(packed(docs), nothing.alias("match"))
@@ -172,7 +173,7 @@ class _ItemIndex:
         # space into an estimate of the cosine of the full vectors.
         shares = np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-6)
         self._item_of, self._vectors = passages.text, vectors / shares
-        self._places = cache(self._find_places)
+        self._known_places = {}
         self._by_answer = self._index_answers()
 
     def best_matches(self, texts: pa.Array) -> list[tuple]:
@@ -265,11 +266,12 @@ class _ItemIndex:
         needed = search.min_overlap_with_answer if answer_found else search.min_overlap
         return common >= search.min_common_words and overlap >= needed, overlap, answer_found
 
-    def _find_places(self, item: int) -> dict[int, int]:
-        places = {}
-        for place, word in enumerate(_of_text(self._words, item).tolist()):
-            places[word] = places.get(word, 0) | 1 << place
-        return places
+    def _places(self, item: int) -> dict[int, int]:
+        if item not in self._known_places:
+            places = self._known_places[item] = {}
+            for place, word in enumerate(_of_text(self._words, item).tolist()):
+                places[word] = places.get(word, 0) | 1 << place
+        return self._known_places[item]
 
 
 def _of_text(words: Words, text: int) -> np.ndarray:

@@ -101,7 +101,7 @@ def inverse_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
             is_new = np.diff(terms, axis=1, prepend=np.int32(_PADDING)) != 0
             counts += np.bincount(terms[is_new], minlength=TERMS)
             counts[_PADDING] += len(terms)
-        yield _slabs(counts)
+        yield from _slabs(counts)
 
     counts = _summed(texts.select("text").mapInArrow(count, _SLABS), np.float64, 1)
     passages = counts[_PADDING, 0]
@@ -168,13 +168,15 @@ def _range_sketch(
     batches: Iterator[pa.RecordBatch], idf: np.ndarray, width: int, passage_words: int
 ) -> Iterator[pa.RecordBatch]:
     """Random directions, the same in all tasks, times a task's passages and their transpose."""
-    directions = idf[:, None] * np.random.default_rng(0).standard_normal((TERMS, width), np.float32)
+    directions = np.random.default_rng(0).standard_normal((TERMS, width), np.float32)
+    directions *= idf[:, None]
     product = np.zeros((TERMS, width), np.float32)
     for passages, weights in _weighted_passages(batches, passage_words):
         terms, sums = passages.transposed_times(passages.latent(idf, directions) * weights)
         product[terms] += sums
     if product.any():
-        yield _slabs(product * idf[:, None])
+        product *= idf[:, None]
+        yield from _slabs(product)
 
 
 def _group_sums(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -213,10 +215,10 @@ def _squares_in_span(
     yield pa.record_batch({"cell": np.arange(squares.size), "value": squares.ravel()})
 
 
-def _slabs(matrix: np.ndarray) -> pa.RecordBatch:
+def _slabs(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's matrix in slabs of terms, so that different tasks can add up different slabs."""
-    slabs = [slab.tobytes() for slab in np.split(matrix, TERMS // _TERMS_PER_SLAB)]
-    return pa.record_batch({"slab": np.arange(len(slabs), dtype=np.int32), "sums": slabs})
+    for slab, sums in enumerate(np.split(matrix, TERMS // _TERMS_PER_SLAB)):
+        yield pa.record_batch({"slab": np.array([slab], np.int32), "sums": [sums.tobytes()]})
 
 
 def _summed(slabs: DataFrame, kind: type, columns: int, min_tasks: int = 1) -> np.ndarray:

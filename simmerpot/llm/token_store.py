@@ -34,13 +34,14 @@ from simmerpot.llm.ordering import sum_before
 from simmerpot.llm.rows import drawn_by, text_or_empty
 from simmerpot.llm.tokenizing import BatchEncoder
 from simmerpot.llm.words import small_batches
+from simmerpot.session import small_arrow_batches
 from simmerpot.sources.files import child, full_uri, list_names, read_small_file, write_small_file
 from simmerpot.sources.scratch import Workspace
 
 _DICTIONARY, _INDEX, _MANIFEST, _SHARDS = "dictionary.zstd", "index", "manifest.json", "shards"
 _MAX_SMALL_FILE_BYTES = 16 << 20
 _TEXT_BYTES_PER_BATCH = 4 << 20
-_TOKENS_PER_READ = 2 << 20
+_TOKENS_PER_READ = 1 << 19
 _SHARD_INDEX = (
     "doc_id long, start long, n_tokens long, shard int, file string, offset long, length long"
 )
@@ -99,7 +100,7 @@ def write_token_store(
     written = ordered.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(
         lambda batches: _write_shard(compressed(batches), shard_folder), _SHARD_INDEX
     )
-    with Workspace(spark, "shard-index") as work:
+    with small_arrow_batches(spark), Workspace(spark, "shard-index") as work:
         _with_global_starts(work.store(written)).write.parquet(child(folder, _INDEX))
 
     manifest = {

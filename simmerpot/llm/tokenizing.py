@@ -1,4 +1,4 @@
-"""Encode batches of texts with a `tokenizers` file, asking it about each distinct word once."""
+"""Encode batches of texts with a `tokenizers` file, asking it about each common word once."""
 
 import json
 
@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from simmerpot.functions.arrays import offsets_of, portions, ranges_from
 from simmerpot.llm.words import byte_lengths, text_bytes
 
-_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_BYTES = 3 << 20
 _BYTES_PER_CALL = 1 << 14
 
 _LETTER, _SIGN, _BLANK, _OTHER_ASCII = 1, 2, 3, 4
@@ -20,7 +20,8 @@ class BatchEncoder:
 
     Byte-level BPE splits a text by a pattern before it merges anything. Cutting the text where
     that pattern must cut too changes no id, and leaves pieces that recur all the time. Their ids
-    are remembered, up to a fixed number of bytes. Other kinds of tokenizer get whole texts.
+    are remembered, up to a fixed number of bytes; then the rarest make room. Other kinds of
+    tokenizer get whole texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -28,7 +29,10 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._byte_kinds = _byte_kinds(json.loads(tokenizer_json))
-        self._forget()
+        self._pieces = pa.array([], pa.string())
+        self._ids = np.zeros(0, np.uint32)
+        self._counts = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int64)
 
     @property
     def largest_id(self) -> int:
@@ -38,7 +42,7 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts in it. Null is empty."""
         if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+            self._forget_rarest()
         data, text_offsets = text_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
@@ -50,14 +54,25 @@ class BatchEncoder:
         self._learn(self._pieces[known:])
 
         numbers = coded.indices.to_numpy()[known:]
-        counts = self._counts[numbers]
-        ids = self._ids[ranges_from(offsets_of(self._counts)[numbers], counts)]
+        uses = np.bincount(numbers, minlength=len(self._pieces))
+        uses[:known] += self._uses
+        self._uses = uses
+        ids, counts = self._ids_of(numbers)
         return ids, offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.string())
-        self._ids = np.zeros(0, np.uint32)
-        self._counts = np.zeros(0, np.int64)
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these remembered pieces in a row, and how many each has."""
+        counts = self._counts[numbers]
+        return self._ids[ranges_from(offsets_of(self._counts)[numbers], counts)], counts
+
+    def _forget_rarest(self) -> None:
+        """Keep the most used pieces that fit; of equally used ones, the latest."""
+        ranked = np.argsort(self._uses, kind="stable")[::-1]
+        # Arrow holds an offset of four bytes beside each piece.
+        fits = np.cumsum(byte_lengths(self._pieces)[ranked] + 4) <= _MAX_REMEMBERED_BYTES
+        kept = np.sort(ranked[fits])
+        self._ids, self._counts = self._ids_of(kept)
+        self._pieces, self._uses = self._pieces.take(kept), self._uses[kept]
 
     def _learn(self, pieces: pa.Array) -> None:
         ids, counts = [self._ids], [self._counts]

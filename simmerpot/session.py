@@ -1,7 +1,7 @@
 """A Spark session set up for these jobs. Every job also accepts a session of the caller's own."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,8 @@ _SINGLE_MACHINE = {
     ),
 }
 
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000000"}
+
 
 def build_session(
     app_name: str = "simmerpot",
@@ -62,6 +64,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the actions in a block hand their rows to Python 2 MB at a time.
+
+    By default a batch of long texts has tens of megabytes. It is held outside the heap, twice by
+    the JVM and again by the Python worker, and both keep much of that memory after the task.
+    """
+    return session_settings(spark, _SMALL_ARROW_BATCHES)
+
+
+def keep_arrow_batches_small(spark: SparkSession) -> None:
+    """Like `small_arrow_batches`, but from now on: for a result that is computed later."""
+    for key, value in _SMALL_ARROW_BATCHES.items():
+        spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ from simmerpot.llm.tables import SCHEMAS
 from tests.support import arrow_table, frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Names that the operators use for results and working columns.
 CLASHING = "row row_id key range size taken score match verdict spans start node kept digest"

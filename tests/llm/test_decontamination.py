@@ -1,5 +1,6 @@
 import math
 import random
+import weakref
 from pathlib import Path
 
 import numpy as np
@@ -96,6 +97,15 @@ def test_many_blocks_leave_one_copy_of_the_corpus(spark):
     assert len(set(storage.glob("*")) - before) == 1
 
 
+def test_the_index_of_a_task_is_freed_without_a_garbage_collection():
+    item, space = prose("item", 40), (np.ones(TERMS), np.ones((TERMS, 2)))
+    index = decontamination._ItemIndex([(1, item, None)], space, LeakSearch())
+    assert index.best_matches(pa.array([item]))[0][:2] == (True, 1.0)
+    alive = weakref.ref(index)
+    del index
+    assert alive() is None
+
+
 def test_the_latent_search_finds_what_aligning_everything_would(spark, sample_dir):
     items = read_table(sample_dir.replace("sf0.01", "sf0.1"), "benchmark")
     hosts = [doc["text"].split() for doc in read_table(sample_dir, "documents")]

@@ -3,13 +3,23 @@
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from simmerpot.llm import decontamination, queries
 from simmerpot.llm.tables import read_table as read_corpus
+from simmerpot.session import session_settings
 from simmerpot.sources.scratch import materialize
-from tests.llm.corpus import CLASHING, documents, odd_rows, prose, reworded, write_corpus
+from tests.llm.corpus import (
+    BATCH_BYTES,
+    CLASHING,
+    documents,
+    odd_rows,
+    prose,
+    reworded,
+    write_corpus,
+)
 from tests.support import read_table, rows_of
 
 
@@ -91,6 +101,21 @@ def test_the_pipeline_fits_its_leak_search_on_every_document(spark, tmp_path, mo
     assert sorted(map(hash, fitted)) == sorted(map(hash, [item, *texts]))
 
 
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.keep_identified_languages, corpus_pipeline.drop_benchmark_leaks]
+)
+def test_the_result_of_a_stage_is_computed_in_small_batches(spark, tmp_path, stage):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    rows = [(1, prose("page", 2_000), "en", "web")] * 400
+    docs = documents(spark, rows, "lang string, source string").coalesce(1)
+    with session_settings(spark, {BATCH_BYTES: "64m"}):
+        kept = stage(spark, docs, write_corpus(tmp_path, benchmark=[(1, prose("item", 40))]))
+        found = [row.size for row in kept.select("text").mapInArrow(sizes, "size long").collect()]
+    assert max(found) < 2_500_000 and sum(found) > 5_000_000
+
+
 @pytest.mark.parametrize(
     "query",
     [

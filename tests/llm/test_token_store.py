@@ -11,10 +11,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from simmerpot.llm import token_store
+from simmerpot.llm import token_store, tokenizing
 from simmerpot.llm.token_store import read_token_store, write_token_store
 from simmerpot.llm.tokenizing import BatchEncoder
-from tests.llm.corpus import documents, odd_rows, prose, reworded
+from tests.llm.corpus import BATCH_BYTES, documents, odd_rows, prose, reworded
 from tests.support import rows_of
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -45,6 +45,40 @@ def test_batches_get_the_ids_of_single_texts(name):
     check()
 
 
+def test_a_full_encoder_forgets_rare_words_and_keeps_common_ones(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 2_000)
+    spec, common, asked = Path(BYTE_LEVEL).read_text("utf-8"), f" {prose('common', 50)}", []
+    encoder, tokenizer = BatchEncoder(spec), Tokenizer.from_str(spec)
+    learn = encoder._learn
+
+    def recording(pieces):
+        asked.extend(pieces.to_pylist())
+        learn(pieces)
+
+    monkeypatch.setattr(encoder, "_learn", recording)
+    for number in range(20):
+        text = f"{common} {prose(number, 200)}{common}"
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder._pieces.nbytes < 5_000
+    assert {asked.count(f" {word}") for word in common.split()} == {1}
+
+
+def test_texts_reach_the_encoder_in_small_batches(spark, tmp_path, monkeypatch):
+    def refusing_large_batches(batches, _limit):
+        for batch in batches:
+            if batch.nbytes > 2_500_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    monkeypatch.setattr(token_store, "small_batches", refusing_large_batches)
+    before, folder = spark.conf.get(BATCH_BYTES), str(tmp_path)
+    docs = documents(spark, [(1, prose("page", 2_000))] * 400)
+    write_token_store(docs, folder, BYTE_LEVEL)
+    assert read_token_store(spark, folder).count() == 400
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
 def test_every_row_comes_back_in_the_order_of_the_ids(spark, store):
     tokenizer, start, found = Tokenizer.from_file(BYTE_LEVEL), 0, []
     for row in read_token_store(spark, store).orderBy("start").collect():
