@@ -91,10 +91,14 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses with the strings of 400 bytes that occur twice."""
-    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), min_bytes=400)
+    """What each document loses with the strings of 400 bytes that occur twice.
+
+    `n_repeated_words` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_strings(docs, min_bytes=400, passage_words=51)
     digest = F.sha2("kept", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, "n_repeated_words")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

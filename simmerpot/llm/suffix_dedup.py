@@ -12,6 +12,9 @@ compares neighbours. Most splitters are shortened to a lead, so that no match cr
 suffixes must then be compared across those boundaries. Each bucket hands its distinct ones to a
 further pass, anchored more densely and so with longer leads. In the last pass a lead is a whole
 window, of which each bucket has sent few copies.
+
+**Passages.** A number of words has no fixed size in bytes, but their hashes have. So repeated runs
+of words are found by the same search, in texts where each word is replaced by its hash.
 """
 
 import math
@@ -25,13 +28,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simmerpot.functions.arrays import scramble
+from simmerpot.functions.arrays import portions, scramble
 from simmerpot.functions.columns import quotient
 from simmerpot.llm.ordering import with_sums_before
 from simmerpot.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, drawn_by, keyed_texts, keys_at
 from simmerpot.llm.spans import without_spans
 from simmerpot.llm.suffix_sort import match_extents
-from simmerpot.llm.words import sliding_minimum, small_batches, text_bytes, window_hashes
+from simmerpot.llm.words import (
+    PORTION_BYTES,
+    blank_separated_words,
+    byte_lengths,
+    sliding_minimum,
+    small_batches,
+    text_bytes,
+    window_hashes,
+)
+from simmerpot.session import small_arrow_batches
 from simmerpot.sources.scratch import Workspace, materialize
 
 # A suffix with the bytes before it, which together are `start:end` of a text. A row without the
@@ -41,6 +53,9 @@ _ARROW_SUFFIXES = pa.schema(
     dict.fromkeys([*ROW_KEY, "start", "end"], pa.int64())
     | dict.fromkeys(["before", "suffix"], pa.binary())
 )
+_PASSAGES = "array<struct<start: long, end: long, words: long>>"
+_ARROW_PASSAGES = pa.list_(pa.struct(dict.fromkeys(["start", "end", "words"], pa.int64())))
+_BYTES_PER_HASH = 8
 _DENSER_PER_PASS = 16
 _SAMPLES_PER_BUCKET = 20
 _WINDOWS_PER_STEP = 1 << 15
@@ -62,7 +77,10 @@ class _Anchoring(NamedTuple):
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 400, suffixes_per_bucket: int = 40_000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    suffixes_per_bucket: int = 40_000,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Each row's `doc_id`, and the bytes of its text that are `kept`.
 
@@ -71,12 +89,28 @@ def remove_repeated_strings(
     character, so `kept` is binary. `spans` are the longest runs that were removed, `n_spans` and
     `n_removed` count them, and `n_bytes` is the size before.
 
+    With `passage_words`, a second search reports every run of that many words that also starts
+    anywhere else in the input, however few bytes it has. It removes nothing. `passages` are the
+    longest stretches that such runs cover, each with its bytes `start:end` in the input and its
+    number of `words`, and `n_repeated_words` is their sum. Words lie between ASCII white space, and
+    are compared by 64-bit hashes that ignore the case of A to Z.
+
     A null text is empty. Each row is a document of its own, whatever its id, so repeated rows
     remove each other. Other columns are ignored, and no rows give no rows.
     """
-    spark, texts = docs.sparkSession, keyed_texts(docs)
+    texts = keyed_texts(docs)
+    marked = _repeated_spans(texts, min_bytes, suffixes_per_bucket)
+    results = ["n_bytes", "n_removed", "n_spans", "spans", "kept"]
+    if passage_words:
+        texts = _with_passages(texts, passage_words, suffixes_per_bucket)
+        results += ["n_repeated_words", "passages"]
+    return without_spans(texts, marked).select("doc_id", *results)
+
+
+def _repeated_spans(texts: DataFrame, min_bytes: int, suffixes_per_bucket: int) -> DataFrame:
+    """The row key of each text that holds a repeat, and `spans` that cover them and may overlap."""
     anchoring = _Anchoring(min_bytes, spacing=math.ceil(0.64 * min_bytes))
-    with Workspace(spark, "suffixes") as work:
+    with Workspace(texts.sparkSession, "suffixes") as work:
         anchored = _with_repeated_anchors(work, texts, anchoring)
         suffixes = anchored.mapInArrow(partial(_cut_suffixes, min_bytes=min_bytes), _SUFFIXES)
         count = anchored.agg(F.sum(F.size("anchors"))).first()[0]
@@ -90,9 +124,48 @@ def remove_repeated_strings(
             anchoring, count = anchoring.denser(), suffixes.count()
 
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        marked = materialize(reduce(DataFrame.union, found).groupBy(*ROW_KEY).agg(spans), "repeats")
-    results = ("n_bytes", "n_removed", "n_spans", "spans", "kept")
-    return without_spans(texts, marked).select("doc_id", *results)
+        return materialize(reduce(DataFrame.union, found).groupBy(*ROW_KEY).agg(spans), "repeats")
+
+
+def _with_passages(texts: DataFrame, min_words: int, suffixes_per_bucket: int) -> DataFrame:
+    """The keyed texts with their `passages` and `n_repeated_words`."""
+    hashed = texts.mapInArrow(_spell_in_hashes, f"{ROW_KEY_SCHEMA}, text binary")
+    with small_arrow_batches(texts.sparkSession):
+        marked = _repeated_spans(hashed, min_words * _BYTES_PER_HASH, suffixes_per_bucket)
+    locate = F.arrow_udf(_locate_passages, _PASSAGES)
+    total = F.aggregate("passages.words", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    return (
+        texts.join(marked, ROW_KEY, "left")
+        .withColumn("passages", locate(F.when(F.size("spans") > 0, F.col("text")), "spans"))
+        .withColumn("n_repeated_words", total)
+        .drop("spans")
+    )
+
+
+def _spell_in_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        words = blank_separated_words(batch["text"])
+        spelt = [hashes.tobytes() for hashes in np.split(words.hashes, words.first[1:-1])]
+        yield pa.record_batch(keys_at(batch, np.arange(len(batch))) | {"text": spelt})
+
+
+def _locate_passages(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    """The runs of words whose whole hashes lie in spans. A part of a hash may match by chance."""
+    passages = [[] for _ in range(len(texts))]
+    for part in portions(byte_lengths(texts), PORTION_BYTES):
+        words = blank_separated_words(texts[part])
+        for row, spans in enumerate(span_lists[part].to_pylist()):
+            if not spans:
+                continue
+            covered = np.zeros((words.first[row + 1] - words.first[row]) * _BYTES_PER_HASH, bool)
+            for span in spans:
+                covered[span["start"] : span["end"]] = True
+            repeats = covered.reshape(-1, _BYTES_PER_HASH).all(axis=1)
+            edges = words.first[row] + np.flatnonzero(np.diff(repeats, prepend=False, append=False))
+            first, stop, origin = edges[0::2], edges[1::2], words.text_starts[row]
+            start, end = words.starts[first] - origin, words.ends[stop - 1] - origin
+            passages[part.start + row] = list(zip(start, end, stop - first))
+    return pa.array(passages, _ARROW_PASSAGES)
 
 
 def _with_repeated_anchors(work: Workspace, texts: DataFrame, anchoring: _Anchoring) -> DataFrame:

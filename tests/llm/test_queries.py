@@ -1,5 +1,6 @@
 """The queries and the pipeline on the sample tables, and on tables without rows."""
 
+import hashlib
 import zlib
 
 import duckdb
@@ -51,6 +52,18 @@ def test_near_duplicates_agree_with_their_sql(spark, sample_dir):
     assert rows_of(queries.near_duplicates(spark, sample_dir)) == rows_of(expected)
 
 
+def test_over_50_repeated_words_in_under_400_bytes_are_reported_and_kept(spark, tmp_path):
+    words = [f"w{number}" for number in range(101)]
+    passages = [" ".join(words[:51]), " ".join(words[51:])] * 2
+    texts = [f"{prose(n, 30)} {passage} {prose(-n - 1, 30)}" for n, passage in enumerate(passages)]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    result = queries.repeated_strings(spark, write_corpus(tmp_path, documents=rows))
+    assert sorted(map(tuple, result.collect())) == [
+        (n, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), repeated)
+        for n, (text, repeated) in enumerate(zip(texts, [51, 0, 51, 0]))
+    ]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     sample = read_corpus(spark, sample_dir, "documents").where("n_chars between 1500 and 4000")
     leak, *_ = items = [item["text"] for item in read_table(sample_dir, "benchmark")]

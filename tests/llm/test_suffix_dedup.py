@@ -1,4 +1,5 @@
 import random
+import re
 from bisect import bisect_right
 from collections import Counter
 from itertools import groupby
@@ -28,6 +29,23 @@ def brute_force(rows: list[tuple], length: int) -> Counter:
     return results
 
 
+def brute_force_passages(rows: list[tuple], length: int) -> Counter:
+    texts = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for _, text in rows]
+    spelt = [tuple(word[0] for word in text) for text in texts]
+    windows = [[text[at : at + length] for at in range(len(text) - length + 1)] for text in spelt]
+    seen = Counter(window for own in windows for window in own)
+    results = Counter()
+    for (doc_id, _), words, own in zip(rows, texts, windows):
+        repeats = [False] * len(words)
+        for at, window in enumerate(own):
+            if seen[window] > 1:
+                repeats[at : at + length] = [True] * length
+        runs = [list(run) for key, run in groupby(range(len(words)), repeats.__getitem__) if key]
+        passages = tuple((words[run[0]].start(), words[run[-1]].end(), len(run)) for run in runs)
+        results[doc_id, sum(repeats), passages] += 1
+    return results
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("\0ab", max_size=20).map(str.encode), min_size=1))
 def test_multikey_quicksort_sorts_like_bytes(strings):
@@ -44,6 +62,26 @@ def test_result_is_that_of_counting_every_window(spark):
     assert rows_of(result.drop("spans")) == brute_force(rows, 400)
 
 
+def test_passages_are_those_of_counting_every_window_of_words(spark):
+    words, base = prose("shared", 300, "aäb漢c").split(), prose("base", 500)
+    enough, too_few, own = (" ".join(part) for part in (words[:51], words[60:110], words[200:260]))
+    texts = [f"é {enough} 1", "2\t" + enough.replace(" ", "\r\n").replace("a", "A")]
+    texts += [f"3 {too_few} 3", too_few, f"{own} between {own}"]
+    texts += [" ".join(part) for part in (words[120:150], words[150:180], words[120:180])]
+    texts += ["a " * 51, "b " * 52, "x y z " * 1_000, base, reworded(base, 8, 0)]
+    # Whether a crowded passage reaches 51 words depends on the words around it.
+    chance, crowded = random.Random(1), prose("crowded", 42)
+    ends = [" ".join(chance.choices("pq", k=12)) for _ in range(600)]
+    texts += [f"{ends[number]} {crowded} {ends[-number - 1]}" for number in range(300)]
+    rows = [*enumerate(texts), *odd_rows()]
+
+    docs = documents(spark, rows)
+    result = remove_repeated_strings(docs, suffixes_per_bucket=150, passage_words=51).collect()
+    found = Counter((row.doc_id, row.n_repeated_words, tuple(row.passages)) for row in result)
+    assert found == brute_force_passages(rows, 51)
+    assert Counter((*row[:4], row.kept) for row in result) == brute_force(rows, 400)
+
+
 def test_buckets_are_even_and_the_sample_stays_in_the_tasks(spark, monkeypatch):
     suffixes = [(prose(number, 60).encode(), number) for number in range(4_000)]
     salted = spark.createDataFrame(suffixes, "suffix binary, salt long")
