@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from simmerpot.functions.arrays import portions, ranges_from
 from simmerpot.functions.columns import with_costly_column
-from simmerpot.llm.latent_space import Passages, fit_projection, inverse_frequencies
+from simmerpot.llm.latent_space import Passages, fit_projection
 from simmerpot.llm.rows import packed, unpacked
-from simmerpot.llm.words import Words, byte_lengths, plain_words, window_hashes
+from simmerpot.llm.words import PORTION_BYTES, Words, byte_lengths, plain_words, window_hashes
 from simmerpot.sources.scratch import Workspace, materialize
 
 # In this order, the greater of two matches is the better one.
@@ -41,6 +41,9 @@ _ARROW_MATCH = pa.struct(
 _NO_MATCH = (False, 0.0, False, 0.0, None)
 _CLOSING_WORDS = 5
 _COSINES_PER_STEP = 1 << 20
+_PASSAGES_PER_STEP = 1 << 8
+# Rounding may lift a product of two vectors a little above the product of their lengths.
+_ROUNDING_MARGIN = 1.001
 
 
 @dataclass(frozen=True)
@@ -121,16 +124,13 @@ def common_subsequence_length(places: dict[int, int], length: int, other: Sequen
 
 def _fit_space(docs: DataFrame, items: DataFrame, search: LeakSearch) -> tuple:
     """The IDF and the projection. The items weigh as much as the corpus, to get room in it."""
-    idf = inverse_frequencies(docs, search.passage_words)
     size = F.sum(F.octet_length("text"))
     of_items, of_docs = (side.agg(size).first()[0] or 1 for side in (items, docs))
-    weighted = items.select("text", F.lit(max(of_docs / of_items, 1.0)).alias("weight")).union(
-        docs.select("text", F.lit(1.0))
+    weight = F.lit(max(of_docs / of_items, 1.0))
+    texts = items.select("text", weight.alias("weight"), F.lit(False).alias("counted")).union(
+        docs.select("text", F.lit(1.0), F.lit(True))
     )
-    projection = fit_projection(
-        weighted, of_items + of_docs, idf, search.passage_words, search.rank
-    )
-    return idf, projection
+    return fit_projection(texts, of_items + of_docs, search.passage_words, search.rank)
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
@@ -150,7 +150,7 @@ def _best_match(text: Column, block: Broadcast, space: Broadcast, search: LeakSe
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = _ItemIndex(block.value, space.value, search)
         for texts in batches:
-            parts = portions(byte_lengths(texts), 1 << 16)
+            parts = portions(byte_lengths(texts), PORTION_BYTES)
             found = [best for part in parts for best in index.best_matches(texts[part])]
             yield pa.array(found, _ARROW_MATCH)
 
@@ -170,16 +170,26 @@ class _ItemIndex:
         # The space holds only a share of each item. Dividing by that share turns a product in the
         # space into an estimate of the cosine of the full vectors.
         shares = np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-6)
-        self._item_of, self._vectors = passages.text, vectors / shares
+        vectors /= shares
+        order, self._lengths = _longest_first(vectors)
+        self._item_of, self._vectors = passages.text[order], vectors[order]
+        ends = np.searchsorted(passages.text, np.arange(1, len(items)))
+        self._vectors_of = np.split(np.argsort(order), ends)
+        self._step = min(1 + _COSINES_PER_STEP // (1 + len(vectors)), _PASSAGES_PER_STEP)
+        self._strides = (self._words.counts // 2 + 1).tolist()
         self._known_places = {}
         self._by_answer = self._index_answers()
+        # The last 16 bits of their hashes tell most runs of words from all answers.
+        self._answer_endings = np.zeros(1 << 16, bool)
+        for codes, _ in self._by_answer.values():
+            self._answer_endings[codes.astype(np.uint16)] = True
 
     def best_matches(self, texts: pa.Array) -> list[tuple]:
         words = plain_words(texts)
         # A long item is close to many passages in a row. One alignment serves a stretch of them.
         stretches = defaultdict(float)
         for text, first_word, item, cosine in self._candidates(words):
-            stretch = text, item, first_word - first_word % self._stride(item)
+            stretch = text, item, first_word - first_word % self._strides[item]
             stretches[stretch] = max(stretches[stretch], round(min(cosine, 1), 3))
 
         best = [_NO_MATCH] * len(texts)
@@ -189,9 +199,6 @@ class _ItemIndex:
                 best[text] = max(best[text], (*evidence, self._ids[item]))
         return best
 
-    def _stride(self, item: int) -> int:
-        return len(_of_text(self._words, item)) // 2 + 1
-
     def _answer(self, item: int) -> np.ndarray:
         answer = _of_text(self._answers, item)
         return answer if len(answer) else _of_text(self._words, item)[-_CLOSING_WORDS:]
@@ -209,7 +216,8 @@ class _ItemIndex:
         """Each item whose answer occurs, with the text and the first word of all occurrences."""
         for length, (codes, items) in self._by_answer.items():
             runs = window_hashes(words.hashes, length)
-            at = np.flatnonzero(codes.take(np.searchsorted(codes, runs), mode="clip") == runs)
+            at = np.flatnonzero(self._answer_endings.take(runs.astype(np.uint16)))
+            at = at[codes.take(np.searchsorted(codes, runs[at]), mode="clip") == runs[at]]
             text = np.searchsorted(words.first, at, "right") - 1
             inside = at + length <= words.first[text + 1]
             for code in np.unique(runs[at[inside]]):
@@ -220,7 +228,7 @@ class _ItemIndex:
         """Items, each with all passages from whose stretch `_verify` can see its answer."""
         starts = words.first[passages.text] + passages.first_word
         for item, text, at in self._answers_in(words):
-            reach = len(_of_text(self._words, item)) + self._stride(item)
+            reach = len(_of_text(self._words, item)) + self._strides[item]
             earliest = np.maximum(at - reach - 2 * self._search.passage_words, words.first[text])
             latest = np.minimum(at + reach, words.first[text + 1])
             first, stop = np.searchsorted(starts, [earliest, latest])
@@ -228,22 +236,34 @@ class _ItemIndex:
             first[1:] = np.maximum(first[1:], stop[:-1])
             yield item, ranges_from(first, stop - first)
 
+    def _close_pairs(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages, items and cosines of all pairs that reach `min_cosine`.
+
+        The product of two vectors is at most that of their lengths, and the space holds little of
+        most passages. So a passage only meets those of the items that are long enough for it.
+        """
+        order, lengths = _longest_first(vectors)
+        for start in range(0, len(order), self._step):
+            bounds = self._lengths * (lengths[start] * _ROUNDING_MARGIN)
+            if not (in_reach := np.count_nonzero(bounds >= self._search.min_cosine)):
+                return
+            rows = order[start : start + self._step]
+            cosines = (vectors.take(rows, axis=0) @ self._vectors[:in_reach].T).ravel()
+            close = np.flatnonzero(cosines >= self._search.min_cosine)
+            row, column = np.divmod(close, in_reach)
+            yield rows[row], self._item_of[column], cosines[close]
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         passages = Passages.of(words, self._search.passage_words)
         vectors = passages.latent(*self._space)
-        step = 1 + _COSINES_PER_STEP // (1 + len(self._vectors))
-        for start in range(0, len(vectors), step):
-            cosines = (vectors[start : start + step] @ self._vectors.T).ravel()
-            close = np.flatnonzero(cosines >= self._search.min_cosine)
-            row, column = np.divmod(close, len(self._vectors))
-            text, first_word = passages.text[start + row], passages.first_word[start + row]
-            found = text, first_word, self._item_of[column], cosines[close]
+        for row, items, cosines in self._close_pairs(vectors):
+            found = passages.text[row], passages.first_word[row], items, cosines
             yield from zip(*(part.tolist() for part in found))
 
         for item, near in self._near_answers(words, passages):
-            own = self._vectors[slice(*np.searchsorted(self._item_of, [item, item + 1]))]
-            for start in range(0, len(near), step):
-                row = near[start : start + step]
+            own = self._vectors[self._vectors_of[item]]
+            for start in range(0, len(near), self._step):
+                row = near[start : start + self._step]
                 cosines = (vectors[row] @ own.T).max(axis=1)
                 text, first_word = passages.text[row], passages.first_word[row]
                 found = text, first_word, np.full(len(row), item), cosines
@@ -253,7 +273,7 @@ class _ItemIndex:
         """Align an item with all the words that it could cover if it touches a stretch."""
         search, words = self._search, _of_text(self._words, item)
         start = max(at - len(words), 0)
-        end = at + self._stride(item) + search.passage_words + len(words)
+        end = at + self._strides[item] + search.passage_words + len(words)
         common = common_subsequence_length(self._places(item), len(words), text[start:end].tolist())
 
         answer = self._answer(item)
@@ -272,5 +292,12 @@ class _ItemIndex:
         return self._known_places[item]
 
 
+def _longest_first(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of vectors by falling length, and their lengths in that order."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    order = np.argsort(-lengths)
+    return order, lengths[order]
+
+
 def _of_text(words: Words, text: int) -> np.ndarray:
     return words.hashes[words.first[text] : words.first[text + 1]]

@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 
 from simmerpot.functions.arrays import offsets_of, owners_of, ranges_from
@@ -24,7 +24,12 @@ _PADDING = 0
 _OVERSAMPLING = 8
 _TERMS_PER_SLAB = 1 << 9
 _SLABS = "slab int, sums binary"
+# A row has a small batch of texts: all their terms, and a value for each text in the other columns.
+_CUT_TEXTS = "terms binary, blocks binary, weights binary, counted binary"
+_TERM_TYPE = np.min_scalar_type(TERMS - 1)
 _ROWS_PER_RUN = 16
+# This many gathered rows are still in the CPU's cache when they are added up.
+_ROWS_PER_GATHER = 1 << 10
 _MIN_BYTES_PER_TASK = 1 << 20
 _MAX_BYTES_PER_TASK = 1 << 27
 
@@ -46,23 +51,31 @@ class Passages(NamedTuple):
         terms = np.full(offsets[-1] * half, _PADDING, np.int32)
         own_terms = np.maximum(words.hashes.view(np.int64) & (TERMS - 1), _PADDING + 1)
         terms[ranges_from(offsets[:-1] * half, words.counts)] = own_terms
+        return cls.of_blocks(terms.reshape(-1, half), blocks)
 
-        counts = np.maximum(blocks - 1, 0)
-        first_block = ranges_from(offsets[:-1], counts)
-        first_word = ranges_from(0, counts) * half
-        return cls(terms.reshape(-1, half), first_block, owners_of(counts), first_word)
+    @classmethod
+    def of_blocks(cls, blocks: np.ndarray, per_text: np.ndarray) -> Self:
+        """The passages of texts that are cut already, into `per_text` blocks each."""
+        counts = np.maximum(per_text - 1, 0)
+        first_block = ranges_from(offsets_of(per_text)[:-1], counts)
+        first_word = ranges_from(0, counts) * blocks.shape[1]
+        return cls(blocks, first_block, owners_of(counts), first_word)
 
     def terms(self) -> np.ndarray:
         """The terms of each passage, sorted."""
-        both = np.hstack([self.blocks[self.first_block], self.blocks[self.first_block + 1]])
-        return np.sort(both, axis=1)
+        both = np.hstack([self.blocks[:-1], self.blocks[1:]]).take(self.first_block, axis=0)
+        both.sort(axis=1)
+        return both
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The passages' term counts, multiplied by a matrix with a row for each term."""
-        sums = np.zeros((len(self.blocks), matrix.shape[1]), np.float32)
-        for column in self.blocks.T:
-            sums += matrix.take(column, axis=0)
-        return (sums[:-1] + sums[1:])[self.first_block]
+        product = np.empty((len(self.first_block), matrix.shape[1]), np.float32)
+        for part in _gathers(len(product), self.blocks.shape[1]):
+            first = self.first_block[part]
+            terms = self.blocks[first[0] : first[-1] + 2]
+            sums = np.add.reduce(matrix.take(terms.T, axis=0), dtype=np.float32)
+            product[part] = (sums[:-1] + sums[1:]).take(first - first[0], axis=0)
+        return product
 
     def transposed_times(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The terms that occur, and their counts times a matrix with a row for each passage."""
@@ -72,38 +85,41 @@ class Passages(NamedTuple):
         counts = np.bincount(terms)
         occurring = np.flatnonzero(counts)
         # NumPy sorts integers of up to 16 bits in linear time.
-        by_term = np.argsort(terms.astype(np.min_scalar_type(TERMS - 1)), kind="stable")
+        by_term = np.argsort(terms.astype(_TERM_TYPE), kind="stable")
         blocks = by_term // self.blocks.shape[1]
         return occurring, _group_sums(of_blocks[:-1] + of_blocks[1:], blocks, counts[occurring])
 
     def lengths(self, idf: np.ndarray) -> np.ndarray:
         """The lengths of the passages' TF-IDF vectors."""
         terms = self.terms()
-        places = np.arange(terms.shape[1], dtype=np.int32)
-        is_new = np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
-        earlier_copies = places - np.maximum.accumulate(is_new * places, axis=1)
+        copies = _later_copies(terms)
+        originals = np.maximum.accumulate((np.diff(copies, prepend=-1) > 1) * (copies - 1))
         # The n-th copy of a term raises the square of its count by 2n - 1.
-        growth = (2 * earlier_copies + 1).astype(np.float32)
-        return np.sqrt(np.einsum("ij,ij->i", np.square(idf.take(terms)), growth))
+        growth = np.ones(terms.shape, np.float32)
+        growth.ravel()[copies] = 2 * (copies - originals).astype(np.float32) + 1
+        return np.sqrt(np.einsum("ij,ij->i", np.square(idf).take(terms), growth))
 
     def latent(self, idf: np.ndarray, projection: np.ndarray) -> np.ndarray:
         """The passages' TF-IDF vectors, scaled to length 1 and then projected."""
-        return self.times(projection) / self.lengths(idf)[:, None]
+        vectors = self.times(projection)
+        vectors /= self.lengths(idf)[:, None]
+        return vectors
 
 
-def inverse_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
-    """Each term's IDF over all passages of all texts."""
+def inverse_frequencies(cut_texts: DataFrame, passage_words: int) -> np.ndarray:
+    """Each term's IDF over all passages of the texts that are `counted`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TERMS)
-        for batch in small_batches(batches):
-            terms = Passages.of(plain_words(batch["text"]), passage_words).terms()
-            is_new = np.diff(terms, axis=1, prepend=np.int32(_PADDING)) != 0
-            counts += np.bincount(terms[is_new], minlength=TERMS)
-            counts[_PADDING] += len(terms)
+        for passages, _, counted in _read_passages(batches, passage_words):
+            terms = passages.terms().compress(counted, axis=0)
+            terms.put(_later_copies(terms), _PADDING)
+            with_term = np.bincount(terms.ravel(), minlength=TERMS)
+            with_term[_PADDING] = len(terms)
+            counts += with_term
         yield _slabs(counts)
 
-    counts = _summed(texts.select("text").mapInArrow(count, _SLABS), np.float64, 1)
+    counts = _summed(cut_texts.mapInArrow(count, _SLABS), np.float64, 1)
     passages = counts[_PADDING, 0]
     weights = np.log1p((passages + 1) / (counts[:, 0] + 1))
     weights[_PADDING] = 0
@@ -111,7 +127,32 @@ def inverse_frequencies(texts: DataFrame, passage_words: int) -> np.ndarray:
 
 
 def fit_projection(
-    weighted_texts: DataFrame, text_bytes: int, idf: np.ndarray, passage_words: int, rank: int
+    texts: DataFrame, text_bytes: int, passage_words: int, rank: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The IDF, and the matrix that takes term counts to `rank` singular vectors of the passages.
+
+    `texts` has rows of `text`, its `weight` in the SVD, and whether it is `counted` for the IDF.
+    They are split into words only once. For the three passes over them, the executors keep their
+    terms on disk, at two bytes each. Lost parts are recomputed.
+
+    A task hands on a matrix of `TERMS` rows however little it has read. So small partitions are
+    read together, without a shuffle, going by the `text_bytes` of all texts.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(text_bytes / (cores * _MAX_BYTES_PER_TASK))
+    tasks = min(cores * waves, math.ceil(text_bytes / _MIN_BYTES_PER_TASK))
+    cut = partial(_cut_texts, passage_words=passage_words)
+    cut_texts = texts.coalesce(max(tasks, 1)).mapInArrow(cut, _CUT_TEXTS)
+    cut_texts.persist(StorageLevel.DISK_ONLY)
+    try:
+        idf = inverse_frequencies(cut_texts, passage_words)
+        return idf, _singular_vectors(cut_texts, tasks, idf, passage_words, rank)
+    finally:
+        cut_texts.unpersist()
+
+
+def _singular_vectors(
+    cut_texts: DataFrame, tasks: int, idf: np.ndarray, passage_words: int, rank: int
 ) -> np.ndarray:
     """The matrix that takes term counts to `rank` right singular vectors of the passages.
 
@@ -120,24 +161,16 @@ def fit_projection(
     that range. In both, each task multiplies by its own passages, which count with the `weight` of
     their text. If the matrix has a lower rank, the remaining columns are 0. Half precision is
     enough for the result, and halves what is sent to the tasks.
-
-    A task hands on a matrix of `TERMS` rows however little it has read. So small partitions are
-    read together, without a shuffle, going by the `text_bytes` of all texts.
     """
-    cores = weighted_texts.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(text_bytes / (cores * _MAX_BYTES_PER_TASK))
-    tasks = min(cores * waves, math.ceil(text_bytes / _MIN_BYTES_PER_TASK))
-    weighted_texts = weighted_texts.coalesce(max(tasks, 1))
-
     width = rank + _OVERSAMPLING
     sketch = partial(_range_sketch, idf=idf, width=width, passage_words=passage_words)
-    span = _summed(weighted_texts.mapInArrow(sketch, _SLABS), np.float32, width, tasks)
+    span = _summed(cut_texts.mapInArrow(sketch, _SLABS), np.float32, width, tasks)
     _orthonormalize(span)
     span *= idf[:, None]
 
-    shared = weighted_texts.sparkSession.sparkContext.broadcast(span.astype(np.float16))
+    shared = cut_texts.sparkSession.sparkContext.broadcast(span.astype(np.float16))
     square = partial(_squares_in_span, span=shared, idf=idf, passage_words=passage_words)
-    cells = weighted_texts.mapInArrow(square, "cell long, value double").groupBy("cell")
+    cells = cut_texts.mapInArrow(square, "cell long, value double").groupBy("cell")
     squares = np.zeros((width, width))
     for cell, value in cells.sum("value").collect():
         squares.flat[cell] = value
@@ -156,12 +189,40 @@ def _orthonormalize(tall: np.ndarray) -> None:
         slab[:] = slab @ rotation
 
 
-def _weighted_passages(
-    batches: Iterator[pa.RecordBatch], passage_words: int
-) -> Iterator[tuple[Passages, np.ndarray]]:
+def _cut_texts(batches: Iterator[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         passages = Passages.of(plain_words(batch["text"]), passage_words)
-        yield passages, batch["weight"].to_numpy().astype(np.float32)[passages.text, None]
+        counts = np.bincount(passages.text, minlength=len(batch))
+        columns = {
+            "terms": passages.blocks.astype(_TERM_TYPE),
+            "blocks": (counts + (counts > 0)).astype(np.int32),
+            "weights": np.asarray(batch["weight"], np.float32),
+            "counted": np.asarray(batch["counted"], bool),
+        }
+        yield pa.record_batch({name: [values.tobytes()] for name, values in columns.items()})
+
+
+def _read_passages(
+    batches: Iterator[pa.RecordBatch], passage_words: int
+) -> Iterator[tuple[Passages, np.ndarray, np.ndarray]]:
+    """The passages in each row of cut texts, their weights, and whether they are counted."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            terms, blocks, weights, counted = (
+                np.frombuffer(cell.as_buffer(), kind)
+                for cell, kind in zip(row, (_TERM_TYPE, np.int32, np.float32, bool))
+            )
+            terms = terms.astype(np.int32).reshape(-1, passage_words // 2)
+            passages = Passages.of_blocks(terms, blocks)
+            yield passages, weights[passages.text, None], counted[passages.text]
+
+
+def _later_copies(terms: np.ndarray) -> np.ndarray:
+    """The flat places of the terms that equal the one before them in their row."""
+    flat, is_copy = terms.ravel(), np.zeros(terms.size, bool)
+    is_copy[1:] = flat[1:] == flat[:-1]
+    is_copy[:: terms.shape[1]] = False
+    return np.flatnonzero(is_copy)
 
 
 def _range_sketch(
@@ -170,34 +231,49 @@ def _range_sketch(
     """Random directions, the same in all tasks, times a task's passages and their transpose."""
     directions = idf[:, None] * np.random.default_rng(0).standard_normal((TERMS, width), np.float32)
     product = np.zeros((TERMS, width), np.float32)
-    for passages, weights in _weighted_passages(batches, passage_words):
-        terms, sums = passages.transposed_times(passages.latent(idf, directions) * weights)
-        product[terms] += sums
+    for passages, weights, _ in _read_passages(batches, passage_words):
+        images = passages.latent(idf, directions)
+        images *= weights
+        terms, sums = passages.transposed_times(images)
+        for part in _gathers(len(terms), rows_each=2):
+            sums[part] += product.take(terms[part], axis=0)
+            product[terms[part]] = sums[part]
     if product.any():
         yield _slabs(product * idf[:, None])
 
 
+def _gathers(sums: int, rows_each: int) -> Iterator[slice]:
+    """Slices of a number of sums, each with as many rows as are gathered at once."""
+    step = max(_ROWS_PER_GATHER // rows_each, 1)
+    return (slice(start, start + step) for start in range(0, sums, step))
+
+
+def _row_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each line of `rows`, the sum of the rows of a matrix that it names."""
+    sums = np.empty((len(rows), matrix.shape[1]), np.float32)
+    for part in _gathers(*rows.shape):
+        np.add.reduce(matrix.take(rows[part].T, axis=0), dtype=np.float32, out=sums[part])
+    return sums
+
+
 def _group_sums(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sums of the given rows of a matrix, in consecutive groups of `counts` rows, at least one.
 
-    Groups are cut into short runs, and each step adds a row to all runs at once. `np.add.reduceat`
-    would go through the matrix column by column.
+    Groups of the same size are added up together, and long ones are first cut into short runs.
+    `np.add.reduceat` would go through the matrix column by column.
     """
-    runs = -(-counts // _ROWS_PER_RUN)
-    skipped, group = ranges_from(0, runs) * _ROWS_PER_RUN, owners_of(runs)
-    lengths = np.minimum(counts[group] - skipped, _ROWS_PER_RUN).astype(np.int8)
-    longest_first = np.argsort(-lengths, kind="stable")
-    starts = (offsets_of(counts)[group] + skipped)[longest_first]
-    of_runs = matrix.take(rows[starts], axis=0)
-    for step in range(1, lengths.max(initial=0)):
-        going_on = np.count_nonzero(lengths > step)
-        of_runs[:going_on] += matrix.take(rows[starts[:going_on] + step], axis=0)
-
-    places = np.empty_like(longest_first)
-    places[longest_first] = np.arange(len(places))
-    sums = of_runs.take(places[skipped == 0], axis=0)
-    if (is_cut := runs > 1).any():
-        sums[is_cut] = _group_sums(of_runs, places[is_cut[group]], runs[is_cut])
+    starts = offsets_of(counts)[:-1]
+    sums = matrix.take(rows[starts], axis=0)
+    for count in range(2, _ROWS_PER_RUN + 1):
+        if len(alike := np.flatnonzero(counts == count)):
+            sums[alike] = _row_sums(matrix, rows[starts[alike, None] + np.arange(count)])
+
+    if len(long := np.flatnonzero(counts > _ROWS_PER_RUN)):
+        runs = -(-counts[long] // _ROWS_PER_RUN)
+        left = np.repeat(counts[long], runs) - ranges_from(0, runs) * _ROWS_PER_RUN
+        own_rows = rows[ranges_from(starts[long], counts[long])]
+        of_runs = _group_sums(matrix, own_rows, np.minimum(left, _ROWS_PER_RUN))
+        sums[long] = _group_sums(of_runs, np.arange(len(of_runs)), runs)
     return sums
 
 
@@ -207,7 +283,7 @@ def _squares_in_span(
     """The cells of the Gram matrix of a task's passages, in the coordinates of `span`."""
     basis = span.value.astype(np.float32)
     squares = np.zeros((basis.shape[1], basis.shape[1]))
-    for passages, weights in _weighted_passages(batches, passage_words):
+    for passages, weights, _ in _read_passages(batches, passage_words):
         images = passages.latent(idf, basis)
         squares += images.T @ (images * weights)
     yield pa.record_batch({"cell": np.arange(squares.size), "value": squares.ravel()})

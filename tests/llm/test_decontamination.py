@@ -44,6 +44,78 @@ def test_the_transposed_product_is_the_plain_one(texts):
     assert np.array_equal(sums, expected[terms])
 
 
+@pytest.mark.parametrize("texts", [[None, ""], ["a", None, prose(1, 9_000, "ab"), "b " * 700]])
+def test_the_latent_vectors_are_the_plain_ones(texts):
+    passages = Passages.of(plain_words(pa.array(texts, pa.string())), 24)
+    chance = np.random.default_rng(0)
+    idf = chance.integers(1, 9, TERMS).astype(np.float32)
+    projection = chance.integers(-9, 9, (TERMS, 3)).astype(np.float32)
+
+    for vector, first in zip(passages.latent(idf, projection), passages.first_block, strict=True):
+        terms, counts = np.unique(passages.blocks[first : first + 2], return_counts=True)
+        expected = counts @ projection[terms] / np.linalg.norm(counts * idf[terms])
+        assert vector == pytest.approx(expected)
+
+
+def test_the_fit_reads_the_corpus_once_for_its_size_and_once_for_its_words(spark):
+    context = spark.sparkContext
+    read, stored = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(30)])
+    items = frame(spark, [(1, prose("item", 40))], "item_id bigint, text string")
+    decontamination._fit_space(docs.mapInArrow(counting, docs.schema), items, LeakSearch())
+    assert read.value == 2 * 30
+    assert set(context._jsc.getPersistentRDDs()) <= stored
+
+
+@pytest.mark.parametrize("texts", [[], [None, "?"], [None, "a a", prose(1, 60_000, "abc"), "a b"]])
+def test_the_idf_counts_all_passages_of_the_corpus_and_none_of_the_items(spark, texts):
+    items = frame(spark, [(1, prose("item", 40, "abcd"))], "item_id bigint, text string")
+    idf, _ = decontamination._fit_space(documents(spark, [*enumerate(texts)]), items, LeakSearch())
+
+    passages = Passages.of(plain_words(pa.array(texts, pa.string())), 24).terms()
+    counts = np.zeros(TERMS)
+    for terms in passages:
+        counts[np.unique(terms)] += 1
+    assert idf[0] == 0
+    assert np.allclose(idf[1:], np.log1p((len(passages) + 1) / (counts[1:] + 1)))
+
+
+@pytest.mark.parametrize("min_cosine, most_computed", [(0.401, 0.4), (0.151, 0.9), (-1, 1)])
+def test_only_pairs_that_cannot_be_close_are_left_out(min_cosine, most_computed):
+    computed = []
+
+    class Counting(np.ndarray):
+        def __rmatmul__(self, other):
+            computed.append(len(other) * self.shape[1])
+            return other @ np.asarray(self)
+
+    # Each text is one passage. The space holds the items to different degrees.
+    items = [prose(("item", n), 24) for n in range(40)]
+    texts = [reworded(items[n % 40], n % 25, n) for n in range(200)]
+    texts += [prose(n, 24) for n in range(1_800)]
+    space = np.ones(TERMS, np.float32), np.zeros((TERMS, len(items)), np.float32)
+    of_items = Passages.of(plain_words(pa.array(items)), 24)
+    for n, terms in enumerate(of_items.terms()):
+        space[1][terms[: 1 + n % 24], n] = (1 + n % 24) ** -0.5
+    words, held = plain_words(pa.array(texts)), of_items.latent(*space)
+    cosines = Passages.of(words, 24).latent(*space) @ held.T / np.square(held).sum(axis=1)
+
+    block = [(n, item, "absent") for n, item in enumerate(items)]
+    index = decontamination._ItemIndex(block, space, LeakSearch(min_cosine=min_cosine))
+    index._vectors = index._vectors.view(Counting)
+    found = {(text, item): cosine for text, _, item, cosine in index._candidates(words)}
+
+    close = zip(*np.nonzero(cosines >= min_cosine))
+    assert found and found == pytest.approx({pair: cosines[pair] for pair in close}, abs=1e-5)
+    assert 0 < sum(computed) <= most_computed * cosines.size
+
+
 def test_every_document_of_a_large_corpus_shapes_the_space(spark):
     """Each document has 3,500 passages on a topic of its own, and there is room for all topics."""
     topics, search = [f"{prose(('topic', n), 12)} " for n in range(20)], LeakSearch()
