stream_live_report: keep newest versions in a keyed table

Symptom: The live report took 3869 CPU seconds per GB, 3569 of them in Python workers.
Evidence: On 150,000 updates, the stage that made one pandas call per url to update its state took 59 of 61 task seconds.
Fix: A window picks each url's newest version, a KeyedTable stores it, and later batches look up there what they replace, in one scan of that narrow table. A checkpoint with the former state is refused, so an existing stream must be replayed into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 253 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4683 -> 386 s, shuffle 0.39 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.72 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 992 -> 250 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,41 +2,42 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from simmerpot.functions.difficulty import difficulty, rounded_mean
 from simmerpot.operators.catalog import is_live, page_fetches
 from simmerpot.operators.enrich import with_times
+from simmerpot.operators.ranking import latest_per_key
 from simmerpot.operators.reports import AVERAGE, with_match
-from simmerpot.sources.batch_tables import BatchTable
+from simmerpot.session import shuffle_partitions
+from simmerpot.sources.batch_tables import BatchTable, KeyedTable
 from simmerpot.sources.files import child
 from simmerpot.sources.settings import DEFAULT_TERM
 from simmerpot.streaming.runner import start
 
 # Of two versions, the greater one in this order of fields is the newer.
-_VERSION = "fetched_at long, update_id long, total int, is_match int"
+_VERSION = ("fetched_at", "update_id", "total", "is_match")
 _DELETED = -1
-_MOVE_COLUMNS = pd.Index(["total", "is_match", "sign"])
-_MOVES = ", ".join(f"{name} int" for name in _MOVE_COLUMNS)
+_PAGES = "url string, fetched_at bigint, update_id bigint, total int, is_match int, batch_id bigint"
 _REPORT = "difficulty string, page_count bigint, match_count bigint, minute_sum bigint"
 
 
 def start_live_report(
     updates: DataFrame, folder: str, term: str = DEFAULT_TERM, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table `report` current. The stream's state has each url's newest version.
+    """Keep the table `report` current. The table `pages` has each url's newest version.
 
-    A batch touches the state of its own urls only, and moves the report by the pages it replaces:
-    the new version is added to its band and the old one is taken out of its own.
+    A batch stores the versions of its own urls only, and moves the report by the pages it replaces:
+    the new version is added to its band and the old one is taken out of its own. Finding the old
+    ones takes one scan of `pages`, so give `every` a longer interval as the collection grows.
     """
 
-    def add(moves: DataFrame, batch_id: int) -> None:
-        report, sign = _report(moves.sparkSession, folder), F.col("sign")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        moves = _replace(_pages(batch.sparkSession, folder), batch, batch_id)
+        report, sign = _report(batch.sparkSession, folder), F.col("sign")
         changes = moves.where(F.col("total") != _DELETED).select(
             difficulty("total"), sign, sign * F.col("is_match"), sign * F.col("total")
         )
@@ -51,13 +52,8 @@ def start_live_report(
         F.when(is_live(), F.col("total_cook_time")).otherwise(_DELETED).alias("total"),
         F.col("is_match").cast("int"),
     )
-    moves = (
-        versions.mapInPandas(_newest_nearby, versions.schema)
-        .select("url", F.array(versions.columns[1:]).alias("version"))
-        .groupBy("url")
-        .applyInPandasWithState(_replace, _MOVES, _VERSION, "append", GroupStateTimeout.NoTimeout)
-    )
-    return start(updates.sparkSession, moves.writeStream.foreachBatch(add), folder, every)
+    thinned = versions.mapInPandas(_newest_nearby, versions.schema)
+    return start(updates.sparkSession, thinned.writeStream.foreachBatch(add), folder, every)
 
 
 def read_live_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,15 +69,35 @@ def _newest_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.sort_values(["fetched_at", "update_id"]).drop_duplicates("url", keep="last")
 
 
-def _replace(
-    _url: tuple, rows: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    new = max(tuple(version.tolist()) for batch in rows for version in batch["version"])
-    old = state.getOption
-    if old is None or new > old:
-        state.update(new)
-        moves = [(*new[2:], 1), (*old[2:], -1)] if old else [(*new[2:], 1)]
-        yield pd.DataFrame(np.array(moves, np.int32), columns=_MOVE_COLUMNS)
+def _replace(pages: KeyedTable, versions: DataFrame, batch_id: int) -> DataFrame:
+    """Store a batch. Return the versions it makes current (`sign` 1) and those it ousts (-1)."""
+    # Upserting a replayed batch could compact away the very versions that it replaces.
+    if not pages.changes.has(batch_id):
+        newest = _newest(_by_url(versions))
+        pages.upsert(batch_id, newest.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    fetched = pages.changes.read([batch_id])
+    if batch_id == 0:
+        # Nothing is stored yet that these could replace.
+        return fetched.withColumn("sign", F.lit(1))
+
+    newest_first = Window.partitionBy("url").orderBy(*map(F.desc, _VERSION))
+    place, is_new = F.row_number().over(newest_first), F.col("batch_id") == batch_id
+    is_ousted = (place == 2) & F.lag(is_new).over(newest_first)
+    sign = F.when((place == 1) & is_new, 1).when(is_ousted, -1)
+    return _by_url(pages.look_up(fetched)).withColumn("sign", sign).where(F.isnotnull("sign"))
+
+
+def _by_url(versions: DataFrame) -> DataFrame:
+    """Deal thinned versions out to all shuffle partitions, so that only those tasks sort them."""
+    return versions.repartition(shuffle_partitions(versions.sparkSession), "url")
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["url"], _VERSION)
+
+
+def _pages(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, child(folder, "pages"), _PAGES, ["url"], _newest)
 
 
 def _report(spark: SparkSession, folder: str) -> BatchTable:

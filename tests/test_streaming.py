@@ -76,6 +76,66 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, awkward_dir,
     assert rows_of(read(spark, str(folder))) == expected(query, awkward_dir)
 
 
+def version(update_id: int, url: str | None, hour: int, cook: str | None, **more) -> dict:
+    fetched_at = at(hours=hour)
+    return {"update_id": update_id, "url": url, "fetched_at": fetched_at, "cooktime": cook} | more
+
+
+def catch_up_live_report(spark, data_dir: Path):
+    updates = stream_updates(spark, str(data_dir), files_per_batch=1)
+    query = start_live_report(updates, str(data_dir / "job"))
+    query.awaitTermination()
+    return query
+
+
+def test_the_live_report_makes_no_python_call_per_url(spark, tmp_path, capsys):
+    deliver(tmp_path, [version(0, "a", 0, "PT5M")])
+    catch_up_live_report(spark, tmp_path).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan
+    assert "FlatMapGroups" not in plan
+
+
+def test_odd_updates_move_the_live_report_across_restarts(spark, tmp_path):
+    def report_after(*updates: dict):
+        deliver(tmp_path, list(updates))
+        catch_up_live_report(spark, tmp_path)
+        return read_live_report(spark, str(tmp_path / "job"))
+
+    unplaced = [version(0, None, 9, "PT1M"), version(1, "", 9, "PT1M")]
+    unplaced.append(version(2, "a", 9, "PT1M", fetched_at=None))
+    assert_rows(report_after(*unplaced))
+
+    stew = version(5, "a", 2, "PT2H", ingredients="Beef")
+    gone = version(6, "b", 2, None, is_deleted=True)
+    both = [("easy", 1, 0, 0.0), ("hard", 1, 1, 120.0)]
+    assert_rows(report_after(stew, stew, gone, version(7, "c", 2, None)), *both)
+    assert_rows(report_after(), *both)
+    assert_rows(report_after(stew, version(4, "a", 2, "PT1M"), version(8, "b", 1, "PT1M")), *both)
+
+    edits = [version(9, "a", 2, "PT40M"), version(3, "b", 3, "PT45M")]
+    assert_rows(report_after(*edits), both[0], ("medium", 2, 0, 42.5))
+    assert stored_count(spark, tmp_path / "job" / "pages" / "changes" / "batch=4") == 2
+    assert_rows(report_after(version(10, "c", 3, None, is_deleted=True)), ("medium", 2, 0, 42.5))
+
+
+def test_the_live_report_survives_a_stop_just_before_its_pages_are_compacted(spark, tmp_path):
+    folder = tmp_path / "job"
+    for number in range(15):
+        deliver(tmp_path, [version(number, "ab"[number % 2], number, f"PT{number}M")])
+    catch_up_live_report(spark, tmp_path)
+    deliver(tmp_path, [version(15, "b", 15, "PT2H")])
+    catch_up_live_report(spark, tmp_path)
+    forget_commit(folder, 15)
+    (folder / "report" / "batch=15" / "_SUCCESS").unlink()
+    deliver(tmp_path, [version(16, "a", 16, "PT40M")])
+    catch_up_live_report(spark, tmp_path)
+
+    report = read_live_report(spark, str(folder))
+    assert_rows(report, ("medium", 1, 0, 40.0), ("hard", 1, 0, 120.0))
+    assert stored_count(spark, folder / "pages" / "snapshots" / "batch=15") == 2
+
+
 def test_late_sound_updates_clear_an_alert(spark, tmp_path):
     folder = str(tmp_path / "job")
     deliver(tmp_path, checks(0, "junk", 0, 1, 59.9, 60, 61, 62))
