typed_archive_job: find malformed lines and types in one scan

Symptom: The archive job read and strictly parsed its JSON Lines files three times.
Evidence: Three stages each scanned all 200,000 lines; those for the quarantine and for type inference ran the same parse to tell recipes from malformed lines.
Fix: One scan keeps the malformed lines and an outline of each recipe, with its strings emptied, on the executors' disks. The quarantine and the inference both read that, so the types still come from every recipe.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 529 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.16 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1561 -> 1379 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 19.04 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 538 -> 507 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.16 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -30,6 +30,8 @@ _TEXT_BY_NAME = MapType(StringType(), StringType())
 # The closing quote is optional, so that a cut-off string is scanned once and not from every quote.
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
+_WHOLE_STRING = r'"(?>[^"\\]*(?:\\.[^"\\]*)*+)"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]+|{_WHOLE_STRING}\s*+:)*+){_WHOLE_STRING}'
 _SEALED_NUMBER = rf'"?{_SEAL}([-+.\deE]++)"?'
 _LONGEST_DOUBLE = 25
 # Numbers that read back as they are written, and a value that is any other number.
@@ -74,6 +76,11 @@ def text_fields(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def with_empty_strings(text: ColumnOrName) -> Column:
+    """Valid JSON with every string value emptied. Its names, nesting and types stay as they are."""
+    return F.regexp_replace(text, _UP_TO_STRING_VALUE, '$1""')
+
+
 def mark_strings(text: ColumnOrName) -> Column:
     """Put `STRING_MARK`, with which no other value starts, into every string and name.
 

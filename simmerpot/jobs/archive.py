@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,12 @@ from simmerpot.sources.files import child
 from simmerpot.sources.json_lines import (
     infer_fields,
     malformed_lines,
+    outline_lines,
     parse_lines,
     read_lines,
     typed_records,
 )
+from simmerpot.sources.scratch import cached
 from simmerpot.sources.sinks import write_table
 
 ARCHIVE = "archive"
@@ -27,11 +30,14 @@ def run_archive(
     """Write `archive`, `malformed`, and the `extract_path` of each term. A rerun replaces them.
 
     The types are inferred from all recipes, so every extract has the archive's schema, even an
-    empty one. The extracts are cut from the stored archive, without reading JSON again.
+    empty one. The files are read twice: once for the malformed lines and the types, and once for
+    the values. The extracts are cut from the stored archive, without reading JSON again.
     """
     lines = read_lines(spark, input_path)
-    write_table(malformed_lines(parse_lines(lines, ["name"])), child(output_path, MALFORMED))
-    recipes = typed_records(lines, infer_fields(lines), reserved=DERIVED_COLUMNS)
+    with cached(outline_lines(parse_lines(lines, ["name"])), StorageLevel.DISK_ONLY) as outlines:
+        write_table(malformed_lines(outlines), child(output_path, MALFORMED))
+        fields = infer_fields(outlines.where(~F.col("is_malformed")), all_recipes=True)
+    recipes = typed_records(lines, fields, reserved=DERIVED_COLUMNS)
     write_table(enrich(recipes), child(output_path, ARCHIVE))
     archive = spark.read.parquet(child(output_path, ARCHIVE))
     for term in terms:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from simmerpot.functions.dates import utc_day
-from simmerpot.functions.json_text import BYTE_ORDER_MARK, text_fields, with_object
+from simmerpot.functions.json_text import (
+    BYTE_ORDER_MARK,
+    text_fields,
+    with_empty_strings,
+    with_object,
+)
 from simmerpot.functions.text import is_blank
 from simmerpot.sources.files import file_stream
 
@@ -79,14 +84,28 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_malformed").drop("record", "is_malformed")
 
 
-def infer_fields(lines: DataFrame) -> StructType:
+def outline_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines cut down to what `malformed_lines` and `infer_fields` need of them.
+
+    Malformed lines stay whole. A recipe keeps its names and types but none of its text.
+    """
+    is_malformed, text = F.col("is_malformed"), F.col("line_text")
+    return parsed.where(is_malformed | F.isnotnull("record")).select(
+        F.when(is_malformed, F.col("file_name")).alias("file_name"),
+        F.when(is_malformed, text).otherwise(with_empty_strings(text)).alias("line_text"),
+        is_malformed,
+    )
+
+
+def infer_fields(lines: DataFrame, *, all_recipes: bool = False) -> StructType:
     """The declared fields as text, then every other field of the recipes among `lines`, typed.
 
     This is Spark's own inference, in one pass over all recipes. Integers mixed with fractions give
-    a double, and any other mixture gives text.
+    a double, and any other mixture gives text. If the lines are known to be `all_recipes`, they
+    are not parsed beforehand to find out.
     """
     spark = lines.sparkSession
-    texts = parse_lines(lines, ["name"]).where(F.isnotnull("record")).select("line_text")
+    texts = lines if all_recipes else parse_lines(lines, ["name"]).where(F.isnotnull("record"))
     text = F.ltrim("line_text", F.lit(BYTE_ORDER_MARK))
     texts = texts.select(F.replace(text, F.lit('""'), F.lit(f'"{_FILLING}"')))
     # PySpark offers inference only for files, whose malformed lines would add fields, and for

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from simmerpot.session import runs_on_one_machine, session_settings
@@ -56,9 +57,11 @@ class Workspace:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the actions in the block. Lost parts are recomputed."""
-    frame.persist()
+    frame.persist(level)
     try:
         yield frame
     finally:
