typed_archive_job: add up field paths before making rows of them

Symptom: Describing the stored archive and extracts took a fifth of the job's CPU.
Evidence: Each of 242,212 rows read was expanded into one row per field path, with every value wrapped in an array; that stage took 4 JVM CPU seconds.
Fix: describe_stored counts and sums the paths as columns and expands only the one row per dataset. Array functions remain for paths inside lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 529 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.16 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1561 -> 1379 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 19.04 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 538 -> 507 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.16 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -59,39 +59,61 @@ def describe_stored(datasets: DataFrame, names: Sequence[str]) -> DataFrame:
     `number_sum` if they are numbers. The elements of a list `x` have the path `x[]`.
     """
     recipe = datasets.schema["recipe"].dataType
-    paths = list(_paths_within(F.array("recipe"), recipe, ""))
+    tallies = {}
+    for path, kind, count, total in _paths_within(F.col("recipe"), recipe, ""):
+        # A field named "a.b" shares its path with the member b of a field a.
+        if (path, kind) in tallies:
+            other_count, other_total = tallies[path, kind]
+            count, total = count + other_count, F.coalesce(total + other_total, total, other_total)
+        tallies[path, kind] = count, total
+
+    per_row, sums = [], []
+    for i, ((path, kind), (count, total)) in enumerate(tallies.items()):
+        per_row += [count.alias(f"count{i}"), total.alias(f"total{i}")]
+        sums.append(F.struct(F.lit(path), F.lit(kind), F.sum(f"count{i}"), F.sum(f"total{i}")))
     # A row for each name that counts nothing, so that an empty dataset is described too.
     named = datasets.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(names))).alias("dataset")
     )
+    columns = ("field_path", "stored_type", "value_count", "number_sum")
     return (
         datasets.unionByName(named, allowMissingColumns=True)
-        .select("dataset", F.inline(F.array(*paths)))
-        .groupBy("dataset", "field_path", "stored_type")
-        .agg(F.sum("values").alias("value_count"), F.sum("total").alias("number_sum"))
+        .select("dataset", *per_row)
+        .groupBy("dataset")
+        .agg(F.array(*sums).alias("paths"))
+        .select("dataset", F.inline("paths").alias(*columns))
     )
 
 
-def _paths_within(values: Column, kind: DataType, path: str) -> Iterator[Column]:
-    """A tally for each path below `path`, whose values in one row are the array `values`."""
+def _paths_within(
+    value: Column, kind: DataType, path: str, in_list: bool = False
+) -> Iterator[tuple[str, str, Column, Column]]:
+    """Each path below `path`, with its type and the count and sum of its values in one row.
+
+    `value` is what a row holds at `path`; `in_list`, it is the array of all that it holds there.
+    """
     if isinstance(kind, StructType):
         prefix = path and f"{path}."
-        below = [(values[field.name], field.dataType, prefix + field.name) for field in kind]
+        below = [(value[field.name], field.dataType, prefix + field.name) for field in kind]
     elif isinstance(kind, ArrayType):
-        below = [(F.flatten(F.array_compact(values)), kind.elementType, f"{path}[]")]
+        elements = F.flatten(F.array_compact(value)) if in_list else value
+        below, in_list = [(elements, kind.elementType, f"{path}[]")], True
     else:
         return
     for own, own_kind, own_path in below:
-        present, total = F.array_compact(own), F.lit(None).cast("double")
-        if isinstance(own_kind, NumericType):
-            total = F.aggregate(present, total, lambda so_far, x: F.zeroifnull(so_far) + x)
-        yield F.struct(
-            F.lit(own_path).alias("field_path"),
-            F.lit(own_kind.simpleString().partition("<")[0]).alias("stored_type"),
-            F.size(present).alias("values"),
-            total.alias("total"),
-        )
-        yield from _paths_within(own, own_kind, own_path)
+        yield own_path, own_kind.simpleString().partition("<")[0], *_tally(own, own_kind, in_list)
+        yield from _paths_within(own, own_kind, own_path, in_list)
+
+
+def _tally(value: Column, kind: DataType, in_list: bool) -> tuple[Column, Column]:
+    """The count of a row's values that are not null, and their sum if they are numbers."""
+    is_number, total = isinstance(kind, NumericType), F.lit(None).cast("double")
+    if not in_list:
+        return value.isNotNull().cast("int"), value.cast("double") if is_number else total
+    present = F.array_compact(value)
+    if is_number:
+        total = F.aggregate(present, total, lambda so_far, x: F.zeroifnull(so_far) + x)
+    return F.zeroifnull(F.array_size(present)), total
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

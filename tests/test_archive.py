@@ -4,10 +4,12 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from simmerpot.functions.json_text import with_empty_strings
 from simmerpot.jobs import archive
 from simmerpot.operators.enrich import DERIVED_COLUMNS
+from simmerpot.operators.profiling import describe_stored
 from simmerpot.sources.json_lines import read_json_recipes
 from tests.support import assert_rows, evaluate, rows_of, write_lines
 
@@ -82,3 +84,31 @@ def test_only_string_values_are_emptied(spark):
     lines = [json.dumps(record(text, text), **style) for text, style in cases]
     emptied = [json.dumps(record(text, ""), **style) for text, style in cases]
     assert evaluate(spark, with_empty_strings("x"), [*lines, None]) == [*emptied, None]
+
+
+def described(spark, folder: Path, *lines: dict):
+    write_lines(folder / "a.json", *lines)
+    recipes = read_json_recipes(spark, folder, all_fields=True)
+    datasets = recipes.select(F.lit("all").alias("dataset"), F.struct("*").alias("recipe"))
+    return describe_stored(datasets, ["all", "none"])
+
+
+def test_paths_become_rows_only_after_they_are_added_up(spark, tmp_path, capsys):
+    described(spark, tmp_path, {"keywords": ["a"]}).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Generate inline") < plan.index("HashAggregate")
+
+
+def test_nulls_nested_lists_and_shared_paths_are_described(spark, tmp_path):
+    full = {"a": {"b": 1}, "a.b": 2, "grid": [[1, None], None, [], [2.5]]}
+    sparse = [{"a": {"b": None}, "a.b": 4, "grid": []}, {"a": None, "grid": None}, {}]
+    result = described(spark, tmp_path, full, full, *sparse).where("stored_type != 'string'")
+    paths = [
+        ("a", "struct", 3, None),
+        ("a.b", "bigint", 5, 10.0),
+        ("grid", "array", 3, None),
+        ("grid[]", "array", 6, None),
+        ("grid[][]", "double", 4, 7.0),
+    ]
+    empty = (("none", path, kind, 0, None) for path, kind, _, _ in paths)
+    assert_rows(result, *(("all", *path) for path in paths), *empty)
