typed_archive_job: write empty extracts without scanning the archive

Symptom: Every term cost a scan of the whole archive, even when its extract came out empty.
Evidence: One stage read all 195,455 archived recipes and wrote none, and another only fetched the schema that the job had just written.
Fix: The archive's write counts each term's matches, and the extracts use those counts and its schema. A term without matches gets its empty extract directly; matching terms scan the archive as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 529 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.16 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1561 -> 1379 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 19.04 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 538 -> 507 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.16 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from simmerpot.functions.text import has_term
 from simmerpot.jobs.steps import MALFORMED
 from simmerpot.operators.enrich import DERIVED_COLUMNS, enrich
 from simmerpot.operators.filters import with_ingredient
@@ -31,17 +32,21 @@ def run_archive(
 
     The types are inferred from all recipes, so every extract has the archive's schema, even an
     empty one. The files are read twice: once for the malformed lines and the types, and once for
-    the values. The extracts are cut from the stored archive, without reading JSON again.
+    the values. The extracts are cut from the stored archive, without reading JSON again. Matches
+    are counted while the archive is written, so it is not searched for a term that has none.
     """
     lines = read_lines(spark, input_path)
     with cached(outline_lines(parse_lines(lines, ["name"])), StorageLevel.DISK_ONLY) as outlines:
         write_table(malformed_lines(outlines), child(output_path, MALFORMED))
         fields = infer_fields(outlines.where(~F.col("is_malformed")), all_recipes=True)
-    recipes = typed_records(lines, fields, reserved=DERIVED_COLUMNS)
-    write_table(enrich(recipes), child(output_path, ARCHIVE))
-    archive = spark.read.parquet(child(output_path, ARCHIVE))
-    for term in terms:
-        write_table(with_ingredient(archive, term), extract_path(output_path, term))
+    recipes = enrich(typed_records(lines, fields, reserved=DERIVED_COLUMNS))
+    seen = Observation()
+    matches = F.array(*(F.count_if(has_term("ingredients", term)) for term in terms))
+    write_table(recipes.observe(seen, matches.alias("matches")), child(output_path, ARCHIVE))
+    archive = spark.read.schema(recipes.schema).parquet(child(output_path, ARCHIVE))
+    for term, match_count in zip(terms, seen.get["matches"], strict=True):
+        extract = with_ingredient(archive, term) if match_count else archive.limit(0)
+        write_table(extract, extract_path(output_path, term))
 
 
 def extract_path(output_path: str, term: str) -> str:

@@ -36,9 +36,11 @@ def scans(monkeypatch) -> list[str]:
         for leaf in map(leaves.apply, range(leaves.size())):
             if leaf.nodeName().startswith("Scan "):
                 formats.append(leaf.nodeName().split()[1])
-            elif (cache := leaf.relation().cachedPlan()).id() not in caches:
-                caches.append(cache.id())
-                note(cache)
+            elif leaf.nodeName() == "InMemoryTableScan":
+                cache = leaf.relation().cachedPlan()
+                if cache.id() not in caches:
+                    caches.append(cache.id())
+                    note(cache)
 
     def watched(action):
         def run(frame, *args, **options):
@@ -63,6 +65,26 @@ def test_the_files_are_scanned_twice(spark, tmp_path, scans):
     assert scans == ["text", "text"]
 
 
+def test_the_archive_is_scanned_only_for_terms_that_occur(spark, tmp_path, scans):
+    counts = {"quince": 0, "BEEF": 2, "beef\nleek": 0, "leek": 3}
+    out = archived(spark, tmp_path, *counts)
+
+    assert scans.count("parquet") == 2
+    schema = spark.read.parquet(str(out / "archive")).schema
+    for term, count in counts.items():
+        extract = spark.read.parquet(archive.extract_path(str(out), term))
+        assert (extract.schema, extract.count()) == (schema, count)
+
+
+def test_a_rerun_without_matches_empties_an_extract(spark, tmp_path):
+    out = archived(spark, tmp_path, "beef")
+    write_lines(tmp_path / "in" / "a.json", {"ingredients": None})
+    archive.run_archive(spark, str(tmp_path / "in"), str(out), ["beef"])
+
+    folders = ("archive", "with-beef", "malformed")
+    assert [spark.read.parquet(str(out / name)).count() for name in folders] == [1, 0, 0]
+
+
 def test_odd_lines_are_stored_as_the_reader_gives_them(spark, tmp_path):
     out = archived(spark, tmp_path)
 
